@@ -99,18 +99,18 @@ def exact_percentiles(
 
     totals = local.groupBy(*keys, "_p").agg(F.sum("_c").alias("_pc"))
     offsets = totals.select(
-        *keys,
-        "_p",
+        *[F.col(k).alias(f"_o_{i}") for i, k in enumerate(keys)],
+        F.col("_p").alias("_o_p"),
         (F.sum("_pc").over(Window.partitionBy(*keys).orderBy("_p")) - F.col("_pc")).alias("_off"),
         F.sum("_pc").over(Window.partitionBy(*keys)).alias("_n"),
     )
-    cond = [local[k].eqNullSafe(offsets[k]) for k in keys] + [local["_p"] == offsets["_p"]]
+    cond = [F.col(k).eqNullSafe(F.col(f"_o_{i}")) for i, k in enumerate(keys)] + [F.col("_p") == F.col("_o_p")]
     ranked = local.join(offsets, cond).select(
-        *[local[k] for k in keys],
-        local["_v"],
-        (offsets["_off"] + local["_cum"] - local["_c"]).alias("_lo"),
-        (offsets["_off"] + local["_cum"]).alias("_hi"),
-        offsets["_n"],
+        *keys,
+        "_v",
+        (F.col("_off") + F.col("_cum") - F.col("_c")).alias("_lo"),
+        (F.col("_off") + F.col("_cum")).alias("_hi"),
+        "_n",
     )
     picks = []
     for name, p in ps.items():

@@ -9,7 +9,11 @@ parameters, and returns a DataFrame without collecting it.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tickyard.operators import health as hl
+from tickyard.operators import quality as ql
+from tickyard.operators import telemetry as tm
 from tickyard.operators import trades as tr
 from tickyard.tables import read_table
 
@@ -77,3 +81,86 @@ def hop_latency(spark: SparkSession, root: str) -> DataFrame:
 
 def source_latency(spark: SparkSession, root: str) -> DataFrame:
     return tr.source_latency(_t(spark, root, "trades"))
+
+
+# -- telemetry ---------------------------------------------------------------
+
+def handler_latency(spark: SparkSession, root: str) -> DataFrame:
+    return tm.handler_latency(_t(spark, root, "trades"))
+
+
+def stage_latency(spark: SparkSession, root: str) -> DataFrame:
+    return tm.stage_latency(_t(spark, root, "trades"))
+
+
+def throughput(spark: SparkSession, root: str) -> DataFrame:
+    return tm.throughput(_t(spark, root, "trades"))
+
+
+def table_growth(spark: SparkSession, root: str) -> DataFrame:
+    return tm.table_growth({n: _t(spark, root, n) for n in ("trades", "quotes", "feed_health")})
+
+
+def rank_percentile(spark: SparkSession, root: str) -> DataFrame:
+    return tm.rank_percentile(_t(spark, root, "trades"))
+
+
+def slo_check(spark: SparkSession, root: str) -> DataFrame:
+    return tm.slo_check(_t(spark, root, "trades"), _t(spark, root, "latency_limits"))
+
+
+def telemetry_rollup(spark: SparkSession, root: str) -> DataFrame:
+    return tm.telemetry_rollup(_t(spark, root, "trades"))
+
+
+def retain_recent(spark: SparkSession, root: str) -> DataFrame:
+    trades = _t(spark, root, "trades")
+    return tm.retain_recent(tm.handler_latency(trades), trades.select(F.max("time")).scalar())
+
+
+def latest_bucket(spark: SparkSession, root: str) -> DataFrame:
+    return tm.latest_bucket(tm.handler_latency(_t(spark, root, "trades")))
+
+
+def wide_latency_percentiles(spark: SparkSession, root: str) -> DataFrame:
+    return tm.wide_latency_percentiles(_t(spark, root, "trades"))
+
+
+# -- feed quality ------------------------------------------------------------
+
+TIME_GAP_THRESHOLD_MS = 1_000
+
+
+def audit_trade_ids(spark: SparkSession, root: str) -> DataFrame:
+    return ql.audit_trade_ids(_t(spark, root, "trades"))
+
+
+def trade_quality_report(spark: SparkSession, root: str) -> DataFrame:
+    return ql.trade_quality_report(_t(spark, root, "trades"))
+
+
+def sequence_gaps(spark: SparkSession, root: str) -> DataFrame:
+    return ql.sequence_gaps(_t(spark, root, "trades"))
+
+
+def attribute_gaps(spark: SparkSession, root: str) -> DataFrame:
+    return ql.attribute_gaps(_t(spark, root, "trades"))
+
+
+def time_gaps(spark: SparkSession, root: str) -> DataFrame:
+    return ql.time_gaps(_t(spark, root, "trades"), TIME_GAP_THRESHOLD_MS)
+
+
+# -- handler health ----------------------------------------------------------
+
+
+def handler_status(spark: SparkSession, root: str) -> DataFrame:
+    return hl.handler_status(_t(spark, root, "feed_health"))
+
+
+def stale_handlers(spark: SparkSession, root: str) -> DataFrame:
+    return hl.stale_handlers(_t(spark, root, "feed_health"))
+
+
+def recent_restarts(spark: SparkSession, root: str) -> DataFrame:
+    return hl.recent_restarts(_t(spark, root, "feed_health"))
