@@ -85,3 +85,35 @@ def running_count(
     )
     d = d.join(before, "_blk", "left")
     return d.select(*df.columns, (F.col("_before") + F.col("_in")).alias(out))
+
+
+def blocked_row_number(
+    df: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    block: Sequence[Column],
+    out: str,
+) -> DataFrame:
+    """Number rows 1, 2, 3, ... within each group of ``keys`` in ``order``.
+
+    ``block`` are expressions that rise with ``order`` (for example the
+    session and the offset divided by a block size).  Rows are numbered inside
+    each block, and each block starts after the counts of the blocks before
+    it, so no task holds a whole group.
+    """
+    keys, order = list(keys), list(order)
+    names = [f"_b{i}" for i in range(len(block))]
+    d = df.select("*", *[b.alias(n) for b, n in zip(block, names)])
+    w = Window.partitionBy(*keys, *names).orderBy(*order)
+    d = d.withColumn("_rn", F.row_number().over(w))
+    counts = d.groupBy(*keys, *names).agg(F.count(F.lit(1)).alias("_bc"))
+    prior = counts.select(
+        *keys,
+        *names,
+        F.coalesce(
+            F.sum("_bc").over(Window.partitionBy(*keys).orderBy(*names).rowsBetween(Window.unboundedPreceding, -1)),
+            F.lit(0).cast("long"),
+        ).alias("_prior"),
+    )
+    d = d.join(prior, [*keys, *names], "left")
+    return d.select(*df.columns, (F.col("_prior") + F.col("_rn")).cast("long").alias(out))

@@ -164,3 +164,29 @@ def stale_handlers(spark: SparkSession, root: str) -> DataFrame:
 
 def recent_restarts(spark: SparkSession, root: str) -> DataFrame:
     return hl.recent_restarts(_t(spark, root, "feed_health"))
+
+
+# -- ingest ------------------------------------------------------------------
+
+from tickyard.sources import capture as cp  # noqa: E402
+from tickyard.sources import frames as fr  # noqa: E402
+
+
+def ingest_trades(spark: SparkSession, root: str) -> DataFrame:
+    return fr.ingest_trades(_t(spark, root, "frames"))
+
+
+def ingest_deltas(spark: SparkSession, root: str) -> DataFrame:
+    return fr.ingest_deltas(_t(spark, root, "frames"))
+
+
+def ingest_snapshots(spark: SparkSession, root: str) -> DataFrame:
+    return fr.ingest_snapshots(_t(spark, root, "frames"))
+
+
+def frame_rejects(spark: SparkSession, root: str) -> DataFrame:
+    return fr.frame_rejects(_t(spark, root, "frames"))
+
+
+def assign_sequence(spark: SparkSession, root: str) -> DataFrame:
+    return cp.sequence_numbers(_t(spark, root, "frames"))
