@@ -117,3 +117,30 @@ def blocked_row_number(
     )
     d = d.join(prior, [*keys, *names], "left")
     return d.select(*df.columns, (F.col("_prior") + F.col("_rn")).cast("long").alias(out))
+
+
+def fill_forward(
+    df: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    value: str,
+    out: str,
+    ns_col: str = "fhRecvTimeUtcNs",
+    block_ns: int = DEFAULT_BLOCK_NS,
+) -> DataFrame:
+    """``out`` = the last non-null ``value`` at or before each row in ``order`` per ``keys``.
+
+    Inside a block this is ``last(ignorenulls)``; rows before the block's
+    first non-null value take the last non-null value of earlier blocks.
+    """
+    keys, order = list(keys), list(order)
+    d = df.withColumn("_blk", _block(ns_col, block_ns))
+    w = Window.partitionBy(*keys, "_blk").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    d = d.withColumn("_in", F.last(value, ignorenulls=True).over(w))
+    last = d.groupBy(*keys, "_blk").agg(
+        F.max_by(F.col(value), F.when(F.col(value).isNotNull(), F.struct(*order))).alias("_bl")
+    )
+    wl = Window.partitionBy(*keys).orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
+    handoff = last.select(*keys, "_blk", F.last("_bl", ignorenulls=True).over(wl).alias("_carry"))
+    d = d.join(handoff, [*keys, "_blk"], "left")
+    return d.select(*df.columns, F.coalesce(F.col("_in"), F.col("_carry")).alias(out))

@@ -190,3 +190,55 @@ def frame_rejects(spark: SparkSession, root: str) -> DataFrame:
 
 def assign_sequence(spark: SparkSession, root: str) -> DataFrame:
     return cp.sequence_numbers(_t(spark, root, "frames"))
+
+
+# -- quotes and ladders --------------------------------------------------------
+
+from tickyard.operators import quotes as qt  # noqa: E402
+
+ORDER_SIZE = 1.0
+SWEEP_SIZES = (0.5, 1.0, 5.0, 25.0, 100.0)
+
+
+def book_imbalance(spark: SparkSession, root: str) -> DataFrame:
+    return qt.book_imbalance(_t(spark, root, "quotes"))
+
+
+def latest_imbalance(spark: SparkSession, root: str) -> DataFrame:
+    return qt.latest_imbalance(_t(spark, root, "quotes"), _t(spark, root, "symbols"))
+
+
+def depth_profile(spark: SparkSession, root: str) -> DataFrame:
+    return qt.depth_profile(_t(spark, root, "quotes"))
+
+
+def levels_consumed(spark: SparkSession, root: str) -> DataFrame:
+    return qt.levels_consumed(_t(spark, root, "quotes"), ORDER_SIZE)
+
+
+def sweep_price(spark: SparkSession, root: str) -> DataFrame:
+    return qt.sweep_price(_t(spark, root, "quotes"), SWEEP_SIZES)
+
+
+def ladder_depth_profile(spark: SparkSession, root: str) -> DataFrame:
+    return qt.ladder_depth_profile(_t(spark, root, "snapshots"))
+
+
+def seed_books(spark: SparkSession, root: str) -> DataFrame:
+    return qt.seed_books(_t(spark, root, "snapshots"))
+
+
+def flatten_book(spark: SparkSession, root: str) -> DataFrame:
+    return qt.flatten_book(_t(spark, root, "snapshots"))
+
+
+def publish_changes(spark: SparkSession, root: str) -> DataFrame:
+    return qt.publish_changes(_t(spark, root, "quotes")).select(*qt.PUBLISH_OUTPUT)
+
+
+def top_of_book(spark: SparkSession, root: str) -> DataFrame:
+    return qt.top_of_book(_t(spark, root, "quotes"))
+
+
+def heartbeat_quotes(spark: SparkSession, root: str) -> DataFrame:
+    return qt.heartbeat_quotes(_t(spark, root, "quotes"))
