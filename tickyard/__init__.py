@@ -19,3 +19,18 @@ Layout:
 """
 
 __version__ = "0.1.0"
+
+
+def _ship_with_closures() -> None:
+    """Serialise this package's functions by value into Python tasks, so
+    executors run the book folds and pandas steps without installing it."""
+    import sys
+
+    try:
+        from pyspark import cloudpickle
+    except ImportError:
+        return
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+_ship_with_closures()

@@ -242,3 +242,24 @@ def top_of_book(spark: SparkSession, root: str) -> DataFrame:
 
 def heartbeat_quotes(spark: SparkSession, root: str) -> DataFrame:
     return qt.heartbeat_quotes(_t(spark, root, "quotes"))
+
+
+# -- books -----------------------------------------------------------------------
+
+from tickyard.operators import books as bk  # noqa: E402
+
+
+def align_snapshots(spark: SparkSession, root: str) -> DataFrame:
+    return bk.align_snapshots(_t(spark, root, "deltas"), _t(spark, root, "snapshots"))
+
+
+def apply_levels(spark: SparkSession, root: str) -> DataFrame:
+    return bk.apply_levels(_t(spark, root, "deltas"), _t(spark, root, "snapshots"))
+
+
+def rebuild_books(spark: SparkSession, root: str) -> DataFrame:
+    return bk.rebuild_books(_t(spark, root, "deltas"), _t(spark, root, "snapshots"))
+
+
+def invalid_markers(spark: SparkSession, root: str) -> DataFrame:
+    return bk.invalid_markers(bk.rebuild_books(_t(spark, root, "deltas"), _t(spark, root, "snapshots")))
