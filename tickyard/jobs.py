@@ -263,3 +263,42 @@ def rebuild_books(spark: SparkSession, root: str) -> DataFrame:
 
 def invalid_markers(spark: SparkSession, root: str) -> DataFrame:
     return bk.invalid_markers(bk.rebuild_books(_t(spark, root, "deltas"), _t(spark, root, "snapshots")))
+
+
+# -- composed analytics --------------------------------------------------------
+
+from tickyard.plans import dashboard as db  # noqa: E402
+
+
+def analytics_health(spark: SparkSession, root: str) -> DataFrame:
+    return tr.analytics_health(_t(spark, root, "trades"))
+
+
+def symbol_dashboard(spark: SparkSession, root: str) -> DataFrame:
+    return db.symbol_dashboard(_t(spark, root, "trades"), _t(spark, root, "quotes"), _t(spark, root, "symbols"))
+
+
+def merge_hloc(spark: SparkSession, root: str) -> DataFrame:
+    trades = _t(spark, root, "trades")
+    split = tr.split_point(trades)
+    state = tr.hloc(trades.where(F.col("fhRecvTimeUtcNs") < split))
+    batch = tr.hloc(trades.where(F.col("fhRecvTimeUtcNs") >= split))
+    return tr.merge_hloc(state, batch)
+
+
+def time_slice(spark: SparkSession, root: str) -> DataFrame:
+    """The first half of the recorded span."""
+    trades = _t(spark, root, "trades")
+    bounds = trades.select(F.min("time").alias("lo"), F.max("time").alias("hi"))
+    lo = bounds.select("lo").scalar()
+    mid = bounds.select(
+        F.timestamp_micros(F.unix_micros("lo") + F.floor((F.unix_micros("hi") - F.unix_micros("lo")) / 2).cast("long"))
+    ).scalar()
+    return tr.time_slice(trades, lo, mid)
+
+
+def stamp_stage(spark: SparkSession, root: str) -> DataFrame:
+    """Stamp the tickerplant arrival with a clock one second after the newest receipt."""
+    trades = _t(spark, root, "trades")
+    clock = trades.select(F.max("fhRecvTimeUtcNs") + F.lit(1_000_000_000)).scalar()
+    return tr.stamp_stage(trades, "tpRecvTimeUtcNs", clock)

@@ -317,3 +317,68 @@ def source_latency(trades: DataFrame) -> DataFrame:
             "clockSkew": m < 0,
         }
     )
+
+
+def analytics_health(
+    trades: DataFrame,
+    bucket_ns: int = 5_000_000_000,
+    window_ns: int = DEFAULT_WINDOW_NS,
+    threshold: float = 50.0,
+) -> DataFrame:
+    """Rolling-window validity, fill, count and mean price per symbol, sampled at
+    the last nanosecond of every bucket from the first trade's bucket to the
+    last one, empty buckets included.
+
+    Trades are reduced to per-(symbol, bucket) partials first, so the sliding
+    part runs over bucket rows, never over trades.  The window of bucket k
+    covers buckets k - m + 1 .. k (m = window / bucket) plus the last
+    nanosecond of bucket k - m, which is kept as its own partial.
+    """
+    if window_ns % bucket_ns:
+        raise ValueError("window must be a whole number of buckets")
+    m = window_ns // bucket_ns
+    ns = F.col("fhRecvTimeUtcNs")
+    k = F.floor(ns / F.lit(bucket_ns)).cast("long")
+    at_edge = ns == (k + 1) * F.lit(bucket_ns) - 1
+    per = trades.select("sym", "price", "fhRecvTimeUtcNs", k.alias("k"), at_edge.alias("_edge")).groupBy("sym", "k").agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.sum("price").alias("_p"),
+        F.min("fhRecvTimeUtcNs").alias("_old"),
+        F.count(F.when(F.col("_edge"), F.lit(1))).alias("_en"),
+        F.sum(F.when(F.col("_edge"), F.col("price"))).alias("_ep"),
+    )
+    last_k = per.select(F.max("k")).scalar()
+    grid = per.groupBy("sym").agg(F.min("k").alias("_k0")).select(
+        "sym", F.explode(F.sequence(F.col("_k0"), last_k)).alias("k")
+    )
+    g = grid.join(per, ["sym", "k"], "left")
+    w = Window.partitionBy("sym").orderBy("k")
+    span = w.rangeBetween(-(m - 1), 0)
+    edge = w.rangeBetween(-m, -m)
+    edge_n = F.coalesce(F.sum("_en").over(edge), F.lit(0))
+    n = F.coalesce(F.sum("_n").over(span), F.lit(0)) + edge_n
+    total = F.coalesce(F.sum("_p").over(span), F.lit(0.0)) + F.coalesce(F.sum("_ep").over(edge), F.lit(0.0))
+    as_of = (F.col("k") + 1) * F.lit(bucket_ns) - 1
+    oldest = F.when(edge_n > 0, as_of - F.lit(window_ns)).otherwise(F.min("_old").over(span))
+    out = g.select(
+        "sym", "k", n.alias("tradeCount5m"), total.alias("_sum"), oldest.alias("_oldest"), as_of.alias("_as_of")
+    )
+    fill = F.when(
+        F.col("tradeCount5m") > 0,
+        F.lit(100.0) * (F.col("_as_of") - F.col("_oldest")).cast("double") / F.lit(float(window_ns)),
+    ).otherwise(F.lit(0.0))
+    return out.select(
+        F.timestamp_micros(F.col("k") * F.lit(bucket_ns // 1000)).alias("bucket"),
+        "sym",
+        (fill >= F.lit(float(threshold))).alias("isValid"),
+        fill.alias("fillPct"),
+        "tradeCount5m",
+        F.when(F.col("tradeCount5m") > 0, F.col("_sum") / F.col("tradeCount5m")).alias("avgPrice5m"),
+    )
+
+
+def split_point(trades: DataFrame) -> Column:
+    """Midpoint of the smallest and largest receive stamps (integer ns)."""
+    return trades.select(
+        (F.min("fhRecvTimeUtcNs") + F.floor((F.max("fhRecvTimeUtcNs") - F.min("fhRecvTimeUtcNs")) / 2)).cast("long")
+    ).scalar()

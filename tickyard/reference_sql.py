@@ -1,0 +1,409 @@
+"""Reference SQL (DuckDB dialect) for the jobs whose result plain SQL can state.
+
+Each constant computes, over views named after the tables (``trades``,
+``quotes``, ``snapshots``, ``symbols``, ``feed_health``, ``latency_limits``),
+what the job of the same name returns with its default parameters.  They are
+written for clarity, not speed, and serve as an independent statement of each
+job's rules in the tests.
+"""
+
+from __future__ import annotations
+
+W5 = 300_000_000_000  # five minutes in ns
+
+
+def _ts(us: str) -> str:
+    """A UTC timestamp from epoch microseconds."""
+    return f"(make_timestamp(({us})::BIGINT) AT TIME ZONE 'UTC')"
+
+
+def _pct(xs: str, p: float) -> str:
+    """Rank percentile of an ascending list: index floor(p * (n - 1) + 0.5)."""
+    n = f"len({xs})"
+    idx = f"least(greatest(floor({p}::DOUBLE * ({n} - 1) + 0.5), 0), {n} - 1)::BIGINT"
+    return f"(CASE WHEN coalesce({n}, 0) > 0 THEN ({xs})[{idx} + 1]::DOUBLE END)"
+
+
+def _sorted(x: str) -> str:
+    return f"coalesce(list_sort(list({x}) FILTER (WHERE ({x}) IS NOT NULL)), [])"
+
+
+def _bucket(us_expr: str, width_us: int) -> str:
+    return f"(floor(({us_expr}) / {width_us})::BIGINT * {width_us})"
+
+
+_LEVELS = ", ".join(
+    [f"{s}Price{i}" for s in ("bid",) for i in range(1, 6)]
+    + [f"{s}Qty{i}" for s in ("bid",) for i in range(1, 6)]
+    + [f"{s}Price{i}" for s in ("ask",) for i in range(1, 6)]
+    + [f"{s}Qty{i}" for s in ("ask",) for i in range(1, 6)]
+)
+_BID_DEPTH = "(bidQty1 + bidQty2 + bidQty3 + bidQty4 + bidQty5)"
+_ASK_DEPTH = "(askQty1 + askQty2 + askQty3 + askQty4 + askQty5)"
+
+
+def _vwap_select(extra_from: str, as_of: str) -> str:
+    w = f"fhRecvTimeUtcNs >= {as_of} - {W5}"
+    return f"""
+SELECT sym,
+  CASE WHEN sum(qty) FILTER (WHERE {w}) > 0
+       THEN sum(price * qty) FILTER (WHERE {w}) / sum(qty) FILTER (WHERE {w}) END AS vwap,
+  coalesce(sum(qty) FILTER (WHERE {w}), 0.0) AS totalQty,
+  count(*) FILTER (WHERE {w}) AS tradeCount,
+  count(*) FILTER (WHERE {w}) > 10 AS isValid
+FROM {extra_from}
+WHERE fhRecvTimeUtcNs <= {as_of}
+GROUP BY sym"""
+
+
+NEWEST = "(SELECT max(fhRecvTimeUtcNs) FROM trades)"
+
+VWAP_ALL = _vwap_select("trades", NEWEST)
+
+VWAP_SYMBOL = f"""
+SELECT 'VORAXUSD' AS sym,
+  CASE WHEN sum(qty) > 0 THEN sum(price * qty) / sum(qty) END AS vwap,
+  coalesce(sum(qty), 0.0) AS totalQty,
+  count(*) AS tradeCount,
+  count(*) > 10 AS isValid
+FROM trades
+WHERE sym = 'VORAXUSD' AND fhRecvTimeUtcNs <= {NEWEST} AND fhRecvTimeUtcNs >= {NEWEST} - {W5}"""
+
+DEDUP_TRADES = """
+SELECT time, sym, tradeId, price, qty, buyerIsMaker, exchEventTimeMs, exchTradeTimeMs, fhRecvTimeUtcNs,
+       fhParseUs, fhSendUs, fhSeqNo, tpRecvTimeUtcNs, rdbApplyTimeUtcNs
+FROM trades
+QUALIFY row_number() OVER (PARTITION BY sym, tradeId ORDER BY fhRecvTimeUtcNs, fhSeqNo) = 1"""
+
+DEDUP_VWAP_ALL = _vwap_select(f"({DEDUP_TRADES})", NEWEST)
+
+COUNT_BY_SYMBOL = 'SELECT sym, count(*) AS "count" FROM trades GROUP BY sym'
+
+LATEST_IMBALANCE = f"""
+WITH u AS (SELECT DISTINCT upper(sym) AS sym FROM symbols),
+l AS (
+  SELECT sym, {_BID_DEPTH} AS bidDepth, {_ASK_DEPTH} AS askDepth, time
+  FROM quotes
+  QUALIFY row_number() OVER (PARTITION BY sym ORDER BY fhRecvTimeUtcNs DESC, fhSeqNo DESC) = 1)
+SELECT u.sym, l.bidDepth, l.askDepth,
+  CASE WHEN l.bidDepth + l.askDepth > 0 THEN (l.bidDepth - l.askDepth) / (l.bidDepth + l.askDepth) END AS imbalance,
+  l.time
+FROM u LEFT JOIN l USING (sym)"""
+
+RANK_PERCENTILE = f"""
+WITH v AS (SELECT sym, {_sorted('fhParseUs')} AS xs FROM trades GROUP BY sym)
+SELECT sym, len(xs)::BIGINT AS n, {_pct('xs', 0.5)} AS p50, {_pct('xs', 0.95)} AS p95, {_pct('xs', 0.99)} AS p99
+FROM v"""
+
+
+def _bucketed_latency(metrics: dict[str, str], max_type: dict[str, str]) -> str:
+    aggs, cols = [], []
+    for name, expr in metrics.items():
+        aggs.append(f"{_sorted(expr)} AS {name}_xs, max({expr}) AS {name}_max")
+        cols.append(
+            f"{_pct(name + '_xs', 0.5)} AS {name}_p50, {_pct(name + '_xs', 0.95)} AS {name}_p95, "
+            f"{name}_max::{max_type[name]} AS {name}_max"
+        )
+    return f"""
+WITH g AS (
+  SELECT {_bucket('epoch_us(time)', 5_000_000)} AS b, sym, {', '.join(aggs)}, count(*) AS cnt
+  FROM trades GROUP BY ALL)
+SELECT {_ts('b')} AS bucket, sym, {', '.join(cols)}, cnt FROM g"""
+
+
+HANDLER_LATENCY = _bucketed_latency(
+    {"parseUs": "fhParseUs", "sendUs": "fhSendUs"}, {"parseUs": "BIGINT", "sendUs": "BIGINT"}
+)
+
+_HOPS = {
+    "fhToTpMs": "(tpRecvTimeUtcNs - fhRecvTimeUtcNs) / 1e6",
+    "tpToRdbMs": "(rdbApplyTimeUtcNs - tpRecvTimeUtcNs) / 1e6",
+    "e2eMs": "(rdbApplyTimeUtcNs - fhRecvTimeUtcNs) / 1e6",
+}
+
+STAGE_LATENCY = _bucketed_latency(_HOPS, {k: "DOUBLE" for k in _HOPS})
+
+THROUGHPUT = f"""
+SELECT {_ts(_bucket('epoch_us(time)', 5_000_000))} AS bucket, sym, count(*) AS tradeCount, sum(qty) AS totalQty,
+       sum(price * qty) AS totalValue, count(*) / 5.0 AS eventsPerSec
+FROM trades GROUP BY ALL"""
+
+TABLE_GROWTH = f"""
+WITH c AS (
+  SELECT 'trades' AS component, {_bucket('epoch_us(time)', 5_000_000)} AS b, count(*) AS n FROM trades GROUP BY ALL
+  UNION ALL
+  SELECT 'quotes', {_bucket('epoch_us(time)', 5_000_000)}, count(*) FROM quotes GROUP BY ALL
+  UNION ALL
+  SELECT 'feed_health', {_bucket('epoch_us(time)', 5_000_000)}, count(*) FROM feed_health GROUP BY ALL)
+SELECT {_ts('b')} AS bucket, component, (sum(n) OVER (PARTITION BY component ORDER BY b))::BIGINT AS tableRows
+FROM c"""
+
+ROLLING_STATS = f"""
+WITH a AS (SELECT {NEWEST} AS a),
+w AS (
+  SELECT t.sym, t.price, t.fhRecvTimeUtcNs, t.fhSeqNo, t.tradeId,
+         t.fhRecvTimeUtcNs >= a.a - {W5} AS inw, a.a
+  FROM trades t, a WHERE t.fhRecvTimeUtcNs <= a.a)
+SELECT sym,
+  arg_max(price, (fhRecvTimeUtcNs, fhSeqNo, tradeId)) FILTER (WHERE inw) AS lastPrice,
+  avg(price) FILTER (WHERE inw) AS avgPrice,
+  count(*) FILTER (WHERE inw) AS tradeCount,
+  {_ts(f'floor((any_value(a) - {W5}) / 1000)')} AS windowStart,
+  coalesce(100.0 * (any_value(a) - min(fhRecvTimeUtcNs) FILTER (WHERE inw)) / {W5}, 0.0) >= 50 AS isValid,
+  coalesce(100.0 * (any_value(a) - min(fhRecvTimeUtcNs) FILTER (WHERE inw)) / {W5}, 0.0) AS fillPct,
+  {_ts('floor(any_value(a) / 1000)')} AS updateTime
+FROM w GROUP BY sym"""
+
+VALIDITY_STATUS = f"""
+WITH a AS (SELECT {NEWEST} AS a),
+g AS (
+  SELECT sym, count(*) FILTER (WHERE fhRecvTimeUtcNs >= a.a - {W5}) AS tradeCount,
+         coalesce(100.0 * (any_value(a.a) - min(fhRecvTimeUtcNs) FILTER (WHERE fhRecvTimeUtcNs >= a.a - {W5})) / {W5}, 0.0)
+           AS fillPct
+  FROM trades, a WHERE fhRecvTimeUtcNs <= a.a GROUP BY sym)
+SELECT sym, tradeCount, tradeCount > 10 AS isValid, fillPct,
+  CASE WHEN tradeCount > 10 THEN 'green' WHEN fillPct > 50 THEN 'yellow' ELSE 'red' END AS status
+FROM g"""
+
+LAST_TRADE = f"""
+SELECT sym, arg_max(price, (fhRecvTimeUtcNs, fhSeqNo, tradeId)) AS lastPrice,
+       arg_max(time, (fhRecvTimeUtcNs, fhSeqNo, tradeId)) AS lastTime,
+       ({NEWEST} - max(fhRecvTimeUtcNs)) / 1e6 AS ageMs
+FROM trades GROUP BY sym"""
+
+RECENT_SERIES = f"""
+SELECT time, sym, price, qty, fhRecvTimeUtcNs, fhSeqNo, tradeId FROM trades
+WHERE fhRecvTimeUtcNs > {NEWEST} - {W5} AND fhRecvTimeUtcNs <= {NEWEST}
+ORDER BY sym, fhRecvTimeUtcNs, fhSeqNo, tradeId"""
+
+HLOC = """
+SELECT sym, max(price) AS high, min(price) AS low,
+       arg_min(price, (fhRecvTimeUtcNs, fhSeqNo, tradeId)) AS open,
+       arg_max(price, (fhRecvTimeUtcNs, fhSeqNo, tradeId)) AS close,
+       sum(qty) AS vol
+FROM trades GROUP BY sym"""
+
+MERGE_HLOC = HLOC
+
+RESTRICT_UNIVERSE = """
+SELECT * FROM trades WHERE sym IN (SELECT upper(sym) FROM symbols)"""
+
+HOP_LATENCY = f"""
+SELECT *, {_HOPS['fhToTpMs']} AS fhToTpMs, {_HOPS['tpToRdbMs']} AS tpToRdbMs, {_HOPS['e2eMs']} AS e2eMs FROM trades"""
+
+SOURCE_LATENCY = """
+SELECT *, (fhRecvTimeUtcNs - exchEventTimeMs * 1000000) / 1e6 AS marketToFhMs,
+       fhParseUs + fhSendUs AS fhTotalUs,
+       (fhRecvTimeUtcNs - exchEventTimeMs * 1000000) < 0 AS clockSkew
+FROM trades"""
+
+TIME_SLICE = """
+WITH b AS (SELECT min(time) AS lo, max(time) AS hi FROM trades)
+SELECT t.* FROM trades t, b
+WHERE t.time >= b.lo
+  AND t.time < make_timestamp((epoch_us(b.lo) + floor((epoch_us(b.hi) - epoch_us(b.lo)) / 2))::BIGINT) AT TIME ZONE 'UTC'"""
+
+STAMP_STAGE = f"""
+SELECT time, sym, tradeId, price, qty, buyerIsMaker, exchEventTimeMs, exchTradeTimeMs, fhRecvTimeUtcNs,
+       fhParseUs, fhSendUs, fhSeqNo, ({NEWEST} + 1000000000)::BIGINT AS tpRecvTimeUtcNs, rdbApplyTimeUtcNs
+FROM trades"""
+
+BOOK_IMBALANCE = f"""
+SELECT sym, fhRecvTimeUtcNs, fhSeqNo, time, isValid, {_BID_DEPTH} AS bidDepth, {_ASK_DEPTH} AS askDepth,
+  CASE WHEN {_BID_DEPTH} + {_ASK_DEPTH} > 0 THEN ({_BID_DEPTH} - {_ASK_DEPTH}) / ({_BID_DEPTH} + {_ASK_DEPTH}) END
+    AS imbalance
+FROM quotes"""
+
+
+def _side_profile(side: str) -> str:
+    d = f"({side}Qty1 + {side}Qty2 + {side}Qty3 + {side}Qty4 + {side}Qty5)"
+    n = " + ".join(f"{side}Price{i} * {side}Qty{i}" for i in range(1, 6))
+    return f"{d} AS {side}Depth, CASE WHEN {d} > 0 THEN ({n}) / {d} END AS {side}WavgPrice"
+
+
+DEPTH_PROFILE = f"""
+SELECT sym, fhRecvTimeUtcNs, fhSeqNo, {_side_profile('bid')}, {_side_profile('ask')} FROM quotes"""
+
+
+def _sides_sql() -> str:
+    parts = []
+    for side in ("bid", "ask"):
+        cols = ", ".join(
+            [f"{side}Price{i} AS price{i}" for i in range(1, 6)] + [f"{side}Qty{i} AS qty{i}" for i in range(1, 6)]
+        )
+        parts.append(f"SELECT sym, fhRecvTimeUtcNs, fhSeqNo, '{side}' AS side, {cols} FROM quotes")
+    return " UNION ALL ".join(parts)
+
+
+def _cum(i: int) -> str:
+    return "(" + " + ".join(f"qty{j}" for j in range(1, i + 1)) + ")"
+
+
+LEVELS_CONSUMED = f"""
+SELECT sym, fhRecvTimeUtcNs, fhSeqNo, side, 1.0::DOUBLE AS size,
+  ({' + '.join(f'(qty{i} > 0 AND {_cum(i)} <= 1.0)::INTEGER' for i in range(1, 6))})::INTEGER AS levels
+FROM ({_sides_sql()})"""
+
+
+def _fill(i: int) -> str:
+    prev = "0.0" if i == 1 else f"least(size, {_cum(i - 1)})"
+    return f"(least(size, {_cum(i)}) - {prev})"
+
+
+SWEEP_PRICE = f"""
+WITH s AS (
+  SELECT x.*, sz.size FROM ({_sides_sql()}) x, (SELECT unnest([0.5, 1.0, 5.0, 25.0, 100.0])::DOUBLE AS size) sz)
+SELECT sym, fhRecvTimeUtcNs, fhSeqNo, side, size, least(size, {_cum(5)}) AS filledQty,
+  CASE WHEN least(size, {_cum(5)}) > 0
+       THEN ({' + '.join(f'price{i} * {_fill(i)}' for i in range(1, 6))}) / least(size, {_cum(5)}) END AS avgPrice
+FROM s"""
+
+LADDER_DEPTH_PROFILE = """
+SELECT sym, session, "offset",
+  list_sum([l.qty FOR l IN bids]) AS bidDepth,
+  CASE WHEN list_sum([l.qty FOR l IN bids]) > 0
+       THEN list_sum([l.price * l.qty FOR l IN bids]) / list_sum([l.qty FOR l IN bids]) END AS bidWavgPrice,
+  len(bids)::INTEGER AS bidLevels,
+  list_sum([l.qty FOR l IN asks]) AS askDepth,
+  CASE WHEN list_sum([l.qty FOR l IN asks]) > 0
+       THEN list_sum([l.price * l.qty FOR l IN asks]) / list_sum([l.qty FOR l IN asks]) END AS askWavgPrice,
+  len(asks)::INTEGER AS askLevels
+FROM snapshots WHERE success"""
+
+SEED_BOOKS = """
+SELECT sym, session, "offset", fhRecvTimeUtcNs, lastUpdateId, bids[1:5] AS bids, asks[1:5] AS asks
+FROM snapshots WHERE success"""
+
+
+def _flat(side: str, col: str) -> str:
+    out = []
+    for field, name in (("price", "Price"), ("qty", "Qty")):
+        for i in range(1, 6):
+            out.append(f"coalesce({col}[{i}].{field}, 0.0) AS {side}{name}{i}")
+    return ", ".join(out)
+
+
+FLATTEN_BOOK = f"""
+SELECT sym, session, "offset", {_ts('floor(fhRecvTimeUtcNs / 1000)')} AS time, fhRecvTimeUtcNs,
+  {_flat('bid', 'bids')}, {_flat('ask', 'asks')}, success AS isValid
+FROM snapshots"""
+
+_AUDIT = """
+SELECT sym, tradeId, fhRecvTimeUtcNs, fhSeqNo,
+  tradeId - lag(tradeId) OVER (PARTITION BY sym ORDER BY fhRecvTimeUtcNs, fhSeqNo, tradeId) AS d
+FROM trades"""
+
+AUDIT_TRADE_IDS = f"""
+SELECT sym, tradeId, fhRecvTimeUtcNs, fhSeqNo,
+  CASE WHEN d IS NULL THEN 'first' WHEN d = 1 THEN 'ok' WHEN d = 0 THEN 'duplicate'
+       WHEN d < 0 THEN 'out_of_order' ELSE 'gap' END AS status,
+  CASE WHEN d > 1 THEN d - 1 ELSE 0 END AS missed
+FROM ({_AUDIT})"""
+
+TRADE_QUALITY_REPORT = f"""
+SELECT sym, count(*) AS "rows", count(DISTINCT tradeId) AS distinctIds,
+  count(*) FILTER (WHERE d = 1) AS okCount, count(*) FILTER (WHERE d > 1) AS gapCount,
+  count(*) FILTER (WHERE d = 0) AS duplicateCount, count(*) FILTER (WHERE d < 0) AS outOfOrderCount,
+  coalesce(sum(d - 1) FILTER (WHERE d > 1), 0)::BIGINT AS missedIds
+FROM ({_AUDIT}) GROUP BY sym"""
+
+SEQUENCE_GAPS = """
+WITH s AS (SELECT DISTINCT fhRecvTimeUtcNs, fhSeqNo FROM trades),
+l AS (
+  SELECT fhRecvTimeUtcNs, fhSeqNo,
+         lag(fhSeqNo) OVER (ORDER BY fhRecvTimeUtcNs, fhSeqNo) AS p,
+         lag(fhRecvTimeUtcNs) OVER (ORDER BY fhRecvTimeUtcNs, fhSeqNo) AS pns
+  FROM s)
+SELECT p AS prevSeqNo, fhSeqNo AS nextSeqNo, fhSeqNo - p - 1 AS missed, pns AS prevRecvNs, fhRecvTimeUtcNs AS nextRecvNs
+FROM l WHERE p IS NOT NULL AND fhSeqNo <> 1 AND fhSeqNo > p + 1"""
+
+TIME_GAPS = """
+WITH l AS (
+  SELECT sym, fhRecvTimeUtcNs, tradeId, exchEventTimeMs,
+         lag(exchEventTimeMs) OVER (PARTITION BY sym ORDER BY fhRecvTimeUtcNs, fhSeqNo, tradeId) AS p
+  FROM trades)
+SELECT sym, fhRecvTimeUtcNs, tradeId, p AS prevEventMs, exchEventTimeMs AS eventMs, exchEventTimeMs - p AS gapMs
+FROM l WHERE exchEventTimeMs - p > 1000"""
+
+HANDLER_STATUS = """
+SELECT handler, time, startTimeUtc, uptimeSec, msgsReceived, connState FROM feed_health
+QUALIFY row_number() OVER (PARTITION BY handler ORDER BY time DESC) = 1"""
+
+_NEWEST_REPORTS = """
+SELECT * FROM feed_health f
+WHERE time = (SELECT max(time) FROM feed_health g WHERE g.handler = f.handler)"""
+
+STALE_HANDLERS = f"""
+SELECT handler, time, connState,
+  floor((epoch_us((SELECT max(time) FROM feed_health)) - epoch_us(time)) / 1000)::BIGINT AS ageMs
+FROM ({_NEWEST_REPORTS})
+WHERE epoch_us((SELECT max(time) FROM feed_health)) - epoch_us(time) > 15000000"""
+
+RECENT_RESTARTS = f"""
+SELECT handler, time, startTimeUtc, uptimeSec FROM ({_NEWEST_REPORTS}) WHERE uptimeSec < 60"""
+
+SLO_CHECK = f"""
+WITH m AS (
+  SELECT {_bucket('epoch_us(time)', 60_000_000)} AS w, x.metric, x.value
+  FROM trades, (SELECT unnest([
+      {{'metric': 'fhParseUs', 'value': fhParseUs::DOUBLE}},
+      {{'metric': 'fhSendUs', 'value': fhSendUs::DOUBLE}},
+      {{'metric': 'fhToTpMs', 'value': {_HOPS['fhToTpMs']}}},
+      {{'metric': 'tpToRdbMs', 'value': {_HOPS['tpToRdbMs']}}},
+      {{'metric': 'e2eMs', 'value': {_HOPS['e2eMs']}}}]) AS x)),
+g AS (SELECT w, metric, {_sorted('value')} AS xs FROM m GROUP BY ALL)
+SELECT {_ts('w')} AS "window", g.metric, len(xs)::BIGINT AS n, {_pct('xs', 0.99)} AS p99, l."limit",
+  {_pct('xs', 0.99)} < l."limit" AS pass
+FROM g LEFT JOIN latency_limits l ON l.metric = g.metric
+WHERE len(xs) > 0"""
+
+TELEMETRY_ROLLUP = f"""
+WITH b AS (
+  SELECT {_bucket('epoch_us(time)', 5_000_000)} AS b, sym,
+    {_sorted('fhParseUs')} AS p, {_sorted(_HOPS['e2eMs'])} AS e, count(*) AS cnt, sum(qty) AS q
+  FROM trades GROUP BY ALL),
+k AS (
+  SELECT sym, {_pct('p', 0.5)} AS parseUs_p50, {_pct('p', 0.95)} AS parseUs_p95,
+         {_pct('e', 0.5)} AS e2eMs_p50, {_pct('e', 0.95)} AS e2eMs_p95, cnt, q
+  FROM b WHERE b > epoch_us((SELECT max(time) FROM trades)) - 60000000)
+SELECT sym, avg(parseUs_p50) AS parseUs_p50, avg(parseUs_p95) AS parseUs_p95, avg(e2eMs_p50) AS e2eMs_p50,
+       avg(e2eMs_p95) AS e2eMs_p95, sum(cnt)::BIGINT AS tradeCount, sum(q) AS totalQty
+FROM k GROUP BY sym"""
+
+RETAIN_RECENT = f"""
+SELECT * FROM ({HANDLER_LATENCY})
+WHERE epoch_us(bucket) >= epoch_us((SELECT max(time) FROM trades)) - 900000000"""
+
+LATEST_BUCKET = f"""
+WITH h AS ({HANDLER_LATENCY})
+SELECT * FROM h WHERE bucket = (SELECT max(bucket) FROM h)"""
+
+SYMBOL_DASHBOARD = f"""
+WITH a AS (SELECT {NEWEST} AS a),
+u AS (SELECT DISTINCT upper(sym) AS sym FROM symbols),
+t AS (
+  SELECT sym,
+    arg_max(price, (fhRecvTimeUtcNs, fhSeqNo, tradeId)) AS lastPrice,
+    max(fhRecvTimeUtcNs) AS lastNs,
+    count(*) FILTER (WHERE fhRecvTimeUtcNs >= a.a - {W5}) AS tradeCount,
+    sum(qty) FILTER (WHERE fhRecvTimeUtcNs >= a.a - {W5}) AS q,
+    sum(price * qty) FILTER (WHERE fhRecvTimeUtcNs >= a.a - {W5}) AS pq,
+    min(fhRecvTimeUtcNs) FILTER (WHERE fhRecvTimeUtcNs >= a.a - {W5}) AS oldest
+  FROM trades, a GROUP BY sym),
+i AS (
+  SELECT sym, CASE WHEN {_BID_DEPTH} + {_ASK_DEPTH} > 0
+                   THEN ({_BID_DEPTH} - {_ASK_DEPTH}) / ({_BID_DEPTH} + {_ASK_DEPTH}) END AS imbalance
+  FROM quotes QUALIFY row_number() OVER (PARTITION BY sym ORDER BY fhRecvTimeUtcNs DESC, fhSeqNo DESC) = 1)
+SELECT u.sym, t.lastPrice, ((SELECT a FROM a) - t.lastNs) / 1e6 AS ageMs,
+  CASE WHEN t.q > 0 THEN t.pq / t.q END AS vwap,
+  coalesce(t.tradeCount, 0) AS tradeCount,
+  coalesce(t.tradeCount, 0) > 10 AS isValid,
+  i.imbalance,
+  CASE WHEN coalesce(t.tradeCount, 0) > 10 THEN 'green'
+       WHEN coalesce(100.0 * ((SELECT a FROM a) - t.oldest) / {W5}, 0.0) > 50 THEN 'yellow'
+       ELSE 'red' END AS status
+FROM u LEFT JOIN t USING (sym) LEFT JOIN i USING (sym)"""
+
+WIDE_LATENCY_COUNTS = f"""
+SELECT sym, date_trunc('hour', time) AS hour, count({_HOPS['e2eMs']})::BIGINT AS n
+FROM trades GROUP BY ALL HAVING count({_HOPS['e2eMs']}) > 0"""
