@@ -302,3 +302,68 @@ def stamp_stage(spark: SparkSession, root: str) -> DataFrame:
     trades = _t(spark, root, "trades")
     clock = trades.select(F.max("fhRecvTimeUtcNs") + F.lit(1_000_000_000)).scalar()
     return tr.stamp_stage(trades, "tpRecvTimeUtcNs", clock)
+
+
+# -- capture, journals and replay ----------------------------------------------
+
+from tickyard.plans import capture as cap  # noqa: E402
+from tickyard.plans import replay as rp  # noqa: E402
+from tickyard.sources import journal as jr  # noqa: E402
+from tickyard.tables import new_run_dir  # noqa: E402
+
+
+def capture_trades(spark: SparkSession, root: str) -> DataFrame:
+    run = new_run_dir(spark, "capture-trades")
+    return cap.capture_trades(_t(spark, root, "frames"), f"{run}/journal", f"{run}/rejects")
+
+
+def capture_depth(spark: SparkSession, root: str) -> DataFrame:
+    run = new_run_dir(spark, "capture-depth")
+    return cap.capture_depth(_t(spark, root, "frames"), _t(spark, root, "symbols"), f"{run}/journal")
+
+
+def depth_to_imbalance(spark: SparkSession, root: str) -> DataFrame:
+    quotes = cap.depth_quotes(_t(spark, root, "frames"), _t(spark, root, "symbols"))
+    return qt.latest_imbalance(quotes, _t(spark, root, "symbols"))
+
+
+def feed_health(spark: SparkSession, root: str) -> DataFrame:
+    run = new_run_dir(spark, "feed-health")
+    health = cap.feed_health(_t(spark, root, "frames"), _t(spark, root, "symbols"))
+    jr.write_journal(health, f"{run}/journal", "feed_health")
+    return jr.read_journal(spark, f"{run}/journal", "feed_health").drop("date")
+
+
+def route_feed(spark: SparkSession, root: str) -> DataFrame:
+    run = new_run_dir(spark, "route-feed")
+    return cap.route_feed(_t(spark, root, "frames"), _t(spark, root, "symbols"), f"{run}/journal", f"{run}/rejects")
+
+
+def frames_to_vwap(spark: SparkSession, root: str) -> DataFrame:
+    """Frames to stored trades (rejects kept, journalled by date), then the trailing VWAP."""
+    run = new_run_dir(spark, "frames-to-vwap")
+    trades = cap.capture_trades(_t(spark, root, "frames"), f"{run}/journal", f"{run}/rejects")
+    return tr.vwap_all(trades)
+
+
+def write_journal(spark: SparkSession, root: str) -> DataFrame:
+    run = new_run_dir(spark, "journal")
+    jr.write_journal(_t(spark, root, "trades"), run, "trades")
+    jr.write_journal(_t(spark, root, "quotes"), run, "quotes")
+    return jr.read_journal(spark, run, "trades")
+
+
+def replay_journal(spark: SparkSession, root: str) -> DataFrame:
+    """Journal the trades table, then replay its newest date through the trailing VWAP."""
+    run = new_run_dir(spark, "replay")
+    jr.write_journal(_t(spark, root, "trades"), run, "trades")
+    dates = rp.journal_dates(spark, run, "trades")[-1:]
+    return rp.replay_vwap(spark, run, dates)
+
+
+def replay_quotes_imbalance(spark: SparkSession, root: str) -> DataFrame:
+    """Journal the quotes table, then replay its newest date through the imbalance analytics."""
+    run = new_run_dir(spark, "replay-quotes")
+    jr.write_journal(_t(spark, root, "quotes"), run, "quotes")
+    dates = rp.journal_dates(spark, run, "quotes")[-1:]
+    return rp.replay_imbalance(spark, run, dates)
