@@ -367,3 +367,40 @@ def replay_quotes_imbalance(spark: SparkSession, root: str) -> DataFrame:
     jr.write_journal(_t(spark, root, "quotes"), run, "quotes")
     dates = rp.journal_dates(spark, run, "quotes")[-1:]
     return rp.replay_imbalance(spark, run, dates)
+
+
+# -- streaming -------------------------------------------------------------------
+
+from tickyard.plans import streams as sm  # noqa: E402
+
+
+def stream_vwap(spark: SparkSession, root: str) -> DataFrame:
+    return sm.stream_vwap(spark, _t(spark, root, "trades"))
+
+
+def warm_start_vwap(spark: SparkSession, root: str) -> DataFrame:
+    return sm.warm_start_vwap(spark, _t(spark, root, "trades"))
+
+
+def stream_imbalance(spark: SparkSession, root: str) -> DataFrame:
+    return sm.stream_imbalance(spark, _t(spark, root, "quotes"))
+
+
+def stream_throughput(spark: SparkSession, root: str) -> DataFrame:
+    return sm.stream_throughput(spark, _t(spark, root, "trades"))
+
+
+def stream_telemetry(spark: SparkSession, root: str) -> DataFrame:
+    return sm.stream_telemetry(spark, _t(spark, root, "trades"))
+
+
+def stream_dedup_trades(spark: SparkSession, root: str) -> DataFrame:
+    return sm.stream_dedup_trades(spark, _t(spark, root, "trades"))
+
+
+def stream_trade_audit(spark: SparkSession, root: str) -> DataFrame:
+    return sm.stream_trade_audit(spark, _t(spark, root, "trades"))
+
+
+def subscribe_table(spark: SparkSession, root: str) -> DataFrame:
+    return sm.subscribe_table(spark, _t(spark, root, "trades"))

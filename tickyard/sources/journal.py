@@ -109,14 +109,37 @@ def subscribe(
     root: str,
     table: str,
     symbols: Iterable[str] | None = None,
+    max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """A stream of every row appended to a journal table.
 
-    ``symbols`` is accepted for compatibility and ignored: every consumer gets
-    every row.  An unknown table name raises ``ValueError``.
+    ``symbols`` is accepted and ignored: every consumer gets every row.  An
+    unknown table name raises ``ValueError``.
     """
     del symbols
-    return spark.readStream.schema(journal_schema(table)).parquet(journal_path(root, table))
+    reader = spark.readStream.schema(journal_schema(table))
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.parquet(journal_path(root, table))
+
+
+def append_in_batches(df: DataFrame, root: str, table: str, batches: int) -> None:
+    """Append a table to a journal in ``batches`` successive appends that keep
+    the table's stored row order, as a capture process appends over time.
+
+    The split points are exact quantiles of a position id computed on the
+    executors; only the ``batches - 1`` boundaries reach the driver.
+    """
+    with_pos = df.withColumn("_pos", F.monotonically_increasing_id())
+    cuts = with_pos.approxQuantile("_pos", [i / batches for i in range(1, batches)], 0.0) if batches > 1 else []
+    edges = [None, *cuts, None]
+    for lo, hi in zip(edges[:-1], edges[1:]):
+        part = with_pos
+        if lo is not None:
+            part = part.where(F.col("_pos") > F.lit(int(lo)))
+        if hi is not None:
+            part = part.where(F.col("_pos") <= F.lit(int(hi)))
+        write_journal(part.drop("_pos"), root, table)
 
 
 def deliver(stream: DataFrame, out_path: str, checkpoint: str) -> StreamingQuery:
