@@ -404,3 +404,7 @@ def stream_trade_audit(spark: SparkSession, root: str) -> DataFrame:
 
 def subscribe_table(spark: SparkSession, root: str) -> DataFrame:
     return sm.subscribe_table(spark, _t(spark, root, "trades"))
+
+
+def reset_on_reconnect(spark: SparkSession, root: str) -> DataFrame:
+    return bk.reset_on_reconnect(bk.rebuild_books(_t(spark, root, "deltas"), _t(spark, root, "snapshots")))

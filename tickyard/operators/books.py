@@ -408,3 +408,33 @@ def published_quotes(books: DataFrame, depth: int = BOOK_DEPTH) -> DataFrame:
 def invalid_markers(books: DataFrame, depth: int = BOOK_DEPTH) -> DataFrame:
     """The all-zero invalid quotes emitted where a book's delta sequence broke."""
     return published_quotes(books.where(F.col("publish") == "marker"), depth)
+
+
+def reset_on_reconnect(books: DataFrame) -> DataFrame:
+    """How each new connection restarted a symbol's book: the first row of every
+    session after the first, with the state and depth the book started from,
+    next to the state the previous session ended in.
+
+    Sessions are few per symbol, so the comparison with the previous session
+    runs over one summary row per (symbol, session).
+    """
+    from pyspark.sql import Window
+
+    per = books.groupBy("sym", "session").agg(
+        F.min_by(F.struct("offset", "state", F.size("bids").alias("bidLevels"), F.size("asks").alias("askLevels")),
+                 F.col("offset")).alias("_first"),
+        F.max_by(F.struct("offset", "state"), F.col("offset")).alias("_last"),
+    )
+    w = Window.partitionBy("sym").orderBy("session")
+    prev = F.lag("_last").over(w)
+    prev_session = F.lag("session").over(w)
+    return per.select(
+        "sym",
+        "session",
+        F.col("_first.offset").alias("firstOffset"),
+        F.col("_first.state").alias("stateAfterFirst"),
+        F.col("_first.bidLevels").alias("bidLevelsAfterFirst"),
+        F.col("_first.askLevels").alias("askLevelsAfterFirst"),
+        prev_session.alias("previousSession"),
+        prev["state"].alias("previousEndState"),
+    ).where(F.col("previousSession").isNotNull())
