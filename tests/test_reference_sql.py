@@ -50,6 +50,8 @@ CASES = {
     "latest_bucket": sql.LATEST_BUCKET,
     "recent_series": sql.RECENT_SERIES,
     "validity_status": sql.VALIDITY_STATUS,
+    "rolling_vwap": sql.ROLLING_VWAP,
+    "analytics_health": sql.ANALYTICS_HEALTH,
 }
 
 ORDERED = {"recent_series"}

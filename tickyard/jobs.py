@@ -11,10 +11,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickyard.operators import books as bk
 from tickyard.operators import health as hl
 from tickyard.operators import quality as ql
+from tickyard.operators import quotes as qt
 from tickyard.operators import telemetry as tm
 from tickyard.operators import trades as tr
+from tickyard.plans import capture as cap
+from tickyard.plans import dashboard as db
+from tickyard.plans import replay as rp
+from tickyard.plans import streams as sm
+from tickyard.sources import capture as cp
+from tickyard.sources import frames as fr
+from tickyard.sources import journal as jr
+from tickyard.tables import new_run_dir
 from tickyard.tables import read_table
 
 
@@ -168,9 +178,6 @@ def recent_restarts(spark: SparkSession, root: str) -> DataFrame:
 
 # -- ingest ------------------------------------------------------------------
 
-from tickyard.sources import capture as cp  # noqa: E402
-from tickyard.sources import frames as fr  # noqa: E402
-
 
 def ingest_trades(spark: SparkSession, root: str) -> DataFrame:
     return fr.ingest_trades(_t(spark, root, "frames"))
@@ -194,7 +201,6 @@ def assign_sequence(spark: SparkSession, root: str) -> DataFrame:
 
 # -- quotes and ladders --------------------------------------------------------
 
-from tickyard.operators import quotes as qt  # noqa: E402
 
 ORDER_SIZE = 1.0
 SWEEP_SIZES = (0.5, 1.0, 5.0, 25.0, 100.0)
@@ -246,8 +252,6 @@ def heartbeat_quotes(spark: SparkSession, root: str) -> DataFrame:
 
 # -- books -----------------------------------------------------------------------
 
-from tickyard.operators import books as bk  # noqa: E402
-
 
 def align_snapshots(spark: SparkSession, root: str) -> DataFrame:
     return bk.align_snapshots(_t(spark, root, "deltas"), _t(spark, root, "snapshots"))
@@ -267,8 +271,6 @@ def invalid_markers(spark: SparkSession, root: str) -> DataFrame:
 
 # -- composed analytics --------------------------------------------------------
 
-from tickyard.plans import dashboard as db  # noqa: E402
-
 
 def analytics_health(spark: SparkSession, root: str) -> DataFrame:
     return tr.analytics_health(_t(spark, root, "trades"))
@@ -306,11 +308,6 @@ def stamp_stage(spark: SparkSession, root: str) -> DataFrame:
 
 # -- capture, journals and replay ----------------------------------------------
 
-from tickyard.plans import capture as cap  # noqa: E402
-from tickyard.plans import replay as rp  # noqa: E402
-from tickyard.sources import journal as jr  # noqa: E402
-from tickyard.tables import new_run_dir  # noqa: E402
-
 
 def capture_trades(spark: SparkSession, root: str) -> DataFrame:
     run = new_run_dir(spark, "capture-trades")
@@ -371,8 +368,6 @@ def replay_quotes_imbalance(spark: SparkSession, root: str) -> DataFrame:
 
 # -- streaming -------------------------------------------------------------------
 
-from tickyard.plans import streams as sm  # noqa: E402
-
 
 def stream_vwap(spark: SparkSession, root: str) -> DataFrame:
     return sm.stream_vwap(spark, _t(spark, root, "trades"))

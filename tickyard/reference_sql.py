@@ -407,3 +407,30 @@ FROM u LEFT JOIN t USING (sym) LEFT JOIN i USING (sym)"""
 WIDE_LATENCY_COUNTS = f"""
 SELECT sym, date_trunc('hour', time) AS hour, count({_HOPS['e2eMs']})::BIGINT AS n
 FROM trades GROUP BY ALL HAVING count({_HOPS['e2eMs']}) > 0"""
+
+ROLLING_VWAP = f"""
+WITH w AS (
+  SELECT sym, fhRecvTimeUtcNs, fhSeqNo, tradeId,
+    count(*) OVER r AS tradeCount, sum(qty) OVER r AS totalQty, sum(price * qty) OVER r AS pq
+  FROM trades
+  WINDOW r AS (PARTITION BY sym ORDER BY fhRecvTimeUtcNs RANGE BETWEEN {W5} PRECEDING AND CURRENT ROW))
+SELECT sym, fhRecvTimeUtcNs, fhSeqNo, tradeId, CASE WHEN totalQty > 0 THEN pq / totalQty END AS vwap,
+       totalQty, tradeCount, tradeCount > 10 AS isValid
+FROM w"""
+
+ANALYTICS_HEALTH = f"""
+WITH k AS (SELECT sym, min(fhRecvTimeUtcNs // 5000000000) AS k0 FROM trades GROUP BY sym),
+last AS (SELECT max(fhRecvTimeUtcNs // 5000000000) AS k1 FROM trades),
+grid AS (SELECT sym, unnest(generate_series(k0, (SELECT k1 FROM last))) AS k FROM k),
+g AS (
+  SELECT g.sym, g.k, (g.k + 1) * 5000000000 - 1 AS a,
+    count(t.price) AS n, avg(t.price) AS avgp, min(t.fhRecvTimeUtcNs) AS oldest
+  FROM grid g LEFT JOIN trades t
+    ON t.sym = g.sym AND t.fhRecvTimeUtcNs <= (g.k + 1) * 5000000000 - 1
+   AND t.fhRecvTimeUtcNs >= (g.k + 1) * 5000000000 - 1 - {W5}
+  GROUP BY g.sym, g.k)
+SELECT {_ts('k * 5000000')} AS bucket, sym,
+  (CASE WHEN n > 0 THEN 100.0 * (a - oldest) / {W5} ELSE 0.0 END) >= 50 AS isValid,
+  CASE WHEN n > 0 THEN 100.0 * (a - oldest) / {W5} ELSE 0.0 END AS fillPct,
+  n AS tradeCount5m, avgp AS avgPrice5m
+FROM g"""
