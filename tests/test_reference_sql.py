@@ -6,52 +6,51 @@ import pytest
 
 from tests.compare import assert_same_rows, duck
 from tickyard import jobs
-from tickyard import reference_sql as sql
 
 CASES = {
-    "vwap_symbol": sql.VWAP_SYMBOL,
-    "vwap_all": sql.VWAP_ALL,
-    "latest_imbalance": sql.LATEST_IMBALANCE,
-    "rank_percentile": sql.RANK_PERCENTILE,
-    "handler_latency": sql.HANDLER_LATENCY,
-    "stage_latency": sql.STAGE_LATENCY,
-    "table_growth": sql.TABLE_GROWTH,
-    "count_by_symbol": sql.COUNT_BY_SYMBOL,
-    "throughput": sql.THROUGHPUT,
-    "rolling_stats": sql.ROLLING_STATS,
-    "seed_books": sql.SEED_BOOKS,
-    "depth_profile": sql.DEPTH_PROFILE,
-    "levels_consumed": sql.LEVELS_CONSUMED,
-    "sweep_price": sql.SWEEP_PRICE,
-    "dedup_vwap_all": sql.DEDUP_VWAP_ALL,
-    "trade_quality_report": sql.TRADE_QUALITY_REPORT,
-    "symbol_dashboard": sql.SYMBOL_DASHBOARD,
-    "ladder_depth_profile": sql.LADDER_DEPTH_PROFILE,
-    "stamp_stage": sql.STAMP_STAGE,
-    "time_slice": sql.TIME_SLICE,
-    "hop_latency": sql.HOP_LATENCY,
-    "source_latency": sql.SOURCE_LATENCY,
-    "book_imbalance": sql.BOOK_IMBALANCE,
-    "flatten_book": sql.FLATTEN_BOOK,
-    "audit_trade_ids": sql.AUDIT_TRADE_IDS,
-    "sequence_gaps": sql.SEQUENCE_GAPS,
-    "time_gaps": sql.TIME_GAPS,
-    "stale_handlers": sql.STALE_HANDLERS,
-    "recent_restarts": sql.RECENT_RESTARTS,
-    "dedup_trades": sql.DEDUP_TRADES,
-    "restrict_universe": sql.RESTRICT_UNIVERSE,
-    "telemetry_rollup": sql.TELEMETRY_ROLLUP,
-    "handler_status": sql.HANDLER_STATUS,
-    "last_trade": sql.LAST_TRADE,
-    "hloc": sql.HLOC,
-    "merge_hloc": sql.MERGE_HLOC,
-    "slo_check": sql.SLO_CHECK,
-    "retain_recent": sql.RETAIN_RECENT,
-    "latest_bucket": sql.LATEST_BUCKET,
-    "recent_series": sql.RECENT_SERIES,
-    "validity_status": sql.VALIDITY_STATUS,
-    "rolling_vwap": sql.ROLLING_VWAP,
-    "analytics_health": sql.ANALYTICS_HEALTH,
+    "vwap_symbol": jobs.VWAP_SYMBOL_SQL,
+    "vwap_all": jobs.VWAP_ALL_SQL,
+    "latest_imbalance": jobs.LATEST_IMBALANCE_SQL,
+    "rank_percentile": jobs.RANK_PERCENTILE_SQL,
+    "handler_latency": jobs.HANDLER_LATENCY_SQL,
+    "stage_latency": jobs.STAGE_LATENCY_SQL,
+    "table_growth": jobs.TABLE_GROWTH_SQL,
+    "count_by_symbol": jobs.COUNT_BY_SYMBOL_SQL,
+    "throughput": jobs.THROUGHPUT_SQL,
+    "rolling_stats": jobs.ROLLING_STATS_SQL,
+    "seed_books": jobs.SEED_BOOKS_SQL,
+    "depth_profile": jobs.DEPTH_PROFILE_SQL,
+    "levels_consumed": jobs.LEVELS_CONSUMED_SQL,
+    "sweep_price": jobs.SWEEP_PRICE_SQL,
+    "dedup_vwap_all": jobs.DEDUP_VWAP_ALL_SQL,
+    "trade_quality_report": jobs.TRADE_QUALITY_REPORT_SQL,
+    "symbol_dashboard": jobs.SYMBOL_DASHBOARD_SQL,
+    "ladder_depth_profile": jobs.LADDER_DEPTH_PROFILE_SQL,
+    "stamp_stage": jobs.STAMP_STAGE_SQL,
+    "time_slice": jobs.TIME_SLICE_SQL,
+    "hop_latency": jobs.HOP_LATENCY_SQL,
+    "source_latency": jobs.SOURCE_LATENCY_SQL,
+    "book_imbalance": jobs.BOOK_IMBALANCE_SQL,
+    "flatten_book": jobs.FLATTEN_BOOK_SQL,
+    "audit_trade_ids": jobs.AUDIT_TRADE_IDS_SQL,
+    "sequence_gaps": jobs.SEQUENCE_GAPS_SQL,
+    "time_gaps": jobs.TIME_GAPS_SQL,
+    "stale_handlers": jobs.STALE_HANDLERS_SQL,
+    "recent_restarts": jobs.RECENT_RESTARTS_SQL,
+    "dedup_trades": jobs.DEDUP_TRADES_SQL,
+    "restrict_universe": jobs.RESTRICT_UNIVERSE_SQL,
+    "telemetry_rollup": jobs.TELEMETRY_ROLLUP_SQL,
+    "handler_status": jobs.HANDLER_STATUS_SQL,
+    "last_trade": jobs.LAST_TRADE_SQL,
+    "hloc": jobs.HLOC_SQL,
+    "merge_hloc": jobs.MERGE_HLOC_SQL,
+    "slo_check": jobs.SLO_CHECK_SQL,
+    "retain_recent": jobs.RETAIN_RECENT_SQL,
+    "latest_bucket": jobs.LATEST_BUCKET_SQL,
+    "recent_series": jobs.RECENT_SERIES_SQL,
+    "validity_status": jobs.VALIDITY_STATUS_SQL,
+    "rolling_vwap": jobs.ROLLING_VWAP_SQL,
+    "analytics_health": jobs.ANALYTICS_HEALTH_SQL,
 }
 
 ORDERED = {"recent_series"}

@@ -1,9 +1,14 @@
-"""One callable per job, each taking ``(spark, root)``.
+"""One callable per job, each taking ``(spark, root)``, with reference SQL.
 
 ``root`` is a table root: a folder holding one Parquet dataset per table
 (``trades.parquet``, ``quotes.parquet``, ...).  Each job reads whole tables
 with their declared schemas, applies its operator with the default
 parameters, and returns a DataFrame without collecting it.
+
+Where plain SQL can state a job's result, the job is preceded by a
+``<JOB>_SQL`` constant: the same result in the DuckDB dialect over views
+named after the tables, with the job's default parameters.  The tests run
+both and compare them.
 """
 
 from __future__ import annotations
@@ -11,6 +16,26 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickyard.functions.sqltext import (
+    ASK_DEPTH,
+    AUDIT_DIFFS,
+    BID_DEPTH,
+    HOPS,
+    NEWEST,
+    NEWEST_REPORTS,
+    W5,
+    bucket_floor,
+    bucketed_latency,
+    cumulative_qty,
+    flat_levels,
+    level_fill,
+    rank_pct,
+    side_profile,
+    sides_union,
+    sorted_values,
+    utc_ts,
+    vwap_select,
+)
 from tickyard.operators import books as bk
 from tickyard.operators import health as hl
 from tickyard.operators import quality as ql
@@ -34,100 +59,275 @@ def _t(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 # -- trade analytics ---------------------------------------------------------
 
+
 HOT_SYMBOL = "VORAXUSD"
 
 
+VWAP_ALL_SQL = vwap_select("trades", NEWEST)
+
+
 def vwap_all(spark: SparkSession, root: str) -> DataFrame:
     return tr.vwap_all(_t(spark, root, "trades"))
 
 
+VWAP_SYMBOL_SQL = f"""
+SELECT 'VORAXUSD' AS sym,
+  CASE WHEN sum(qty) > 0 THEN sum(price * qty) / sum(qty) END AS vwap,
+  coalesce(sum(qty), 0.0) AS totalQty,
+  count(*) AS tradeCount,
+  count(*) > 10 AS isValid
+FROM trades
+WHERE sym = 'VORAXUSD' AND fhRecvTimeUtcNs <= {NEWEST} AND fhRecvTimeUtcNs >= {NEWEST} - {W5}"""
+
+
 def vwap_symbol(spark: SparkSession, root: str) -> DataFrame:
     return tr.vwap_symbol(_t(spark, root, "trades"), HOT_SYMBOL, minutes=5)
 
 
+ROLLING_VWAP_SQL = f"""
+WITH w AS (
+  SELECT sym, fhRecvTimeUtcNs, fhSeqNo, tradeId,
+    count(*) OVER r AS tradeCount, sum(qty) OVER r AS totalQty, sum(price * qty) OVER r AS pq
+  FROM trades
+  WINDOW r AS (PARTITION BY sym ORDER BY fhRecvTimeUtcNs RANGE BETWEEN {W5} PRECEDING AND CURRENT ROW))
+SELECT sym, fhRecvTimeUtcNs, fhSeqNo, tradeId, CASE WHEN totalQty > 0 THEN pq / totalQty END AS vwap,
+       totalQty, tradeCount, tradeCount > 10 AS isValid
+FROM w"""
+
+
 def rolling_vwap(spark: SparkSession, root: str) -> DataFrame:
     return tr.rolling_vwap(_t(spark, root, "trades"))
 
 
+ROLLING_STATS_SQL = f"""
+WITH a AS (SELECT {NEWEST} AS a),
+w AS (
+  SELECT t.sym, t.price, t.fhRecvTimeUtcNs, t.fhSeqNo, t.tradeId,
+         t.fhRecvTimeUtcNs >= a.a - {W5} AS inw, a.a
+  FROM trades t, a WHERE t.fhRecvTimeUtcNs <= a.a)
+SELECT sym,
+  arg_max(price, (fhRecvTimeUtcNs, fhSeqNo, tradeId)) FILTER (WHERE inw) AS lastPrice,
+  avg(price) FILTER (WHERE inw) AS avgPrice,
+  count(*) FILTER (WHERE inw) AS tradeCount,
+  {utc_ts(f'floor((any_value(a) - {W5}) / 1000)')} AS windowStart,
+  coalesce(100.0 * (any_value(a) - min(fhRecvTimeUtcNs) FILTER (WHERE inw)) / {W5}, 0.0) >= 50 AS isValid,
+  coalesce(100.0 * (any_value(a) - min(fhRecvTimeUtcNs) FILTER (WHERE inw)) / {W5}, 0.0) AS fillPct,
+  {utc_ts('floor(any_value(a) / 1000)')} AS updateTime
+FROM w GROUP BY sym"""
+
+
 def rolling_stats(spark: SparkSession, root: str) -> DataFrame:
     return tr.rolling_stats(_t(spark, root, "trades"))
 
 
+VALIDITY_STATUS_SQL = f"""
+WITH a AS (SELECT {NEWEST} AS a),
+g AS (
+  SELECT sym, count(*) FILTER (WHERE fhRecvTimeUtcNs >= a.a - {W5}) AS tradeCount,
+         coalesce(100.0 * (any_value(a.a) - min(fhRecvTimeUtcNs) FILTER (WHERE fhRecvTimeUtcNs >= a.a - {W5})) / {W5}, 0.0)
+           AS fillPct
+  FROM trades, a WHERE fhRecvTimeUtcNs <= a.a GROUP BY sym)
+SELECT sym, tradeCount, tradeCount > 10 AS isValid, fillPct,
+  CASE WHEN tradeCount > 10 THEN 'green' WHEN fillPct > 50 THEN 'yellow' ELSE 'red' END AS status
+FROM g"""
+
+
 def validity_status(spark: SparkSession, root: str) -> DataFrame:
     return tr.validity_status(_t(spark, root, "trades"))
 
 
+LAST_TRADE_SQL = f"""
+SELECT sym, arg_max(price, (fhRecvTimeUtcNs, fhSeqNo, tradeId)) AS lastPrice,
+       arg_max(time, (fhRecvTimeUtcNs, fhSeqNo, tradeId)) AS lastTime,
+       ({NEWEST} - max(fhRecvTimeUtcNs)) / 1e6 AS ageMs
+FROM trades GROUP BY sym"""
+
+
 def last_trade(spark: SparkSession, root: str) -> DataFrame:
     return tr.last_trade(_t(spark, root, "trades"))
 
 
+RECENT_SERIES_SQL = f"""
+SELECT time, sym, price, qty, fhRecvTimeUtcNs, fhSeqNo, tradeId FROM trades
+WHERE fhRecvTimeUtcNs > {NEWEST} - {W5} AND fhRecvTimeUtcNs <= {NEWEST}
+ORDER BY sym, fhRecvTimeUtcNs, fhSeqNo, tradeId"""
+
+
 def recent_series(spark: SparkSession, root: str) -> DataFrame:
     return tr.recent_series(_t(spark, root, "trades"))
 
 
+COUNT_BY_SYMBOL_SQL = 'SELECT sym, count(*) AS "count" FROM trades GROUP BY sym'
+
+
 def count_by_symbol(spark: SparkSession, root: str) -> DataFrame:
     return tr.count_by_symbol(_t(spark, root, "trades"))
 
 
+HLOC_SQL = """
+SELECT sym, max(price) AS high, min(price) AS low,
+       arg_min(price, (fhRecvTimeUtcNs, fhSeqNo, tradeId)) AS open,
+       arg_max(price, (fhRecvTimeUtcNs, fhSeqNo, tradeId)) AS close,
+       sum(qty) AS vol
+FROM trades GROUP BY sym"""
+
+
 def hloc(spark: SparkSession, root: str) -> DataFrame:
     return tr.hloc(_t(spark, root, "trades"))
 
 
+DEDUP_TRADES_SQL = """
+SELECT time, sym, tradeId, price, qty, buyerIsMaker, exchEventTimeMs, exchTradeTimeMs, fhRecvTimeUtcNs,
+       fhParseUs, fhSendUs, fhSeqNo, tpRecvTimeUtcNs, rdbApplyTimeUtcNs
+FROM trades
+QUALIFY row_number() OVER (PARTITION BY sym, tradeId ORDER BY fhRecvTimeUtcNs, fhSeqNo) = 1"""
+
+
 def dedup_trades(spark: SparkSession, root: str) -> DataFrame:
     return tr.dedup_trades(_t(spark, root, "trades"))
 
 
+DEDUP_VWAP_ALL_SQL = vwap_select(f"({DEDUP_TRADES_SQL})", NEWEST)
+
+
 def dedup_vwap_all(spark: SparkSession, root: str) -> DataFrame:
     return tr.dedup_vwap_all(_t(spark, root, "trades"))
 
 
+RESTRICT_UNIVERSE_SQL = """
+SELECT * FROM trades WHERE sym IN (SELECT upper(sym) FROM symbols)"""
+
+
 def restrict_universe(spark: SparkSession, root: str) -> DataFrame:
     return tr.restrict_universe(_t(spark, root, "trades"), _t(spark, root, "symbols"))
 
 
+HOP_LATENCY_SQL = f"""
+SELECT *, {HOPS['fhToTpMs']} AS fhToTpMs, {HOPS['tpToRdbMs']} AS tpToRdbMs, {HOPS['e2eMs']} AS e2eMs FROM trades"""
+
+
 def hop_latency(spark: SparkSession, root: str) -> DataFrame:
     return tr.hop_latency(_t(spark, root, "trades"))
 
 
+SOURCE_LATENCY_SQL = """
+SELECT *, (fhRecvTimeUtcNs - exchEventTimeMs * 1000000) / 1e6 AS marketToFhMs,
+       fhParseUs + fhSendUs AS fhTotalUs,
+       (fhRecvTimeUtcNs - exchEventTimeMs * 1000000) < 0 AS clockSkew
+FROM trades"""
+
+
 def source_latency(spark: SparkSession, root: str) -> DataFrame:
     return tr.source_latency(_t(spark, root, "trades"))
 
 
 # -- telemetry ---------------------------------------------------------------
 
+
+HANDLER_LATENCY_SQL = bucketed_latency(
+    {"parseUs": "fhParseUs", "sendUs": "fhSendUs"}, {"parseUs": "BIGINT", "sendUs": "BIGINT"}
+)
+
+
 def handler_latency(spark: SparkSession, root: str) -> DataFrame:
     return tm.handler_latency(_t(spark, root, "trades"))
 
 
+STAGE_LATENCY_SQL = bucketed_latency(HOPS, {k: "DOUBLE" for k in HOPS})
+
+
 def stage_latency(spark: SparkSession, root: str) -> DataFrame:
     return tm.stage_latency(_t(spark, root, "trades"))
 
 
+THROUGHPUT_SQL = f"""
+SELECT {utc_ts(bucket_floor('epoch_us(time)', 5_000_000))} AS bucket, sym, count(*) AS tradeCount, sum(qty) AS totalQty,
+       sum(price * qty) AS totalValue, count(*) / 5.0 AS eventsPerSec
+FROM trades GROUP BY ALL"""
+
+
 def throughput(spark: SparkSession, root: str) -> DataFrame:
     return tm.throughput(_t(spark, root, "trades"))
 
 
+TABLE_GROWTH_SQL = f"""
+WITH c AS (
+  SELECT 'trades' AS component, {bucket_floor('epoch_us(time)', 5_000_000)} AS b, count(*) AS n FROM trades GROUP BY ALL
+  UNION ALL
+  SELECT 'quotes', {bucket_floor('epoch_us(time)', 5_000_000)}, count(*) FROM quotes GROUP BY ALL
+  UNION ALL
+  SELECT 'feed_health', {bucket_floor('epoch_us(time)', 5_000_000)}, count(*) FROM feed_health GROUP BY ALL)
+SELECT {utc_ts('b')} AS bucket, component, (sum(n) OVER (PARTITION BY component ORDER BY b))::BIGINT AS tableRows
+FROM c"""
+
+
 def table_growth(spark: SparkSession, root: str) -> DataFrame:
     return tm.table_growth({n: _t(spark, root, n) for n in ("trades", "quotes", "feed_health")})
 
 
+RANK_PERCENTILE_SQL = f"""
+WITH v AS (SELECT sym, {sorted_values('fhParseUs')} AS xs FROM trades GROUP BY sym)
+SELECT sym, len(xs)::BIGINT AS n, {rank_pct('xs', 0.5)} AS p50, {rank_pct('xs', 0.95)} AS p95, {rank_pct('xs', 0.99)} AS p99
+FROM v"""
+
+
 def rank_percentile(spark: SparkSession, root: str) -> DataFrame:
     return tm.rank_percentile(_t(spark, root, "trades"))
 
 
+SLO_CHECK_SQL = f"""
+WITH m AS (
+  SELECT {bucket_floor('epoch_us(time)', 60_000_000)} AS w, x.metric, x.value
+  FROM trades, (SELECT unnest([
+      {{'metric': 'fhParseUs', 'value': fhParseUs::DOUBLE}},
+      {{'metric': 'fhSendUs', 'value': fhSendUs::DOUBLE}},
+      {{'metric': 'fhToTpMs', 'value': {HOPS['fhToTpMs']}}},
+      {{'metric': 'tpToRdbMs', 'value': {HOPS['tpToRdbMs']}}},
+      {{'metric': 'e2eMs', 'value': {HOPS['e2eMs']}}}]) AS x)),
+g AS (SELECT w, metric, {sorted_values('value')} AS xs FROM m GROUP BY ALL)
+SELECT {utc_ts('w')} AS "window", g.metric, len(xs)::BIGINT AS n, {rank_pct('xs', 0.99)} AS p99, l."limit",
+  {rank_pct('xs', 0.99)} < l."limit" AS pass
+FROM g LEFT JOIN latency_limits l ON l.metric = g.metric
+WHERE len(xs) > 0"""
+
+
 def slo_check(spark: SparkSession, root: str) -> DataFrame:
     return tm.slo_check(_t(spark, root, "trades"), _t(spark, root, "latency_limits"))
 
 
+TELEMETRY_ROLLUP_SQL = f"""
+WITH b AS (
+  SELECT {bucket_floor('epoch_us(time)', 5_000_000)} AS b, sym,
+    {sorted_values('fhParseUs')} AS p, {sorted_values(HOPS['e2eMs'])} AS e, count(*) AS cnt, sum(qty) AS q
+  FROM trades GROUP BY ALL),
+k AS (
+  SELECT sym, {rank_pct('p', 0.5)} AS parseUs_p50, {rank_pct('p', 0.95)} AS parseUs_p95,
+         {rank_pct('e', 0.5)} AS e2eMs_p50, {rank_pct('e', 0.95)} AS e2eMs_p95, cnt, q
+  FROM b WHERE b > epoch_us((SELECT max(time) FROM trades)) - 60000000)
+SELECT sym, avg(parseUs_p50) AS parseUs_p50, avg(parseUs_p95) AS parseUs_p95, avg(e2eMs_p50) AS e2eMs_p50,
+       avg(e2eMs_p95) AS e2eMs_p95, sum(cnt)::BIGINT AS tradeCount, sum(q) AS totalQty
+FROM k GROUP BY sym"""
+
+
 def telemetry_rollup(spark: SparkSession, root: str) -> DataFrame:
     return tm.telemetry_rollup(_t(spark, root, "trades"))
 
 
+RETAIN_RECENT_SQL = f"""
+SELECT * FROM ({HANDLER_LATENCY_SQL})
+WHERE epoch_us(bucket) >= epoch_us((SELECT max(time) FROM trades)) - 900000000"""
+
+
 def retain_recent(spark: SparkSession, root: str) -> DataFrame:
     trades = _t(spark, root, "trades")
     return tm.retain_recent(tm.handler_latency(trades), trades.select(F.max("time")).scalar())
 
 
+LATEST_BUCKET_SQL = f"""
+WITH h AS ({HANDLER_LATENCY_SQL})
+SELECT * FROM h WHERE bucket = (SELECT max(bucket) FROM h)"""
+
+
 def latest_bucket(spark: SparkSession, root: str) -> DataFrame:
     return tm.latest_bucket(tm.handler_latency(_t(spark, root, "trades")))
 
@@ -138,17 +338,45 @@ def wide_latency_percentiles(spark: SparkSession, root: str) -> DataFrame:
 
 # -- feed quality ------------------------------------------------------------
 
+
 TIME_GAP_THRESHOLD_MS = 1_000
 
 
+AUDIT_TRADE_IDS_SQL = f"""
+SELECT sym, tradeId, fhRecvTimeUtcNs, fhSeqNo,
+  CASE WHEN d IS NULL THEN 'first' WHEN d = 1 THEN 'ok' WHEN d = 0 THEN 'duplicate'
+       WHEN d < 0 THEN 'out_of_order' ELSE 'gap' END AS status,
+  CASE WHEN d > 1 THEN d - 1 ELSE 0 END AS missed
+FROM ({AUDIT_DIFFS})"""
+
+
 def audit_trade_ids(spark: SparkSession, root: str) -> DataFrame:
     return ql.audit_trade_ids(_t(spark, root, "trades"))
 
 
+TRADE_QUALITY_REPORT_SQL = f"""
+SELECT sym, count(*) AS "rows", count(DISTINCT tradeId) AS distinctIds,
+  count(*) FILTER (WHERE d = 1) AS okCount, count(*) FILTER (WHERE d > 1) AS gapCount,
+  count(*) FILTER (WHERE d = 0) AS duplicateCount, count(*) FILTER (WHERE d < 0) AS outOfOrderCount,
+  coalesce(sum(d - 1) FILTER (WHERE d > 1), 0)::BIGINT AS missedIds
+FROM ({AUDIT_DIFFS}) GROUP BY sym"""
+
+
 def trade_quality_report(spark: SparkSession, root: str) -> DataFrame:
     return ql.trade_quality_report(_t(spark, root, "trades"))
 
 
+SEQUENCE_GAPS_SQL = """
+WITH s AS (SELECT DISTINCT fhRecvTimeUtcNs, fhSeqNo FROM trades),
+l AS (
+  SELECT fhRecvTimeUtcNs, fhSeqNo,
+         lag(fhSeqNo) OVER (ORDER BY fhRecvTimeUtcNs, fhSeqNo) AS p,
+         lag(fhRecvTimeUtcNs) OVER (ORDER BY fhRecvTimeUtcNs, fhSeqNo) AS pns
+  FROM s)
+SELECT p AS prevSeqNo, fhSeqNo AS nextSeqNo, fhSeqNo - p - 1 AS missed, pns AS prevRecvNs, fhRecvTimeUtcNs AS nextRecvNs
+FROM l WHERE p IS NOT NULL AND fhSeqNo <> 1 AND fhSeqNo > p + 1"""
+
+
 def sequence_gaps(spark: SparkSession, root: str) -> DataFrame:
     return ql.sequence_gaps(_t(spark, root, "trades"))
 
@@ -157,6 +385,15 @@ def attribute_gaps(spark: SparkSession, root: str) -> DataFrame:
     return ql.attribute_gaps(_t(spark, root, "trades"))
 
 
+TIME_GAPS_SQL = """
+WITH l AS (
+  SELECT sym, fhRecvTimeUtcNs, tradeId, exchEventTimeMs,
+         lag(exchEventTimeMs) OVER (PARTITION BY sym ORDER BY fhRecvTimeUtcNs, fhSeqNo, tradeId) AS p
+  FROM trades)
+SELECT sym, fhRecvTimeUtcNs, tradeId, p AS prevEventMs, exchEventTimeMs AS eventMs, exchEventTimeMs - p AS gapMs
+FROM l WHERE exchEventTimeMs - p > 1000"""
+
+
 def time_gaps(spark: SparkSession, root: str) -> DataFrame:
     return ql.time_gaps(_t(spark, root, "trades"), TIME_GAP_THRESHOLD_MS)
 
@@ -164,14 +401,30 @@ def time_gaps(spark: SparkSession, root: str) -> DataFrame:
 # -- handler health ----------------------------------------------------------
 
 
+HANDLER_STATUS_SQL = """
+SELECT handler, time, startTimeUtc, uptimeSec, msgsReceived, connState FROM feed_health
+QUALIFY row_number() OVER (PARTITION BY handler ORDER BY time DESC) = 1"""
+
+
 def handler_status(spark: SparkSession, root: str) -> DataFrame:
     return hl.handler_status(_t(spark, root, "feed_health"))
 
 
+STALE_HANDLERS_SQL = f"""
+SELECT handler, time, connState,
+  floor((epoch_us((SELECT max(time) FROM feed_health)) - epoch_us(time)) / 1000)::BIGINT AS ageMs
+FROM ({NEWEST_REPORTS})
+WHERE epoch_us((SELECT max(time) FROM feed_health)) - epoch_us(time) > 15000000"""
+
+
 def stale_handlers(spark: SparkSession, root: str) -> DataFrame:
     return hl.stale_handlers(_t(spark, root, "feed_health"))
 
 
+RECENT_RESTARTS_SQL = f"""
+SELECT handler, time, startTimeUtc, uptimeSec FROM ({NEWEST_REPORTS}) WHERE uptimeSec < 60"""
+
+
 def recent_restarts(spark: SparkSession, root: str) -> DataFrame:
     return hl.recent_restarts(_t(spark, root, "feed_health"))
 
@@ -203,37 +456,101 @@ def assign_sequence(spark: SparkSession, root: str) -> DataFrame:
 
 
 ORDER_SIZE = 1.0
+
+
 SWEEP_SIZES = (0.5, 1.0, 5.0, 25.0, 100.0)
 
 
+BOOK_IMBALANCE_SQL = f"""
+SELECT sym, fhRecvTimeUtcNs, fhSeqNo, time, isValid, {BID_DEPTH} AS bidDepth, {ASK_DEPTH} AS askDepth,
+  CASE WHEN {BID_DEPTH} + {ASK_DEPTH} > 0 THEN ({BID_DEPTH} - {ASK_DEPTH}) / ({BID_DEPTH} + {ASK_DEPTH}) END
+    AS imbalance
+FROM quotes"""
+
+
 def book_imbalance(spark: SparkSession, root: str) -> DataFrame:
     return qt.book_imbalance(_t(spark, root, "quotes"))
 
 
+LATEST_IMBALANCE_SQL = f"""
+WITH u AS (SELECT DISTINCT upper(sym) AS sym FROM symbols),
+l AS (
+  SELECT sym, {BID_DEPTH} AS bidDepth, {ASK_DEPTH} AS askDepth, time
+  FROM quotes
+  QUALIFY row_number() OVER (PARTITION BY sym ORDER BY fhRecvTimeUtcNs DESC, fhSeqNo DESC) = 1)
+SELECT u.sym, l.bidDepth, l.askDepth,
+  CASE WHEN l.bidDepth + l.askDepth > 0 THEN (l.bidDepth - l.askDepth) / (l.bidDepth + l.askDepth) END AS imbalance,
+  l.time
+FROM u LEFT JOIN l USING (sym)"""
+
+
 def latest_imbalance(spark: SparkSession, root: str) -> DataFrame:
     return qt.latest_imbalance(_t(spark, root, "quotes"), _t(spark, root, "symbols"))
 
 
+DEPTH_PROFILE_SQL = f"""
+SELECT sym, fhRecvTimeUtcNs, fhSeqNo, {side_profile('bid')}, {side_profile('ask')} FROM quotes"""
+
+
 def depth_profile(spark: SparkSession, root: str) -> DataFrame:
     return qt.depth_profile(_t(spark, root, "quotes"))
 
 
+LEVELS_CONSUMED_SQL = f"""
+SELECT sym, fhRecvTimeUtcNs, fhSeqNo, side, 1.0::DOUBLE AS size,
+  ({' + '.join(f'(qty{i} > 0 AND {cumulative_qty(i)} <= 1.0)::INTEGER' for i in range(1, 6))})::INTEGER AS levels
+FROM ({sides_union()})"""
+
+
 def levels_consumed(spark: SparkSession, root: str) -> DataFrame:
     return qt.levels_consumed(_t(spark, root, "quotes"), ORDER_SIZE)
 
 
+SWEEP_PRICE_SQL = f"""
+WITH s AS (
+  SELECT x.*, sz.size FROM ({sides_union()}) x, (SELECT unnest([0.5, 1.0, 5.0, 25.0, 100.0])::DOUBLE AS size) sz)
+SELECT sym, fhRecvTimeUtcNs, fhSeqNo, side, size, least(size, {cumulative_qty(5)}) AS filledQty,
+  CASE WHEN least(size, {cumulative_qty(5)}) > 0
+       THEN ({' + '.join(f'price{i} * {level_fill(i)}' for i in range(1, 6))}) / least(size, {cumulative_qty(5)}) END AS avgPrice
+FROM s"""
+
+
 def sweep_price(spark: SparkSession, root: str) -> DataFrame:
     return qt.sweep_price(_t(spark, root, "quotes"), SWEEP_SIZES)
 
 
+LADDER_DEPTH_PROFILE_SQL = """
+SELECT sym, session, "offset",
+  list_sum([l.qty FOR l IN bids]) AS bidDepth,
+  CASE WHEN list_sum([l.qty FOR l IN bids]) > 0
+       THEN list_sum([l.price * l.qty FOR l IN bids]) / list_sum([l.qty FOR l IN bids]) END AS bidWavgPrice,
+  len(bids)::INTEGER AS bidLevels,
+  list_sum([l.qty FOR l IN asks]) AS askDepth,
+  CASE WHEN list_sum([l.qty FOR l IN asks]) > 0
+       THEN list_sum([l.price * l.qty FOR l IN asks]) / list_sum([l.qty FOR l IN asks]) END AS askWavgPrice,
+  len(asks)::INTEGER AS askLevels
+FROM snapshots WHERE success"""
+
+
 def ladder_depth_profile(spark: SparkSession, root: str) -> DataFrame:
     return qt.ladder_depth_profile(_t(spark, root, "snapshots"))
 
 
+SEED_BOOKS_SQL = """
+SELECT sym, session, "offset", fhRecvTimeUtcNs, lastUpdateId, bids[1:5] AS bids, asks[1:5] AS asks
+FROM snapshots WHERE success"""
+
+
 def seed_books(spark: SparkSession, root: str) -> DataFrame:
     return qt.seed_books(_t(spark, root, "snapshots"))
 
 
+FLATTEN_BOOK_SQL = f"""
+SELECT sym, session, "offset", {utc_ts('floor(fhRecvTimeUtcNs / 1000)')} AS time, fhRecvTimeUtcNs,
+  {flat_levels('bid', 'bids')}, {flat_levels('ask', 'asks')}, success AS isValid
+FROM snapshots"""
+
+
 def flatten_book(spark: SparkSession, root: str) -> DataFrame:
     return qt.flatten_book(_t(spark, root, "snapshots"))
 
@@ -272,14 +589,62 @@ def invalid_markers(spark: SparkSession, root: str) -> DataFrame:
 # -- composed analytics --------------------------------------------------------
 
 
+ANALYTICS_HEALTH_SQL = f"""
+WITH k AS (SELECT sym, min(fhRecvTimeUtcNs // 5000000000) AS k0 FROM trades GROUP BY sym),
+last AS (SELECT max(fhRecvTimeUtcNs // 5000000000) AS k1 FROM trades),
+grid AS (SELECT sym, unnest(generate_series(k0, (SELECT k1 FROM last))) AS k FROM k),
+g AS (
+  SELECT g.sym, g.k, (g.k + 1) * 5000000000 - 1 AS a,
+    count(t.price) AS n, avg(t.price) AS avgp, min(t.fhRecvTimeUtcNs) AS oldest
+  FROM grid g LEFT JOIN trades t
+    ON t.sym = g.sym AND t.fhRecvTimeUtcNs <= (g.k + 1) * 5000000000 - 1
+   AND t.fhRecvTimeUtcNs >= (g.k + 1) * 5000000000 - 1 - {W5}
+  GROUP BY g.sym, g.k)
+SELECT {utc_ts('k * 5000000')} AS bucket, sym,
+  (CASE WHEN n > 0 THEN 100.0 * (a - oldest) / {W5} ELSE 0.0 END) >= 50 AS isValid,
+  CASE WHEN n > 0 THEN 100.0 * (a - oldest) / {W5} ELSE 0.0 END AS fillPct,
+  n AS tradeCount5m, avgp AS avgPrice5m
+FROM g"""
+
+
 def analytics_health(spark: SparkSession, root: str) -> DataFrame:
     return tr.analytics_health(_t(spark, root, "trades"))
 
 
+SYMBOL_DASHBOARD_SQL = f"""
+WITH a AS (SELECT {NEWEST} AS a),
+u AS (SELECT DISTINCT upper(sym) AS sym FROM symbols),
+t AS (
+  SELECT sym,
+    arg_max(price, (fhRecvTimeUtcNs, fhSeqNo, tradeId)) AS lastPrice,
+    max(fhRecvTimeUtcNs) AS lastNs,
+    count(*) FILTER (WHERE fhRecvTimeUtcNs >= a.a - {W5}) AS tradeCount,
+    sum(qty) FILTER (WHERE fhRecvTimeUtcNs >= a.a - {W5}) AS q,
+    sum(price * qty) FILTER (WHERE fhRecvTimeUtcNs >= a.a - {W5}) AS pq,
+    min(fhRecvTimeUtcNs) FILTER (WHERE fhRecvTimeUtcNs >= a.a - {W5}) AS oldest
+  FROM trades, a GROUP BY sym),
+i AS (
+  SELECT sym, CASE WHEN {BID_DEPTH} + {ASK_DEPTH} > 0
+                   THEN ({BID_DEPTH} - {ASK_DEPTH}) / ({BID_DEPTH} + {ASK_DEPTH}) END AS imbalance
+  FROM quotes QUALIFY row_number() OVER (PARTITION BY sym ORDER BY fhRecvTimeUtcNs DESC, fhSeqNo DESC) = 1)
+SELECT u.sym, t.lastPrice, ((SELECT a FROM a) - t.lastNs) / 1e6 AS ageMs,
+  CASE WHEN t.q > 0 THEN t.pq / t.q END AS vwap,
+  coalesce(t.tradeCount, 0) AS tradeCount,
+  coalesce(t.tradeCount, 0) > 10 AS isValid,
+  i.imbalance,
+  CASE WHEN coalesce(t.tradeCount, 0) > 10 THEN 'green'
+       WHEN coalesce(100.0 * ((SELECT a FROM a) - t.oldest) / {W5}, 0.0) > 50 THEN 'yellow'
+       ELSE 'red' END AS status
+FROM u LEFT JOIN t USING (sym) LEFT JOIN i USING (sym)"""
+
+
 def symbol_dashboard(spark: SparkSession, root: str) -> DataFrame:
     return db.symbol_dashboard(_t(spark, root, "trades"), _t(spark, root, "quotes"), _t(spark, root, "symbols"))
 
 
+MERGE_HLOC_SQL = HLOC_SQL
+
+
 def merge_hloc(spark: SparkSession, root: str) -> DataFrame:
     trades = _t(spark, root, "trades")
     split = tr.split_point(trades)
@@ -288,6 +653,13 @@ def merge_hloc(spark: SparkSession, root: str) -> DataFrame:
     return tr.merge_hloc(state, batch)
 
 
+TIME_SLICE_SQL = """
+WITH b AS (SELECT min(time) AS lo, max(time) AS hi FROM trades)
+SELECT t.* FROM trades t, b
+WHERE t.time >= b.lo
+  AND t.time < make_timestamp((epoch_us(b.lo) + floor((epoch_us(b.hi) - epoch_us(b.lo)) / 2))::BIGINT) AT TIME ZONE 'UTC'"""
+
+
 def time_slice(spark: SparkSession, root: str) -> DataFrame:
     """The first half of the recorded span."""
     trades = _t(spark, root, "trades")
@@ -299,6 +671,12 @@ def time_slice(spark: SparkSession, root: str) -> DataFrame:
     return tr.time_slice(trades, lo, mid)
 
 
+STAMP_STAGE_SQL = f"""
+SELECT time, sym, tradeId, price, qty, buyerIsMaker, exchEventTimeMs, exchTradeTimeMs, fhRecvTimeUtcNs,
+       fhParseUs, fhSendUs, fhSeqNo, ({NEWEST} + 1000000000)::BIGINT AS tpRecvTimeUtcNs, rdbApplyTimeUtcNs
+FROM trades"""
+
+
 def stamp_stage(spark: SparkSession, root: str) -> DataFrame:
     """Stamp the tickerplant arrival with a clock one second after the newest receipt."""
     trades = _t(spark, root, "trades")
