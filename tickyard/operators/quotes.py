@@ -10,11 +10,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
 from tickyard.functions.book import (
     flatten_ladders,
@@ -26,6 +23,7 @@ from tickyard.functions.book import (
     side_notional,
 )
 from tickyard.functions.ordered import DEFAULT_BLOCK_NS, fill_forward, with_previous
+from tickyard.functions.thinning import thin_by_timeout
 from tickyard.functions.timecols import NS_PER_MS, ns_to_timestamp
 from tickyard.operators.common import QUOTE_ORDER
 from tickyard.schemas import BOOK_DEPTH, level_columns
@@ -160,23 +158,6 @@ def flatten_book(books: DataFrame, depth: int = BOOK_DEPTH, valid: str | Column
 # -- change-only publication ---------------------------------------------------
 
 
-def _greedy(timeout_ns: int, key_cols: Sequence[str]):
-    """Inside each run, keep the first row and then every row at least
-    ``timeout`` after the last kept one."""
-
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(["fhRecvTimeUtcNs", "fhSeqNo"], kind="stable")
-        ns = pdf["fhRecvTimeUtcNs"].to_numpy(dtype=np.int64)
-        keep = np.zeros(len(ns), dtype=bool)
-        i = 0
-        while i < len(ns):
-            keep[i] = True
-            i = int(np.searchsorted(ns, ns[i] + timeout_ns, side="left"))
-        return pdf.loc[keep, list(key_cols)].assign(_keep=True)
-
-    return run
-
-
 def publish_changes(
     quotes: DataFrame,
     timeout_ns: int | None = DEFAULT_TIMEOUT_NS,
@@ -194,7 +175,8 @@ def publish_changes(
     compared values) with the previous row, so all but the timeout rule are
     a comparison with the previous row.  The timeout rule is sequential only
     within a run of identical valid rows; those runs are numbered by a
-    forward fill and thinned one run per group, in parallel.
+    forward fill and thinned by ``thin_by_timeout``, which streams sorted
+    rows instead of holding a run in memory.
     """
     fields = list(fields or level_columns())
     rows = quotes.dropDuplicates()
@@ -212,22 +194,9 @@ def publish_changes(
     # runs of identical valid rows: label each row with its run's first row
     d = d.withColumn("_run", F.when(F.col("_start"), F.struct(*[F.col(c) for c in QUOTE_ORDER])))
     d = fill_forward(d, ["sym"], QUOTE_ORDER, "_run", "_runKey", block_ns=block_ns)
-    repeats = d.where(F.col("isValid") & ~F.col("_start")).select("sym", "_runKey", *QUOTE_ORDER)
-    starts = d.where(F.col("isValid") & F.col("_start")).select("sym", "_runKey", *QUOTE_ORDER)
-    runs = repeats.join(starts.select("sym", "_runKey").distinct(), ["sym", "_runKey"], "left_semi").unionByName(
-        starts.join(repeats.select("sym", "_runKey").distinct(), ["sym", "_runKey"], "left_semi")
-    )
-    schema = StructType(
-        [
-            StructField("sym", quotes.schema["sym"].dataType),
-            StructField("fhRecvTimeUtcNs", LongType()),
-            StructField("fhSeqNo", LongType()),
-            StructField("_keep", BooleanType()),
-        ]
-    )
-    kept = (
-        runs.groupBy("sym", "_runKey")
-        .applyInPandas(_greedy(timeout_ns, ["sym", *QUOTE_ORDER]), schema)
+    runs = d.where("isValid").select("sym", "_runKey", *QUOTE_ORDER)
+    kept = thin_by_timeout(runs, ["sym", "_runKey"], QUOTE_ORDER, "fhRecvTimeUtcNs", timeout_ns).select(
+        "sym", *QUOTE_ORDER, F.lit(True).alias("_keep")
     )
     published = d.join(kept, ["sym", *QUOTE_ORDER], "left").where(
         F.col("_start") | F.coalesce(F.col("_keep"), F.lit(False))
@@ -255,21 +224,6 @@ def top_of_book(quotes: DataFrame, timeout_ns: int | None = DEFAULT_TIMEOUT_NS)
 # -- heartbeats ----------------------------------------------------------------
 
 
-def _chain(timeout_ns: int):
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        t = np.sort(pdf["t"].to_numpy(dtype=np.int64))
-        keep = []
-        i = 0
-        while i < len(t):
-            keep.append(t[i])
-            i = int(np.searchsorted(t, t[i] + timeout_ns, side="left"))
-        return pd.DataFrame(
-            {"sym": pdf["sym"].iloc[0], "_from": pdf["_from"].iloc[0], "fhRecvTimeUtcNs": np.array(keep, dtype=np.int64)}
-        )
-
-    return run
-
-
 def heartbeat_quotes(
     quotes: DataFrame,
     clock: DataFrame | None = None,
@@ -286,7 +240,7 @@ def heartbeat_quotes(
     ``timeout`` after the quote, then the first clock time ``timeout`` after
     that, and so on until the next quote.  Clock times are matched to quiet
     intervals by an equi-join on clock blocks, and each interval's chain is
-    walked with a binary search per heartbeat.
+    walked by ``thin_by_timeout`` with a binary search per heartbeat.
     """
     values = level_columns()
     q = quotes.dropDuplicates()
@@ -312,14 +266,10 @@ def heartbeat_quotes(
     )
     clock_blocks = clock_times.withColumn("_cb", F.floor(F.col("t") / cb).cast("long"))
     candidates = quiet_blocks.join(clock_blocks, "_cb").where((F.col("t") >= F.col("_lo")) & (F.col("t") < F.col("_hi")))
-    schema = StructType(
-        [
-            StructField("sym", quotes.schema["sym"].dataType),
-            StructField("_from", LongType()),
-            StructField("fhRecvTimeUtcNs", LongType()),
-        ]
+    beats = thin_by_timeout(
+        candidates.select("sym", "_from", F.col("t").alias("fhRecvTimeUtcNs")),
+        ["sym", "_from"], ["fhRecvTimeUtcNs"], "fhRecvTimeUtcNs", timeout_ns,
     )
-    beats = candidates.select("sym", "_from", "t").groupBy("sym", "_from").applyInPandas(_chain(timeout_ns), schema)
     src = last_at.select("sym", F.col("fhRecvTimeUtcNs").alias("_from"), *values)
     out = beats.join(src, ["sym", "_from"])
     return out.select(
