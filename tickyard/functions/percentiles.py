@@ -13,19 +13,17 @@ offered:
 * ``exact_percentiles`` for groups without such a bound (a symbol over a whole
   table, where one symbol may hold a third of all rows).  Values are
   pre-aggregated to (group, value, count), range-partitioned so a hot group is
-  spread over many tasks, ranked with per-partition running counts plus
-  per-partition offsets, and the target rank is picked with one more
-  aggregation.  No task ever holds a whole group.
+  spread over many tasks, ranked with running counts inside each range
+  partition plus per-partition offsets, and the target rank is picked with one
+  more aggregation.  No task ever holds a whole group.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
 
 
 def rank_index(p: float, n: Column) -> Column:
@@ -45,30 +43,6 @@ def sorted_percentile(sorted_values: Column, p: float) -> Column:
     return F.when(n > 0, F.element_at(sorted_values, (rank_index(p, n) + 1).cast("int")).cast("double"))
 
 
-def _running_counts(keys: Sequence[str]):
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        last_key = None
-        last_cum = 0
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            cum = pdf.groupby(list(keys), sort=False, dropna=False)["_c"].cumsum()
-            if last_key is not None:
-                first = pdf[list(keys)].iloc[0]
-                if tuple(first.tolist()) == last_key:
-                    same = (pdf[list(keys)] == first).all(axis=1)
-                    # rows of the carried group come first in a sorted batch
-                    same = same & (same.cumprod() == 1)
-                    cum = cum + same.astype("int64") * last_cum
-            pdf = pdf.assign(_cum=cum.astype("int64"))
-            tail = pdf.iloc[-1]
-            last_key = tuple(tail[list(keys)].tolist())
-            last_cum = int(tail["_cum"])
-            yield pdf
-
-    return run
-
-
 def exact_percentiles(
     df: DataFrame,
     keys: Sequence[str],
@@ -89,15 +63,13 @@ def exact_percentiles(
         .groupBy(*keys, "_v")
         .agg(F.count(F.lit(1)).alias("_c"))
     )
-    ranged = (
-        vals.repartitionByRange(*keys, "_v")
-        .sortWithinPartitions(*keys, "_v")
-        .withColumn("_p", F.spark_partition_id())
-    )
-    schema = StructType(list(ranged.schema.fields) + [StructField("_cum", LongType())])
-    local = ranged.mapInPandas(_running_counts(keys), schema)
+    ranged = vals.repartitionByRange(*keys, "_v").withColumn("_p", F.spark_partition_id())
+    # running counts inside each range partition; (partition, keys) keeps a hot
+    # group spread over as many tasks as the range partitioning gave it
+    within = Window.partitionBy("_p", *keys).orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
+    local = ranged.withColumn("_cum", F.sum("_c").over(within))
 
-    totals = local.groupBy(*keys, "_p").agg(F.sum("_c").alias("_pc"))
+    totals = ranged.groupBy(*keys, "_p").agg(F.sum("_c").alias("_pc"))
     offsets = totals.select(
         *[F.col(k).alias(f"_o_{i}") for i, k in enumerate(keys)],
         F.col("_p").alias("_o_p"),
