@@ -228,7 +228,7 @@ def heartbeat_quotes(
     quotes: DataFrame,
     clock: DataFrame | None = None,
     timeout_ns: int = DEFAULT_TIMEOUT_NS,
-    clock_block_ns: int = 10 * 1_000_000_000,
+    clock_block_ns: int = 1_000_000_000,
     block_ns: int = DEFAULT_BLOCK_NS,
 ) -> DataFrame:
     """Republish quiet valid books at the clock's times.
