@@ -99,3 +99,28 @@ def test_journal_round_trip_and_pruning(spark, sf001):
     assert Counter(tuple(r)[:-1] for r in rows.collect()) == want
     for r in rows.select("time", "date").collect():
         assert r.time.date() == r.date
+
+
+def test_stream_capture_equals_batch_across_a_restart(spark, sf001):
+    from pyspark.sql import functions as F
+
+    from tickyard.schemas import FRAMES
+    from tickyard.sources.capture import captured_trades
+    from tickyard.streaming.capture import stream_capture_trades
+    from tickyard.tables import new_run_dir
+
+    frames = read_table(spark, sf001, "frames")
+    run = new_run_dir(spark, "capture-stream-test")
+    split = frames.select(F.percentile_approx("fhRecvTimeUtcNs", 0.5)).collect()[0][0]
+    for part in (frames.where(F.col("fhRecvTimeUtcNs") < split), frames.where(F.col("fhRecvTimeUtcNs") >= split)):
+        part.write.mode("append").parquet(f"{run}/frames")
+        src = spark.readStream.schema(FRAMES).parquet(f"{run}/frames")
+        q = stream_capture_trades(src, f"{run}/journal", f"{run}/checkpoint")
+        q.awaitTermination()
+        assert q.exception() is None
+    stamps = ["tpRecvTimeUtcNs", "rdbApplyTimeUtcNs"]
+    got = jr.read_journal(spark, f"{run}/journal", "trades")
+    assert got.where(F.col("tpRecvTimeUtcNs") > F.col("rdbApplyTimeUtcNs")).count() == 0
+    want = captured_trades(frames).drop(*stamps)
+    cols = want.columns
+    assert Counter(tuple(r) for r in got.select(*cols).collect()) == Counter(tuple(r) for r in want.collect())
