@@ -124,3 +124,15 @@ def test_stream_capture_equals_batch_across_a_restart(spark, sf001):
     want = captured_trades(frames).drop(*stamps)
     cols = want.columns
     assert Counter(tuple(r) for r in got.select(*cols).collect()) == Counter(tuple(r) for r in want.collect())
+
+
+def test_recent_telemetry_hides_expired_buckets(spark):
+    import datetime as dt
+
+    from tickyard.streaming.aggregates import recent_telemetry
+
+    base = dt.datetime(2026, 3, 2, 0, 0, 0)
+    rows = [(base + dt.timedelta(minutes=m), "AAA") for m in (0, 10, 15, 16, 30)]
+    df = spark.createDataFrame(rows, "bucket timestamp, sym string")
+    kept = sorted(r.bucket for r in recent_telemetry(df, as_of=base + dt.timedelta(minutes=30)).collect())
+    assert kept == [base + dt.timedelta(minutes=m) for m in (15, 16, 30)]

@@ -111,8 +111,13 @@ def stream_throughput(spark: SparkSession, trades: DataFrame) -> DataFrame:
     return _bucketed(spark, trades, "stream-throughput", ag.stream_throughput)
 
 
-def stream_telemetry(spark: SparkSession, trades: DataFrame) -> DataFrame:
-    return _bucketed(spark, trades, "stream-telemetry", ag.stream_telemetry)
+def stream_telemetry(spark: SparkSession, trades: DataFrame, view: str | None = "telemetry_recent") -> DataFrame:
+    """Every closed bucket the stream emitted; readers get the last fifteen
+    minutes of it through the ``view`` registered over the same sink."""
+    out = _bucketed(spark, trades, "stream-telemetry", ag.stream_telemetry)
+    if view:
+        ag.recent_telemetry(out).createOrReplaceTempView(view)
+    return out
 
 
 def stream_dedup_trades(spark: SparkSession, trades: DataFrame) -> DataFrame:

@@ -76,3 +76,15 @@ def stream_dedup_trades(trades_stream: DataFrame, delay: str = "1 minute") -> Da
     """Drop copies of a (sym, tradeId) seen within ``delay`` on ``time``; keys are
     forgotten once the watermark passes them."""
     return trades_stream.withWatermark("time", delay).dropDuplicatesWithinWatermark(["sym", "tradeId"])
+
+
+def recent_telemetry(telemetry: DataFrame, as_of=None, keep_us: int = 15 * 60_000_000) -> DataFrame:
+    """What readers of telemetry see: buckets no older than ``keep`` before
+    ``as_of`` (default: the newest bucket's end), so expired rows stay stored
+    but hidden."""
+    if as_of is None:
+        newest_end = telemetry.select(F.max("bucket")).scalar()
+        as_of_us = F.unix_micros(newest_end) + F.lit(5_000_000)
+    else:
+        as_of_us = F.unix_micros(F.lit(as_of).cast("timestamp"))
+    return telemetry.where(F.col("bucket") >= F.timestamp_micros(as_of_us - F.lit(keep_us)))
