@@ -193,7 +193,7 @@ def wide_latency_percentiles(trades: DataFrame, accuracy: int = 10_000) -> DataF
     n / accuracy, combined map-side like any partial aggregate.
     """
     e2e = HOP_LATENCIES["e2eMs"]()
-    g = trades.select("sym", F.date_trunc("hour", "time").alias("hour"), e2e.alias("e2eMs")).where(
+    g = trades.select("sym", bucket_start("time", 3_600_000_000).alias("hour"), e2e.alias("e2eMs")).where(
         F.col("e2eMs").isNotNull()
     )
     agg = g.groupBy("sym", "hour").agg(

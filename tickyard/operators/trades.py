@@ -295,10 +295,14 @@ def wall_clock_ns() -> Column:
 def time_slice(df: DataFrame, start, end, column: str = "time") -> DataFrame:
     """Rows with start <= time < end.  With a ``date`` partition column present the
     matching date predicate is added so only the needed partitions are read."""
-    s, e = F.lit(start).cast("timestamp"), F.lit(end).cast("timestamp")
+    s = start if isinstance(start, Column) else F.lit(start).cast("timestamp")
+    e = end if isinstance(end, Column) else F.lit(end).cast("timestamp")
     cond = (F.col(column) >= s) & (F.col(column) < e)
     if "date" in df.columns:
-        cond = cond & (F.col("date") >= F.to_date(s)) & (F.col("date") <= F.to_date(e))
+        day = F.lit(86_400_000_000)
+        first = F.date_from_unix_date(F.floor(F.unix_micros(s) / day).cast("int"))
+        last = F.date_from_unix_date(F.floor(F.unix_micros(e) / day).cast("int"))
+        cond = cond & (F.col("date") >= first) & (F.col("date") <= last)
     return df.where(cond)
 
 

@@ -6,6 +6,7 @@ A table root is a folder holding one Parquet dataset per table, named
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,16 +29,19 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 
     Journals, stream checkpoints and lineage cuts are written below it, so
-    they survive the loss of any executor.
+    they survive the loss of any executor.  A single-machine session
+    (``local`` master) without the setting gets a fresh folder of its own;
+    any other session must name one.
     """
-    d = spark.conf.get("spark.checkpoint.dir", None)
+    d = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not d:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; jobs that write journals, "
+                "checkpoints or lineage cuts need a folder every executor can reach"
+            )
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="run-"))
         d = spark.sparkContext.getCheckpointDir()
-    if not d:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; jobs that write journals, "
-            "checkpoints or lineage cuts need a shared folder"
-        )
     return d.rstrip("/")
 
 
