@@ -136,3 +136,18 @@ def test_recent_telemetry_hides_expired_buckets(spark):
     df = spark.createDataFrame(rows, "bucket timestamp, sym string")
     kept = sorted(r.bucket for r in recent_telemetry(df, as_of=base + dt.timedelta(minutes=30)).collect())
     assert kept == [base + dt.timedelta(minutes=m) for m in (15, 16, 30)]
+
+
+def test_stream_books_equal_batch_across_a_restart(spark, sf001):
+    from tickyard.operators.books import rebuild_books
+    from tickyard.sources.frames import ingest_deltas, ingest_snapshots
+
+    frames = read_table(spark, sf001, "frames")
+    got = jobs.stream_rebuild_books(spark, sf001).collect()
+    want = rebuild_books(ingest_deltas(frames), ingest_snapshots(frames)).collect()
+    assert len(got) == len(want)
+
+    def key(r):
+        return tuple(tuple(tuple(x) for x in v) if isinstance(v, list) else v for v in r)
+
+    assert Counter(key(r) for r in got) == Counter(key(r) for r in want)

@@ -775,6 +775,10 @@ def stream_trade_audit(spark: SparkSession, root: str) -> DataFrame:
     return sm.stream_trade_audit(spark, _t(spark, root, "trades"))
 
 
+def stream_rebuild_books(spark: SparkSession, root: str) -> DataFrame:
+    return sm.stream_rebuild_books(spark, _t(spark, root, "frames"))
+
+
 def subscribe_table(spark: SparkSession, root: str) -> DataFrame:
     return sm.subscribe_table(spark, _t(spark, root, "trades"))
 

@@ -14,6 +14,7 @@ independent segment, so even one busy symbol spreads over many tasks.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterator
 
 import pandas as pd
@@ -232,6 +233,9 @@ class _Book:
     def image(self) -> tuple:
         return (tuple(self.bp), tuple(self.bq), tuple(self.ap), tuple(self.aq))
 
+    def row(self) -> list:
+        return [list(self.bp), list(self.bq), list(self.ap), list(self.aq)]
+
     def apply(self, delta: tuple) -> None:
         _, _, bpx, bqt, apx, aqt, _, _ = delta
         apply_side(self.bp, self.bq, zip(_as_list(bpx), _as_list(bqt)), True, self.depth)
@@ -253,6 +257,59 @@ class _Book:
         self.state = INIT
         self.bp, self.bq, self.ap, self.aq = [], [], [], []
 
+    def handle(self, kind, ns, ev, first, final, snap_id, ok, bpx, bqt, apx, aqt, timeout_ns):
+        """Process one delta or snapshot row of this book; returns (event, publication)."""
+        depth = self.depth
+        publish = None
+        if kind == "snapshot":
+            if self.state != INIT:
+                return "ignored", None
+            if not bool(ok):
+                self.state = INVALID
+                self.buffer.clear()
+                return "snapshot_failed", None
+            self.bp, self.bq = _as_list(bpx)[:depth], _as_list(bqt)[:depth]
+            self.ap, self.aq = _as_list(apx)[:depth], _as_list(aqt)[:depth]
+            self.snap_id, self.state = int(snap_id), SYNCING
+            pending, self.buffer = self.buffer, []
+            for delta in pending:
+                if self.state == INIT:
+                    break
+                _, pub = self.step(delta, ns, timeout_ns, replay=True)
+                publish = pub or publish
+            return "snapshot", publish
+        delta = (int(first), int(final), _as_list(bpx), _as_list(bqt), _as_list(apx), _as_list(aqt), ns, int(ev))
+        if self.state == INIT:
+            self.buffer.append(delta)
+            if len(self.buffer) > BUFFER_LIMIT:
+                self.buffer.pop(0)
+            return "buffered", None
+        if self.state == INVALID:
+            self.state = INIT
+            return "dropped", None
+        return self.step(delta, ns, timeout_ns, replay=False)
+
+    def to_json(self) -> str:
+        """The whole book as text, for a state store."""
+        return json.dumps(
+            {
+                "state": self.state, "snap": self.snap_id, "last": self.last_id, "buffer": self.buffer,
+                "bp": self.bp, "bq": self.bq, "ap": self.ap, "aq": self.aq,
+                "pub": [self.pub_ns, self.pub_valid, self.pub_image],
+            }
+        )
+
+    @classmethod
+    def from_json(cls, text: str, depth: int) -> "_Book":
+        d = json.loads(text)
+        book = cls(depth)
+        book.state, book.snap_id, book.last_id = d["state"], d["snap"], d["last"]
+        book.buffer = [tuple(x) for x in d["buffer"]]
+        book.bp, book.bq, book.ap, book.aq = d["bp"], d["bq"], d["ap"], d["aq"]
+        book.pub_ns, book.pub_valid, image = d["pub"]
+        book.pub_image = None if image is None else tuple(tuple(x) for x in image)
+        return book
+
     def step(self, delta: tuple, ns: int, timeout_ns: int | None, replay: bool) -> tuple[str, str | None]:
         """Apply the id tests to one delta; returns (event, publication)."""
         first, final = delta[0], delta[1]
@@ -296,34 +353,7 @@ def _book_fold(depth: int, timeout_ns: int | None):
                 if k != key:
                     key, book = k, _Book(depth)
                 ns = int(ns)
-                publish = None
-                if kind == "snapshot":
-                    if book.state != INIT:
-                        event = "ignored"
-                    elif not bool(ok):
-                        book.state, event = INVALID, "snapshot_failed"
-                        book.buffer.clear()
-                    else:
-                        book.bp, book.bq = _as_list(bpx)[:depth], _as_list(bqt)[:depth]
-                        book.ap, book.aq = _as_list(apx)[:depth], _as_list(aqt)[:depth]
-                        book.snap_id, book.state, event = int(snap_id), SYNCING, "snapshot"
-                        pending, book.buffer = book.buffer, []
-                        for delta in pending:
-                            if book.state == INIT:
-                                break
-                            _, pub = book.step(delta, ns, timeout_ns, replay=True)
-                            publish = pub or publish
-                else:
-                    delta = (int(first), int(final), bpx, bqt, apx, aqt, ns, int(ev))
-                    if book.state == INIT:
-                        book.buffer.append(delta)
-                        if len(book.buffer) > BUFFER_LIMIT:
-                            book.buffer.pop(0)
-                        event = "buffered"
-                    elif book.state == INVALID:
-                        book.state, event = INIT, "dropped"
-                    else:
-                        event, publish = book.step(delta, ns, timeout_ns, replay=False)
+                event, publish = book.handle(kind, ns, ev, first, final, snap_id, ok, bpx, bqt, apx, aqt, timeout_ns)
                 out.append(
                     (sym, int(session), int(off), kind, ns, int(ev) if publish == "quote" else 0,
                      book.state, event, publish, list(book.bp), list(book.bq), list(book.ap), list(book.aq))

@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tickyard.operators.trades import DEFAULT_WINDOW_NS, split_point
-from tickyard.schemas import TRADES
+from tickyard.schemas import FRAMES, TRADES
 from tickyard.sources import journal as jr
 from tickyard.streaming import aggregates as ag
+from tickyard.streaming import books as sb
 from tickyard.streaming import stateful as st
 from tickyard.tables import new_run_dir
 
@@ -157,3 +158,18 @@ def subscribe_table(spark: SparkSession, trades: DataFrame, table: str = "trades
         schema = src.schema
         run_to_end(jr.deliver(src, f"{run}/{consumer}", f"{run}/checkpoints/{consumer}"))
     return spark.read.schema(schema).parquet(f"{run}/{consumer}").select(*[f.name for f in TRADES.fields])
+
+
+def stream_rebuild_books(spark: SparkSession, frames: DataFrame) -> DataFrame:
+    """Books rebuilt from a stream of raw frames landed in arrival order, consumed
+    in two runs on one checkpoint; equals the batch rebuild of the same frames."""
+    run = new_run_dir(spark, "stream-books")
+    split = split_point(frames)
+    schema = None
+    for part in (frames.where(F.col("fhRecvTimeUtcNs") < split), frames.where(F.col("fhRecvTimeUtcNs") >= split)):
+        jr.land_in_batches(part, f"{run}/frames", 1)
+        src = spark.readStream.schema(FRAMES).parquet(f"{run}/frames")
+        out = sb.stream_rebuild_books(src)
+        schema = out.schema
+        run_to_end(_append_sink(out, f"{run}/books", f"{run}/checkpoint"))
+    return spark.read.schema(schema).parquet(f"{run}/books")

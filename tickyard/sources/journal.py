@@ -125,7 +125,20 @@ def subscribe(
 
 def append_in_batches(df: DataFrame, root: str, table: str, batches: int) -> None:
     """Append a table to a journal in ``batches`` successive appends that keep
-    the table's stored row order, as a capture process appends over time.
+    the table's stored row order, as a capture process appends over time."""
+    for part in in_stored_order(df, batches):
+        write_journal(part, root, table)
+
+
+def land_in_batches(df: DataFrame, folder: str, batches: int) -> None:
+    """Append rows (for example raw frames) to a landing folder in ``batches``
+    successive appends that keep their stored order, for a file-source stream."""
+    for part in in_stored_order(df, batches):
+        part.write.mode("append").parquet(folder)
+
+
+def in_stored_order(df: DataFrame, batches: int) -> list[DataFrame]:
+    """``df`` split into consecutive parts of its stored row order.
 
     The split points are exact quantiles of a position id computed on the
     executors; only the ``batches - 1`` boundaries reach the driver.
@@ -133,13 +146,15 @@ def append_in_batches(df: DataFrame, root: str, table: str, batches: int) -> Non
     with_pos = df.withColumn("_pos", F.monotonically_increasing_id())
     cuts = with_pos.approxQuantile("_pos", [i / batches for i in range(1, batches)], 0.0) if batches > 1 else []
     edges = [None, *cuts, None]
+    parts = []
     for lo, hi in zip(edges[:-1], edges[1:]):
         part = with_pos
         if lo is not None:
             part = part.where(F.col("_pos") > F.lit(int(lo)))
         if hi is not None:
             part = part.where(F.col("_pos") <= F.lit(int(hi)))
-        write_journal(part.drop("_pos"), root, table)
+        parts.append(part.drop("_pos"))
+    return parts
 
 
 def deliver(stream: DataFrame, out_path: str, checkpoint: str) -> StreamingQuery:
