@@ -67,6 +67,7 @@ VWAP_ALL_SQL = vwap_select("trades", NEWEST)
 
 
 def vwap_all(spark: SparkSession, root: str) -> DataFrame:
+    """Trailing five-minute VWAP, quantity, count and validity of every symbol, as of the newest receipt."""
     return tr.vwap_all(_t(spark, root, "trades"))
 
 
@@ -81,6 +82,7 @@ WHERE sym = 'VORAXUSD' AND fhRecvTimeUtcNs <= {NEWEST} AND fhRecvTimeUtcNs >= {N
 
 
 def vwap_symbol(spark: SparkSession, root: str) -> DataFrame:
+    """Trailing five-minute VWAP of the busiest symbol, always one row."""
     return tr.vwap_symbol(_t(spark, root, "trades"), HOT_SYMBOL, minutes=5)
 
 
@@ -96,6 +98,7 @@ FROM w"""
 
 
 def rolling_vwap(spark: SparkSession, root: str) -> DataFrame:
+    """The trailing five-minute VWAP as it reads at every trade."""
     return tr.rolling_vwap(_t(spark, root, "trades"))
 
 
@@ -117,6 +120,7 @@ FROM w GROUP BY sym"""
 
 
 def rolling_stats(spark: SparkSession, root: str) -> DataFrame:
+    """Last and mean price, count, window start, fill percentage and validity per symbol."""
     return tr.rolling_stats(_t(spark, root, "trades"))
 
 
@@ -133,6 +137,7 @@ FROM g"""
 
 
 def validity_status(spark: SparkSession, root: str) -> DataFrame:
+    """Green, yellow or red status per symbol from the trailing window."""
     return tr.validity_status(_t(spark, root, "trades"))
 
 
@@ -144,6 +149,7 @@ FROM trades GROUP BY sym"""
 
 
 def last_trade(spark: SparkSession, root: str) -> DataFrame:
+    """Latest price per symbol and milliseconds since it."""
     return tr.last_trade(_t(spark, root, "trades"))
 
 
@@ -154,6 +160,7 @@ ORDER BY sym, fhRecvTimeUtcNs, fhSeqNo, tradeId"""
 
 
 def recent_series(spark: SparkSession, root: str) -> DataFrame:
+    """Trades of the last five minutes in symbol and arrival order, for charting."""
     return tr.recent_series(_t(spark, root, "trades"))
 
 
@@ -161,6 +168,7 @@ COUNT_BY_SYMBOL_SQL = 'SELECT sym, count(*) AS "count" FROM trades GROUP BY sym'
 
 
 def count_by_symbol(spark: SparkSession, root: str) -> DataFrame:
+    """Stored trades per symbol."""
     return tr.count_by_symbol(_t(spark, root, "trades"))
 
 
@@ -173,6 +181,7 @@ FROM trades GROUP BY sym"""
 
 
 def hloc(spark: SparkSession, root: str) -> DataFrame:
+    """High, low, open, close and volume per symbol over all trades."""
     return tr.hloc(_t(spark, root, "trades"))
 
 
@@ -184,6 +193,7 @@ QUALIFY row_number() OVER (PARTITION BY sym, tradeId ORDER BY fhRecvTimeUtcNs, f
 
 
 def dedup_trades(spark: SparkSession, root: str) -> DataFrame:
+    """One row per (symbol, trade id): the first arrival."""
     return tr.dedup_trades(_t(spark, root, "trades"))
 
 
@@ -191,6 +201,7 @@ DEDUP_VWAP_ALL_SQL = vwap_select(f"({DEDUP_TRADES_SQL})", NEWEST)
 
 
 def dedup_vwap_all(spark: SparkSession, root: str) -> DataFrame:
+    """Trailing VWAP after dropping re-delivered copies of trades."""
     return tr.dedup_vwap_all(_t(spark, root, "trades"))
 
 
@@ -199,6 +210,7 @@ SELECT * FROM trades WHERE sym IN (SELECT upper(sym) FROM symbols)"""
 
 
 def restrict_universe(spark: SparkSession, root: str) -> DataFrame:
+    """Trades of configured symbols only."""
     return tr.restrict_universe(_t(spark, root, "trades"), _t(spark, root, "symbols"))
 
 
@@ -207,6 +219,7 @@ SELECT *, {HOPS['fhToTpMs']} AS fhToTpMs, {HOPS['tpToRdbMs']} AS tpToRdbMs, {HOP
 
 
 def hop_latency(spark: SparkSession, root: str) -> DataFrame:
+    """Trades with handler-to-tickerplant, tickerplant-to-store and end-to-end milliseconds."""
     return tr.hop_latency(_t(spark, root, "trades"))
 
 
@@ -218,6 +231,7 @@ FROM trades"""
 
 
 def source_latency(spark: SparkSession, root: str) -> DataFrame:
+    """Trades with exchange-to-handler milliseconds, handler microseconds and a clock-skew flag."""
     return tr.source_latency(_t(spark, root, "trades"))
 
 
@@ -230,6 +244,7 @@ HANDLER_LATENCY_SQL = bucketed_latency(
 
 
 def handler_latency(spark: SparkSession, root: str) -> DataFrame:
+    """p50, p95 and max of handler parse and send times per five-second bucket and symbol."""
     return tm.handler_latency(_t(spark, root, "trades"))
 
 
@@ -237,6 +252,7 @@ STAGE_LATENCY_SQL = bucketed_latency(HOPS, {k: "DOUBLE" for k in HOPS})
 
 
 def stage_latency(spark: SparkSession, root: str) -> DataFrame:
+    """p50, p95 and max of the three stage latencies per five-second bucket and symbol."""
     return tm.stage_latency(_t(spark, root, "trades"))
 
 
@@ -247,6 +263,7 @@ FROM trades GROUP BY ALL"""
 
 
 def throughput(spark: SparkSession, root: str) -> DataFrame:
+    """Trades, quantity, value and trades per second per five-second bucket and symbol."""
     return tm.throughput(_t(spark, root, "trades"))
 
 
@@ -262,6 +279,7 @@ FROM c"""
 
 
 def table_growth(spark: SparkSession, root: str) -> DataFrame:
+    """Rows held by each stored table at the end of every bucket in which it grew."""
     return tm.table_growth({n: _t(spark, root, n) for n in ("trades", "quotes", "feed_health")})
 
 
@@ -272,6 +290,7 @@ FROM v"""
 
 
 def rank_percentile(spark: SparkSession, root: str) -> DataFrame:
+    """Exact p50, p95, p99 of handler parse time per symbol over the whole table."""
     return tm.rank_percentile(_t(spark, root, "trades"))
 
 
@@ -292,6 +311,7 @@ WHERE len(xs) > 0"""
 
 
 def slo_check(spark: SparkSession, root: str) -> DataFrame:
+    """Exact p99 of five latencies per minute against their limits."""
     return tm.slo_check(_t(spark, root, "trades"), _t(spark, root, "latency_limits"))
 
 
@@ -310,6 +330,7 @@ FROM k GROUP BY sym"""
 
 
 def telemetry_rollup(spark: SparkSession, root: str) -> DataFrame:
+    """Last minute of bucket telemetry rolled up per symbol."""
     return tm.telemetry_rollup(_t(spark, root, "trades"))
 
 
@@ -319,6 +340,7 @@ WHERE epoch_us(bucket) >= epoch_us((SELECT max(time) FROM trades)) - 900000000""
 
 
 def retain_recent(spark: SparkSession, root: str) -> DataFrame:
+    """Handler telemetry of the last fifteen minutes, as readers see it."""
     trades = _t(spark, root, "trades")
     return tm.retain_recent(tm.handler_latency(trades), trades.select(F.max("time")).scalar())
 
@@ -329,10 +351,12 @@ SELECT * FROM h WHERE bucket = (SELECT max(bucket) FROM h)"""
 
 
 def latest_bucket(spark: SparkSession, root: str) -> DataFrame:
+    """Handler telemetry rows of the newest bucket."""
     return tm.latest_bucket(tm.handler_latency(_t(spark, root, "trades")))
 
 
 def wide_latency_percentiles(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate end-to-end latency percentiles per symbol and hour."""
     return tm.wide_latency_percentiles(_t(spark, root, "trades"))
 
 
@@ -351,6 +375,7 @@ FROM ({AUDIT_DIFFS})"""
 
 
 def audit_trade_ids(spark: SparkSession, root: str) -> DataFrame:
+    """Each trade labelled first, ok, duplicate, out of order or gap against its symbol's previous arrival."""
     return ql.audit_trade_ids(_t(spark, root, "trades"))
 
 
@@ -363,6 +388,7 @@ FROM ({AUDIT_DIFFS}) GROUP BY sym"""
 
 
 def trade_quality_report(spark: SparkSession, root: str) -> DataFrame:
+    """Per-symbol counts of each audit label, rows, distinct ids and missed ids."""
     return ql.trade_quality_report(_t(spark, root, "trades"))
 
 
@@ -378,10 +404,12 @@ FROM l WHERE p IS NOT NULL AND fhSeqNo <> 1 AND fhSeqNo > p + 1"""
 
 
 def sequence_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Holes in handler sequence numbers across all symbols; a fall back to one is a restart."""
     return ql.sequence_gaps(_t(spark, root, "trades"))
 
 
 def attribute_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Trade-id gaps labelled pipeline loss or upstream gap from sequence holes."""
     return ql.attribute_gaps(_t(spark, root, "trades"))
 
 
@@ -395,6 +423,7 @@ FROM l WHERE exchEventTimeMs - p > 1000"""
 
 
 def time_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Forward jumps of more than a second in exchange event time per symbol."""
     return ql.time_gaps(_t(spark, root, "trades"), TIME_GAP_THRESHOLD_MS)
 
 
@@ -407,6 +436,7 @@ QUALIFY row_number() OVER (PARTITION BY handler ORDER BY time DESC) = 1"""
 
 
 def handler_status(spark: SparkSession, root: str) -> DataFrame:
+    """Newest health report per handler."""
     return hl.handler_status(_t(spark, root, "feed_health"))
 
 
@@ -418,6 +448,7 @@ WHERE epoch_us((SELECT max(time) FROM feed_health)) - epoch_us(time) > 15000000"
 
 
 def stale_handlers(spark: SparkSession, root: str) -> DataFrame:
+    """Handlers whose newest report is more than fifteen seconds old."""
     return hl.stale_handlers(_t(spark, root, "feed_health"))
 
 
@@ -426,6 +457,7 @@ SELECT handler, time, startTimeUtc, uptimeSec FROM ({NEWEST_REPORTS}) WHERE upti
 
 
 def recent_restarts(spark: SparkSession, root: str) -> DataFrame:
+    """Handlers whose newest report shows under a minute of uptime."""
     return hl.recent_restarts(_t(spark, root, "feed_health"))
 
 
@@ -433,22 +465,27 @@ def recent_restarts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def ingest_trades(spark: SparkSession, root: str) -> DataFrame:
+    """Typed trades decoded from trade frames, with each frame's position."""
     return fr.ingest_trades(_t(spark, root, "frames"))
 
 
 def ingest_deltas(spark: SparkSession, root: str) -> DataFrame:
+    """Typed depth updates decoded from depth frames."""
     return fr.ingest_deltas(_t(spark, root, "frames"))
 
 
 def ingest_snapshots(spark: SparkSession, root: str) -> DataFrame:
+    """Typed book snapshots decoded from recorded snapshot responses."""
     return fr.ingest_snapshots(_t(spark, root, "frames"))
 
 
 def frame_rejects(spark: SparkSession, root: str) -> DataFrame:
+    """Trade and depth frames that yield nothing, with the first reason."""
     return fr.frame_rejects(_t(spark, root, "frames"))
 
 
 def assign_sequence(spark: SparkSession, root: str) -> DataFrame:
+    """Handler sequence numbers of accepted trade frames per handler run."""
     return cp.sequence_numbers(_t(spark, root, "frames"))
 
 
@@ -469,6 +506,7 @@ FROM quotes"""
 
 
 def book_imbalance(spark: SparkSession, root: str) -> DataFrame:
+    """Bid depth, ask depth and imbalance of every quote."""
     return qt.book_imbalance(_t(spark, root, "quotes"))
 
 
@@ -485,6 +523,7 @@ FROM u LEFT JOIN l USING (sym)"""
 
 
 def latest_imbalance(spark: SparkSession, root: str) -> DataFrame:
+    """Newest depth and imbalance per configured symbol."""
     return qt.latest_imbalance(_t(spark, root, "quotes"), _t(spark, root, "symbols"))
 
 
@@ -493,6 +532,7 @@ SELECT sym, fhRecvTimeUtcNs, fhSeqNo, {side_profile('bid')}, {side_profile('ask'
 
 
 def depth_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Depth and quantity-weighted price of each side of every quote."""
     return qt.depth_profile(_t(spark, root, "quotes"))
 
 
@@ -503,6 +543,7 @@ FROM ({sides_union()})"""
 
 
 def levels_consumed(spark: SparkSession, root: str) -> DataFrame:
+    """Levels a one-unit order uses up completely, per quote and side."""
     return qt.levels_consumed(_t(spark, root, "quotes"), ORDER_SIZE)
 
 
@@ -516,6 +557,7 @@ FROM s"""
 
 
 def sweep_price(spark: SparkSession, root: str) -> DataFrame:
+    """Average fill price per quote, side and order size."""
     return qt.sweep_price(_t(spark, root, "quotes"), SWEEP_SIZES)
 
 
@@ -533,6 +575,7 @@ FROM snapshots WHERE success"""
 
 
 def ladder_depth_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Depth, weighted price and level count over every successful snapshot's full ladder."""
     return qt.ladder_depth_profile(_t(spark, root, "snapshots"))
 
 
@@ -542,6 +585,7 @@ FROM snapshots WHERE success"""
 
 
 def seed_books(spark: SparkSession, root: str) -> DataFrame:
+    """Five-level ladders seeded from successful snapshots."""
     return qt.seed_books(_t(spark, root, "snapshots"))
 
 
@@ -552,18 +596,22 @@ FROM snapshots"""
 
 
 def flatten_book(spark: SparkSession, root: str) -> DataFrame:
+    """Snapshot ladders as flat five-level columns with a validity flag."""
     return qt.flatten_book(_t(spark, root, "snapshots"))
 
 
 def publish_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Quotes that a change-only publisher with a 50 ms timeout would send."""
     return qt.publish_changes(_t(spark, root, "quotes")).select(*qt.PUBLISH_OUTPUT)
 
 
 def top_of_book(spark: SparkSession, root: str) -> DataFrame:
+    """Level-one quotes sent on change, validity change or after 50 ms."""
     return qt.top_of_book(_t(spark, root, "quotes"))
 
 
 def heartbeat_quotes(spark: SparkSession, root: str) -> DataFrame:
+    """Heartbeat republications of quiet valid books at the quotes' own receive times."""
     return qt.heartbeat_quotes(_t(spark, root, "quotes"))
 
 
@@ -571,18 +619,22 @@ def heartbeat_quotes(spark: SparkSession, root: str) -> DataFrame:
 
 
 def align_snapshots(spark: SparkSession, root: str) -> DataFrame:
+    """Each successful snapshot paired with the deltas it is tested against, labelled."""
     return bk.align_snapshots(_t(spark, root, "deltas"), _t(spark, root, "snapshots"))
 
 
 def apply_levels(spark: SparkSession, root: str) -> DataFrame:
+    """Ladders after every delta, seeded from each successful snapshot."""
     return bk.apply_levels(_t(spark, root, "deltas"), _t(spark, root, "snapshots"))
 
 
 def rebuild_books(spark: SparkSession, root: str) -> DataFrame:
+    """Book state, ladders and publications after every delta and snapshot."""
     return bk.rebuild_books(_t(spark, root, "deltas"), _t(spark, root, "snapshots"))
 
 
 def invalid_markers(spark: SparkSession, root: str) -> DataFrame:
+    """All-zero invalid quotes emitted where a book's sequence broke."""
     return bk.invalid_markers(bk.rebuild_books(_t(spark, root, "deltas"), _t(spark, root, "snapshots")))
 
 
@@ -608,6 +660,7 @@ FROM g"""
 
 
 def analytics_health(spark: SparkSession, root: str) -> DataFrame:
+    """Rolling-window validity, fill, count and mean price per symbol at every bucket end."""
     return tr.analytics_health(_t(spark, root, "trades"))
 
 
@@ -639,6 +692,7 @@ FROM u LEFT JOIN t USING (sym) LEFT JOIN i USING (sym)"""
 
 
 def symbol_dashboard(spark: SparkSession, root: str) -> DataFrame:
+    """One dashboard row per configured symbol."""
     return db.symbol_dashboard(_t(spark, root, "trades"), _t(spark, root, "quotes"), _t(spark, root, "symbols"))
 
 
@@ -646,6 +700,7 @@ MERGE_HLOC_SQL = HLOC_SQL
 
 
 def merge_hloc(spark: SparkSession, root: str) -> DataFrame:
+    """HLOC of the first half of the table merged with the second half's batch."""
     trades = _t(spark, root, "trades")
     split = tr.split_point(trades)
     state = tr.hloc(trades.where(F.col("fhRecvTimeUtcNs") < split))
@@ -688,21 +743,25 @@ def stamp_stage(spark: SparkSession, root: str) -> DataFrame:
 
 
 def capture_trades(spark: SparkSession, root: str) -> DataFrame:
+    """Trades captured from raw frames into a dated journal, rejects kept aside."""
     run = new_run_dir(spark, "capture-trades")
     return cap.capture_trades(_t(spark, root, "frames"), f"{run}/journal", f"{run}/rejects")
 
 
 def capture_depth(spark: SparkSession, root: str) -> DataFrame:
+    """Quotes published by rebuilding configured symbols' books from raw frames, journalled by date."""
     run = new_run_dir(spark, "capture-depth")
     return cap.capture_depth(_t(spark, root, "frames"), _t(spark, root, "symbols"), f"{run}/journal")
 
 
 def depth_to_imbalance(spark: SparkSession, root: str) -> DataFrame:
+    """Latest imbalance per configured symbol from books rebuilt from raw frames."""
     quotes = cap.depth_quotes(_t(spark, root, "frames"), _t(spark, root, "symbols"))
     return qt.latest_imbalance(quotes, _t(spark, root, "symbols"))
 
 
 def feed_health(spark: SparkSession, root: str) -> DataFrame:
+    """Health rows per handler run every five seconds, journalled by date."""
     run = new_run_dir(spark, "feed-health")
     health = cap.feed_health(_t(spark, root, "frames"), _t(spark, root, "symbols"))
     jr.write_journal(health, f"{run}/journal", "feed_health")
@@ -710,6 +769,7 @@ def feed_health(spark: SparkSession, root: str) -> DataFrame:
 
 
 def route_feed(spark: SparkSession, root: str) -> DataFrame:
+    """One mixed feed routed into the trades, quotes and health journals and views."""
     run = new_run_dir(spark, "route-feed")
     return cap.route_feed(_t(spark, root, "frames"), _t(spark, root, "symbols"), f"{run}/journal", f"{run}/rejects")
 
@@ -722,6 +782,7 @@ def frames_to_vwap(spark: SparkSession, root: str) -> DataFrame:
 
 
 def write_journal(spark: SparkSession, root: str) -> DataFrame:
+    """Trades and quotes journalled by date; the trades journal read back."""
     run = new_run_dir(spark, "journal")
     jr.write_journal(_t(spark, root, "trades"), run, "trades")
     jr.write_journal(_t(spark, root, "quotes"), run, "quotes")
@@ -748,40 +809,50 @@ def replay_quotes_imbalance(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stream_vwap(spark: SparkSession, root: str) -> DataFrame:
+    """Trailing VWAP kept per symbol on the trades stream, final state."""
     return sm.stream_vwap(spark, _t(spark, root, "trades"))
 
 
 def warm_start_vwap(spark: SparkSession, root: str) -> DataFrame:
+    """Trailing VWAP seeded from stored trades, then continued on the live stream."""
     return sm.warm_start_vwap(spark, _t(spark, root, "trades"))
 
 
 def stream_imbalance(spark: SparkSession, root: str) -> DataFrame:
+    """Latest imbalance per symbol kept on the quotes stream."""
     return sm.stream_imbalance(spark, _t(spark, root, "quotes"))
 
 
 def stream_throughput(spark: SparkSession, root: str) -> DataFrame:
+    """Throughput per closed bucket and symbol from the trades stream."""
     return sm.stream_throughput(spark, _t(spark, root, "trades"))
 
 
 def stream_telemetry(spark: SparkSession, root: str) -> DataFrame:
+    """Latency percentiles per closed bucket and symbol from the trades stream."""
     return sm.stream_telemetry(spark, _t(spark, root, "trades"))
 
 
 def stream_dedup_trades(spark: SparkSession, root: str) -> DataFrame:
+    """Trades stream without copies seen within a minute."""
     return sm.stream_dedup_trades(spark, _t(spark, root, "trades"))
 
 
 def stream_trade_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Trade-id labels computed on the trades stream."""
     return sm.stream_trade_audit(spark, _t(spark, root, "trades"))
 
 
 def stream_rebuild_books(spark: SparkSession, root: str) -> DataFrame:
+    """Book states rebuilt on a stream of raw frames."""
     return sm.stream_rebuild_books(spark, _t(spark, root, "frames"))
 
 
 def subscribe_table(spark: SparkSession, root: str) -> DataFrame:
+    """Every trades journal row delivered once to a consumer that stops and restarts."""
     return sm.subscribe_table(spark, _t(spark, root, "trades"))
 
 
 def reset_on_reconnect(spark: SparkSession, root: str) -> DataFrame:
+    """How each new connection restarted a symbol's book."""
     return bk.reset_on_reconnect(bk.rebuild_books(_t(spark, root, "deltas"), _t(spark, root, "snapshots")))
