@@ -78,3 +78,23 @@ def test_rolling_vwap_within_window_prices(spark, sf001):
         prices = [p for ns, p in by_sym[r.sym] if r.fhRecvTimeUtcNs - window <= ns <= r.fhRecvTimeUtcNs]
         lo, hi = min(prices), max(prices)
         assert lo - 1e-9 * abs(lo) <= r.vwap <= hi + 1e-9 * abs(hi)
+
+
+def test_analytics_health_ignores_grid_blocking(spark, sf001):
+    from tickyard.operators.trades import analytics_health
+    from tickyard.tables import read_table
+
+    t = read_table(spark, sf001, "trades")
+    whole = sorted(tuple(r) for r in analytics_health(t, grid_block=1_000_000).collect())
+    assert sorted(tuple(r) for r in analytics_health(t, grid_block=61).collect()) == whole
+
+
+def test_order_helpers_ignore_block_size(spark, sf001):
+    from tickyard.operators.quality import audit_trade_ids, sequence_gaps
+    from tickyard.tables import read_table
+
+    t = read_table(spark, sf001, "trades")
+    for op in (audit_trade_ids, sequence_gaps):
+        small = sorted(tuple(r) for r in op(t, block_ns=250_000_000).collect())
+        large = sorted(tuple(r) for r in op(t, block_ns=10**15).collect())
+        assert small == large

@@ -144,3 +144,39 @@ def fill_forward(
     handoff = last.select(*keys, "_blk", F.last("_bl", ignorenulls=True).over(wl).alias("_carry"))
     d = d.join(handoff, [*keys, "_blk"], "left")
     return d.select(*df.columns, F.coalesce(F.col("_in"), F.col("_carry")).alias(out))
+
+
+def running_total(
+    df: DataFrame,
+    keys: Sequence[str],
+    order: str,
+    block: Column,
+    totals: Sequence[tuple[str, str, str]],
+) -> DataFrame:
+    """Running totals along ``order`` within each group of ``keys``, inclusive of
+    the current row; ``totals`` lists (value column, "sum" or "max", output).
+
+    ``block`` must rise with ``order`` (for example the day of a bucket).  Each
+    block computes its own running values in one window pass, and the totals
+    of earlier blocks come from one per-block summary, so a long group spreads
+    over many tasks and the input is read once.
+    """
+    keys = list(keys)
+    fns = {"sum": F.sum, "max": F.max}
+    for _, how, _ in totals:
+        if how not in fns:
+            raise ValueError("totals must use 'sum' or 'max'")
+    d = df.withColumn("_blk", block)
+    w = Window.partitionBy(*keys, "_blk").orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
+    d = d.select("*", *[fns[how](value).over(w).alias(f"_in_{out}") for value, how, out in totals])
+    per_block = d.groupBy(*keys, "_blk").agg(*[fns[how](value).alias(f"_bt_{out}") for value, how, out in totals])
+    earlier = Window.partitionBy(*keys).orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
+    before = per_block.select(
+        *keys, "_blk", *[fns[how](f"_bt_{out}").over(earlier).alias(f"_before_{out}") for _, how, out in totals]
+    )
+    d = d.join(before, [*keys, "_blk"], "left")
+    outs = []
+    for _, how, out in totals:
+        inside, prior = F.col(f"_in_{out}"), F.col(f"_before_{out}")
+        outs.append((F.coalesce(prior, F.lit(0)) + inside if how == "sum" else F.greatest(prior, inside)).alias(out))
+    return d.select(*df.columns, *outs)

@@ -8,10 +8,11 @@ bucket is computed.  Percentiles use the exact rank rule of
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickyard.functions.latency import HOP_LATENCIES
+from tickyard.functions.ordered import running_total
 from tickyard.functions.percentiles import collect_sorted, exact_percentiles, sorted_percentile
 from tickyard.functions.timecols import bucket_start
 
@@ -82,8 +83,8 @@ def throughput(trades: DataFrame, bucket_us: int = BUCKET_US) -> DataFrame:
 def table_growth(tables: dict[str, DataFrame], bucket_us: int = BUCKET_US) -> DataFrame:
     """Rows held by each table at the end of every bucket in which it grew.
 
-    Per-bucket counts are tiny next to the tables, so the running total is a
-    window over (component, bucket) rows only.
+    Per-bucket counts are tiny next to the tables; the running total runs per
+    day of buckets with earlier days' totals added from a daily summary.
     """
     parts = []
     for component, df in tables.items():
@@ -96,8 +97,9 @@ def table_growth(tables: dict[str, DataFrame], bucket_us: int = BUCKET_US) -> Da
     counts = parts[0]
     for p in parts[1:]:
         counts = counts.unionByName(p)
-    w = Window.partitionBy("component").orderBy("bucket").rowsBetween(Window.unboundedPreceding, 0)
-    return counts.select("bucket", "component", F.sum("_n").over(w).alias("tableRows"))
+    day = F.floor(F.unix_micros("bucket") / F.lit(86_400_000_000))
+    grown = running_total(counts, ["component"], "bucket", day, [("_n", "sum", "tableRows")])
+    return grown.select("bucket", "component", F.col("tableRows").cast("long").alias("tableRows"))
 
 
 def rank_percentile(trades: DataFrame, column: str = "fhParseUs") -> DataFrame:

@@ -328,6 +328,7 @@ def analytics_health(
     bucket_ns: int = 5_000_000_000,
     window_ns: int = DEFAULT_WINDOW_NS,
     threshold: float = 50.0,
+    grid_block: int = 720,
 ) -> DataFrame:
     """Rolling-window validity, fill, count and mean price per symbol, sampled at
     the last nanosecond of every bucket from the first trade's bucket to the
@@ -336,11 +337,16 @@ def analytics_health(
     Trades are reduced to per-(symbol, bucket) partials first, so the sliding
     part runs over bucket rows, never over trades.  The window of bucket k
     covers buckets k - m + 1 .. k (m = window / bucket) plus the last
-    nanosecond of bucket k - m, which is kept as its own partial.
+    nanosecond of bucket k - m, which is kept as its own partial.  The bucket
+    grid is generated and windowed in blocks of ``grid_block`` buckets, each
+    block also receiving the last m buckets of the block before it, so a
+    symbol's history spreads over many tasks.
     """
     if window_ns % bucket_ns:
         raise ValueError("window must be a whole number of buckets")
     m = window_ns // bucket_ns
+    if m > grid_block:
+        raise ValueError("grid_block must hold at least one window of buckets")
     ns = F.col("fhRecvTimeUtcNs")
     k = F.floor(ns / F.lit(bucket_ns)).cast("long")
     at_edge = ns == (k + 1) * F.lit(bucket_ns) - 1
@@ -352,11 +358,22 @@ def analytics_health(
         F.sum(F.when(F.col("_edge"), F.col("price"))).alias("_ep"),
     )
     last_k = per.select(F.max("k")).scalar()
-    grid = per.groupBy("sym").agg(F.min("k").alias("_k0")).select(
-        "sym", F.explode(F.sequence(F.col("_k0"), last_k)).alias("k")
+    size = F.lit(grid_block).cast("long")
+    first = per.groupBy("sym").agg(F.min("k").alias("_k0"))
+    blocks = first.select(
+        "sym", "_k0", F.explode(F.sequence(F.floor(F.col("_k0") / size), F.floor(last_k / size))).alias("_g")
+    )
+    grid = blocks.select(
+        "sym",
+        "_g",
+        F.explode(
+            F.sequence(F.greatest(F.col("_k0"), F.col("_g") * size), F.least(last_k, F.col("_g") * size + size - 1))
+        ).alias("k"),
     )
     g = grid.join(per, ["sym", "k"], "left")
-    w = Window.partitionBy("sym").orderBy("k")
+    context = g.where(F.col("k") - F.col("_g") * size >= size - m).withColumn("_g", F.col("_g") + 1)
+    rows = g.withColumn("_ctx", F.lit(False)).unionByName(context.withColumn("_ctx", F.lit(True)))
+    w = Window.partitionBy("sym", "_g").orderBy("k")
     span = w.rangeBetween(-(m - 1), 0)
     edge = w.rangeBetween(-m, -m)
     edge_n = F.coalesce(F.sum("_en").over(edge), F.lit(0))
@@ -364,9 +381,9 @@ def analytics_health(
     total = F.coalesce(F.sum("_p").over(span), F.lit(0.0)) + F.coalesce(F.sum("_ep").over(edge), F.lit(0.0))
     as_of = (F.col("k") + 1) * F.lit(bucket_ns) - 1
     oldest = F.when(edge_n > 0, as_of - F.lit(window_ns)).otherwise(F.min("_old").over(span))
-    out = g.select(
-        "sym", "k", n.alias("tradeCount5m"), total.alias("_sum"), oldest.alias("_oldest"), as_of.alias("_as_of")
-    )
+    out = rows.select(
+        "sym", "k", "_ctx", n.alias("tradeCount5m"), total.alias("_sum"), oldest.alias("_oldest"), as_of.alias("_as_of")
+    ).where(~F.col("_ctx"))
     fill = F.when(
         F.col("tradeCount5m") > 0,
         F.lit(100.0) * (F.col("_as_of") - F.col("_oldest")).cast("double") / F.lit(float(window_ns)),

@@ -12,10 +12,10 @@ three over one mixed feed and exposes the results as SQL views.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickyard.functions.ordered import blocked_row_number
+from tickyard.functions.ordered import blocked_row_number, running_total
 from tickyard.functions.timecols import NS_PER_MIN, NS_PER_SEC, ns_to_timestamp
 from tickyard.operators.books import published_quotes, rebuild_books
 from tickyard.operators.quotes import configured_universe, heartbeat_quotes
@@ -117,8 +117,14 @@ def feed_health(frames: DataFrame, symbols: DataFrame, every_ns: int = 5 * NS_PE
     acc = accepted_trades.unionByName(accepted_depth).withColumn("_b", b).groupBy(*run, "_b").agg(
         F.count(F.lit(1)).alias("_pub"), F.max("fhRecvTimeUtcNs").alias("_lastPub")
     )
-    w = Window.partitionBy(*run).orderBy("_b").rowsBetween(Window.unboundedPreceding, 0)
-    j = per.join(acc, [*run, "_b"], "left")
+    # cumulative counts per run, computed per day of buckets with earlier days
+    # added from a daily summary, so a long run is not one task
+    day = F.floor(F.col("_b") * F.lit(every_ns) / F.lit(86_400 * NS_PER_SEC))
+    j = per.join(acc, [*run, "_b"], "left").withColumn("_pub", F.coalesce(F.col("_pub"), F.lit(0).cast("long")))
+    j = running_total(
+        j, run, "_b", day,
+        [("_n", "sum", "_received"), ("_pub", "sum", "_published"), ("_lastPub", "max", "_lastPubSoFar")],
+    )
     symbol_count = configured_universe(symbols).select(F.count(F.lit(1)).cast("int")).scalar()
     t = ns_to_timestamp("_last")
     return j.select(
@@ -126,10 +132,10 @@ def feed_health(frames: DataFrame, symbols: DataFrame, every_ns: int = 5 * NS_PE
         "handler",
         "startTimeUtc",
         F.floor((F.unix_micros(t) - F.unix_micros("startTimeUtc")) / F.lit(1_000_000)).cast("long").alias("uptimeSec"),
-        F.sum("_n").over(w).alias("msgsReceived"),
-        F.coalesce(F.sum("_pub").over(w), F.lit(0)).cast("long").alias("msgsPublished"),
+        F.col("_received").cast("long").alias("msgsReceived"),
+        F.col("_published").cast("long").alias("msgsPublished"),
         t.alias("lastMsgTimeUtc"),
-        ns_to_timestamp(F.max("_lastPub").over(w)).alias("lastPubTimeUtc"),
+        ns_to_timestamp("_lastPubSoFar").alias("lastPubTimeUtc"),
         "connState",
         symbol_count.alias("symbolCount"),
     )
