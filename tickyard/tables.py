@@ -33,15 +33,21 @@ def shared_dir(spark: SparkSession) -> str:
     (``local`` master) without the setting gets a fresh folder of its own;
     any other session must name one.
     """
-    d = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    d = spark.conf.get("spark.checkpoint.dir", None)
     if not d:
-        if not spark.sparkContext.master.startswith("local"):
-            raise RuntimeError(
-                "spark.checkpoint.dir is not set; jobs that write journals, "
-                "checkpoints or lineage cuts need a folder every executor can reach"
-            )
-        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="run-"))
-        d = spark.sparkContext.getCheckpointDir()
+        try:
+            sc = spark.sparkContext
+        except Exception as exc:
+            raise RuntimeError("spark.checkpoint.dir must be set for this session") from exc
+        d = sc.getCheckpointDir()
+        if not d:
+            if not sc.master.startswith("local"):
+                raise RuntimeError(
+                    "spark.checkpoint.dir is not set; jobs that write journals, "
+                    "checkpoints or lineage cuts need a folder every executor can reach"
+                )
+            sc.setCheckpointDir(tempfile.mkdtemp(prefix="run-"))
+            d = sc.getCheckpointDir()
     return d.rstrip("/")
 
 
@@ -53,6 +59,11 @@ def new_run_dir(spark: SparkSession, label: str) -> str:
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` in the shared checkpoint folder and continue from it."""
     spark = df.sparkSession
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(shared_dir(spark))
+    folder = shared_dir(spark)
+    try:
+        sc = spark.sparkContext
+    except Exception:
+        sc = None
+    if sc is not None and not sc.getCheckpointDir():
+        sc.setCheckpointDir(folder)
     return df.checkpoint(eager=True)
