@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 
 from tests.compare import assert_same_rows, duck
+from tests.conftest import data_dir
 from tickyard import jobs
 
 CASES = {
@@ -51,15 +54,19 @@ CASES = {
     "validity_status": jobs.VALIDITY_STATUS_SQL,
     "rolling_vwap": jobs.ROLLING_VWAP_SQL,
     "analytics_health": jobs.ANALYTICS_HEALTH_SQL,
+    "align_snapshots": jobs.ALIGN_SNAPSHOTS_SQL,
+    "attribute_gaps": jobs.ATTRIBUTE_GAPS_SQL,
 }
 
 ORDERED = {"recent_series"}
 
 
+@pytest.mark.parametrize("tables", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_matches_reference(spark, sf001, name):
-    df = getattr(jobs, name)(spark, sf001)
+def test_matches_reference(spark, name, tables):
+    root = os.path.join(data_dir(), tables)
+    df = getattr(jobs, name)(spark, root)
     rows = df.collect()
-    ref = duck(sf001).sql(CASES[name])
+    ref = duck(root).sql(CASES[name])
     assert [c.lower() for c in df.columns] == [c.lower() for c in ref.columns]
     assert_same_rows(rows, ref.fetchall(), df.columns, ordered=name in ORDERED)

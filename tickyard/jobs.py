@@ -408,6 +408,23 @@ def sequence_gaps(spark: SparkSession, root: str) -> DataFrame:
     return ql.sequence_gaps(_t(spark, root, "trades"))
 
 
+ATTRIBUTE_GAPS_SQL = """
+WITH seq AS (SELECT fhRecvTimeUtcNs, fhSeqNo, min(tradeId) AS tid FROM trades GROUP BY ALL),
+l AS (SELECT *, lag(fhSeqNo) OVER (ORDER BY fhRecvTimeUtcNs, fhSeqNo) AS p FROM seq),
+holes AS (
+  SELECT struct_pack(n := fhRecvTimeUtcNs, s := fhSeqNo, t := tid) AS k FROM l
+  WHERE p IS NOT NULL AND fhSeqNo <> 1 AND fhSeqNo > p + 1),
+a AS (
+  SELECT sym, tradeId, fhRecvTimeUtcNs, fhSeqNo,
+    lag(tradeId) OVER w AS pt,
+    lag(struct_pack(n := fhRecvTimeUtcNs, s := fhSeqNo, t := tradeId)) OVER w AS ka,
+    struct_pack(n := fhRecvTimeUtcNs, s := fhSeqNo, t := tradeId) AS kb
+  FROM trades WINDOW w AS (PARTITION BY sym ORDER BY fhRecvTimeUtcNs, fhSeqNo, tradeId))
+SELECT sym, tradeId, fhRecvTimeUtcNs, fhSeqNo, tradeId - pt - 1 AS missed,
+  CASE WHEN EXISTS (SELECT 1 FROM holes h WHERE h.k > a.ka AND h.k <= a.kb) THEN 'pipeline' ELSE 'upstream' END AS cause
+FROM a WHERE tradeId - pt > 1"""
+
+
 def attribute_gaps(spark: SparkSession, root: str) -> DataFrame:
     """Trade-id gaps labelled pipeline loss or upstream gap from sequence holes."""
     return ql.attribute_gaps(_t(spark, root, "trades"))
@@ -515,7 +532,7 @@ WITH u AS (SELECT DISTINCT upper(sym) AS sym FROM symbols),
 l AS (
   SELECT sym, {BID_DEPTH} AS bidDepth, {ASK_DEPTH} AS askDepth, time
   FROM quotes
-  QUALIFY row_number() OVER (PARTITION BY sym ORDER BY fhRecvTimeUtcNs DESC, fhSeqNo DESC) = 1)
+  QUALIFY row_number() OVER (PARTITION BY sym ORDER BY fhRecvTimeUtcNs DESC, fhSeqNo DESC, time DESC) = 1)
 SELECT u.sym, l.bidDepth, l.askDepth,
   CASE WHEN l.bidDepth + l.askDepth > 0 THEN (l.bidDepth - l.askDepth) / (l.bidDepth + l.askDepth) END AS imbalance,
   l.time
@@ -618,6 +635,37 @@ def heartbeat_quotes(spark: SparkSession, root: str) -> DataFrame:
 # -- books -----------------------------------------------------------------------
 
 
+ALIGN_SNAPSHOTS_SQL = """
+WITH d AS (
+  SELECT sym, session, "offset", firstUpdateId, finalUpdateId FROM deltas
+  QUALIFY row_number() OVER (PARTITION BY session, "offset" ORDER BY fhRecvTimeUtcNs) = 1),
+s AS (
+  SELECT sym, session, "offset", success, lastUpdateId,
+         lead("offset") OVER (PARTITION BY sym, session ORDER BY "offset") AS nxt
+  FROM snapshots),
+ok AS (SELECT * FROM s WHERE success),
+waiting AS (
+  SELECT ok.sym, ok.session, ok."offset" AS snapshotOffset, ok.lastUpdateId, d."offset", d.firstUpdateId, d.finalUpdateId
+  FROM ok JOIN d ON d.sym = ok.sym AND d.session = ok.session AND d."offset" < ok."offset"
+  QUALIFY row_number() OVER (PARTITION BY ok.session, ok."offset" ORDER BY d."offset" DESC) = 1),
+later AS (
+  SELECT ok.sym, ok.session, ok."offset" AS snapshotOffset, ok.lastUpdateId, d."offset", d.firstUpdateId, d.finalUpdateId
+  FROM ok JOIN d ON d.sym = ok.sym AND d.session = ok.session AND d."offset" > ok."offset"
+   AND (ok.nxt IS NULL OR d."offset" < ok.nxt)),
+stops AS (
+  SELECT session, snapshotOffset, min("offset") AS stop FROM later
+  WHERE finalUpdateId >= lastUpdateId + 1 GROUP BY ALL),
+pairs AS (
+  SELECT * FROM waiting
+  UNION ALL
+  SELECT l.* FROM later l LEFT JOIN stops USING (session, snapshotOffset)
+  WHERE stops.stop IS NULL OR l."offset" <= stops.stop)
+SELECT sym, session, snapshotOffset, lastUpdateId, "offset", firstUpdateId, finalUpdateId,
+  CASE WHEN finalUpdateId < lastUpdateId + 1 THEN 'stale'
+       WHEN firstUpdateId > lastUpdateId + 1 THEN 'snapshot_too_old' ELSE 'bridging' END AS label
+FROM pairs"""
+
+
 def align_snapshots(spark: SparkSession, root: str) -> DataFrame:
     """Each successful snapshot paired with the deltas it is tested against, labelled."""
     return bk.align_snapshots(_t(spark, root, "deltas"), _t(spark, root, "snapshots"))
@@ -679,7 +727,7 @@ t AS (
 i AS (
   SELECT sym, CASE WHEN {BID_DEPTH} + {ASK_DEPTH} > 0
                    THEN ({BID_DEPTH} - {ASK_DEPTH}) / ({BID_DEPTH} + {ASK_DEPTH}) END AS imbalance
-  FROM quotes QUALIFY row_number() OVER (PARTITION BY sym ORDER BY fhRecvTimeUtcNs DESC, fhSeqNo DESC) = 1)
+  FROM quotes QUALIFY row_number() OVER (PARTITION BY sym ORDER BY fhRecvTimeUtcNs DESC, fhSeqNo DESC, time DESC) = 1)
 SELECT u.sym, t.lastPrice, ((SELECT a FROM a) - t.lastNs) / 1e6 AS ageMs,
   CASE WHEN t.q > 0 THEN t.pq / t.q END AS vwap,
   coalesce(t.tradeCount, 0) AS tradeCount,

@@ -47,10 +47,11 @@ def configured_universe(symbols: DataFrame) -> DataFrame:
 
 
 def latest_quotes(quotes: DataFrame) -> DataFrame:
-    """The newest quote per symbol by (fhRecvTimeUtcNs, fhSeqNo), as a grouped max_by."""
+    """The newest quote per symbol by (fhRecvTimeUtcNs, fhSeqNo), as a grouped
+    max_by; two different quotes tied on both resolve to the later ``time``."""
     cols = [c for c in quotes.columns if c != "sym"]
     agg = quotes.groupBy("sym").agg(
-        F.max_by(F.struct(*cols), F.struct(*[F.col(c) for c in QUOTE_ORDER])).alias("_q")
+        F.max_by(F.struct(*cols), F.struct(*[F.col(c) for c in (*QUOTE_ORDER, "time")])).alias("_q")
     )
     return agg.select("sym", *[F.col("_q")[c].alias(c) for c in cols])
 
