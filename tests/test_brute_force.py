@@ -363,7 +363,10 @@ def test_attribute_gaps(spark, root):
                 kb = (b.fhRecvTimeUtcNs, b.fhSeqNo, b.tradeId)
                 cause = "pipeline" if any(ka < h <= kb for h in holes) else "upstream"
                 expect.append((sym, b.tradeId, b.fhRecvTimeUtcNs, b.fhSeqNo, b.tradeId - a.tradeId - 1, cause))
-    got = [(r.sym, r.tradeId, r.fhRecvTimeUtcNs, r.fhSeqNo, r.missed, r.cause) for r in jobs.attribute_gaps(spark, root).collect()]
+    got = [
+        (r.sym, r.tradeId, r.fhRecvTimeUtcNs, r.fhSeqNo, r.missed, r.cause)
+        for r in jobs.attribute_gaps(spark, root).collect()
+    ]
     assert sorted(got) == sorted(expect)
 
 

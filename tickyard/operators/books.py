@@ -67,7 +67,9 @@ def align_snapshots(deltas: DataFrame, snapshots: DataFrame) -> DataFrame:
     s = snapshots.select("sym", "session", "offset", "success", "lastUpdateId")
     rows = d.select(
         "sym", "session", "offset", "firstUpdateId", "finalUpdateId",
-        F.lit(None).cast("long").alias("_snap"), F.lit(None).cast("long").alias("_S"), F.lit(None).cast("boolean").alias("_ok"),
+        F.lit(None).cast("long").alias("_snap"),
+        F.lit(None).cast("long").alias("_S"),
+        F.lit(None).cast("boolean").alias("_ok"),
     ).unionByName(
         s.select(
             "sym", "session", "offset",

@@ -65,7 +65,9 @@ def depth_quotes(
     beats = heartbeat_quotes(as_quotes, clock=clock, timeout_ns=timeout_ns).select(
         "sym", "fhRecvTimeUtcNs", "isValid", *values
     )
-    rows = as_quotes.select("sym", "fhRecvTimeUtcNs", "isValid", "exchEventTimeMs", *values, F.lit(0).alias("_k")).unionByName(
+    rows = as_quotes.select(
+        "sym", "fhRecvTimeUtcNs", "isValid", "exchEventTimeMs", *values, F.lit(0).alias("_k")
+    ).unionByName(
         beats.withColumn("exchEventTimeMs", F.lit(0).cast("long")).withColumn("_k", F.lit(1))
     )
     numbered = blocked_row_number(

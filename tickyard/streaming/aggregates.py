@@ -67,7 +67,9 @@ def stream_imbalance(quotes_stream: DataFrame) -> DataFrame:
         bid.alias("bidDepth"), ask.alias("askDepth"), imbalance(bid, ask).alias("imbalance"),
     )
     agg = q.groupBy("sym").agg(
-        F.max_by(F.struct("bidDepth", "askDepth", "imbalance", "time"), F.struct("fhRecvTimeUtcNs", "fhSeqNo", "time")).alias("l")
+        F.max_by(
+            F.struct("bidDepth", "askDepth", "imbalance", "time"), F.struct("fhRecvTimeUtcNs", "fhSeqNo", "time")
+        ).alias("l")
     )
     return agg.select("sym", "l.bidDepth", "l.askDepth", "l.imbalance", "l.time")
 

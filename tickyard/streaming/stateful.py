@@ -119,7 +119,9 @@ def vwap_from_snapshots(
     )
     inw = (F.col("ns") >= t_as_of - F.lit(window_ns)) & (F.col("ns") <= t_as_of)
     agg = rows.where(inw).groupBy("sym").agg(
-        F.count(F.lit(1)).alias("tradeCount"), F.sum("qty").alias("totalQty"), F.sum(F.col("price") * F.col("qty")).alias("_pq")
+        F.count(F.lit(1)).alias("tradeCount"),
+        F.sum("qty").alias("totalQty"),
+        F.sum(F.col("price") * F.col("qty")).alias("_pq"),
     )
     keys = latest.select("sym")
     if symbols is not None:
@@ -220,7 +222,8 @@ def _audit_step(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.Data
         )
     )
     if len(held):
-        state.setTimeoutTimestamp(max(int(held["fhRecvTimeUtcNs"].max()) // 1_000_000 + 1, state.getCurrentWatermarkMs() + 1))
+        newest_ms = int(held["fhRecvTimeUtcNs"].max()) // 1_000_000
+        state.setTimeoutTimestamp(max(newest_ms + 1, state.getCurrentWatermarkMs() + 1))
 
 
 def stream_trade_audit(trades_stream: DataFrame, lateness: str = "10 minutes") -> DataFrame:
