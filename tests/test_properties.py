@@ -98,3 +98,25 @@ def test_order_helpers_ignore_block_size(spark, sf001):
         small = sorted(tuple(r) for r in op(t, block_ns=250_000_000).collect())
         large = sorted(tuple(r) for r in op(t, block_ns=10**15).collect())
         assert small == large
+
+
+def test_folds_carry_state_across_arrow_batches(spark, sf001):
+    """Book folds and timeout thinning stream partitions batch by batch; tiny
+    batches must give the same rows as one batch per partition."""
+    names = ["apply_levels", "rebuild_books", "publish_changes", "top_of_book", "heartbeat_quotes"]
+
+    def rows(name):
+        return sorted(
+            tuple(tuple(tuple(x) for x in v) if isinstance(v, list) else v for v in r)
+            for r in getattr(jobs, name)(spark, sf001).collect()
+        )
+
+    before = {name: rows(name) for name in names}
+    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    old = spark.conf.get(key)
+    try:
+        spark.conf.set(key, "7")
+        for name in names:
+            assert rows(name) == before[name], name
+    finally:
+        spark.conf.set(key, old)
