@@ -31,15 +31,18 @@ def with_previous(
     ns_col: str = "fhRecvTimeUtcNs",
     block_ns: int = DEFAULT_BLOCK_NS,
     prefix: str = "prev_",
+    block_col: str | None = None,
 ) -> DataFrame:
     """Add ``prefix + c`` for each ``c`` in ``carry``: its value on the previous row.
 
     Rows are ordered by ``order`` within each group of ``keys`` (which may be
     empty for one global order).  ``order`` must start with ``ns_col`` so that
     time blocks preserve the order.  The first row of a group gets nulls.
+    ``block_col`` names an existing block column to reuse, so consecutive
+    helpers share one partitioning instead of shuffling again.
     """
     keys, order, carry = list(keys), list(order), list(carry)
-    d = df.withColumn("_blk", _block(ns_col, block_ns))
+    d = df.withColumn("_blk", F.col(block_col) if block_col else _block(ns_col, block_ns))
     w = Window.partitionBy(*keys, "_blk").orderBy(*order)
     d = d.select(
         "*",
@@ -127,14 +130,16 @@ def fill_forward(
     out: str,
     ns_col: str = "fhRecvTimeUtcNs",
     block_ns: int = DEFAULT_BLOCK_NS,
+    block_col: str | None = None,
 ) -> DataFrame:
     """``out`` = the last non-null ``value`` at or before each row in ``order`` per ``keys``.
 
     Inside a block this is ``last(ignorenulls)``; rows before the block's
     first non-null value take the last non-null value of earlier blocks.
+    ``block_col`` names an existing block column to reuse.
     """
     keys, order = list(keys), list(order)
-    d = df.withColumn("_blk", _block(ns_col, block_ns))
+    d = df.withColumn("_blk", F.col(block_col) if block_col else _block(ns_col, block_ns))
     w = Window.partitionBy(*keys, "_blk").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     d = d.withColumn("_in", F.last(value, ignorenulls=True).over(w))
     last = d.groupBy(*keys, "_blk").agg(

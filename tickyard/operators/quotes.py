@@ -180,10 +180,13 @@ def publish_changes(
     rows instead of holding a run in memory.
     """
     fields = list(fields or level_columns())
-    rows = quotes.dropDuplicates()
+    # one (symbol, time block) partitioning serves the dedup, the previous-row
+    # comparison and the run labels below
+    blk = F.floor(F.col("fhRecvTimeUtcNs") / F.lit(block_ns)).cast("long")
+    rows = quotes.withColumn("_qb", blk).repartition("sym", "_qb").dropDuplicates()
     content = F.struct(*[F.col(c) for c in fields])
     d = with_previous(
-        rows.withColumn("_content", content), ["sym"], QUOTE_ORDER, ["isValid", "_content"], block_ns=block_ns
+        rows.withColumn("_content", content), ["sym"], QUOTE_ORDER, ["isValid", "_content"], block_col="_qb"
     )
     first = F.col("prev_isValid").isNull()
     changed_validity = F.col("isValid") != F.col("prev_isValid")
@@ -194,7 +197,7 @@ def publish_changes(
         return d.where("_start").drop("_content", "prev_isValid", "prev__content", "_start")
     # runs of identical valid rows: label each row with its run's first row
     d = d.withColumn("_run", F.when(F.col("_start"), F.struct(*[F.col(c) for c in QUOTE_ORDER])))
-    d = fill_forward(d, ["sym"], QUOTE_ORDER, "_run", "_runKey", block_ns=block_ns)
+    d = fill_forward(d, ["sym"], QUOTE_ORDER, "_run", "_runKey", block_col="_qb")
     runs = d.where("isValid").select("sym", "_runKey", *QUOTE_ORDER)
     kept = thin_by_timeout(runs, ["sym", "_runKey"], QUOTE_ORDER, "fhRecvTimeUtcNs", timeout_ns).select(
         "sym", *QUOTE_ORDER, F.lit(True).alias("_keep")
