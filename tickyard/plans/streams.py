@@ -3,7 +3,7 @@
 Each run journals a table in several appends (keeping its stored row order,
 late rows included), subscribes to the journal as a stream taking one file
 per micro-batch, runs the streaming job to the end of the journal with
-``availableNow``, and reads the job's sink.  Jobs whose contract includes a
+``availableNow``, and reads the job's sink.  Jobs that promise to survive a
 restart run in two phases on the same checkpoint.
 """
 
