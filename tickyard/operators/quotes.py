@@ -247,12 +247,16 @@ def heartbeat_quotes(
     walked by ``thin_by_timeout`` with a binary search per heartbeat.
     """
     values = level_columns()
-    q = quotes.dropDuplicates()
-    last_at = q.groupBy("sym", "fhRecvTimeUtcNs").agg(
+    # one (symbol, time block) partitioning serves the dedup, the latest quote
+    # per instant and the next-quote lookup; blocks count down so that the
+    # lookup can run as a previous-row pass in descending time
+    rblk = -F.floor(F.col("fhRecvTimeUtcNs") / F.lit(block_ns)).cast("long")
+    q = quotes.withColumn("_rb", rblk).repartition("sym", "_rb").dropDuplicates()
+    last_at = q.groupBy("sym", "_rb", "fhRecvTimeUtcNs").agg(
         F.max_by(F.struct("isValid", *values), F.col("fhSeqNo")).alias("_q")
     )
-    last_at = last_at.select("sym", "fhRecvTimeUtcNs", "_q.*").withColumn("_neg", -F.col("fhRecvTimeUtcNs"))
-    nxt = with_previous(last_at, ["sym"], ["_neg"], ["fhRecvTimeUtcNs"], ns_col="_neg", block_ns=block_ns, prefix="next_")
+    last_at = last_at.select("sym", "_rb", "fhRecvTimeUtcNs", "_q.*").withColumn("_neg", -F.col("fhRecvTimeUtcNs"))
+    nxt = with_previous(last_at, ["sym"], ["_neg"], ["fhRecvTimeUtcNs"], block_col="_rb", prefix="next_")
     clock_times = (clock if clock is not None else q.select("fhRecvTimeUtcNs")).select(
         F.col("fhRecvTimeUtcNs").alias("t")
     ).distinct()
