@@ -56,6 +56,7 @@ CASES = {
     "analytics_health": jobs.ANALYTICS_HEALTH_SQL,
     "align_snapshots": jobs.ALIGN_SNAPSHOTS_SQL,
     "attribute_gaps": jobs.ATTRIBUTE_GAPS_SQL,
+    "delta_quality_report": jobs.DELTA_QUALITY_REPORT_SQL,
 }
 
 ORDERED = {"recent_series"}

@@ -444,6 +444,26 @@ def time_gaps(spark: SparkSession, root: str) -> DataFrame:
     return ql.time_gaps(_t(spark, root, "trades"), TIME_GAP_THRESHOLD_MS)
 
 
+DELTA_QUALITY_REPORT_SQL = """
+WITH d AS (
+  SELECT sym, session, "offset", firstUpdateId, finalUpdateId FROM deltas
+  QUALIFY row_number() OVER (PARTITION BY session, "offset" ORDER BY fhRecvTimeUtcNs) = 1),
+s AS (
+  SELECT *, firstUpdateId - lag(finalUpdateId) OVER (PARTITION BY sym, session ORDER BY "offset") AS step FROM d)
+SELECT sym, session, count(*) AS updates,
+  count(*) FILTER (WHERE step = 1) AS okCount,
+  count(*) FILTER (WHERE step > 1) AS gapCount,
+  count(*) FILTER (WHERE step < 1) AS staleCount,
+  coalesce(sum(step - 1) FILTER (WHERE step > 1), 0)::BIGINT AS missedIds,
+  min(firstUpdateId) AS firstId, max(finalUpdateId) AS lastId
+FROM s GROUP BY sym, session"""
+
+
+def delta_quality_report(spark: SparkSession, root: str) -> DataFrame:
+    """Per symbol and session: depth updates that chain, skip ids or repeat older ids."""
+    return ql.delta_quality_report(_t(spark, root, "deltas"))
+
+
 # -- handler health ----------------------------------------------------------
 
 

@@ -123,3 +123,35 @@ def time_gaps(trades: DataFrame, threshold_ms: int, block_ns: int = DEFAULT_BLOC
         F.col("exchEventTimeMs").alias("eventMs"),
         gap.alias("gapMs"),
     )
+
+
+def delta_quality_report(deltas: DataFrame, block: int = 100_000) -> DataFrame:
+    """Per symbol and session: how the depth updates chain.
+
+    Updates (stored twice: once) are taken in position order; each is
+    compared with the previous update of its book: ``first``; ``ok`` when its
+    first id follows the previous final id; ``gap`` when ids were skipped
+    (``missedIds`` counts them); ``stale`` when it starts at or before the
+    previous final id (a repeat or an older resend).  Gaps and stale updates
+    are what send a book back to re-synchronise from a snapshot.
+    """
+    d = deltas.dropDuplicates(["session", "offset"]).select(
+        "sym", "session", "offset", "firstUpdateId", "finalUpdateId"
+    )
+    d = with_previous(
+        d, ["sym", "session"], ["offset"], ["finalUpdateId"], ns_col="offset", block_ns=block
+    )
+    step = F.col("firstUpdateId") - F.col("prev_finalUpdateId")
+
+    def n(cond):
+        return F.count(F.when(cond, F.lit(1)))
+
+    return d.groupBy("sym", "session").agg(
+        F.count(F.lit(1)).alias("updates"),
+        n(step == 1).alias("okCount"),
+        n(step > 1).alias("gapCount"),
+        n(step < 1).alias("staleCount"),
+        F.coalesce(F.sum(F.when(step > 1, step - 1)), F.lit(0).cast("long")).alias("missedIds"),
+        F.min("firstUpdateId").alias("firstId"),
+        F.max("finalUpdateId").alias("lastId"),
+    )
