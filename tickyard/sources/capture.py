@@ -42,12 +42,12 @@ def captured_trades(frames: DataFrame, clock_ns: Column | None = None) -> DataFr
     """
     clock = clock_ns if clock_ns is not None else F.unix_micros(F.current_timestamp()) * F.lit(1000)
     seq = assign_sequence(decode_trades(frames))
+    decoded = [
+        "time", "sym", "tradeId", "price", "qty", "buyerIsMaker", "exchEventTimeMs", "exchTradeTimeMs",
+        "fhRecvTimeUtcNs", "fhParseUs", "fhSendUs",
+    ]
     return seq.select(
-        *[
-            F.col(f.name)
-            for f in TRADES.fields
-            if f.name not in ("fhSeqNo", "tpRecvTimeUtcNs", "rdbApplyTimeUtcNs")
-        ][:11],
+        *decoded,
         "fhSeqNo",
         clock.cast("long").alias("tpRecvTimeUtcNs"),
         clock.cast("long").alias("rdbApplyTimeUtcNs"),
