@@ -194,7 +194,7 @@ def apply_levels(deltas: DataFrame, snapshots: DataFrame, depth: int = BOOK_DEPT
 # -- the book state machine --------------------------------------------------------
 
 INIT, SYNCING, VALID, INVALID = "INIT", "SYNCING", "VALID", "INVALID"
-BUFFER_LIMIT = 1_000
+BUFFER_LIMIT = 1_000  # deltas a book holds while it waits for a snapshot; older ones drop out
 
 _BOOK_SCHEMA = StructType(
     [
