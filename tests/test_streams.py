@@ -151,3 +151,22 @@ def test_stream_books_equal_batch_across_a_restart(spark, sf001):
         return tuple(tuple(tuple(x) for x in v) if isinstance(v, list) else v for v in r)
 
     assert Counter(key(r) for r in got) == Counter(key(r) for r in want)
+
+
+def test_streaming_journal_append_survives_a_restart(spark, sf001):
+    from pyspark.sql import functions as F
+
+    from tickyard.schemas import TRADES
+    from tickyard.tables import new_run_dir
+
+    trades = read_table(spark, sf001, "trades")
+    run = new_run_dir(spark, "journal-stream-test")
+    split = trades.select(F.percentile_approx("fhRecvTimeUtcNs", 0.5)).collect()[0][0]
+    for part in (trades.where(F.col("fhRecvTimeUtcNs") < split), trades.where(F.col("fhRecvTimeUtcNs") >= split)):
+        jr.land_in_batches(part, f"{run}/landing", 2)
+        src = spark.readStream.schema(TRADES).parquet(f"{run}/landing")
+        q = jr.write_journal_stream(src, f"{run}/journal", "trades", f"{run}/checkpoint")
+        q.awaitTermination()
+        assert q.exception() is None
+    got = jr.read_journal(spark, f"{run}/journal", "trades")
+    assert Counter(tuple(r)[:-1] for r in got.collect()) == Counter(tuple(r) for r in trades.collect())
