@@ -53,3 +53,19 @@ def test_windows_are_partitioned(spark, sf001, name):
     windows = [line for line in text.splitlines() if line.strip().lstrip("+-: ").startswith("Window [")]
     assert windows
     assert not [w for w in windows if re.search(r"\], \[\], \[", w)]
+
+
+def test_replay_reads_only_chosen_dates(spark, sf001):
+    from tickyard.plans.replay import journal_dates, replay_vwap
+    from tickyard.sources import journal as jr
+    from tickyard.tables import new_run_dir, read_table
+
+    run = new_run_dir(spark, "replay-plan-test")
+    jr.write_journal(read_table(spark, sf001, "trades"), run, "trades")
+    dates = journal_dates(spark, run, "trades")
+    assert len(dates) == 2
+    text = formatted(spark, replay_vwap(spark, run, dates[-1:]))
+    filters = re.findall(r"PartitionFilters: \[([^\]]*)\]", text)
+    assert filters and all("date" in f for f in filters)
+    files = {r[0] for r in jr.read_journal(spark, run, "trades", dates[-1:]).selectExpr("input_file_name()").collect()}
+    assert files and all(f"date={dates[-1]}" in f for f in files)
