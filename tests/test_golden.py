@@ -302,3 +302,13 @@ def test_heartbeats_follow_the_clock(spark):
     # AAA: clock 60 (>= 0 + 50), then 170 (>= 60 + 50); BBB: quiet from 100, clock 170 is invalid
     assert got == [("AAA", 60), ("AAA", 170)]
     assert set(level_columns()) <= set(qt.heartbeat_quotes(q).columns)
+
+
+def test_delta_chain_report(spark):
+    ids = [(100, 102), (103, 103), (103, 103), (107, 109), (105, 106), (110, 110)]
+    rows = [("AAA", 1, 1 + i, T0 + i, u0, u1, 1, [], []) for i, (u0, u1) in enumerate(ids)]
+    rows.append(("AAA", 1, 2, T0 + 1, 103, 103, 1, [], []))  # stored twice: counts once
+    r = ql.delta_quality_report(spark.createDataFrame(rows, DELTAS)).collect()[0]
+    # compared with the previous update, not the highest id: 110 after 105-106 is a gap
+    assert (r.updates, r.okCount, r.gapCount, r.staleCount, r.missedIds) == (6, 1, 2, 2, 6)
+    assert (r.firstId, r.lastId) == (100, 110)
