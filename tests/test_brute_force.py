@@ -386,3 +386,35 @@ def test_wide_latency_percentiles(spark, root):
             idx = min(max(math.floor(p * (n - 1) + 0.5), 0), n - 1)
             positions = [i for i, x in enumerate(xs) if x == v]
             assert positions and min(abs(i - idx) for i in positions) <= math.ceil(0.01 * n)
+
+
+def test_feed_health(spark, root):
+    import datetime as dt
+
+    every = 5_000_000_000
+    frames = {}
+    for r in read_table(spark, root, "frames").collect():
+        if r.kind in ("trade", "depth"):
+            frames.setdefault((r.session, r.offset), r)
+    symbol_count = len({r.sym.upper() for r in read_table(spark, root, "symbols").collect()})
+    by_run = defaultdict(list)
+    for f in frames.values():
+        by_run[(f.handler, f.startTimeUtc)].append(f)
+    expect = {}
+    for (handler, start), fs in by_run.items():
+        buckets = defaultdict(list)
+        for f in fs:
+            buckets[f.fhRecvTimeUtcNs // every].append(f)
+        for b, in_bucket in buckets.items():
+            newest_us = max(f.fhRecvTimeUtcNs for f in in_bucket) // 1000
+            start_us = int(start.replace(tzinfo=dt.timezone.utc).timestamp()) * 1_000_000 + start.microsecond
+            received = sum(1 for f in fs if f.fhRecvTimeUtcNs < (b + 1) * every)
+            state = max(in_bucket, key=lambda f: (f.session, f.offset)).connState
+            expect[(handler, start, newest_us)] = ((newest_us - start_us) // 1_000_000, received, state, symbol_count)
+    got = {}
+    for r in jobs.feed_health(spark, root).collect():
+        t_us = int(r.time.replace(tzinfo=dt.timezone.utc).timestamp()) * 1_000_000 + r.time.microsecond
+        got[(r.handler, r.startTimeUtc, t_us)] = (r.uptimeSec, r.msgsReceived, r.connState, r.symbolCount)
+        assert r.lastMsgTimeUtc == r.time
+    assert set(got) - set(expect) == set() and set(expect) - set(got) == set()
+    assert got == expect

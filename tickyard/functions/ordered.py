@@ -14,13 +14,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickyard.functions.timecols import NS_PER_MIN
+from tickyard.functions.timecols import NS_PER_MIN, floor_div
 
 DEFAULT_BLOCK_NS = NS_PER_MIN
 
 
 def _block(ns_col: str, block_ns: int) -> Column:
-    return F.floor(F.col(ns_col) / F.lit(block_ns)).cast("long")
+    return floor_div(ns_col, block_ns)
 
 
 def with_previous(

@@ -15,9 +15,19 @@ def col_(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def floor_div(c: str | Column, n: int) -> Column:
+    """Exact floor(c / n) for 64-bit integers.
+
+    Epoch nanoseconds exceed a double's 53-bit mantissa, so ``floor(c / n)``
+    (a double division) can land one unit off; this stays in integers.
+    """
+    c = col_(c)
+    return F.call_function("div", c - F.pmod(c, F.lit(n)), F.lit(n))
+
+
 def ns_to_timestamp(ns: str | Column) -> Column:
     """Epoch ns to a UTC timestamp, truncated (not rounded) to microseconds."""
-    return F.timestamp_micros(F.floor(col_(ns) / F.lit(NS_PER_US)).cast("long"))
+    return F.timestamp_micros(floor_div(ns, NS_PER_US))
 
 
 def timestamp_to_us(ts: str | Column) -> Column:
@@ -36,7 +46,7 @@ def bucket_start(ts: str | Column, width_us: int) -> Column:
 
 def bucket_start_ns(ns: str | Column, width_ns: int) -> Column:
     """Epoch-aligned bucket start in ns for a ns column."""
-    return F.floor(col_(ns) / F.lit(width_ns)).cast("long") * F.lit(width_ns)
+    return floor_div(ns, width_ns) * F.lit(width_ns)
 
 
 def duration_ns(minutes: float | None = None, seconds: float | None = None) -> int:

@@ -112,10 +112,10 @@ SELECT sym,
   arg_max(price, (fhRecvTimeUtcNs, fhSeqNo, tradeId)) FILTER (WHERE inw) AS lastPrice,
   avg(price) FILTER (WHERE inw) AS avgPrice,
   count(*) FILTER (WHERE inw) AS tradeCount,
-  {utc_ts(f'floor((any_value(a) - {W5}) / 1000)')} AS windowStart,
+  {utc_ts(f'((any_value(a) - {W5}) // 1000)')} AS windowStart,
   coalesce(100.0 * (any_value(a) - min(fhRecvTimeUtcNs) FILTER (WHERE inw)) / {W5}, 0.0) >= 50 AS isValid,
   coalesce(100.0 * (any_value(a) - min(fhRecvTimeUtcNs) FILTER (WHERE inw)) / {W5}, 0.0) AS fillPct,
-  {utc_ts('floor(any_value(a) / 1000)')} AS updateTime
+  {utc_ts('(any_value(a) // 1000)')} AS updateTime
 FROM w GROUP BY sym"""
 
 
@@ -627,7 +627,7 @@ def seed_books(spark: SparkSession, root: str) -> DataFrame:
 
 
 FLATTEN_BOOK_SQL = f"""
-SELECT sym, session, "offset", {utc_ts('floor(fhRecvTimeUtcNs / 1000)')} AS time, fhRecvTimeUtcNs,
+SELECT sym, session, "offset", {utc_ts('(fhRecvTimeUtcNs // 1000)')} AS time, fhRecvTimeUtcNs,
   {flat_levels('bid', 'bids')}, {flat_levels('ask', 'asks')}, success AS isValid
 FROM snapshots"""
 

@@ -24,7 +24,7 @@ from tickyard.functions.book import (
 )
 from tickyard.functions.ordered import DEFAULT_BLOCK_NS, fill_forward, with_previous
 from tickyard.functions.thinning import thin_by_timeout
-from tickyard.functions.timecols import NS_PER_MS, ns_to_timestamp
+from tickyard.functions.timecols import NS_PER_MS, floor_div, ns_to_timestamp
 from tickyard.operators.common import QUOTE_ORDER
 from tickyard.schemas import BOOK_DEPTH, level_columns
 
@@ -182,7 +182,7 @@ def publish_changes(
     fields = list(fields or level_columns())
     # one (symbol, time block) partitioning serves the dedup, the previous-row
     # comparison and the run labels below
-    blk = F.floor(F.col("fhRecvTimeUtcNs") / F.lit(block_ns)).cast("long")
+    blk = floor_div("fhRecvTimeUtcNs", block_ns)
     rows = quotes.withColumn("_qb", blk).repartition("sym", "_qb").dropDuplicates()
     content = F.struct(*[F.col(c) for c in fields])
     d = with_previous(
@@ -250,7 +250,7 @@ def heartbeat_quotes(
     # one (symbol, time block) partitioning serves the dedup, the latest quote
     # per instant and the next-quote lookup; blocks count down so that the
     # lookup can run as a previous-row pass in descending time
-    rblk = -F.floor(F.col("fhRecvTimeUtcNs") / F.lit(block_ns)).cast("long")
+    rblk = -floor_div("fhRecvTimeUtcNs", block_ns)
     q = quotes.withColumn("_rb", rblk).repartition("sym", "_rb").dropDuplicates()
     last_at = q.groupBy("sym", "_rb", "fhRecvTimeUtcNs").agg(
         F.max_by(F.struct("isValid", *values), F.col("fhSeqNo")).alias("_q")
@@ -267,12 +267,11 @@ def heartbeat_quotes(
         (F.col("fhRecvTimeUtcNs") + F.lit(timeout_ns)).alias("_lo"),
         F.coalesce(F.col("next_fhRecvTimeUtcNs"), horizon + F.lit(1)).alias("_hi"),
     ).where(F.col("_lo") < F.col("_hi"))
-    cb = F.lit(clock_block_ns)
     quiet_blocks = quiet.withColumn(
         "_cb",
-        F.explode(F.sequence(F.floor(F.col("_lo") / cb).cast("long"), F.floor((F.col("_hi") - 1) / cb).cast("long"))),
+        F.explode(F.sequence(floor_div("_lo", clock_block_ns), floor_div(F.col("_hi") - 1, clock_block_ns))),
     )
-    clock_blocks = clock_times.withColumn("_cb", F.floor(F.col("t") / cb).cast("long"))
+    clock_blocks = clock_times.withColumn("_cb", floor_div("t", clock_block_ns))
     candidates = quiet_blocks.join(clock_blocks, "_cb").where((F.col("t") >= F.col("_lo")) & (F.col("t") < F.col("_hi")))
     beats = thin_by_timeout(
         candidates.select("sym", "_from", F.col("t").alias("fhRecvTimeUtcNs")),

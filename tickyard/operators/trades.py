@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickyard.functions.latency import HOP_LATENCIES, market_to_fh_ms
-from tickyard.functions.timecols import NS_PER_MIN, NS_PER_MS, ns_to_timestamp, whole_minutes
+from tickyard.functions.timecols import NS_PER_MIN, NS_PER_MS, floor_div, ns_to_timestamp, whole_minutes
 from tickyard.operators.common import TRADE_ORDER, as_of_or_newest, order_struct
 
 DEFAULT_WINDOW_NS = 5 * NS_PER_MIN
@@ -85,7 +85,7 @@ def rolling_vwap(
         "sym", "fhRecvTimeUtcNs", "fhSeqNo", "tradeId", "price", "qty",
         (F.col("price") * F.col("qty")).alias("_pq"),
     )
-    blk = F.floor(ns / F.lit(block)).cast("long")
+    blk = floor_div(ns, block)
     own = base.withColumn("_blk", blk).withColumn("_ctx", F.lit(False))
     context = (
         base.where(ns >= (blk + 1) * F.lit(block) - F.lit(window_ns))
@@ -348,7 +348,7 @@ def analytics_health(
     if m > grid_block:
         raise ValueError("grid_block must hold at least one window of buckets")
     ns = F.col("fhRecvTimeUtcNs")
-    k = F.floor(ns / F.lit(bucket_ns)).cast("long")
+    k = floor_div(ns, bucket_ns)
     at_edge = ns == (k + 1) * F.lit(bucket_ns) - 1
     per = trades.select("sym", "price", "fhRecvTimeUtcNs", k.alias("k"), at_edge.alias("_edge")).groupBy("sym", "k").agg(
         F.count(F.lit(1)).alias("_n"),

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickyard.functions.ordered import blocked_row_number, running_total
-from tickyard.functions.timecols import NS_PER_MIN, NS_PER_SEC, ns_to_timestamp
+from tickyard.functions.timecols import NS_PER_MIN, NS_PER_SEC, floor_div, ns_to_timestamp
 from tickyard.operators.books import published_quotes, rebuild_books
 from tickyard.operators.quotes import configured_universe, heartbeat_quotes
 from tickyard.schemas import QUOTES, TRADES, level_columns
@@ -71,7 +71,7 @@ def depth_quotes(
         beats.withColumn("exchEventTimeMs", F.lit(0).cast("long")).withColumn("_k", F.lit(1))
     )
     numbered = blocked_row_number(
-        rows, ["sym"], ["fhRecvTimeUtcNs", "_k"], [F.floor(F.col("fhRecvTimeUtcNs") / F.lit(NS_PER_MIN))], "fhSeqNo"
+        rows, ["sym"], ["fhRecvTimeUtcNs", "_k"], [floor_div("fhRecvTimeUtcNs", NS_PER_MIN)], "fhSeqNo"
     )
     clock_col = _clock(clock_ns)
     return numbered.select(
@@ -104,7 +104,7 @@ def feed_health(frames: DataFrame, symbols: DataFrame, every_ns: int = 5 * NS_PE
     """
     run = ["handler", "startTimeUtc"]
     f = unique_frames(frames, ["trade", "depth"])
-    b = F.floor(F.col("fhRecvTimeUtcNs") / F.lit(every_ns)).cast("long")
+    b = floor_div("fhRecvTimeUtcNs", every_ns)
     per = f.withColumn("_b", b).groupBy(*run, "_b").agg(
         F.count(F.lit(1)).alias("_n"),
         F.max("fhRecvTimeUtcNs").alias("_last"),
@@ -121,7 +121,7 @@ def feed_health(frames: DataFrame, symbols: DataFrame, every_ns: int = 5 * NS_PE
     )
     # cumulative counts per run, computed per day of buckets with earlier days
     # added from a daily summary, so a long run is not one task
-    day = F.floor(F.col("_b") * F.lit(every_ns) / F.lit(86_400 * NS_PER_SEC))
+    day = floor_div(F.col("_b") * F.lit(every_ns), 86_400 * NS_PER_SEC)
     j = per.join(acc, [*run, "_b"], "left").withColumn("_pub", F.coalesce(F.col("_pub"), F.lit(0).cast("long")))
     j = running_total(
         j, run, "_b", day,
