@@ -312,3 +312,15 @@ def test_delta_chain_report(spark):
     # compared with the previous update, not the highest id: 110 after 105-106 is a gap
     assert (r.updates, r.okCount, r.gapCount, r.staleCount, r.missedIds) == (6, 1, 2, 2, 6)
     assert (r.firstId, r.lastId) == (100, 110)
+
+
+def test_nanosecond_division_is_exact(spark):
+    from tickyard.functions.timecols import floor_div, ns_to_timestamp
+
+    ns = 1_772_409_544_977_162_924
+    r = spark.createDataFrame([(ns,), (-1001,)], "x long").select(
+        floor_div("x", 1000).alias("us"), floor_div("x", 5_000_000_000).alias("b"), ns_to_timestamp("x").alias("t")
+    ).collect()
+    assert (r[0].us, r[0].b) == (ns // 1000, ns // 5_000_000_000)
+    assert r[0].t.microsecond == (ns // 1000) % 1_000_000
+    assert r[1].us == -2
