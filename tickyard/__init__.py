@@ -16,6 +16,8 @@ Layout:
     tickyard.plans       end-to-end jobs composed from the operators
     tickyard.streaming   streaming versions with state and watermarks
     tickyard.jobs        one callable per job taking (spark, table_root)
+
+Run a job from a shell with ``python -m tickyard JOB TABLE_ROOT OUTPUT``.
 """
 
 __version__ = "0.1.0"
