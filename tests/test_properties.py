@@ -120,3 +120,25 @@ def test_folds_carry_state_across_arrow_batches(spark, sf001):
             assert rows(name) == before[name], name
     finally:
         spark.conf.set(key, old)
+
+
+def test_captured_quotes_are_well_formed(spark, sf001):
+    from tickyard.plans.capture import depth_quotes
+    from tickyard.schemas import level_columns
+    from tickyard.tables import read_table
+
+    rows = depth_quotes(read_table(spark, sf001, "frames"), read_table(spark, sf001, "symbols")).collect()
+    assert rows
+    by_sym = {}
+    for r in rows:
+        by_sym.setdefault(r.sym, []).append(r.fhSeqNo)
+        micros = r.time.hour * 3_600_000_000 + r.time.minute * 60_000_000 + r.time.second * 1_000_000 + r.time.microsecond
+        assert micros == (r.fhRecvTimeUtcNs // 1000) % 86_400_000_000
+        assert r.tpRecvTimeUtcNs <= r.rdbApplyTimeUtcNs
+        if not r.isValid:
+            assert all(r[c] == 0.0 for c in level_columns()) and r.exchEventTimeMs == 0
+        else:
+            bids = [r[f"bidPrice{i}"] for i in range(1, 6) if r[f"bidQty{i}"] != 0]
+            assert bids == sorted(bids, reverse=True)
+    for seqs in by_sym.values():
+        assert sorted(seqs) == list(range(1, len(seqs) + 1))
