@@ -12,7 +12,6 @@ serves all of them at once.
 
 from __future__ import annotations
 
-import re
 from collections import Counter
 from collections.abc import Iterator
 
@@ -25,7 +24,6 @@ from pyspark.sql import functions as F
 #: Cells in each part of a fingerprint.
 CELLS = 4
 BATCH = 500
-_PASSAGE_END = re.compile(r"(?<=[.!?])\s+|\s*\n\s*")
 _CHECK = np.uint64(0x9E3779B97F4A7C15)
 #: Odd multipliers that place a digest in each part.
 _PLACES = (np.uint64(0xC2B2AE3D27D4EB4F), np.uint64(0x165667B19E3779F9), np.uint64(0x27D4EB2F165667C5))
@@ -35,7 +33,7 @@ def passage_digests(text: str) -> np.ndarray:
     """One digest per passage; a passage that repeats counts with its occurrence."""
     times: Counter[str] = Counter()
     out = []
-    for passage in _PASSAGE_END.split(text):
+    for passage in text.replace(". ", ".\n").split("\n"):
         if passage:
             out.append(xxhash.xxh64_intdigest(passage.encode("utf-8"), times[passage]))
             times[passage] += 1
@@ -86,7 +84,10 @@ class LookupTables:
 
 
 def _check(digest: np.ndarray) -> np.ndarray:
-    return ((digest.view(np.uint64) * _CHECK) >> np.uint64(32)).astype(np.int64)
+    """Not linear in the digest, so that a sum of digests doesn't pass for one."""
+    mixed = digest.view(np.uint64) * _CHECK
+    mixed = (mixed ^ (mixed >> np.uint64(29))) * _CHECK
+    return (mixed >> np.uint64(32)).astype(np.int64)
 
 
 def _filled(texts: list[np.ndarray], cells: np.ndarray, sign: int = 1, into: LookupTables | None = None) -> LookupTables:
