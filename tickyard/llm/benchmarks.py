@@ -26,7 +26,11 @@ MAX_EDITS = 0.2
 #: Shorter items also occur by chance and are not looked for.
 MIN_WORDS = 8
 #: Independent walks, samples of each, and steps in a sample.
-WALKS, SAMPLES, STEPS = 12, 8, 3
+WALKS, SAMPLES, STEPS = 5, 12, 3
+#: Size of the hashed set of the items' word pairs.
+PAIR_PLACES = 1 << 24
+#: Documents searched at a time.
+BATCH = 500
 #: Items held by a task at a time; more are searched in further passes.
 ITEMS_PER_PASS = 20_000
 _WORD_BYTES = bytes(32 if c < 48 or 57 < c < 65 or 90 < c < 97 or 122 < c < 128 else c + 32 if 65 <= c <= 90 else c for c in range(256))
@@ -37,8 +41,13 @@ def words_of(text: bytes) -> list[bytes]:
     return text.translate(_WORD_BYTES).split()
 
 
+def pair_place(words: np.ndarray) -> np.ndarray:
+    """Place of each pair of neighbouring words in a hashed set."""
+    return (words[:-1].astype(np.int64) * 1_000_003 + words[1:]) % PAIR_PLACES
+
+
 class ItemIndex:
-    """Hash tables of the items of one pass, by length class (lengths within a factor of two)."""
+    """Hash tables of the items of one pass, by length class (lengths within an eighth)."""
 
     def __init__(self, items: list[tuple[int, bytes]], max_edits: float = MAX_EDITS, min_words: int = MIN_WORDS):
         split = [(i, words_of(t)) for i, t in items]
@@ -49,10 +58,13 @@ class ItemIndex:
         self.items = [np.array([self.number[w] for w in words], np.int32) for _, words in split]
         self.edits = [int(max_edits * len(w)) for w in self.items]
         self.longest = max((len(w) + e for w, e in zip(self.items, self.edits)), default=0)
+        self.pairs = np.zeros(PAIR_PLACES, bool)
+        for item in self.items:
+            self.pairs[pair_place(item)] = True
         rng = np.random.default_rng(7)
         classes = defaultdict(list)
         for k, w in enumerate(self.items):
-            classes[len(w).bit_length()].append(k)
+            classes[int(np.log(len(w)) / np.log(1.125))].append(k)
         self.classes = []
         for members in classes.values():
             shortest = min(len(self.items[k]) for k in members)
@@ -60,8 +72,8 @@ class ItemIndex:
             length = int(1.6 * shortest)
             moves = rng.integers(0, 2, (WALKS, length, len(vocabulary) + 1), np.int8)
             samples = [[np.sort(rng.choice(length, STEPS, replace=False)) for _ in range(SAMPLES)] for _ in range(WALKS)]
-            needed = min(len(self.items[k]) - self.edits[k] for k in members)
-            reach = max(len(self.items[k]) + self.edits[k] for k in members)
+            reach = min(len(self.items[k]) - self.edits[k] for k in members)
+            needed = reach - 1 - 2 * max(self.edits[k] for k in members)
             padded = np.concatenate([np.append(self.items[k], np.zeros(length, np.int32)) for k in members])
             starts = np.cumsum([0, *(len(self.items[k]) + length for k in members)])[:-1]
             tables = []
@@ -93,10 +105,10 @@ class ItemIndex:
     def candidates(self, words: np.ndarray) -> np.ndarray:
         """Pairs of window start and item that share a key; ``words`` ends in ``longest`` zeros."""
         found = [np.empty((0, 2), np.int64)]
-        known = np.concatenate([[0], np.cumsum(words > 0)])
+        known = np.concatenate([[0], np.cumsum(self.pairs[pair_place(words)])])
         for needed, reach, moves, samples, tables in self.classes:
-            # A window within the edit bound has at least this many of the items' words.
-            starts = np.flatnonzero(known[reach:] - known[:-reach] >= needed)
+            # An edit breaks at most two word pairs; the others in a window stand in an item too.
+            starts = np.flatnonzero(known[reach - 1 :] - known[: 1 - reach] >= needed)
             tables = iter(tables)
             for walk in range(WALKS if len(starts) else 0):
                 steps = self.walk(words, starts, moves[walk])
@@ -157,8 +169,8 @@ def benchmark_hits(docs: DataFrame, items: DataFrame, max_edits: float = MAX_EDI
             index = ItemIndex(block, max_edits, min_words)
             gap, number = [0] * index.longest, index.number.get
             for b in batches:
-                for low in range(0, b.num_rows, 200):
-                    part = b.slice(low, 200)
+                for low in range(0, b.num_rows, BATCH):
+                    part = b.slice(low, BATCH)
                     flat: list[int] = []
                     begins = []
                     for text in part["text"]:
