@@ -85,6 +85,8 @@ def sort_strings(group: np.ndarray, data: np.ndarray, at: np.ndarray, length: in
     words = words_at(data)
     order = np.arange(len(at))
     for depth in [*range(0, length - WORD, WORD), length - WORD]:
+        if not len(order):
+            break
         word = words[at[order] + depth]
         by = np.lexsort((word, group))
         order, group, word = order[by], group[by], word[by]
