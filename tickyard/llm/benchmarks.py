@@ -172,16 +172,19 @@ def benchmark_hits(docs: DataFrame, items: DataFrame, max_edits: float = MAX_EDI
                 for low in range(0, b.num_rows, BATCH):
                     part = b.slice(low, BATCH)
                     flat: list[int] = []
-                    begins = []
+                    begins, ends = [], []
                     for text in part["text"]:
                         begins.append(len(flat))
                         flat.extend([number(w, 0) for w in words_of(text.as_py())])
+                        ends.append(len(flat))
                         flat.extend(gap)
                     words = np.array(flat, np.int32)
                     best: dict[tuple[int, int], tuple[int, int, int]] = {}
                     for start, k, end, edits in index.verified(words, index.candidates(words)):
                         row = int(np.searchsorted(begins, start, "right")) - 1
-                        place = edits, start - begins[row], end - begins[row]
+                        if start >= ends[row]:  # in the gap before the next document
+                            continue
+                        place = edits, start - begins[row], min(end, ends[row]) - begins[row]
                         best[row, k] = min(place, best.get((row, k), place))
                     rows = [r for r, _ in best]
                     columns = [part["doc_id"].take(pa.array(rows, pa.int64())), part["text_key"].take(pa.array(rows, pa.int64()))]

@@ -189,7 +189,8 @@ def fingerprint_links(fps: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
 def near_duplicates(docs: DataFrame, width: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
     """Every document with its fingerprint and the smallest id it is connected to.
 
-    Returns ``doc_id, text_key, fp, component_id``, one row per input row.
+    Returns ``doc_id, text_key, fp, root, component_id``, one row per input row;
+    ``root`` is a fingerprint that names the component even where ids repeat.
     Documents without words have fingerprint 0 and link like any other.  Null
     ids never name a component unless all its ids are null.
     """
@@ -200,17 +201,19 @@ def near_duplicates(docs: DataFrame, width: int = SHINGLE_WORDS, max_bits: int =
         "fp", "least_id", F.coalesce("root", "fp").alias("root")
     )
     named = rooted.join(rooted.groupBy("root").agg(F.min("least_id").alias("component_id")), "root")
-    return prints.join(named.select("fp", "component_id"), "fp").select("doc_id", "text_key", "fp", "component_id")
+    return prints.join(named, "fp").select("doc_id", "text_key", "fp", "root", "component_id")
 
 
 def keep_one_per_group(docs: DataFrame, width: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
     """The documents without near copies: of each group, the row with the smallest
     id (of rows that share it, the one with the smallest text hash) stays whole."""
     members = near_duplicates(docs, width, max_bits)
-    chosen = members.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).groupBy("component_id").agg(
-        F.min("text_key").alias("kept_key"), F.count("*").alias("rows")
+    chosen = (
+        members.where(F.col("doc_id").eqNullSafe(F.col("component_id")))
+        .groupBy("root", "component_id")
+        .agg(F.min("text_key").alias("kept_key"), F.count("*").alias("rows"))
     )
     rows = packed(docs)
     kept = rows.join(chosen, rows["doc_id"].eqNullSafe(chosen["component_id"]) & (rows["text_key"] == chosen["kept_key"]))
-    repeated = kept.where("rows > 1").dropDuplicates(["component_id", "kept_key"])
+    repeated = kept.where("rows > 1").dropDuplicates(["root"])
     return kept.where("rows = 1").unionAll(repeated).select("row.*")
