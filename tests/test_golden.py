@@ -269,6 +269,38 @@ def test_book_state_machine_trace(spark):
     }
 
 
+def test_waiting_deltas_are_all_kept(spark):
+    """The snapshot bridges the first of many waiting deltas; none may be lost."""
+    deltas = spark.createDataFrame(
+        [("AAA", 1, n, T0 + n, 100 + n, 100 + n, 1, levels((10, n)), []) for n in range(1, 1502)], DELTAS
+    )
+    snaps = spark.createDataFrame([("AAA", 1, 5000, T0 + 5000, 100, [], [], True, "")], SNAPSHOTS)
+    last = bk.rebuild_books(deltas, snaps).where("kind = 'snapshot'").first()
+    assert (last.state, last.publish, last.bids[0].qty) == ("VALID", None, 1501.0)
+
+
+def test_gap_in_waiting_deltas_invalidates_without_a_marker(spark):
+    deltas = spark.createDataFrame(
+        [("AAA", 1, o, T0 + o, u, u, 1, levels((10, 1)), []) for o, u in ((1, 101), (2, 105), (4, 106), (5, 107))], DELTAS
+    )
+    snaps = spark.createDataFrame([("AAA", 1, 3, T0 + 3, 100, [], [], True, "")], SNAPSHOTS)
+    books = bk.rebuild_books(deltas, snaps)
+    assert [(r.state, r.publish) for r in books.orderBy("offset").collect()] == [
+        ("INIT", None), ("INIT", None), ("INVALID", None), ("INIT", None), ("INIT", None),
+    ]
+    assert bk.invalid_markers(books).count() == 0
+
+
+def test_rolling_vwap_keeps_a_tiny_trade_after_a_huge_one(spark):
+    late = 20 * 60 * SEC
+    rows = spark.createDataFrame(
+        [("AAA", T0, 1, 1, 48.0, 1e16), ("AAA", T0 + late, 2, 2, 50.0, 1e-3)],
+        "sym string, fhRecvTimeUtcNs long, fhSeqNo long, tradeId long, price double, qty double",
+    )
+    last = tr.rolling_vwap(rows).where("tradeId = 2").first()
+    assert abs(last.vwap - 50.0) < 1e-9 and last.totalQty == 1e-3 and last.tradeCount == 1
+
+
 def test_publish_changes_rules(spark):
     ms = 1_000_000
     a = [(10, 1)]

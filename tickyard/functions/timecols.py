@@ -44,20 +44,6 @@ def bucket_start(ts: str | Column, width_us: int) -> Column:
     return F.timestamp_micros(F.floor(us / F.lit(width_us)).cast("long") * F.lit(width_us))
 
 
-def bucket_start_ns(ns: str | Column, width_ns: int) -> Column:
-    """Epoch-aligned bucket start in ns for a ns column."""
-    return floor_div(ns, width_ns) * F.lit(width_ns)
-
-
-def duration_ns(minutes: float | None = None, seconds: float | None = None) -> int:
-    total = 0.0
-    if minutes is not None:
-        total += minutes * 60
-    if seconds is not None:
-        total += seconds
-    return int(round(total * NS_PER_SEC))
-
-
 def whole_minutes(minutes: float) -> int:
     """Round a minute count to a whole number, halves up."""
     import math

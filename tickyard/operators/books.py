@@ -194,7 +194,6 @@ def apply_levels(deltas: DataFrame, snapshots: DataFrame, depth: int = BOOK_DEPT
 # -- the book state machine --------------------------------------------------------
 
 INIT, SYNCING, VALID, INVALID = "INIT", "SYNCING", "VALID", "INVALID"
-BUFFER_LIMIT = 1_000  # deltas a book holds while it waits for a snapshot; older ones drop out
 
 _BOOK_SCHEMA = StructType(
     [
@@ -259,10 +258,14 @@ class _Book:
         self.state = INIT
         self.bp, self.bq, self.ap, self.aq = [], [], [], []
 
+    def follows(self, delta: tuple) -> bool:
+        """Whether no update is missing between the book and this delta."""
+        first = delta[0]
+        return first <= self.snap_id + 1 if self.state == SYNCING else first == self.last_id + 1
+
     def handle(self, kind, ns, ev, first, final, snap_id, ok, bpx, bqt, apx, aqt, timeout_ns):
         """Process one delta or snapshot row of this book; returns (event, publication)."""
         depth = self.depth
-        publish = None
         if kind == "snapshot":
             if self.state != INIT:
                 return "ignored", None
@@ -275,16 +278,15 @@ class _Book:
             self.snap_id, self.state = int(snap_id), SYNCING
             pending, self.buffer = self.buffer, []
             for delta in pending:
-                if self.state == INIT:
+                if not self.follows(delta):
+                    self.reset()
+                    self.state = INVALID
                     break
-                _, pub = self.step(delta, ns, timeout_ns, replay=True)
-                publish = pub or publish
-            return "snapshot", publish
+                self.step(delta, ns, timeout_ns, replay=True)
+            return "snapshot", None
         delta = (int(first), int(final), _as_list(bpx), _as_list(bqt), _as_list(apx), _as_list(aqt), ns, int(ev))
         if self.state == INIT:
             self.buffer.append(delta)
-            if len(self.buffer) > BUFFER_LIMIT:
-                self.buffer.pop(0)
             return "buffered", None
         if self.state == INVALID:
             self.state = INIT
@@ -392,8 +394,9 @@ def rebuild_books(
 
     States: INIT buffers deltas until a snapshot arrives; a successful
     snapshot seeds the ladders (first ``depth`` levels as sent) and replays the
-    buffer by the id tests (SYNCING: skip stale deltas, bridge into VALID, or
-    fall back to INIT when the snapshot is too old); VALID applies a delta only
+    buffer by the id tests (SYNCING: skip stale deltas, then bridge into VALID).
+    A gap during that replay makes the book INVALID without a marker; a gap
+    between the snapshot and a later delta falls back to INIT with one.  VALID applies a delta only
     when its first id follows the last applied id and otherwise falls back to
     INIT, even for a duplicate; a failed snapshot makes the book INVALID, and
     the next delta is dropped on the way back to INIT.  Snapshots arriving in

@@ -127,8 +127,7 @@ def slo_check(trades: DataFrame, limits: DataFrame, window_us: int = 60_000_000)
     """Exact p99 of five latencies per epoch-aligned window, tested against strict limits.
 
     The limits are a configuration table with one row per metric; only the
-    five known metric names are joined, so the broadcast side holds at most
-    five rows.
+    known metric names are joined.
     """
     long = _bucketed(trades, window_us).select(
         F.col("bucket").alias("window"),
@@ -138,7 +137,7 @@ def slo_check(trades: DataFrame, limits: DataFrame, window_us: int = 60_000_000)
     ).select("window", "_m.metric", "_m.value")
     p99 = exact_percentiles(long, ["window", "metric"], "value", {"p99": 0.99})
     lim = limits.where(F.col("metric").isin(list(SLO_METRICS))).select("metric", "limit")
-    return p99.join(F.broadcast(lim), "metric", "left").select(
+    return p99.join(lim, "metric", "left").select(
         "window", "metric", "n", "p99", "limit", (F.col("p99") < F.col("limit")).alias("pass")
     )
 

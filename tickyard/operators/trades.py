@@ -68,43 +68,40 @@ def vwap_all(
     return agg.select("sym", *_vwap_columns())
 
 
-def rolling_vwap(
-    trades: DataFrame, window_ns: int = DEFAULT_WINDOW_NS, block_ns: int | None = None
-) -> DataFrame:
+def rolling_vwap(trades: DataFrame, window_ns: int = DEFAULT_WINDOW_NS) -> DataFrame:
     """The trailing VWAP series: each trade's window is [t - window, t] of its symbol.
 
-    Sums over a sliding range frame cost rows x frame size, so the window sums
-    are differences of two running sums, each an incremental frame.  Running
-    sums restart in time blocks (default twelve windows) so a hot symbol is
-    spread over many tasks and rounding stays local; each block also receives
-    the last ``window`` of rows of the block before it as context.
+    Time is cut into blocks as long as the window, so a window is the end of one
+    block and the start of the next.  Each part is a running sum of its block,
+    one from either end, and the two are added: nothing is subtracted, so a tiny
+    trade keeps its price after a huge one.  A hot symbol spreads over its blocks.
     """
-    block = block_ns or max(12 * window_ns, window_ns)
     ns = F.col("fhRecvTimeUtcNs")
     base = trades.select(
         "sym", "fhRecvTimeUtcNs", "fhSeqNo", "tradeId", "price", "qty",
         (F.col("price") * F.col("qty")).alias("_pq"),
+        floor_div(ns, window_ns).alias("_blk"),
     )
-    blk = floor_div(ns, block)
-    own = base.withColumn("_blk", blk).withColumn("_ctx", F.lit(False))
-    context = (
-        base.where(ns >= (blk + 1) * F.lit(block) - F.lit(window_ns))
-        .withColumn("_blk", blk + 1)
-        .withColumn("_ctx", F.lit(True))
+    own = base.withColumn("_edge", ns).withColumn("_ctx", F.lit(False))
+    # A trade of the block before is in the window until its time plus the window has passed.
+    earlier = (
+        base.withColumn("_blk", F.col("_blk") + 1).withColumn("_edge", ns + F.lit(window_ns)).withColumn("_ctx", F.lit(True))
     )
-    rows = own.unionByName(context)
-    w = Window.partitionBy("sym", "_blk").orderBy("fhRecvTimeUtcNs")
-    upto = w.rangeBetween(Window.unboundedPreceding, Window.currentRow)
-    before = w.rangeBetween(Window.unboundedPreceding, -(window_ns + 1))
+    rows = own.unionByName(earlier)
+    block = Window.partitionBy("sym", "_blk")
+    running = (Window.unboundedPreceding, Window.currentRow)
+    since_start = block.orderBy("_edge").rangeBetween(*running)
+    until_end = block.orderBy(F.desc("_edge")).rangeBetween(*running)
 
-    def diff(c: Column) -> Column:
-        return c.over(upto) - F.coalesce(c.over(before), F.lit(0))
+    def total(value: Column) -> Column:
+        here = F.coalesce(F.sum(F.when(~F.col("_ctx"), value)).over(since_start), F.lit(0))
+        return here + F.coalesce(F.sum(F.when(F.col("_ctx"), value)).over(until_end), F.lit(0))
 
     out = rows.select(
         "sym", "fhRecvTimeUtcNs", "fhSeqNo", "tradeId", "_ctx",
-        diff(F.count(F.lit(1))).alias("tradeCount"),
-        diff(F.sum("qty")).alias("totalQty"),
-        diff(F.sum("_pq")).alias("_notional"),
+        total(F.lit(1).cast("long")).alias("tradeCount"),
+        total(F.col("qty")).alias("totalQty"),
+        total(F.col("_pq")).alias("_notional"),
     ).where(~F.col("_ctx"))
     return out.select(
         "sym", "fhRecvTimeUtcNs", "fhSeqNo", "tradeId",
@@ -287,11 +284,6 @@ def stamp_stage(df: DataFrame, column: str, clock_ns: int | Column) -> DataFrame
     return df.withColumn(column, clock.cast("long"))
 
 
-def wall_clock_ns() -> Column:
-    """Current time in epoch ns (fixed within one query or micro-batch)."""
-    return F.unix_micros(F.current_timestamp()) * F.lit(1000)
-
-
 def time_slice(df: DataFrame, start, end, column: str = "time") -> DataFrame:
     """Rows with start <= time < end.  With a ``date`` partition column present the
     matching date predicate is added so only the needed partitions are read."""

@@ -140,11 +140,20 @@ def land_in_batches(df: DataFrame, folder: str, batches: int) -> None:
 def in_stored_order(df: DataFrame, batches: int) -> list[DataFrame]:
     """``df`` split into consecutive parts of its stored row order.
 
-    The split points are exact quantiles of a position id computed on the
-    executors; only the ``batches - 1`` boundaries reach the driver.
+    The split points follow from one row count per input partition; no row
+    positions reach the driver.
     """
     with_pos = df.withColumn("_pos", F.monotonically_increasing_id())
-    cuts = with_pos.approxQuantile("_pos", [i / batches for i in range(1, batches)], 0.0) if batches > 1 else []
+    # A position is the partition's number above 33 bits that count its rows.
+    counts = with_pos.groupBy(F.shiftright("_pos", 33).alias("part")).count().orderBy("part").collect()
+    total, cuts = sum(r["count"] for r in counts), []
+    for i in range(1, batches):
+        left = total * i // batches
+        for r in counts:
+            if left <= r["count"]:
+                cuts.append((r["part"] << 33) + left - 1)
+                break
+            left -= r["count"]
     edges = [None, *cuts, None]
     parts = []
     for lo, hi in zip(edges[:-1], edges[1:]):
