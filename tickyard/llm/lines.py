@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickyard.llm.common import packed, slim
@@ -19,23 +19,22 @@ def repeated_lines(docs: DataFrame, width: int = WINDOW_LINES) -> DataFrame:
     lines of the first one itself where the two overlap.  Windows of blank
     lines only don't count.
     """
-    lines = F.split("text", "\n", -1)
+    def window(lines: Column, at: Column) -> Column:
+        own = F.slice(lines, at, width)
+        filled = F.exists(own, lambda line: F.rlike(line, F.lit(r"\S")))
+        return F.when(filled, F.struct(F.xxhash64(own).alias("h1"), F.xxhash64(F.lit(width), own).alias("h2")))
+
+    def windows_of(lines: Column) -> Column:
+        last = F.size(lines) - width + 1
+        return F.when(last > 0, F.transform(F.sequence(F.lit(1), F.greatest(last, F.lit(1))), lambda at: window(lines, at)))
+
+    # The outer transform binds the split lines once for all windows.
+    hashed = F.transform(F.array(F.split("text", "\n", -1)), windows_of)
     windows = (
         slim(docs)
-        .select("doc_id", "text_key", lines.alias("lines"))
-        .where(F.size("lines") >= width)
-        .select(
-            "doc_id",
-            "text_key",
-            F.posexplode(
-                F.transform(
-                    F.sequence(F.lit(1), F.size("lines") - width + 1),
-                    lambda i: F.array_join(F.slice("lines", i, width), "\n"),
-                )
-            ).alias("pos", "passage"),
-        )
-        .where(F.trim(F.translate("passage", "\t\r\n", "   ")) != "")
-        .select("doc_id", "text_key", "pos", F.xxhash64("passage").alias("h1"), F.xxhash64(F.lit(width), F.reverse("passage")).alias("h2"))
+        .select("doc_id", "text_key", F.posexplode(F.get(hashed, 0)).alias("pos", "window"))
+        .where("window is not null")
+        .select("doc_id", "text_key", "pos", "window.h1", "window.h2")
     )
     place = F.struct("doc_id", "text_key", "pos")
     first = windows.groupBy("h1", "h2").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
