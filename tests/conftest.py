@@ -45,3 +45,9 @@ def sf001() -> str:
 @pytest.fixture(scope="session")
 def sf0001() -> str:
     return os.path.join(data_dir(), "sf0.001")
+
+
+@pytest.fixture(scope="session", params=["sf0.01", "odd"])
+def root(request) -> str:
+    """Table roots with ordinary rows, and with nulls and repeated rows and keys."""
+    return os.path.join(data_dir(), request.param)

@@ -5,12 +5,9 @@ from __future__ import annotations
 
 import json
 import math
-import os
 import re
 from collections import defaultdict
 
-import pytest
-
 from tickyard import jobs
 from tickyard.operators import quotes as qt
 from tickyard.schemas import level_columns
@@ -21,13 +18,6 @@ VALUES = level_columns()
 NUMBER = re.compile(r"-?[0-9]+(\.[0-9]+)?")
 
 
-@pytest.fixture(scope="module", params=["sf0.01", "odd"])
-def root(request):
-    from tests.conftest import data_dir
-
-    return os.path.join(data_dir(), request.param)
-
-
 def _unique_quotes(spark, root):
     rows = {tuple(r) for r in read_table(spark, root, "quotes").collect()}
     cols = read_table(spark, root, "quotes").columns

@@ -29,12 +29,34 @@ def test_warm_start_equals_batch(spark, sf001):
     assert_same_rows(got, [tuple(r[c] for c in VWAP_COLS) for r in want], VWAP_COLS)
 
 
-def test_stream_trade_audit_equals_batch(spark, sf001):
-    got = Counter(tuple(r) for r in jobs.stream_trade_audit(spark, sf001).collect())
-    want = Counter(tuple(r) for r in jobs.audit_trade_ids(spark, sf001).collect())
+def test_stream_trade_audit_equals_batch(spark, root):
+    got = Counter(tuple(r) for r in jobs.stream_trade_audit(spark, root).collect())
+    want = Counter(tuple(r) for r in jobs.audit_trade_ids(spark, root).collect())
     assert got == want
 
 
+def test_streams_keep_trades_that_come_days_late(spark):
+    """Made-up trades: the last rows were received long before the first ones."""
+    import datetime as dt
+
+    from tickyard.plans import streams as sm
+    from tickyard.schemas import TRADES
+
+    start = 1_772_409_600
+
+    def trade(sec, trade_id):
+        values = {"time": dt.datetime.fromtimestamp(start + sec), "sym": "AAA", "tradeId": trade_id, "price": 1.0, "qty": 1.0,
+                  "fhRecvTimeUtcNs": (start + sec) * 10**9, "fhSeqNo": 1, "buyerIsMaker": True}
+        return tuple(values.get(f.name, 0) for f in TRADES.fields)
+
+    rows = [trade(0, 10), trade(40, 10), trade(200_000, 12), trade(30, 11), trade(200_010, 12), trade(20, 10), trade(-90, 10)]
+    trades = spark.createDataFrame(rows, TRADES).coalesce(1)
+    unique = sm.stream_dedup_trades(spark, trades).collect()
+    assert Counter(r.tradeId for r in unique) == {10: 2, 11: 1, 12: 1}
+    labels = {(r.fhRecvTimeUtcNs // 10**9 - start): r.status for r in sm.stream_trade_audit(spark, trades).collect()}
+    assert labels == {-90: "first", 0: "duplicate", 20: "duplicate", 30: "ok", 40: "out_of_order", 200_000: "gap", 200_010: "duplicate"}
+
+
 def test_stream_imbalance_equals_batch(spark, sf001):
     cols = ["sym", "bidDepth", "askDepth", "imbalance", "time"]
     got = jobs.stream_imbalance(spark, sf001).collect()
@@ -42,9 +64,9 @@ def test_stream_imbalance_equals_batch(spark, sf001):
     assert_same_rows(got, [tuple(r[c] for c in cols) for r in want], cols)
 
 
-def test_stream_dedup_bounds(spark, sf001):
-    rows = read_table(spark, sf001, "trades").collect()
-    out = jobs.stream_dedup_trades(spark, sf001).collect()
+def test_stream_dedup_bounds(spark, root):
+    rows = read_table(spark, root, "trades").collect()
+    out = jobs.stream_dedup_trades(spark, root).collect()
     assert len(out) <= len(rows)
     assert {(r.sym, r.tradeId) for r in out} == {(r.sym, r.tradeId) for r in rows}
     by_key = {}

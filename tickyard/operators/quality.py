@@ -16,7 +16,7 @@ from tickyard.functions.ordered import DEFAULT_BLOCK_NS, running_count, with_pre
 from tickyard.operators.common import TRADE_ORDER
 
 
-def _label(diff):
+def id_label(diff):
     return (
         F.when(diff.isNull(), F.lit("first"))
         .when(diff == 1, F.lit("ok"))
@@ -35,7 +35,7 @@ def audit_trade_ids(trades: DataFrame, block_ns: int = DEFAULT_BLOCK_NS) -> Data
     diff = F.col("tradeId") - F.col("prev_tradeId")
     return d.select(
         "sym", "tradeId", "fhRecvTimeUtcNs", "fhSeqNo",
-        _label(diff).alias("status"),
+        id_label(diff).alias("status"),
         F.when(diff > 1, diff - 1).otherwise(F.lit(0).cast("long")).alias("missed"),
     )
 

@@ -3,12 +3,14 @@
 Each run journals a table in several appends (keeping its stored row order,
 late rows included), subscribes to the journal as a stream taking one file
 per micro-batch, runs the streaming job to the end of the journal with
-``availableNow``, and reads the job's sink.  Jobs that promise to survive a
-restart run in two phases on the same checkpoint.
+``availableNow``, and reads the job's sink.  Every job stops after half of the
+appends and starts again on the same checkpoint.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -17,6 +19,7 @@ from tickyard.operators.trades import DEFAULT_WINDOW_NS, split_point
 from tickyard.schemas import FRAMES, TRADES
 from tickyard.sources import journal as jr
 from tickyard.streaming import aggregates as ag
+from tickyard.streaming import arrivals as ar
 from tickyard.streaming import books as sb
 from tickyard.streaming import stateful as st
 from tickyard.tables import new_run_dir
@@ -55,23 +58,25 @@ def _overwrite_sink(stream: DataFrame, path: str, checkpoint: str) -> StreamingQ
     )
 
 
-def _journal(spark: SparkSession, df: DataFrame, table: str, label: str, batches: int = BATCHES) -> str:
-    run = new_run_dir(spark, label)
-    jr.append_in_batches(df, f"{run}/journal", table, batches)
-    return run
+def _in_two_runs(
+    spark: SparkSession, rows: DataFrame, table: str, run: str, start: Callable[[DataFrame], StreamingQuery]
+) -> None:
+    """Journal ``rows`` in stored order and let ``start`` consume the journal twice, half of the appends each time."""
+    parts = jr.in_stored_order(rows, BATCHES)
+    for half in (parts[: BATCHES // 2], parts[BATCHES // 2 :]):
+        for part in half:
+            jr.write_journal(part, f"{run}/journal", table)
+        run_to_end(start(jr.subscribe(spark, f"{run}/journal", table, max_files_per_trigger=1)))
 
 
 def stream_vwap(spark: SparkSession, trades: DataFrame, window_ns: int = DEFAULT_WINDOW_NS) -> DataFrame:
-    """Trailing VWAP kept per symbol as trades stream in, after the whole table;
-    the journal is consumed in two runs on one checkpoint."""
+    """Trailing VWAP kept per symbol as trades stream in, after the whole table."""
     run = new_run_dir(spark, "stream-vwap")
-    split = split_point(trades)
-    first = trades.where(F.col("fhRecvTimeUtcNs") < split)
-    second = trades.where(F.col("fhRecvTimeUtcNs") >= split)
-    for part in (first, second):
-        jr.append_in_batches(part, f"{run}/journal", "trades", BATCHES // 2)
-        src = jr.subscribe(spark, f"{run}/journal", "trades", max_files_per_trigger=1)
-        run_to_end(st.write_snapshots(st.stream_vwap_state(src, window_ns), f"{run}/snapshots", f"{run}/checkpoint"))
+
+    def start(src: DataFrame) -> StreamingQuery:
+        return st.write_snapshots(st.stream_vwap_state(src, window_ns), f"{run}/snapshots", f"{run}/checkpoint")
+
+    _in_two_runs(spark, trades, "trades", run, start)
     return st.vwap_from_snapshots(spark, f"{run}/snapshots", window_ns)
 
 
@@ -94,18 +99,18 @@ def warm_start_vwap(spark: SparkSession, trades: DataFrame, window_ns: int = DEF
 
 
 def stream_imbalance(spark: SparkSession, quotes: DataFrame) -> DataFrame:
-    run = _journal(spark, quotes, "quotes", "stream-imbalance")
-    src = jr.subscribe(spark, f"{run}/journal", "quotes", max_files_per_trigger=1)
-    run_to_end(_overwrite_sink(ag.stream_imbalance(src), f"{run}/latest", f"{run}/checkpoint"))
+    run = new_run_dir(spark, "stream-imbalance")
+    _in_two_runs(
+        spark, quotes, "quotes", run,
+        lambda src: _overwrite_sink(ag.stream_imbalance(src), f"{run}/latest", f"{run}/checkpoint"),
+    )
     return spark.read.parquet(f"{run}/latest")
 
 
 def _bucketed(spark: SparkSession, trades: DataFrame, label: str, job) -> DataFrame:
-    run = _journal(spark, trades, "trades", label)
-    src = jr.subscribe(spark, f"{run}/journal", "trades", max_files_per_trigger=1)
-    out = job(src)
-    run_to_end(_append_sink(out, f"{run}/out", f"{run}/checkpoint"))
-    return spark.read.schema(out.schema).parquet(f"{run}/out")
+    run = new_run_dir(spark, label)
+    _in_two_runs(spark, trades, "trades", run, lambda src: _append_sink(job(src), f"{run}/out", f"{run}/checkpoint"))
+    return spark.read.schema(job(trades).schema).parquet(f"{run}/out")
 
 
 def stream_throughput(spark: SparkSession, trades: DataFrame) -> DataFrame:
@@ -122,28 +127,23 @@ def stream_telemetry(spark: SparkSession, trades: DataFrame, view: str | None =
 
 
 def stream_dedup_trades(spark: SparkSession, trades: DataFrame) -> DataFrame:
-    """Watermarked duplicate removal, consumed in two runs on one checkpoint."""
+    """Trades without copies within a minute; trades that come late are compared with what was delivered."""
     run = new_run_dir(spark, "stream-dedup")
-    split = split_point(trades)
-    cols = [f.name for f in TRADES.fields]
-    schema = None
-    for part in (trades.where(F.col("fhRecvTimeUtcNs") < split), trades.where(F.col("fhRecvTimeUtcNs") >= split)):
-        jr.append_in_batches(part, f"{run}/journal", "trades", BATCHES // 2)
-        src = jr.subscribe(spark, f"{run}/journal", "trades", max_files_per_trigger=1)
-        out = ag.stream_dedup_trades(src).select(*cols)
-        schema = out.schema
-        run_to_end(_append_sink(out, f"{run}/out", f"{run}/checkpoint"))
-    return spark.read.schema(schema).parquet(f"{run}/out")
+    columns = TRADES.fieldNames()
+    _in_two_runs(
+        spark, trades, "trades", run,
+        lambda src: ar.deliver_unique(src.select(*columns), f"{run}/out", f"{run}/checkpoint"),
+    )
+    return ar.unique_trades(spark, f"{run}/out", TRADES)
 
 
-def stream_trade_audit(spark: SparkSession, trades: DataFrame, lateness: str = "10 minutes") -> DataFrame:
-    """Trade-id labels from the stream; rows still inside the lateness window
-    when the replay ends are labelled by a final drain."""
-    run = _journal(spark, trades, "trades", "stream-audit")
-    src = jr.subscribe(spark, f"{run}/journal", "trades", max_files_per_trigger=1)
-    run_to_end(_append_sink(st.stream_trade_audit(src, lateness), f"{run}/out", f"{run}/checkpoint"))
-    labelled = spark.read.schema(st.AUDIT_OUT).parquet(f"{run}/out")
-    return st.drain_trade_audit(trades, labelled)
+def stream_trade_audit(spark: SparkSession, trades: DataFrame) -> DataFrame:
+    """Trade-id labels kept up to date by the stream, trades that come late included."""
+    run = new_run_dir(spark, "stream-audit")
+    _in_two_runs(
+        spark, trades, "trades", run, lambda src: ar.audit_arrivals(src, f"{run}/audit", f"{run}/checkpoint")
+    )
+    return ar.audited_trades(spark, f"{run}/audit")
 
 
 def subscribe_table(spark: SparkSession, trades: DataFrame, table: str = "trades", consumer: str = "reader") -> DataFrame:

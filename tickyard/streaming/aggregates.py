@@ -1,5 +1,5 @@
-"""Watermarked streaming aggregates: bucketed telemetry and throughput, the
-latest imbalance per symbol, and duplicate removal within a watermark."""
+"""Streaming aggregates: watermarked telemetry and throughput buckets, and the
+latest imbalance per symbol."""
 
 from __future__ import annotations
 
@@ -74,12 +74,6 @@ def stream_imbalance(quotes_stream: DataFrame) -> DataFrame:
     return agg.select("sym", "l.bidDepth", "l.askDepth", "l.imbalance", "l.time")
 
 
-def stream_dedup_trades(trades_stream: DataFrame, delay: str = "1 minute") -> DataFrame:
-    """Drop copies of a (sym, tradeId) seen within ``delay`` on ``time``; keys are
-    forgotten once the watermark passes them."""
-    return trades_stream.withWatermark("time", delay).dropDuplicatesWithinWatermark(["sym", "tradeId"])
-
-
 def recent_telemetry(telemetry: DataFrame, as_of=None, keep_us: int = 15 * 60_000_000) -> DataFrame:
     """What readers of telemetry see: buckets no older than ``keep`` before
     ``as_of`` (default: the newest bucket's end), so expired rows stay stored
