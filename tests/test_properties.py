@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import math
 import random
+from collections import Counter
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -142,3 +143,45 @@ def test_captured_quotes_are_well_formed(spark, sf001):
             assert bids == sorted(bids, reverse=True)
     for seqs in by_sym.values():
         assert sorted(seqs) == list(range(1, len(seqs) + 1))
+
+
+def test_captured_quotes_equal_a_publisher_that_handles_frame_by_frame(spark, sf001):
+    """The publisher below keeps one book per symbol and looks at all of them at every frame."""
+    from tickyard.operators.books import rebuild_books
+    from tickyard.plans.capture import depth_quotes
+    from tickyard.sources.frames import ingest_deltas, ingest_snapshots, unique_frames
+    from tickyard.tables import read_table
+
+    frames, symbols = read_table(spark, sf001, "frames"), read_table(spark, sf001, "symbols")
+    wanted = {r.sym.upper() for r in symbols.collect()}
+    books = rebuild_books(ingest_deltas(frames), ingest_snapshots(frames), timeout_ns=None).collect()
+    at = {}
+    for b in books:
+        at.setdefault((b.session, b.offset), []).append(b)
+    received = unique_frames(frames, ["depth", "snapshot"]).select("fhRecvTimeUtcNs", "session", "offset").collect()
+    timeout, session, live, out = 50_000_000, None, {}, Counter()
+    for ns, of_session, offset in sorted(received):
+        if of_session != session:
+            session, live = of_session, {}
+        for b in at.get((of_session, offset), []):
+            if b.sym not in wanted or b.kind != "delta":
+                continue
+            image = (tuple(map(tuple, b.bids)), tuple(map(tuple, b.asks)))
+            if b.publish == "marker":
+                live.pop(b.sym, None)
+                out[b.sym, ns, False, 0, 0.0] += 1
+            elif b.state == "VALID" and b.event == "applied":
+                last = live.get(b.sym)
+                if last is None or last["image"] != image:
+                    out[b.sym, ns, True, b.exchEventTimeMs, b.bids[0][0] if b.bids else 0.0] += 1
+                    live[b.sym] = {"image": image, "published": ns}
+                live[b.sym]["event"] = b.exchEventTimeMs
+        for sym, book in live.items():
+            if ns - book["published"] >= timeout:
+                bids = book["image"][0]
+                out[sym, ns, True, book["event"], bids[0][0] if bids else 0.0] += 1
+                book["published"] = ns
+    got = Counter(
+        (r.sym, r.fhRecvTimeUtcNs, r.isValid, r.exchEventTimeMs, r.bidPrice1) for r in depth_quotes(frames, symbols).collect()
+    )
+    assert got == out

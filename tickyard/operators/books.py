@@ -222,6 +222,7 @@ class _Book:
         self.state = INIT
         self.snap_id = 0
         self.last_id = 0
+        self.event_ms = 0
         self.buffer: list[tuple] = []
         self.bp: list[float] = []
         self.bq: list[float] = []
@@ -238,7 +239,7 @@ class _Book:
         return [list(self.bp), list(self.bq), list(self.ap), list(self.aq)]
 
     def apply(self, delta: tuple) -> None:
-        _, _, bpx, bqt, apx, aqt, _, _ = delta
+        _, _, bpx, bqt, apx, aqt, _, self.event_ms = delta
         apply_side(self.bp, self.bq, zip(_as_list(bpx), _as_list(bqt)), True, self.depth)
         apply_side(self.ap, self.aq, zip(_as_list(apx), _as_list(aqt)), False, self.depth)
 
@@ -255,7 +256,7 @@ class _Book:
         self.pub_image = self.image() if valid else None
 
     def reset(self) -> None:
-        self.state = INIT
+        self.state, self.event_ms = INIT, 0
         self.bp, self.bq, self.ap, self.aq = [], [], [], []
 
     def follows(self, delta: tuple) -> bool:
@@ -297,7 +298,7 @@ class _Book:
         """The whole book as text, for a state store."""
         return json.dumps(
             {
-                "state": self.state, "snap": self.snap_id, "last": self.last_id, "buffer": self.buffer,
+                "state": self.state, "snap": self.snap_id, "last": self.last_id, "event": self.event_ms, "buffer": self.buffer,
                 "bp": self.bp, "bq": self.bq, "ap": self.ap, "aq": self.aq,
                 "pub": [self.pub_ns, self.pub_valid, self.pub_image],
             }
@@ -308,6 +309,7 @@ class _Book:
         d = json.loads(text)
         book = cls(depth)
         book.state, book.snap_id, book.last_id = d["state"], d["snap"], d["last"]
+        book.event_ms = d["event"]
         book.buffer = [tuple(x) for x in d["buffer"]]
         book.bp, book.bq, book.ap, book.aq = d["bp"], d["bq"], d["ap"], d["aq"]
         book.pub_ns, book.pub_valid, image = d["pub"]
@@ -359,7 +361,7 @@ def _book_fold(depth: int, timeout_ns: int | None):
                 ns = int(ns)
                 event, publish = book.handle(kind, ns, ev, first, final, snap_id, ok, bpx, bqt, apx, aqt, timeout_ns)
                 out.append(
-                    (sym, int(session), int(off), kind, ns, int(ev) if publish == "quote" else 0,
+                    (sym, int(session), int(off), kind, ns, book.event_ms,
                      book.state, event, publish, list(book.bp), list(book.bq), list(book.ap), list(book.aq))
                 )
             if out:
@@ -404,7 +406,8 @@ def rebuild_books(
 
     ``publish`` marks rows that publish a quote (the book changed, validity
     changed, or ``timeout`` passed since the last publication) or an invalid
-    marker (the delta sequence broke).  Buffered deltas replayed at a snapshot
+    marker (the delta sequence broke).  ``exchEventTimeMs`` is the event time of the
+    last delta in the book (0: none).  Buffered deltas replayed at a snapshot
     do not publish.
     """
     ev = book_events(deltas, snapshots)

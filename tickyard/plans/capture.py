@@ -12,10 +12,10 @@ three over one mixed feed and exposes the results as SQL views.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickyard.functions.ordered import blocked_row_number, running_total
+from tickyard.functions.ordered import blocked_row_number, fill_forward, running_total
 from tickyard.functions.timecols import NS_PER_MIN, NS_PER_SEC, floor_div, ns_to_timestamp
 from tickyard.operators.books import published_quotes, rebuild_books
 from tickyard.operators.quotes import configured_universe, heartbeat_quotes
@@ -40,6 +40,15 @@ def capture_trades(frames: DataFrame, journal_root: str, rejects_path: str, cloc
     return read_journal(spark, journal_root, "trades").select(*[f.name for f in TRADES.fields])
 
 
+def discarded_books(frames: DataFrame, published: DataFrame) -> DataFrame:
+    """One row per published book whose connection ended: ``sym`` and the time at which
+    the handler's next connection received its first frame."""
+    starts = frames.where(F.col("kind") == "depth").groupBy("handler", "session").agg(F.min("fhRecvTimeUtcNs").alias("_start"))
+    following = F.lead("_start").over(Window.partitionBy("handler").orderBy("session"))
+    ends = starts.select("session", following.alias("fhRecvTimeUtcNs")).where(F.col("fhRecvTimeUtcNs").isNotNull())
+    return published.select("sym", "session").distinct().join(ends, "session").select("sym", "fhRecvTimeUtcNs")
+
+
 def depth_quotes(
     frames: DataFrame,
     symbols: DataFrame,
@@ -48,27 +57,32 @@ def depth_quotes(
 ) -> DataFrame:
     """Quotes published by rebuilding the configured symbols' books from frames.
 
-    Heartbeats are driven by the receive times of all depth and snapshot
-    frames.  ``fhSeqNo`` counts publications per symbol.
+    Changed books and invalid markers are published as they arise.  At the receive
+    time of every depth and snapshot frame, a valid book whose last publication is
+    ``timeout`` old is published again, with the event time of its last delta.  A
+    book stays quiet from a marker or the end of its connection until it is
+    published anew.  ``fhSeqNo`` counts publications per symbol.
     """
     universe = configured_universe(symbols)
     deltas = ingest_deltas(frames).join(universe, "sym", "left_semi")
     snaps = ingest_snapshots(frames).join(universe, "sym", "left_semi")
-    books = rebuild_books(deltas, snaps, timeout_ns=timeout_ns)
     # the fold's output feeds several branches below; materialise it once
-    pub = cut_lineage(published_quotes(books))
+    books = cut_lineage(rebuild_books(deltas, snaps, timeout_ns=None))
     values = level_columns()
-    as_quotes = pub.select(
-        "sym", "fhRecvTimeUtcNs", F.col("offset").alias("fhSeqNo"), "isValid", "exchEventTimeMs", *values
+    pub = published_quotes(books)
+    quotes = pub.select("sym", "fhRecvTimeUtcNs", F.col("offset").alias("fhSeqNo"), "isValid", *values)
+    ended = discarded_books(frames, pub).select(
+        "*", F.lit(-1).cast("long").alias("fhSeqNo"), F.lit(False).alias("isValid"), *[F.lit(0.0).alias(c) for c in values]
     )
     clock = unique_frames(frames, ["depth", "snapshot"]).select("fhRecvTimeUtcNs")
-    beats = heartbeat_quotes(as_quotes, clock=clock, timeout_ns=timeout_ns).select(
-        "sym", "fhRecvTimeUtcNs", "isValid", *values
-    )
-    rows = as_quotes.select(
-        "sym", "fhRecvTimeUtcNs", "isValid", "exchEventTimeMs", *values, F.lit(0).alias("_k")
-    ).unionByName(
-        beats.withColumn("exchEventTimeMs", F.lit(0).cast("long")).withColumn("_k", F.lit(1))
+    beats = heartbeat_quotes(quotes.unionByName(ended), clock=clock, timeout_ns=timeout_ns)
+    image = ["sym", "fhRecvTimeUtcNs", "isValid", *values]
+    # a heartbeat takes the event time of the last delta at or before it
+    events = books.where(F.col("state") == "VALID").select("sym", "fhRecvTimeUtcNs", "exchEventTimeMs", F.lit(0).alias("_k"))
+    timed = events.unionByName(beats.select(*image, F.lit(1).alias("_k")), allowMissingColumns=True)
+    timed = fill_forward(timed, ["sym"], ["fhRecvTimeUtcNs", "_k", "exchEventTimeMs"], "exchEventTimeMs", "_event").where("_k = 1")
+    rows = pub.select(*image, "exchEventTimeMs", F.lit(0).alias("_k")).unionByName(
+        timed.select(*image, F.col("_event").alias("exchEventTimeMs"), "_k")
     )
     numbered = blocked_row_number(
         rows, ["sym"], ["fhRecvTimeUtcNs", "_k"], [floor_div("fhRecvTimeUtcNs", NS_PER_MIN)], "fhSeqNo"

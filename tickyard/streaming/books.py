@@ -71,7 +71,7 @@ def _step(depth: int, timeout_ns: int | None):
             ns = int(ns)
             event, publish = book.handle(kind, ns, ev, first, final, snap_id, ok, bpx, bqt, apx, aqt, timeout_ns)
             out.append(
-                (sym, int(session), int(off), kind, ns, int(ev) if publish == "quote" else 0,
+                (sym, int(session), int(off), kind, ns, book.event_ms,
                  book.state, event, publish, *book.row())
             )
         state.update((book.to_json(),))
