@@ -4,7 +4,7 @@ Within each group, the first row is kept, then the first row at least
 ``timeout`` after the last kept one, and so on.  This greedy rule depends on
 the previous decision, so it is not a window function; it runs in Spark
 tasks over rows hash-partitioned by group and sorted inside each partition,
-streamed through ``mapInPandas`` in Arrow batches with the last kept time of
+streamed through ``mapInArrow`` in batches with the last kept time of
 the current group carried from batch to batch.  No group is ever held whole
 in memory, and each batch advances with binary searches, one per kept row.
 """
@@ -14,21 +14,21 @@ from __future__ import annotations
 from collections.abc import Iterator, Sequence
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 
 def _thin(keys: Sequence[str], time_col: str, timeout_ns: int):
     keys = list(keys)
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         last_key, last_kept = None, None
-        for pdf in batches:
-            n = len(pdf)
+        for batch in batches:
+            n = batch.num_rows
             if n == 0:
                 continue
-            t = pdf[time_col].to_numpy(dtype=np.int64)
-            key_tuples = list(zip(*[pdf[k].tolist() for k in keys]))
+            t = batch[time_col].to_numpy()
+            key_tuples = list(zip(*[batch[k].to_pylist() for k in keys]))
             starts = [0] + [i for i in range(1, n) if key_tuples[i] != key_tuples[i - 1]] + [n]
             keep = np.zeros(n, dtype=bool)
             for a, b in zip(starts[:-1], starts[1:]):
@@ -43,7 +43,7 @@ def _thin(keys: Sequence[str], time_col: str, timeout_ns: int):
                     i = int(np.searchsorted(seg, last_kept + timeout_ns, side="left"))
                 last_key = key_tuples[a]
             if keep.any():
-                yield pdf[keep]
+                yield batch.filter(pa.array(keep))
 
     return run
 
@@ -55,4 +55,4 @@ def thin_by_timeout(
     ``order`` (which must start with ``time_col``)."""
     keys, order = list(keys), list(order)
     ordered = df.repartition(*keys).sortWithinPartitions(*keys, *order)
-    return ordered.mapInPandas(_thin(keys, time_col, timeout_ns), df.schema)
+    return ordered.mapInArrow(_thin(keys, time_col, timeout_ns), df.schema)

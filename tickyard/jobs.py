@@ -342,7 +342,10 @@ WHERE epoch_us(bucket) >= epoch_us((SELECT max(time) FROM trades)) - 900000000""
 def retain_recent(spark: SparkSession, root: str) -> DataFrame:
     """Handler telemetry of the last fifteen minutes, as readers see it."""
     trades = _t(spark, root, "trades")
-    return tm.retain_recent(tm.handler_latency(trades), trades.select(F.max("time")).scalar())
+    newest = trades.select(F.max("time")).scalar()
+    # buckets start at or before their trades, so no older trade is in a kept bucket
+    recent = trades.where(F.col("time") >= newest - F.expr("INTERVAL 15 MINUTES"))
+    return tm.retain_recent(tm.handler_latency(recent), newest)
 
 
 LATEST_BUCKET_SQL = f"""
@@ -352,7 +355,7 @@ SELECT * FROM h WHERE bucket = (SELECT max(bucket) FROM h)"""
 
 def latest_bucket(spark: SparkSession, root: str) -> DataFrame:
     """Handler telemetry rows of the newest bucket."""
-    return tm.latest_bucket(tm.handler_latency(_t(spark, root, "trades")))
+    return tm.latest_bucket(_t(spark, root, "trades"))
 
 
 def wide_latency_percentiles(spark: SparkSession, root: str) -> DataFrame:

@@ -198,14 +198,9 @@ def publish_changes(
     # runs of identical valid rows: label each row with its run's first row
     d = d.withColumn("_run", F.when(F.col("_start"), F.struct(*[F.col(c) for c in QUOTE_ORDER])))
     d = fill_forward(d, ["sym"], QUOTE_ORDER, "_run", "_runKey", block_col="_qb")
-    runs = d.where("isValid").select("sym", "_runKey", *QUOTE_ORDER)
-    kept = thin_by_timeout(runs, ["sym", "_runKey"], QUOTE_ORDER, "fhRecvTimeUtcNs", timeout_ns).select(
-        "sym", *QUOTE_ORDER, F.lit(True).alias("_keep")
-    )
-    published = d.join(kept, ["sym", *QUOTE_ORDER], "left").where(
-        F.col("_start") | F.coalesce(F.col("_keep"), F.lit(False))
-    )
-    return published.select(*quotes.columns)
+    runs = d.where(F.col("_start") | F.col("isValid")).select(*quotes.columns, "_runKey")
+    kept = thin_by_timeout(runs, ["sym", "_runKey"], QUOTE_ORDER, "fhRecvTimeUtcNs", timeout_ns)
+    return kept.select(*quotes.columns)
 
 
 PUBLISH_OUTPUT = ["sym", "fhRecvTimeUtcNs", "fhSeqNo", "time", "isValid", *level_columns()]

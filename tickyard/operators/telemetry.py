@@ -181,9 +181,10 @@ def retain_recent(telemetry: DataFrame, as_of: Column, keep_us: int = 15 * 60_00
     return telemetry.where(F.col("bucket") >= F.timestamp_micros(F.unix_micros(as_of) - F.lit(keep_us)))
 
 
-def latest_bucket(telemetry: DataFrame) -> DataFrame:
-    """Every row of the newest bucket in the whole telemetry table."""
-    return telemetry.where(F.col("bucket") == telemetry.select(F.max("bucket")).scalar())
+def latest_bucket(trades: DataFrame, bucket_us: int = BUCKET_US) -> DataFrame:
+    """Handler latency of the newest bucket; only that bucket's trades are aggregated."""
+    start = bucket_start(trades.select(F.max("time")).scalar(), bucket_us)
+    return handler_latency(trades.where(F.col("time") >= start), bucket_us)
 
 
 def wide_latency_percentiles(trades: DataFrame, accuracy: int = 10_000) -> DataFrame:
