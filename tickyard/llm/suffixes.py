@@ -7,7 +7,8 @@ for all others.  Sampled splitters range-partition them by their leading bytes;
 each bucket sorts its suffixes, and those whose leading gram occurs once are
 done (boundaries lie between leading grams, so no neighbour is in another bucket).  The tiles of the others go to the
 bucket of their leading gram, where a multikey quicksort orders the strings
-themselves and the first of equal strings stays.
+themselves and the first of equal strings stays.  Of equal tiles a task sends
+the text of the first only, so a passage that many documents share stays small.
 """
 
 from __future__ import annotations
@@ -29,6 +30,8 @@ GRAM = 32
 SAMPLED_DOCUMENTS = 2_000
 #: Strings sorted at a time; a larger group of one leading gram is still sorted whole.
 SORTED_STRINGS = 1_000_000
+#: Different tiles that a task remembers while it drops equal ones before the shuffle.
+HELD_TILES = 200_000
 NULL_ID = -(2**63)
 WORD = 8
 _ODD = np.uint64(0x9E3779B97F4A7C15)
@@ -138,10 +141,13 @@ class _Suffixes:
             text_or_empty().cast("binary").alias("text"),
         )
         self.partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        self.splitters = self._sampled()
+        sampled = self._sampled()
+        #: Keys that fill whole quantiles, fewer than partitions; their tiles count as repeated and are spread.
+        self.splitters, counts = np.unique(sampled, return_counts=True)
+        self.frequent = self.splitters[counts > 1]
 
-    def _tiles(self, docs: DataFrame, splitters: np.ndarray) -> DataFrame:
-        length = self.length
+    def _tiles(self, docs: DataFrame, splitters: np.ndarray, frequent: np.ndarray) -> DataFrame:
+        length, partitions = self.length, self.partitions
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             names = ["bucket", "key", "text_key", "place", "id"]
@@ -153,23 +159,25 @@ class _Suffixes:
                     key, first, count = (np.concatenate(x) for x in zip(*found))
                     keys = np.repeat(part["text_key"].to_numpy(), sizes)
                     ids = np.repeat(part["id"].to_numpy(), sizes)
-                    bucket = np.searchsorted(splitters, key, "right").astype(np.int32)
+                    bucket = np.where(np.isin(key, frequent), keys % partitions, np.searchsorted(splitters, key, "right")).astype(np.int32)
                     yield pa.RecordBatch.from_arrays([pa.array(c) for c in (bucket, key, keys, first << 8 | count, ids)], names)
 
         return docs.mapInArrow(run, "bucket int, key long, text_key long, place long, id long")
 
     def _sampled(self) -> np.ndarray:
         """Quantiles of the leading keys in a bounded sample of documents."""
+        none = np.empty(0, np.int64)
         count = self.texts.select("id").count()
         part = self.texts.sample(min(1.0, SAMPLED_DOCUMENTS / max(count, 1)), seed=7)
-        thinned = self._tiles(part, np.empty(0, np.int64)).where(F.pmod("place", F.lit(8)) == 0).select("key")
+        thinned = self._tiles(part, none, none).where(F.pmod("place", F.lit(8)) == 0).select("key")
         keys = np.sort(np.array([r[0] for r in thinned.collect()], np.int64))
-        return np.unique(keys[len(keys) * np.arange(1, self.partitions) // self.partitions]) if len(keys) else keys
+        return keys[len(keys) * np.arange(1, self.partitions) // self.partitions] if len(keys) else keys
 
     def repeated_grams(self) -> DataFrame:
         """Tiles whose leading gram occurs elsewhere too, as ``key, id, text_key, place``.
 
         Of documents with equal texts only the first (smallest id) takes part."""
+        frequent = self.frequent
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             last: pa.RecordBatch | None = None  # a row that still waits for its right neighbour
@@ -185,24 +193,25 @@ class _Suffixes:
                 copy = np.concatenate([[False], (key[1:] == key[:-1]) & (text[1:] == text[:-1]) & (place[1:] == place[:-1])])
                 b, key = b.filter(pa.array(~copy)), key[~copy]
                 same = key[1:] == key[:-1]
-                left = np.concatenate([[shared], same])
+                left = np.concatenate([[shared], same]) | np.isin(key, frequent)
                 keep = left[:-1] | same
                 last, shared = b.slice(len(key) - 1), bool(left[-1])
                 yield b.slice(0, len(key) - 1).filter(pa.array(keep))
             if last is not None and shared:
                 yield last
 
-        ordered = self._tiles(self.texts, self.splitters).repartitionById(self.partitions, F.col("bucket"))
+        ordered = self._tiles(self.texts, self.splitters, frequent).repartitionById(self.partitions, F.col("bucket"))
         ordered = ordered.sortWithinPartitions("key", "text_key", "place", "id").select("key", "text_key", "place", "id")
         return ordered.mapInArrow(run, "key long, text_key long, place long, id long")
 
     def repeated_strings(self) -> DataFrame:
         """Runs of strings that occur earlier, as ``id, text_key, runs`` with first and end."""
-        length, splitters = self.length, self.splitters
+        length, splitters, partitions = self.length, self.splitters, self.partitions
         wanted = self.repeated_grams().groupBy("id", "text_key").agg(F.collect_list(F.struct("key", "place")).alias("tiles"))
 
         def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            names = ["bucket", "key", "id", "text_key", "first", "tile"]
+            names = ["bucket", "key", "id", "text_key", "place", "tile"]
+            seen: dict[tuple[int, bytes], tuple[int, int, int]] = {}
             for b in batches:
                 for low in range(0, b.num_rows, 200):
                     part = b.slice(low, 200)
@@ -211,13 +220,35 @@ class _Suffixes:
                     key, place = (flat.field(i).to_numpy() for i in (0, 1))
                     row = np.repeat(np.arange(part.num_rows), sizes)
                     texts = part["text"].to_pylist()
+                    ids, text_keys = part["id"].to_numpy()[row], part["text_key"].to_numpy()[row]
                     first, count = place >> 8, place & 255
                     pieces = [texts[r][s : s + n + length - 1] for r, s, n in zip(row.tolist(), first.tolist(), count.tolist())]
-                    columns = [np.searchsorted(splitters, key, "right").astype(np.int32), key, part["id"].to_numpy()[row], part["text_key"].to_numpy()[row], first]
+                    if len(seen) > HELD_TILES:
+                        seen.clear()
+                    for i, (tile, at) in enumerate(zip(zip(key.tolist(), pieces), zip(ids.tolist(), text_keys.tolist(), first.tolist()))):
+                        if seen.setdefault(tile, at) < at:
+                            pieces[i] = None
+                        else:
+                            seen[tile] = at
+                    # A tile known to repeat an earlier one needs no comparison and goes anywhere.
+                    known = np.array([p is None for p in pieces], bool)
+                    bucket = np.where(known, text_keys % partitions, np.searchsorted(splitters, key, "right")).astype(np.int32)
+                    columns = [bucket, np.where(known, text_keys, key), ids, text_keys, place]
                     yield pa.RecordBatch.from_arrays([*map(pa.array, columns), pa.array(pieces, pa.binary())], names)
 
         def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            names = ["id", "text_key", "first", "end"]
             for table in _whole_groups(batches, SORTED_STRINGS // 40):
+                decided = table.filter(pc.is_null(table["tile"]))
+                place = decided["place"].to_numpy()
+                out = [decided["id"].to_numpy(), decided["text_key"].to_numpy(), place >> 8, (place >> 8) + (place & 255)]
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in out], names)
+                table = table.filter(pc.is_valid(table["tile"]))
+                # Rows with one id and text are one document, whose tiles lie side by side.
+                if not table.num_rows:
+                    continue
+                row = np.stack([table[c].to_numpy() for c in ("key", "id", "text_key", "place")])
+                table = table.filter(pa.array(np.concatenate([[True], (row[:, 1:] != row[:, :-1]).any(axis=0)])))
                 key = table["key"].to_numpy()
                 pieces = table["tile"].to_pylist()
                 seen: dict[tuple[int, bytes], int] = {}
@@ -237,13 +268,13 @@ class _Suffixes:
                 rows = np.concatenate([np.flatnonzero(known), new[tile[low]]])
                 start = np.concatenate([np.zeros(known.sum(), np.int64), inner[low]])
                 end = np.concatenate([strings[known], inner[high] + 1])
-                first = table["first"].to_numpy()[rows]
+                first = table["place"].to_numpy()[rows] >> 8
                 out = [table["id"].to_numpy()[rows], table["text_key"].to_numpy()[rows], first + start, first + end]
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in out], ["id", "text_key", "first", "end"])
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in out], names)
 
         pieces = self.texts.join(wanted, ["id", "text_key"]).select("id", "text_key", "text", "tiles")
-        pieces = pieces.mapInArrow(cut, "bucket int, key long, id long, text_key long, first long, tile binary")
-        ordered = pieces.repartitionById(self.partitions, F.col("bucket")).sortWithinPartitions("key", "id", "text_key", "first")
+        pieces = pieces.mapInArrow(cut, "bucket int, key long, id long, text_key long, place long, tile binary")
+        ordered = pieces.repartitionById(self.partitions, F.col("bucket")).sortWithinPartitions("key", "id", "text_key", "place")
         found = ordered.mapInArrow(compare, "id long, text_key long, first long, end long")
         return found.groupBy("id", "text_key").agg(F.collect_list(F.struct("first", "end")).alias("runs"))
 
