@@ -169,7 +169,7 @@ class _Suffixes:
         none = np.empty(0, np.int64)
         count = self.texts.select("id").count()
         part = self.texts.sample(min(1.0, SAMPLED_DOCUMENTS / max(count, 1)), seed=7)
-        thinned = self._tiles(part, none, none).where(F.pmod("place", F.lit(8)) == 0).select("key")
+        thinned = self._tiles(part, none, none).where(F.pmod(F.xxhash64("text_key", "place"), F.lit(8)) == 0).select("key")
         keys = np.sort(np.array([r[0] for r in thinned.collect()], np.int64))
         return keys[len(keys) * np.arange(1, self.partitions) // self.partitions] if len(keys) else keys
 
