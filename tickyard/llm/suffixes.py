@@ -5,8 +5,10 @@ in it, its anchor; equal strings have equal anchors.  Consecutive strings with
 one anchor form a tile, and the suffixes at the anchors, about one in 36, stand
 for all others.  Sampled splitters range-partition them by their leading bytes;
 each bucket sorts its suffixes, and those whose leading gram occurs once are
-done (boundaries lie between leading grams, so no neighbour is in another bucket).  The tiles of the others go to the
-bucket of their leading gram, where a multikey quicksort orders the strings
+done (boundaries lie between leading grams, so no neighbour is in another
+bucket).  Grams that fill whole buckets of the sample count as repeated, and
+their tiles are spread over all buckets.  The repeated tiles go to the bucket
+of their leading gram, where a multikey quicksort orders the strings
 themselves and the first of equal strings stays.  Of equal tiles a task sends
 the text of the first only, so a passage that many documents share stays small.
 """
