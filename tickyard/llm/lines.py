@@ -1,75 +1,168 @@
-"""Removal of repeated passages by overlapping three-line windows."""
+"""Removal of repeated passages by overlapping windows of three lines or short units.
+
+A passage may be part of a line, so besides whole lines the windows also run
+over sentences and parts of long sentences.  Those windows have a minimum number
+of words, so that phrases which occur again by chance stay.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import xxhash
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tickyard.llm.common import packed, slim
+from tickyard.llm.units import Units, units
 
 WINDOW_LINES = 3
+#: Least number of words in a window that isn't made of whole lines.
+WINDOW_WORDS = 24
+#: Documents cut at a time.
+BATCH = 500
+
+
+def _unit_windows(cut: Units, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """From every unit on, the fewest units that are ``width`` or more and have enough words."""
+    at = np.arange(len(cut.starts))
+    after = np.maximum(at + width, np.searchsorted(cut.words, cut.words[:-1] + WINDOW_WORDS))
+    whole = after <= np.repeat(cut.first[1:], np.diff(cut.first))
+    return cut.starts[whole], cut.ends[after[whole] - 1]
+
 
+def _line_windows(cut: Units, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """Every run of ``width`` whole lines that aren't all blank."""
+    ends = np.flatnonzero(np.frombuffer(cut.data, np.uint8) == 10)
+    starts = np.append(0, ends[:-1] + 1)[: len(ends)]
+    start, end = starts[: max(len(ends) - width + 1, 0)], ends[width - 1 :]
+    same = np.searchsorted(cut.begins, start, "right") == np.searchsorted(cut.begins, end, "right")
+    filled = np.searchsorted(cut.ends, start, "right") < np.searchsorted(cut.starts, end)
+    return start[same & filled], end[same & filled]
 
-def repeated_lines(docs: DataFrame, width: int = WINDOW_LINES) -> DataFrame:
-    """Line numbers to remove, as ``doc_id, text_key, covered`` (an array per document).
 
-    Every run of ``width`` consecutive lines is hashed.  Of equal windows in
-    the whole corpus the first stays (smallest id, then text hash, then
-    position; null ids first); each later one covers its lines, but never
-    lines of the first one itself where the two overlap.  Windows of blank
-    lines only don't count.
+def _compared(rank: np.ndarray, start: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Windows of a batch in an order that groups equal ones, the first of each
+    group, and which come later than it (in a document of higher rank or further on)."""
+    order = np.lexsort((start, rank, hashes[:, 1], hashes[:, 0]))
+    new = np.append(True, (np.diff(hashes[order], axis=0) != 0).any(axis=1))[: len(order)]
+    first = order[np.flatnonzero(new)][np.cumsum(new) - 1]
+    return order, first, (rank[order] != rank[first]) | (start[order] != start[first])
+
+
+def repeated_ranges(docs: DataFrame, width: int = WINDOW_LINES) -> DataFrame:
+    """Byte ranges to remove, as ``doc_id, text_key, ranges`` (an array per document).
+
+    Of equal windows in the whole corpus the first stays (smallest id, then text
+    hash, then position; null ids first); each later one is a range to remove,
+    without what it shares with the first one where the two overlap.
+
+    Equal windows are compared within a batch of documents first, and only the
+    first of them with those of other batches, so that a very frequent passage
+    doesn't burden one task.  If that one turns out to be a repeat too, it is
+    removed as well, and with it what the later ones share with it.
     """
-    def window(lines: Column, at: Column) -> Column:
-        own = F.slice(lines, at, width)
-        filled = F.exists(own, lambda line: F.rlike(line, F.lit(r"\S")))
-        return F.when(filled, F.struct(F.xxhash64(own).alias("h1"), F.xxhash64(F.lit(width), own).alias("h2")))
-
-    def windows_of(lines: Column) -> Column:
-        last = F.size(lines) - width + 1
-        return F.when(last > 0, F.transform(F.sequence(F.lit(1), F.greatest(last, F.lit(1))), lambda at: window(lines, at)))
-
-    # The outer transform binds the split lines once for all windows.
-    hashed = F.transform(F.array(F.split("text", "\n", -1)), windows_of)
-    windows = (
-        slim(docs)
-        .select("doc_id", "text_key", F.posexplode(F.get(hashed, 0)).alias("pos", "window"))
-        .where("window is not null")
-        .select("doc_id", "text_key", "pos", "window.h1", "window.h2")
-    )
-    place = F.struct("doc_id", "text_key", "pos")
-    first = windows.groupBy("h1", "h2").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in batches:
+            for low in range(0, b.num_rows, BATCH):
+                part = b.slice(low, BATCH)
+                cut = units(part["text"].to_pylist(), short=False)
+                start, end = map(np.concatenate, zip(_unit_windows(cut, width), _line_windows(cut, width)))
+                if not len(start):
+                    continue
+                data, digest = memoryview(cut.data), xxhash.xxh3_128_digest
+                hashes = np.frombuffer(b"".join([digest(data[a:z]) for a, z in zip(start.tolist(), end.tolist())]), "<i8").reshape(-1, 2)
+                row = np.searchsorted(cut.begins, start, "right") - 1
+                start, size = start - cut.begins[row], end - start
+                places = [(i is not None, i or 0, k) for i, k in zip(part["doc_id"].to_pylist(), part["text_key"].to_pylist())]
+                ranks = {p: n for n, p in enumerate(sorted(set(places)))}
+                rank = np.array([ranks[p] for p in places])[row]
+                order, first, later = _compared(rank, start, hashes)
+                shared = np.where(rank[order] == rank[first], start[first] + size[first] - start[order], 0)
+                shared = np.where(later, np.maximum(shared, 0), 0)
+                row, start, size, hashes = row[order], start[order] + shared, size[order] - shared, hashes[order]
+                columns = [part[c].take(pa.array(row)) for c in ("doc_id", "text_key")]
+                columns.append(pa.array(start << 32 | size << 1 | later))
+                # Known repeats need no comparison; their places deal them out evenly.
+                columns += [pa.array(np.where(later, n, h)) for n, h in zip((start, row), hashes.T)]
+                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "text_key", "place", "h1", "h2"])
+
+    texts = slim(docs).select(F.col("doc_id").cast("long"), "text_key", F.col("text").cast("binary").alias("text"))
+    # Place, size and whether it is a known repeat are one number, which keeps the shuffled rows short.
+    windows = texts.mapInArrow(run, "doc_id long, text_key long, place long, h1 long, h2 long")
+    first = F.min(F.struct("doc_id", "text_key", "place")).over(Window.partitionBy("h1", "h2"))
+    known = F.col("place").bitwiseAND(F.lit(1)) == 1
+    pos, before = F.shiftright("place", 32), F.shiftright("first.place", 32)
+    end = pos + F.shiftright(F.col("place").bitwiseAND(F.lit(2**32 - 1)), 1)
     same_doc = F.col("doc_id").eqNullSafe(F.col("first.doc_id")) & (F.col("text_key") == F.col("first.text_key"))
-    start = F.when(same_doc, F.greatest(F.col("pos"), F.col("first.pos") + width)).otherwise(F.col("pos"))
+    start = F.when(same_doc & ~known, F.greatest(pos, before + end - pos)).otherwise(pos)
     return (
-        windows.join(first, ["h1", "h2"])
-        .where(~same_doc | (F.col("pos") > F.col("first.pos")))
-        .select("doc_id", "text_key", F.explode(F.sequence(start, F.col("pos") + width - 1)).alias("line"))
+        windows.withColumn("first", first)
+        .where(known | ~same_doc | (pos > before))
         .groupBy("doc_id", "text_key")
-        .agg(F.collect_set("line").alias("covered"))
+        .agg(F.collect_set(F.struct(start.alias("start"), end.alias("end"))).alias("ranges"))
     )
 
 
+def without_ranges(text: bytes, ranges: list[tuple[int, int]]) -> tuple[bytes, int]:
+    """The text without the byte ranges, and how many lines lost something.
+
+    Lines that are removed whole take their line feed along."""
+    merged: list[list[int]] = []
+    for start, end in sorted(ranges):
+        if merged and (start <= merged[-1][1] or text[merged[-1][1] : start].isspace()):
+            merged[-1][1] = max(merged[-1][1], end)
+        else:
+            merged.append([start, end])
+    kept, at, lines, last = [], 0, 0, None
+    for start, end in merged:
+        opens = start == 0 or text[start - 1] == 10
+        touched = start if opens or text[start] != 10 else start + 1
+        line = text.rfind(b"\n", 0, touched)
+        lines += text.count(b"\n", touched, end) + (line != last)
+        last = text.rfind(b"\n", 0, end)
+        if not text[start : start + 1].isspace() or opens:
+            while text[end : end + 1] in (b" ", b"\t", b"\r"):
+                end += 1
+        if opens and end == len(text):
+            start = max(start - 1, at)
+        elif opens and text[end] == 10:
+            end += 1
+        kept.append(text[at:start])
+        at = end
+    return b"".join([*kept, text[at:]]), lines
+
+
+@F.arrow_udf(StructType().add("text", "string").add("lines", "integer"))
+def _cut(text: pa.Array, ranges: pa.Array) -> pa.Array:
+    made = [
+        (None, 0) if r is None else without_ranges(t, [(x["start"], x["end"]) for x in r])
+        for t, r in zip(text.to_pylist(), ranges.to_pylist())
+    ]
+    texts = pa.array([t for t, _ in made], pa.binary()).cast(pa.string())
+    return pa.StructArray.from_arrays([texts, pa.array([n for _, n in made], pa.int32())], ["text", "lines"])
+
+
 def drop_repeated_passages(docs: DataFrame, width: int = WINDOW_LINES) -> DataFrame:
-    """All documents, their text without lines of passages that occur earlier.
+    """All documents, their text without passages that occur earlier.
 
-    Returns the columns of ``docs`` and ``lines_removed``.  ``n_chars``, where
-    present, follows the new text.  Null texts stay null; a text that is wholly
-    repeated becomes empty.  Rows repeating both id and text count as one
-    document and get the same text.  Texts of fewer than ``width`` lines stay.
+    Returns the columns of ``docs`` and ``lines_removed``, the number of lines
+    removed whole or in part.  ``n_chars``, where present, follows the new text.
+    Null texts stay null; a text that is wholly repeated becomes empty.  Rows
+    repeating both id and text count as one document and get the same text.
+    Texts of fewer than ``width`` lines and ``WINDOW_WORDS`` words stay.
     """
-    covered = repeated_lines(docs, width)
+    hits = repeated_ranges(docs, width).withColumnsRenamed({"doc_id": "hit_id", "text_key": "hit_key"})
     rows = packed(docs)
-    joined = rows.join(
-        covered.withColumnsRenamed({"doc_id": "hit_id", "text_key": "hit_key"}),
-        rows["doc_id"].eqNullSafe(F.col("hit_id")) & (rows["text_key"] == F.col("hit_key")),
-        "left",
-    )
-    lines = F.split("row.text", "\n", -1)
-    kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("covered"))
-    text = F.when(F.col("covered").isNull(), F.col("row.text")).otherwise(
-        F.array_join(F.transform(kept, lambda i: F.get(lines, i)), "\n")
-    )
-    new = joined.withColumn("new_text", text)
-    changed = {"text": F.col("new_text"), "n_chars": F.coalesce(F.length("new_text"), F.lit(0)).cast("long")}
+    same = rows["doc_id"].eqNullSafe(hits["hit_id"]) & (rows["text_key"] == hits["hit_key"])
+    joined = rows.join(hits, same, "left")
+    hit = F.col("ranges").isNotNull()
+    new = joined.withColumn("cut", _cut(F.when(hit, F.col("row.text").cast("binary")), F.col("ranges")))
+    text = F.when(hit, F.col("cut.text")).otherwise(F.col("row.text"))
+    changed = {"text": text, "n_chars": F.coalesce(F.length(text), F.lit(0)).cast("long")}
     columns = [changed.get(c, F.col("row")[c]).alias(c) for c in docs.columns if c != "lines_removed"]
-    return new.select(*columns, F.coalesce(F.size("covered"), F.lit(0)).alias("lines_removed"))
+    return new.select(*columns, F.coalesce("cut.lines", F.lit(0)).alias("lines_removed"))
