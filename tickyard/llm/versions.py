@@ -1,6 +1,7 @@
 """Document fingerprints that tell how much two versions share.
 
-A text is a set of passages (sentences and lines).  Their digests go into an
+A text is a set of passages (sentences and lines, long ones cut further at places
+that depend on the words there only).  Their digests go into an
 invertible Bloom lookup table: each digest is added to one cell in each of three
 parts.  Subtracting two tables cancels what both texts hold, and peeling cells
 with a single digest recovers the rest.  If the tables are too small for the
@@ -21,6 +22,8 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickyard.llm.units import units
+
 #: Cells in each part of a fingerprint.
 CELLS = 4
 BATCH = 500
@@ -29,15 +32,26 @@ _CHECK = np.uint64(0x9E3779B97F4A7C15)
 _PLACES = (np.uint64(0xC2B2AE3D27D4EB4F), np.uint64(0x165667B19E3779F9), np.uint64(0x27D4EB2F165667C5))
 
 
-def passage_digests(text: str) -> np.ndarray:
-    """One digest per passage; a passage that repeats counts with its occurrence."""
-    times: Counter[str] = Counter()
+def all_digests(texts: list[str]) -> list[np.ndarray]:
+    """For each text one digest per passage; a passage that repeats counts with its occurrence."""
+    cut = units([t.encode("utf-8") for t in texts])
+    begins, starts, first = cut.begins.tolist(), cut.starts.tolist(), cut.first.tolist()
     out = []
-    for passage in text.replace(". ", ".\n").split("\n"):
-        if passage:
-            out.append(xxhash.xxh64_intdigest(passage.encode("utf-8"), times[passage]))
-            times[passage] += 1
-    return np.array(out, np.uint64).view(np.int64)
+    for begin, end, low, high in zip(begins, begins[1:], first, first[1:]):
+        times: Counter[bytes] = Counter()
+        digests = []
+        edges = [begin, *starts[low + 1 : high], end - 1]
+        for a, z in zip(edges, edges[1:]):
+            passage = cut.data[a:z].strip(b"\n").removesuffix(b" ")
+            if passage:
+                digests.append(xxhash.xxh64_intdigest(passage, times[passage]))
+                times[passage] += 1
+        out.append(np.array(digests, np.uint64).view(np.int64))
+    return out
+
+
+def passage_digests(text: str) -> np.ndarray:
+    return all_digests([text])[0]
 
 
 class LookupTables:
@@ -152,7 +166,7 @@ def compare_versions(texts: DataFrame, first: str, others: list[str]) -> DataFra
         for b in batches:
             for low in range(0, b.num_rows, BATCH):
                 part = b.slice(low, BATCH)
-                digests = [[passage_digests(t.as_py()) for t in part[c]] for c in columns]
+                digests = [all_digests(part[c].to_pylist()) for c in columns]
                 made = [*(pa.array(fingerprints(d)) for d in digests), *(pa.array(likeness(digests[0], d)) for d in digests[1:])]
                 yield pa.RecordBatch.from_arrays([*(part[c] for c in rest), *made], [f.name for f in schema])
 
