@@ -6,13 +6,16 @@ length: every step writes the word under the pointer and moves on or stays, as a
 random function of step and word decides.  A few edits change few steps, so edit
 distance becomes Hamming distance.  Samples of steps serve as hash keys, many
 times over, until an item with the most allowed edits is found with the wanted
-probability.  Candidates are then checked by their exact edit distance.
+probability.  Candidates are then checked by their exact edit distance.  Short
+items, which with edits would occur by chance, are looked for word by word.
 """
 
 from __future__ import annotations
 
+import re
 from collections import defaultdict
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +26,7 @@ from tickyard.llm.common import packed, slim
 
 #: Edits allowed as a share of an item's words.
 MAX_EDITS = 0.2
-#: Shorter items also occur by chance and are not looked for.
+#: Shorter items are found without edits only.
 MIN_WORDS = 8
 #: Independent walks, samples of each, and steps in a sample.
 WALKS, SAMPLES, STEPS = 5, 12, 3
@@ -34,10 +37,18 @@ BATCH = 500
 #: Items held by a task at a time; more are searched in further passes.
 ITEMS_PER_PASS = 20_000
 _WORD_BYTES = bytes(32 if c < 48 or 57 < c < 65 or 90 < c < 97 or 122 < c < 128 else c + 32 if 65 <= c <= 90 else c for c in range(256))
+#: Characters of scripts without spaces (Thai to Tibetan, Burmese, Khmer, Chinese, Japanese) in UTF-8.
+_ALONE = re.compile(
+    rb"\xe0[\xb8-\xbf][\x80-\xbf]|\xe1[\x80-\x82\x9e\x9f][\x80-\xbf]|\xe2[\xba-\xbf][\x80-\xbf]|[\xe3-\xe9][\x80-\xbf]{2}"
+    rb"|\xef[\xa4-\xab][\x80-\xbf]|\xf0[\xa0-\xbf][\x80-\xbf]{2}"
+)
 
 
 def words_of(text: bytes) -> list[bytes]:
-    """Words with A-Z lower-cased and without ASCII punctuation."""
+    """Words with A-Z lower-cased and without ASCII punctuation; in scripts without
+    spaces every character is a word."""
+    if not text.isascii():
+        text = _ALONE.sub(rb" \g<0> ", text)
     return text.translate(_WORD_BYTES).split()
 
 
@@ -51,13 +62,19 @@ class ItemIndex:
 
     def __init__(self, items: list[tuple[int, bytes]], max_edits: float = MAX_EDITS, min_words: int = MIN_WORDS):
         split = [(i, words_of(t)) for i, t in items]
-        split = [(i, w) for i, w in split if len(w) >= min_words]
-        vocabulary = sorted({w for _, words in split for w in words})
+        short = [(i, w) for i, w in split if 0 < len(w) < min_words]
+        split = [(i, w) for i, w in split if len(w) >= max(min_words, 1)]
+        vocabulary = sorted({w for _, words in split + short for w in words})
         self.number = {w: n for n, w in enumerate(vocabulary, 1)}  # 0: any other word
         self.names = [i for i, _ in split]
         self.items = [np.array([self.number[w] for w in words], np.int32) for _, words in split]
         self.edits = [int(max_edits * len(w)) for w in self.items]
         self.longest = max((len(w) + e for w, e in zip(self.items, self.edits)), default=0)
+        self.short: dict[int, dict[bytes, list[int]]] = defaultdict(lambda: defaultdict(list))
+        for k, (i, words) in enumerate(short, len(split)):
+            self.names.append(i)
+            self.short[len(words)][np.array([self.number[w] for w in words], np.int32).tobytes()].append(k)
+        self.longest = max([self.longest, *self.short])
         self.pairs = np.zeros(PAIR_PLACES, bool)
         for item in self.items:
             self.pairs[pair_place(item)] = True
@@ -122,6 +139,16 @@ class ItemIndex:
                         found.append(np.stack([starts[more], members[low[more] + k]], 1))
         return np.unique(np.concatenate(found), axis=0)
 
+    def exact(self, words: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
+        """Start, item, end and 0 for every place of a short item."""
+        for size, items in self.short.items():
+            opening = np.zeros(len(self.number) + 1, bool)
+            opening[[np.frombuffer(w, np.int32)[0] for w in items]] = True
+            data = words.tobytes()
+            for at in np.flatnonzero(opening[words]).tolist():
+                for k in items.get(data[4 * at : 4 * (at + size)], ()):
+                    yield at, k, at + size, 0
+
     def verified(self, words: np.ndarray, pairs: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
         """Start, item, end and edit distance of the pairs within the item's bound."""
         for k in np.unique(pairs[:, 1]).tolist():
@@ -156,9 +183,10 @@ def benchmark_hits(docs: DataFrame, items: DataFrame, max_edits: float = MAX_EDI
 
     ``items`` has ``item_id, text``.  Returns ``doc_id, text_key, item_id,
     first_word, end_word, edits``: the best place of each item in each document
-    (fewest edits, then the first).  Null or empty texts hold nothing, null and
-    shorter items are not looked for, and repeated rows are found as often as
-    they occur.  Every pass over the documents takes a block of items, whose
+    (fewest edits, then the first).  Items of fewer than ``min_words`` words are
+    found without edits only.  Null or empty texts hold nothing, null items and
+    those without words are not looked for, and repeated rows are found as often
+    as they occur.  Every pass over the documents takes a block of items, whose
     number a task can hold.
     """
     items = items.where("text is not null")
@@ -180,7 +208,7 @@ def benchmark_hits(docs: DataFrame, items: DataFrame, max_edits: float = MAX_EDI
                         flat.extend(gap)
                     words = np.array(flat, np.int32)
                     best: dict[tuple[int, int], tuple[int, int, int]] = {}
-                    for start, k, end, edits in index.verified(words, index.candidates(words)):
+                    for start, k, end, edits in chain(index.verified(words, index.candidates(words)), index.exact(words)):
                         row = int(np.searchsorted(begins, start, "right")) - 1
                         if start >= ends[row]:  # in the gap before the next document
                             continue
