@@ -2,21 +2,22 @@
 
 Documents are tokenised and routed to a tier by length: whole windows of the
 longest context leave at once, and what remains of a document waits in the
-tier of the smallest context that holds it.  Each window of the longest context
-opens with the largest waiting piece; the gap behind it is filled from shorter
-tiers, cutting the last piece to fit.  Windows are dealt to step groups so that
+tier of the smallest context that holds it (a quarter, a half or all of the
+longest).  Every tier is packed into windows of its own size, the longest first.
+A window opens with the tier's largest waiting piece; the gap behind it is filled
+from the same and shorter tiers, cutting the last piece to fit.  Windows are dealt to step groups so that
 every group has the same number of tokens and a similar attention cost.
 
 Packing runs inside each input partition, so no token is shuffled; only the end
 of a partition can leave a window part full, and that remainder is spread over
-shorter contexts, which are powers of two.
+contexts that halve.
 """
 
 from __future__ import annotations
 
 import os
 import zlib
-from bisect import bisect_right, insort
+from bisect import bisect_left, bisect_right, insort
 from collections.abc import Iterator
 
 import numpy as np
@@ -29,6 +30,8 @@ from tickyard.llm.common import text_or_empty
 
 CONTEXT = 1024
 SEPARATOR_ID = 0
+#: Tiers of context sizes, each half of the next.
+TIERS = 3
 #: Windows of one training step.
 STEP_WINDOWS = 16
 #: Distinct words whose ids are remembered by a task; then it starts afresh.
@@ -112,7 +115,8 @@ class TierPacker:
         self.context = context
         self.waiting: dict[int, list[tuple[int, int]]] = {}  # length: (document, start)
         self.sizes: list[int] = []
-        self.tokens = 0
+        self.tiers = [context >> n for n in reversed(range(TIERS)) if context >> n]
+        self.tokens = [0] * len(self.tiers)
 
     def add(self, doc: int, tokens: int) -> Iterator[list[tuple[int, int, int]]]:
         """Route one document; yields its whole windows as lists of (document, start, length)."""
@@ -127,7 +131,7 @@ class TierPacker:
             self.waiting[length] = []
             insort(self.sizes, length)
         self.waiting[length].append((doc, start))
-        self.tokens += length
+        self.tokens[bisect_left(self.tiers, length)] += length
 
     def _take(self, gap: int) -> tuple[int, int, int]:
         """The largest waiting piece that fits the gap, else the start of the smallest."""
@@ -137,24 +141,30 @@ class TierPacker:
         if not self.waiting[length]:
             del self.waiting[length]
             self.sizes.remove(length)
-        self.tokens -= length
+        self.tokens[bisect_left(self.tiers, length)] -= length
         if length > gap:
             self._wait(doc, start + gap, length - gap)
             length = gap
         return doc, start, length
 
     def windows(self, last: bool = False) -> Iterator[list[tuple[int, int, int]]]:
-        """Full windows; with ``last`` also the rest, in contexts that halve."""
+        """Full windows of every tier; with ``last`` also the rest, in contexts that halve."""
+        for tier in reversed(range(len(self.tiers))):
+            while self.tokens[tier] and sum(self.tokens[: tier + 1]) >= self.tiers[tier]:
+                yield self._window(self.tiers[tier])
         size = self.context
-        while self.tokens >= size or last and self.tokens:
-            if self.tokens < size:
+        while last and (left := sum(self.tokens)):
+            if left < size:
                 size //= 2
-                continue
-            window, gap = [], size
-            while gap:
-                window.append(self._take(gap))
-                gap -= window[-1][2]
-            yield window
+            else:
+                yield self._window(size)
+
+    def _window(self, size: int) -> list[tuple[int, int, int]]:
+        window, gap = [], size
+        while gap:
+            window.append(self._take(gap))
+            gap -= window[-1][2]
+        return window
 
 
 def balanced_steps(costs: list[int], size: int) -> list[int]:
@@ -174,9 +184,10 @@ def pack(
 
     A document's tokens are its text's ids and then the separator id, so an
     empty or null text is one token.  Every id lies in exactly one piece.
-    ``context`` is a power of two; sequences hold exactly ``context`` tokens
-    but for the last few of an input partition, whose lengths are smaller
-    powers of two, so nothing is padded.  ``step_id`` groups sequences of equal
+    ``context`` is a power of two; sequences hold exactly ``context`` tokens, a
+    half or a quarter of it, by the length of the documents' pieces, but for the
+    last few of an input partition, whose lengths may be smaller powers of two,
+    so nothing is padded.  ``step_id`` groups sequences of equal
     context; ids of sequences and steps are unique, not gapless.  Repeated rows
     are packed as often as they occur.  ``tokenizer_dir`` defaults to the
     environment variable TOKENIZER_DIR on the executors.
