@@ -16,6 +16,7 @@ contexts that halve.
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from bisect import bisect_left, bisect_right, insort
 from collections.abc import Iterator
@@ -36,6 +37,8 @@ TIERS = 3
 STEP_WINDOWS = 16
 #: Distinct words whose ids are remembered by a task; then it starts afresh.
 REMEMBERED_WORDS = 400_000
+#: White space that the fast encoder can't take in one run; such texts go to the full tokenizer.
+LONG_SPACE = 5_000
 #: The split pattern of the byte-level vocabulary.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -50,7 +53,7 @@ class WordEncoder:
 
     The vocabulary never joins two words across a single space, so a text
     without runs of white space around its spaces is encoded word by word.
-    Texts naming a special token go to the full tokenizer.
+    Texts that name a special token or hold very long white space go to the full tokenizer.
     """
 
     def __init__(self, folder: str, name: str = "byte_bpe_50k"):
@@ -67,14 +70,19 @@ class WordEncoder:
             self.lengths[rank] = len(token)
         self.full = Tokenizer.from_file(os.path.join(folder, f"{name}.json"))
         self.special = [t.content for t in self.full.get_added_tokens_decoder().values()]
+        self.long_space = re.compile(r"\s{%d}" % LONG_SPACE)
         self.known: dict[str, bytes] = {}
 
     def whole(self, text: str) -> bytes:
         """Ids as little-endian unsigned 32-bit numbers, the text taken as one."""
-        if any(s in text for s in self.special):
+        if self._slow(text):
             return np.array(self.full.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
         return np.array(self.bpe.encode_ordinary(text), "<u4").tobytes()
 
+    def _slow(self, text: str) -> bool:
+        """Whether only the full tokenizer encodes the text rightly."""
+        return any(s in text for s in self.special) or len(text) >= LONG_SPACE and self.long_space.search(text) is not None
+
     def _learn(self, words: list[str]) -> None:
         """Encode new words in one run and cut the ids at the words' ends."""
         ids = np.array(self.bpe.encode_ordinary(" " + " ".join(words)), "<u4")
@@ -89,7 +97,7 @@ class WordEncoder:
         for text in texts:
             words = text.split(" ")
             first = words.pop(0)
-            if len(words) < 2 or not all(words) or _loose_space(text) or any(s in text for s in self.special):
+            if len(words) < 2 or not all(words) or _loose_space(text) or self._slow(text):
                 yield self.whole(text)
                 continue
             new = [w for w in words if w not in self.known]
@@ -103,8 +111,6 @@ class WordEncoder:
 
 def _loose_space(text: str) -> bool:
     """Whether white space touches a space, which ties neighbouring words together."""
-    import re
-
     return re.search(r" \s|\s ", text) is not None or text[-1:].isspace() or text[:1].isspace()
 
 

@@ -51,7 +51,8 @@ def _long_words(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
     """Places that cut long stretches, never inside a character."""
     size = ends - starts - 1
     at = np.arange(size.sum()) - np.repeat(np.cumsum(size) - size, size) + np.repeat(starts, size) + 1
-    near = sum(data[at - n].astype(np.uint64) << np.uint64(8 * n) for n in range(4))
+    into = at - np.repeat(starts, size)  # bytes before the stretch don't count
+    near = sum(np.where(into >= n, data[at - n], 0).astype(np.uint64) << np.uint64(8 * n) for n in range(4))
     cuts = at[((near * _MIX) >> np.uint64(61) == 0) & (data[at] & 0xC0 != 0x80)]
     parts = np.sort(np.concatenate([starts, cuts]))
     stop = np.minimum(np.append(parts[1:], len(data)), ends[np.searchsorted(starts, parts, "right") - 1])
@@ -94,8 +95,12 @@ def units(texts: list[bytes], longest: int = LONGEST, reach: int = REACH, short:
         value >>= np.uint64(1)
         value[sentence] >>= np.uint64(16)
     padded = np.pad(value, reach, constant_values=np.uint64(2**64 - 1))
+    text = np.searchsorted(begins, words, "right")
+    texts_around = np.pad(text, reach)
     for n in range(1, reach + 1):
-        cut &= (value < padded[reach - n : len(padded) - reach - n]) & (value <= padded[reach + n : len(padded) - reach + n])
+        before, after = slice(reach - n, len(padded) - reach - n), slice(reach + n, len(padded) - reach + n)
+        cut &= (value < padded[before]) | (texts_around[before] != text)  # words of other texts don't count
+        cut &= (value <= padded[after]) | (texts_around[after] != text)
     always = sentence if short else np.searchsorted(words, begins[:-1])
     cut[always[always < len(words)]] = True
     cuts = np.flatnonzero(cut)
