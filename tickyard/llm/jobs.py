@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickyard.llm import benchmarks, lines, packing, quality, secrets, shards, simhash, suffixes
+from tickyard.llm import benchmarks, lines, packing, quality, search, secrets, shards, simhash, suffixes, vectors
 from tickyard.tables import table_path
 
 SHARDS = 24
@@ -86,3 +86,13 @@ def document_shards(spark: SparkSession, root: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
     """Pieces of all documents, packed into token sequences."""
     return packing.pack(_table(spark, root, "documents"))
+
+
+def near_vector_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Number of near copies of every vector with the same label, and the smallest id among them."""
+    return vectors.near_vectors(_table(spark, root, "embeddings"))
+
+
+def benchmark_neighbours(spark: SparkSession, root: str) -> DataFrame:
+    """The documents that share most words with each benchmark item, best first."""
+    return search.search(_table(spark, root, "documents"), _table(spark, root, "benchmark"))
