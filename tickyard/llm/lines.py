@@ -24,6 +24,8 @@ WINDOW_LINES = 3
 WINDOW_WORDS = 24
 #: Documents cut at a time.
 BATCH = 500
+#: The lower half of a hash.
+LOW = 2**32 - 1
 
 
 def _unit_windows(cut: Units, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -56,6 +58,8 @@ def _compared(rank: np.ndarray, start: np.ndarray, hashes: np.ndarray) -> tuple[
 def repeated_ranges(docs: DataFrame, width: int = WINDOW_LINES) -> DataFrame:
     """Byte ranges to remove, as ``doc_id, text_key, ranges`` (an array per document).
 
+    ``text_key`` is the lower half of the text's hash.
+
     Of equal windows in the whole corpus the first stays (smallest id, then text
     hash, then position; null ids first); each later one is a range to remove,
     without what it shares with the first one where the two overlap.
@@ -85,15 +89,17 @@ def repeated_ranges(docs: DataFrame, width: int = WINDOW_LINES) -> DataFrame:
                 shared = np.where(rank[order] == rank[first], start[first] + size[first] - start[order], 0)
                 shared = np.where(later, np.maximum(shared, 0), 0)
                 row, start, size, hashes = row[order], start[order] + shared, size[order] - shared, hashes[order]
-                columns = [part[c].take(pa.array(row)) for c in ("doc_id", "text_key")]
-                columns.append(pa.array(start << 32 | size << 1 | later))
                 # Known repeats need no comparison; their places deal them out evenly.
-                columns += [pa.array(np.where(later, n, h)) for n, h in zip((start, row), hashes.T)]
-                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "text_key", "place", "h1", "h2"])
+                h1, h2 = (np.where(later, n, h) for n, h in zip((start, row), hashes.T))
+                text_keys = part["text_key"].to_numpy()[row]
+                columns = [part["doc_id"].take(pa.array(row)), start << 32 | size << 1 | later, h1, h2 << 32 | text_keys & LOW]
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["doc_id", "place", "h1", "keys"])
 
     texts = slim(docs).select(F.col("doc_id").cast("long"), "text_key", F.col("text").cast("binary").alias("text"))
-    # Place, size and whether it is a known repeat are one number, which keeps the shuffled rows short.
-    windows = texts.mapInArrow(run, "doc_id long, text_key long, place long, h1 long, h2 long")
+    # Shuffled rows are short: place, size and whether it is a known repeat are one number,
+    # and so are the second half of the window's hash (32 bits) and the text's.
+    windows = texts.mapInArrow(run, "doc_id long, place long, h1 long, keys long").repartition("h1")
+    windows = windows.select("doc_id", "place", "h1", F.shiftright("keys", 32).alias("h2"), F.col("keys").bitwiseAND(F.lit(LOW)).alias("text_key"))
     first = F.min(F.struct("doc_id", "text_key", "place")).over(Window.partitionBy("h1", "h2"))
     known = F.col("place").bitwiseAND(F.lit(1)) == 1
     pos, before = F.shiftright("place", 32), F.shiftright("first.place", 32)
@@ -151,14 +157,14 @@ def drop_repeated_passages(docs: DataFrame, width: int = WINDOW_LINES) -> DataFr
     """All documents, their text without passages that occur earlier.
 
     Returns the columns of ``docs`` and ``lines_removed``, the number of lines
-    removed whole or in part.  ``n_chars``, where present, follows the new text.
+    removed whole or in part (it replaces a column of that name).  ``n_chars``, where present, follows the new text.
     Null texts stay null; a text that is wholly repeated becomes empty.  Rows
     repeating both id and text count as one document and get the same text.
     Texts of fewer than ``width`` lines and ``WINDOW_WORDS`` words stay.
     """
     hits = repeated_ranges(docs, width).withColumnsRenamed({"doc_id": "hit_id", "text_key": "hit_key"})
     rows = packed(docs)
-    same = rows["doc_id"].eqNullSafe(hits["hit_id"]) & (rows["text_key"] == hits["hit_key"])
+    same = rows["doc_id"].eqNullSafe(hits["hit_id"]) & (rows["text_key"].bitwiseAND(F.lit(LOW)) == hits["hit_key"])
     joined = rows.join(hits, same, "left")
     hit = F.col("ranges").isNotNull()
     new = joined.withColumn("cut", _cut(F.when(hit, F.col("row.text").cast("binary")), F.col("ranges")))
