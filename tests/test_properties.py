@@ -158,29 +158,25 @@ def test_captured_quotes_equal_a_publisher_that_handles_frame_by_frame(spark, sf
     at = {}
     for b in books:
         at.setdefault((b.session, b.offset), []).append(b)
-    received = unique_frames(frames, ["depth", "snapshot"]).select("fhRecvTimeUtcNs", "session", "offset").collect()
-    timeout, session, live, out = 50_000_000, None, {}, Counter()
-    for ns, of_session, offset in sorted(received):
-        if of_session != session:
-            session, live = of_session, {}
+    received = unique_frames(frames, ["depth", "snapshot"]).select("fhRecvTimeUtcNs", "session", "offset", "handler", "kind")
+    timeout, session, valid, published, out = 50_000_000, {}, {}, {}, Counter()
+    for ns, of_session, offset, handler, kind in sorted(received.collect()):
+        if session.get(handler) != of_session:  # a new connection starts without books
+            session[handler], valid[handler] = of_session, {}
         for b in at.get((of_session, offset), []):
-            if b.sym not in wanted or b.kind != "delta":
+            if b.sym not in wanted:
                 continue
-            image = (tuple(map(tuple, b.bids)), tuple(map(tuple, b.asks)))
-            if b.publish == "marker":
-                live.pop(b.sym, None)
-                out[b.sym, ns, False, 0, 0.0] += 1
-            elif b.state == "VALID" and b.event == "applied":
-                last = live.get(b.sym)
-                if last is None or last["image"] != image:
-                    out[b.sym, ns, True, b.exchEventTimeMs, b.bids[0][0] if b.bids else 0.0] += 1
-                    live[b.sym] = {"image": image, "published": ns}
-                live[b.sym]["event"] = b.exchEventTimeMs
-        for sym, book in live.items():
-            if ns - book["published"] >= timeout:
-                bids = book["image"][0]
-                out[sym, ns, True, book["event"], bids[0][0] if bids else 0.0] += 1
-                book["published"] = ns
+            valid[handler].pop(b.sym, None)
+            if b.state == "VALID":
+                valid[handler][b.sym] = b
+            if b.publish:
+                out[b.sym, ns, b.publish == "quote", b.exchEventTimeMs, b.bids[0][0] if b.bids else 0.0] += 1
+                published[b.sym] = ns
+        if kind == "depth":
+            for sym, b in valid[handler].items():
+                if sym in published and ns - published[sym] >= timeout:
+                    out[sym, ns, True, b.exchEventTimeMs, b.bids[0][0] if b.bids else 0.0] += 1
+                    published[sym] = ns
     got = Counter(
         (r.sym, r.fhRecvTimeUtcNs, r.isValid, r.exchEventTimeMs, r.bidPrice1) for r in depth_quotes(frames, symbols).collect()
     )

@@ -57,6 +57,12 @@ CASES = {
     "align_snapshots": jobs.ALIGN_SNAPSHOTS_SQL,
     "attribute_gaps": jobs.ATTRIBUTE_GAPS_SQL,
     "delta_quality_report": jobs.DELTA_QUALITY_REPORT_SQL,
+    "trade_costs": jobs.TRADE_COSTS_SQL,
+    "minute_bars": jobs.MINUTE_BARS_SQL,
+    "hourly_liquidity": jobs.HOURLY_LIQUIDITY_SQL,
+    "imbalance_signal": jobs.IMBALANCE_SIGNAL_SQL,
+    "feed_incidents": jobs.FEED_INCIDENTS_SQL,
+    "quote_heartbeat_clock": jobs.HEARTBEAT_CLOCK_SQL,
 }
 
 ORDERED = {"recent_series"}

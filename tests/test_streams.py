@@ -123,29 +123,35 @@ def test_journal_round_trip_and_pruning(spark, sf001):
         assert r.time.date() == r.date
 
 
-def test_stream_capture_equals_batch_across_a_restart(spark, sf001):
+def test_stream_capture_equals_batch_with_late_frames_and_a_restart(spark, sf001):
     from pyspark.sql import functions as F
 
     from tickyard.schemas import FRAMES
     from tickyard.sources.capture import captured_trades
-    from tickyard.streaming.capture import stream_capture_trades
+    from tickyard.sources.frames import frame_rejects
+    from tickyard.streaming.capture import capture_frames, publish_capture
     from tickyard.tables import new_run_dir
 
-    frames = read_table(spark, sf001, "frames")
+    frames = read_table(spark, sf001, "frames").where("kind = 'trade'")
     run = new_run_dir(spark, "capture-stream-test")
     split = frames.select(F.percentile_approx("fhRecvTimeUtcNs", 0.5)).collect()[0][0]
-    for part in (frames.where(F.col("fhRecvTimeUtcNs") < split), frames.where(F.col("fhRecvTimeUtcNs") >= split)):
+    early, late = (frames.where(c) for c in (F.col("fhRecvTimeUtcNs") < split, F.col("fhRecvTimeUtcNs") >= split))
+    for part in (late, early, late.limit(500)):  # the older half comes second, then copies of newer frames
         part.write.mode("append").parquet(f"{run}/frames")
         src = spark.readStream.schema(FRAMES).parquet(f"{run}/frames")
-        q = stream_capture_trades(src, f"{run}/journal", f"{run}/checkpoint")
+        q = capture_frames(src, f"{run}/captured", f"{run}/checkpoint")
         q.awaitTermination()
         assert q.exception() is None
-    stamps = ["tpRecvTimeUtcNs", "rdbApplyTimeUtcNs"]
-    got = jr.read_journal(spark, f"{run}/journal", "trades")
-    assert got.where(F.col("tpRecvTimeUtcNs") > F.col("rdbApplyTimeUtcNs")).count() == 0
-    want = captured_trades(frames).drop(*stamps)
-    cols = want.columns
-    assert Counter(tuple(r) for r in got.select(*cols).collect()) == Counter(tuple(r) for r in want.collect())
+        got = publish_capture(spark, f"{run}/captured", f"{run}/tables")
+    assert got.where("tpRecvTimeUtcNs > rdbApplyTimeUtcNs or tpRecvTimeUtcNs is null").isEmpty()
+    want = captured_trades(frames).drop("tpRecvTimeUtcNs", "rdbApplyTimeUtcNs")
+    assert Counter(map(tuple, got.select(want.columns).collect())) == Counter(map(tuple, want.collect()))
+    rejects = frame_rejects(frames).select("handler", "session", "offset", "reason")
+    stored = spark.read.parquet(f"{run}/tables/rejects")
+    assert Counter(map(tuple, stored.collect())) == Counter(map(tuple, rejects.collect()))
+    health = spark.read.parquet(f"{run}/tables/health").groupBy("handler", "startTimeUtc").agg(F.max("msgsReceived"), F.max("msgsPublished"))
+    assert sum(r[2] for r in health.collect()) == frames.dropDuplicates(["session", "offset"]).count()
+    assert sum(r[3] for r in health.collect()) == want.count()
 
 
 def test_recent_telemetry_hides_expired_buckets(spark):

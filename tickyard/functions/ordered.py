@@ -185,3 +185,31 @@ def running_total(
         inside, prior = F.col(f"_in_{out}"), F.col(f"_before_{out}")
         outs.append((F.coalesce(prior, F.lit(0)) + inside if how == "sum" else F.greatest(prior, inside)).alias(out))
     return d.select(*df.columns, *outs)
+
+
+def as_of(
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    at: Column,
+    order: Sequence[str],
+    out: str,
+    block_ns: int = DEFAULT_BLOCK_NS,
+) -> DataFrame:
+    """Every row of ``left`` with the latest row of ``right`` at or before time ``at``.
+
+    ``right`` is ordered by ``order``, whose first column is its time in epoch
+    nanoseconds; ``at`` is a time of the left row.  The match, however old, is added
+    as the struct ``out`` (null if there is none).  Both sides are laid on one time
+    line per key and matched block by block, so neither side is broadcast and a
+    busy key spreads over its blocks.
+    """
+    keys = list(keys)
+    ties = [F.col(c) for c in order[1:]]
+    right_rows = right.select(
+        *keys, F.col(order[0]).alias("_at"), F.lit(0).alias("_side"), F.struct(F.lit(0), *ties).alias("_tie"), F.struct("*").alias("_right")
+    )
+    left_rows = left.select(*keys, at.alias("_at"), F.lit(1).alias("_side"), F.struct("*").alias("_left"))
+    line = right_rows.unionByName(left_rows, allowMissingColumns=True)
+    matched = fill_forward(line, keys, ["_at", "_side", "_tie"], "_right", "_match", ns_col="_at", block_ns=block_ns)
+    return matched.where("_side = 1").select("_left.*", F.col("_match").alias(out))

@@ -38,6 +38,7 @@ from tickyard.functions.sqltext import (
 )
 from tickyard.operators import books as bk
 from tickyard.operators import health as hl
+from tickyard.operators import history as hs
 from tickyard.operators import quality as ql
 from tickyard.operators import quotes as qt
 from tickyard.operators import telemetry as tm
@@ -810,9 +811,136 @@ def stamp_stage(spark: SparkSession, root: str) -> DataFrame:
     return tr.stamp_stage(trades, "tpRecvTimeUtcNs", clock)
 
 
+# -- history -------------------------------------------------------------------
+
+USABLE = "(isValid AND bidPrice1 > 0 AND askPrice1 > 0)"
+
+#: The latest quote of each symbol at each receive time.
+QUOTES_AT = """
+  SELECT *, lead(fhRecvTimeUtcNs) OVER (PARTITION BY sym ORDER BY fhRecvTimeUtcNs) AS nextNs
+  FROM (SELECT * FROM quotes
+        QUALIFY row_number() OVER (PARTITION BY sym, fhRecvTimeUtcNs ORDER BY fhSeqNo DESC) = 1)"""
+
+TRADE_COSTS_SQL = f"""
+WITH q AS ({QUOTES_AT}),
+j AS (
+  SELECT t.*, CASE WHEN {USABLE} THEN bidPrice1 END AS bid, CASE WHEN {USABLE} THEN askPrice1 END AS ask,
+    t.fhRecvTimeUtcNs - q.fhRecvTimeUtcNs AS age
+  FROM trades t LEFT JOIN q ON q.sym = t.sym AND q.fhRecvTimeUtcNs <= t.fhRecvTimeUtcNs
+    AND (q.nextNs IS NULL OR q.nextNs > t.fhRecvTimeUtcNs))
+SELECT sym, tradeId, fhRecvTimeUtcNs, fhSeqNo, price, qty,
+  CASE WHEN buyerIsMaker THEN 'sell' ELSE 'buy' END AS takerSide, bid, ask, (bid + ask) / 2 AS mid, age / 1e6 AS quoteAgeMs,
+  CASE WHEN buyerIsMaker THEN -1 ELSE 1 END * 10000 * (price - (bid + ask) / 2) / ((bid + ask) / 2) AS costBps
+FROM j"""
+
+
+def trade_costs(spark: SparkSession, root: str) -> DataFrame:
+    """What the taker of every trade paid against the mid price in force."""
+    return hs.trade_costs(_t(spark, root, "trades"), _t(spark, root, "quotes"))
+
+
+MINUTE_BARS_SQL = f"""
+WITH d AS (
+  SELECT * FROM trades QUALIFY row_number() OVER (PARTITION BY sym, tradeId ORDER BY fhRecvTimeUtcNs, fhSeqNo) = 1),
+b AS (
+  SELECT sym, fhRecvTimeUtcNs // 60000000000 AS m,
+    arg_min(price, (fhRecvTimeUtcNs, fhSeqNo, tradeId)) AS o, max(price) AS h, min(price) AS l,
+    arg_max(price, (fhRecvTimeUtcNs, fhSeqNo, tradeId)) AS c, sum(qty) AS v, sum(price * qty) AS pv, count(*) AS n
+  FROM d GROUP BY sym, fhRecvTimeUtcNs // 60000000000),
+g AS (SELECT sym, unnest(generate_series(min(m), max(m))) AS m FROM b GROUP BY sym),
+f AS (
+  SELECT g.sym, g.m, o, h, l, v, pv, n, last_value(c IGNORE NULLS) OVER (PARTITION BY g.sym ORDER BY g.m) AS c
+  FROM g LEFT JOIN b ON b.sym = g.sym AND b.m = g.m)
+SELECT {utc_ts('m * 60000000')} AS minute, sym, coalesce(o, c) AS open, coalesce(h, c) AS high, coalesce(l, c) AS low,
+  c AS close, coalesce(v, 0.0) AS volume, CASE WHEN v > 0 THEN pv / v END AS vwap, coalesce(n, 0) AS tradeCount
+FROM f"""
+
+
+def minute_bars(spark: SparkSession, root: str) -> DataFrame:
+    """Price bars of every minute, stored by date."""
+    return jr.store_by_date(hs.minute_bars(_t(spark, root, "trades")), new_run_dir(spark, "minute-bars"), "minute")
+
+
+HOURLY_LIQUIDITY_SQL = f"""
+WITH q AS ({QUOTES_AT}),
+i AS (
+  SELECT *, fhRecvTimeUtcNs AS a, coalesce(nextNs, (SELECT max(fhRecvTimeUtcNs) FROM quotes)) AS z FROM q),
+h AS (SELECT *, unnest(generate_series(a // 3600000000000, (z - 1) // 3600000000000)) AS hr FROM i WHERE a < z),
+s AS (
+  SELECT *, least(z, (hr + 1) * 3600000000000) - greatest(a, hr * 3600000000000) AS ns, {USABLE} AS ok FROM h)
+SELECT {utc_ts('hr * 3600000000')} AS hour, sym, sum(ns) / 1e6 AS coveredMs, coalesce(sum(ns) FILTER (WHERE ok), 0) / 1e6 AS validMs,
+  sum(ns * 10000 * (askPrice1 - bidPrice1) / ((askPrice1 + bidPrice1) / 2)) FILTER (WHERE ok) / sum(ns) FILTER (WHERE ok) AS spreadBps,
+  sum(ns * {BID_DEPTH}) FILTER (WHERE ok) / sum(ns) FILTER (WHERE ok) AS bidDepth,
+  sum(ns * {ASK_DEPTH}) FILTER (WHERE ok) / sum(ns) FILTER (WHERE ok) AS askDepth
+FROM s GROUP BY hr, sym"""
+
+
+def hourly_liquidity(spark: SparkSession, root: str) -> DataFrame:
+    """Time with a usable book, spread and depth per symbol and hour."""
+    return hs.hourly_liquidity(_t(spark, root, "quotes"))
+
+
+IMBALANCE_SIGNAL_SQL = f"""
+WITH q AS ({QUOTES_AT}),
+d AS (SELECT * FROM quotes QUALIFY row_number() OVER (PARTITION BY sym, fhRecvTimeUtcNs, fhSeqNo ORDER BY fhSeqNo) = 1),
+c AS (
+  SELECT sym, fhRecvTimeUtcNs + 10000000000 AS t, (bidPrice1 + askPrice1) / 2 AS mid,
+    ({BID_DEPTH} - {ASK_DEPTH}) / ({BID_DEPTH} + {ASK_DEPTH}) AS imbalance
+  FROM d WHERE {USABLE} AND {BID_DEPTH} + {ASK_DEPTH} > 0
+    AND fhRecvTimeUtcNs + 10000000000 <= (SELECT max(fhRecvTimeUtcNs) FROM quotes)),
+m AS (
+  SELECT c.sym, imbalance, 10000 * ((bidPrice1 + askPrice1) / 2 - mid) / mid AS move
+  FROM c JOIN q ON q.sym = c.sym AND q.fhRecvTimeUtcNs <= c.t AND (q.nextNs IS NULL OR q.nextNs > c.t)
+  WHERE {USABLE})
+SELECT sym, count(*) AS quotes, avg(move) AS meanMoveBps,
+  CASE WHEN min(imbalance) < max(imbalance) AND min(move) < max(move) THEN corr(imbalance, move) END AS correlation
+FROM m GROUP BY sym"""
+
+
+def imbalance_signal(spark: SparkSession, root: str) -> DataFrame:
+    """Whether book imbalance goes before a move of the price, per symbol."""
+    return hs.imbalance_signal(_t(spark, root, "quotes"))
+
+
+FEED_INCIDENTS_SQL = """
+WITH r AS (SELECT DISTINCT handler, time, startTimeUtc FROM feed_health),
+p AS (
+  SELECT *, lag(time) OVER (PARTITION BY handler ORDER BY time) AS t0,
+    lag(startTimeUtc) OVER (PARTITION BY handler ORDER BY time) AS s0 FROM r),
+q AS (
+  SELECT sym, fhRecvTimeUtcNs AS ns, fhSeqNo AS seq, isValid,
+    lag(isValid) OVER (PARTITION BY sym ORDER BY fhRecvTimeUtcNs, fhSeqNo, isValid) AS v0 FROM quotes),
+c AS (
+  SELECT *, lead(ns) OVER (PARTITION BY sym ORDER BY ns, seq, isValid) AS n1 FROM q WHERE v0 IS NULL OR v0 != isValid),
+i AS (
+  SELECT 'restart' AS kind, handler AS subject, t0 AS a, time AS z FROM p WHERE s0 != startTimeUtc
+  UNION ALL SELECT 'silent', handler, t0, time FROM p WHERE epoch_us(time) - epoch_us(t0) > 15000000
+  UNION ALL SELECT 'silent', handler, max(time), NULL FROM r GROUP BY handler
+    HAVING (SELECT max(epoch_us(time)) FROM r) - max(epoch_us(time)) > 15000000
+  UNION ALL SELECT 'invalid_book', sym, %s, %s FROM c WHERE NOT isValid)
+SELECT kind, subject, a AS startTime, z AS endTime, (epoch_us(z) - epoch_us(a)) / 1000.0 AS durationMs FROM i""" % (
+    utc_ts("ns // 1000"),
+    utc_ts("n1 // 1000"),
+)
+
+
+def feed_incidents(spark: SparkSession, root: str) -> DataFrame:
+    """Restarts, silent handlers and invalid books on one time line."""
+    return hs.feed_incidents(_t(spark, root, "feed_health"), _t(spark, root, "quotes"))
+
+
 # -- capture, journals and replay ----------------------------------------------
 
 
+HEARTBEAT_CLOCK_SQL = """
+SELECT DISTINCT handler, startTimeUtc, session, "offset", fhRecvTimeUtcNs AS tickNs FROM frames WHERE kind = 'depth'"""
+
+
+def quote_heartbeat_clock(spark: SparkSession, root: str) -> DataFrame:
+    """The moments at which depth capture looks for quiet books."""
+    return cap.heartbeat_clock(_t(spark, root, "frames"))
+
+
 def capture_trades(spark: SparkSession, root: str) -> DataFrame:
     """Trades captured from raw frames into a dated journal, rejects kept aside."""
     run = new_run_dir(spark, "capture-trades")
@@ -919,6 +1047,11 @@ def stream_rebuild_books(spark: SparkSession, root: str) -> DataFrame:
     return sm.stream_rebuild_books(spark, _t(spark, root, "frames"))
 
 
+def stream_capture_trades(spark: SparkSession, root: str) -> DataFrame:
+    """Trades captured live from raw frames, across a stop and a restart."""
+    return sm.stream_capture_trades(spark, _t(spark, root, "frames"))
+
+
 def subscribe_table(spark: SparkSession, root: str) -> DataFrame:
     """Every trades journal row delivered once to a consumer that stops and restarts."""
     return sm.subscribe_table(spark, _t(spark, root, "trades"))

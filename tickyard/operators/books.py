@@ -420,16 +420,16 @@ def rebuild_books(
     )
 
 
-def published_quotes(books: DataFrame, depth: int = BOOK_DEPTH) -> DataFrame:
-    """Quote images and invalid markers published by ``rebuild_books``, flattened
-    to the 20 level columns (a marker is all zeros with ``isValid`` false)."""
+def flat_books(books: DataFrame, depth: int = BOOK_DEPTH) -> DataFrame:
+    """Rows of ``rebuild_books`` with their ladders as the 20 level columns of quotes.
+
+    A row that publishes an invalid marker is all zeros with ``isValid`` false."""
     from tickyard.functions.book import flatten_ladders
     from tickyard.functions.timecols import ns_to_timestamp
 
-    pub = books.where(F.col("publish").isNotNull())
-    is_quote = F.col("publish") == F.lit("quote")
+    is_quote = ~F.col("publish").eqNullSafe("marker")
     empty = F.array().cast(LEVELS)
-    return pub.select(
+    return books.select(
         ns_to_timestamp("fhRecvTimeUtcNs").alias("time"),
         "sym",
         *flatten_ladders(
@@ -443,6 +443,11 @@ def published_quotes(books: DataFrame, depth: int = BOOK_DEPTH) -> DataFrame:
     )
 
 
+def published_quotes(books: DataFrame, depth: int = BOOK_DEPTH) -> DataFrame:
+    """Quote images and invalid markers published by ``rebuild_books``."""
+    return flat_books(books.where(F.col("publish").isNotNull()), depth)
+
+
 def invalid_markers(books: DataFrame, depth: int = BOOK_DEPTH) -> DataFrame:
     """The all-zero invalid quotes emitted where a book's delta sequence broke."""
     return published_quotes(books.where(F.col("publish") == "marker"), depth)

@@ -229,6 +229,8 @@ def heartbeat_quotes(
     timeout_ns: int = DEFAULT_TIMEOUT_NS,
     clock_block_ns: int = 1_000_000_000,
     block_ns: int = DEFAULT_BLOCK_NS,
+    by: Sequence[str] = (),
+    since: str = "fhRecvTimeUtcNs",
 ) -> DataFrame:
     """Republish quiet valid books at the clock's times.
 
@@ -240,6 +242,10 @@ def heartbeat_quotes(
     that, and so on until the next quote.  Clock times are matched to quiet
     intervals by an equi-join on clock blocks, and each interval's chain is
     walked by ``thin_by_timeout`` with a binary search per heartbeat.
+
+    With ``by``, a clock time counts only for quotes that share these columns with
+    it.  ``since`` names the time of a row's last publication, for rows that
+    weren't published themselves; no heartbeat comes before the row.
     """
     values = level_columns()
     # one (symbol, time block) partitioning serves the dedup, the latest quote
@@ -248,18 +254,19 @@ def heartbeat_quotes(
     rblk = -floor_div("fhRecvTimeUtcNs", block_ns)
     q = quotes.withColumn("_rb", rblk).repartition("sym", "_rb").dropDuplicates()
     last_at = q.groupBy("sym", "_rb", "fhRecvTimeUtcNs").agg(
-        F.max_by(F.struct("isValid", *values), F.col("fhSeqNo")).alias("_q")
+        F.max_by(F.struct("isValid", *values, *by, F.col(since).alias("_since")), F.col("fhSeqNo")).alias("_q")
     )
     last_at = last_at.select("sym", "_rb", "fhRecvTimeUtcNs", "_q.*").withColumn("_neg", -F.col("fhRecvTimeUtcNs"))
     nxt = with_previous(last_at, ["sym"], ["_neg"], ["fhRecvTimeUtcNs"], block_col="_rb", prefix="next_")
     clock_times = (clock if clock is not None else q.select("fhRecvTimeUtcNs")).select(
-        F.col("fhRecvTimeUtcNs").alias("t")
+        F.col("fhRecvTimeUtcNs").alias("t"), *by
     ).distinct()
     horizon = clock_times.select(F.max("t")).scalar()
     quiet = nxt.where("isValid").select(
         "sym",
         F.col("fhRecvTimeUtcNs").alias("_from"),
-        (F.col("fhRecvTimeUtcNs") + F.lit(timeout_ns)).alias("_lo"),
+        *by,
+        F.greatest(F.col("fhRecvTimeUtcNs"), F.col("_since") + F.lit(timeout_ns)).alias("_lo"),
         F.coalesce(F.col("next_fhRecvTimeUtcNs"), horizon + F.lit(1)).alias("_hi"),
     ).where(F.col("_lo") < F.col("_hi"))
     quiet_blocks = quiet.withColumn(
@@ -267,7 +274,7 @@ def heartbeat_quotes(
         F.explode(F.sequence(floor_div("_lo", clock_block_ns), floor_div(F.col("_hi") - 1, clock_block_ns))),
     )
     clock_blocks = clock_times.withColumn("_cb", floor_div("t", clock_block_ns))
-    candidates = quiet_blocks.join(clock_blocks, "_cb").where((F.col("t") >= F.col("_lo")) & (F.col("t") < F.col("_hi")))
+    candidates = quiet_blocks.join(clock_blocks, ["_cb", *by]).where((F.col("t") >= F.col("_lo")) & (F.col("t") < F.col("_hi")))
     beats = thin_by_timeout(
         candidates.select("sym", "_from", F.col("t").alias("fhRecvTimeUtcNs")),
         ["sym", "_from"], ["fhRecvTimeUtcNs"], "fhRecvTimeUtcNs", timeout_ns,

@@ -15,9 +15,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickyard.functions.ordered import blocked_row_number, fill_forward, running_total
+from tickyard.functions.ordered import as_of, blocked_row_number, fill_forward, running_total
 from tickyard.functions.timecols import NS_PER_MIN, NS_PER_SEC, floor_div, ns_to_timestamp
-from tickyard.operators.books import published_quotes, rebuild_books
+from tickyard.operators.books import flat_books, published_quotes, rebuild_books
 from tickyard.operators.quotes import configured_universe, heartbeat_quotes
 from tickyard.schemas import QUOTES, TRADES, level_columns
 from tickyard.sources.capture import captured_trades
@@ -49,6 +49,14 @@ def discarded_books(frames: DataFrame, published: DataFrame) -> DataFrame:
     return published.select("sym", "session").distinct().join(ends, "session").select("sym", "fhRecvTimeUtcNs")
 
 
+def heartbeat_clock(frames: DataFrame) -> DataFrame:
+    """The moments at which depth capture looks for quiet books: the receive time of every
+    depth frame, whatever it holds.  There is no timer, so a silent connection has none."""
+    return unique_frames(frames, ["depth"]).select(
+        "handler", "startTimeUtc", "session", "offset", F.col("fhRecvTimeUtcNs").alias("tickNs")
+    )
+
+
 def depth_quotes(
     frames: DataFrame,
     symbols: DataFrame,
@@ -57,11 +65,11 @@ def depth_quotes(
 ) -> DataFrame:
     """Quotes published by rebuilding the configured symbols' books from frames.
 
-    Changed books and invalid markers are published as they arise.  At the receive
-    time of every depth and snapshot frame, a valid book whose last publication is
-    ``timeout`` old is published again, with the event time of its last delta.  A
-    book stays quiet from a marker or the end of its connection until it is
-    published anew.  ``fhSeqNo`` counts publications per symbol.
+    Changed books and invalid markers are published as they arise.  At every moment of
+    the session's ``heartbeat_clock``, a valid book whose last publication is ``timeout``
+    old is published again, with the event time of its last delta.  That includes a book
+    that a snapshot has made valid, if its symbol was published before.  ``fhSeqNo`` counts
+    publications per symbol.
     """
     universe = configured_universe(symbols)
     deltas = ingest_deltas(frames).join(universe, "sym", "left_semi")
@@ -70,12 +78,18 @@ def depth_quotes(
     books = cut_lineage(rebuild_books(deltas, snaps, timeout_ns=None))
     values = level_columns()
     pub = published_quotes(books)
-    quotes = pub.select("sym", "fhRecvTimeUtcNs", F.col("offset").alias("fhSeqNo"), "isValid", *values)
+    state = ["sym", "session", "fhRecvTimeUtcNs", F.col("offset").alias("fhSeqNo"), "isValid", *values]
+    quotes = pub.select(*state, F.col("fhRecvTimeUtcNs").alias("publishedNs"))
+    woken = flat_books(books.where("kind = 'snapshot' and event = 'snapshot' and state = 'VALID'")).select(*state)
+    before = ["fhRecvTimeUtcNs", "fhSeqNo"]
+    woken = as_of(woken, quotes.select("sym", *before, "publishedNs"), ["sym"], F.col("fhRecvTimeUtcNs"), before, "_last")
+    woken = woken.where("_last is not null").withColumn("publishedNs", F.col("_last.publishedNs")).drop("_last")
     ended = discarded_books(frames, pub).select(
         "*", F.lit(-1).cast("long").alias("fhSeqNo"), F.lit(False).alias("isValid"), *[F.lit(0.0).alias(c) for c in values]
     )
-    clock = unique_frames(frames, ["depth", "snapshot"]).select("fhRecvTimeUtcNs")
-    beats = heartbeat_quotes(quotes.unionByName(ended), clock=clock, timeout_ns=timeout_ns)
+    clock = heartbeat_clock(frames).select("session", F.col("tickNs").alias("fhRecvTimeUtcNs"))
+    states = quotes.unionByName(woken).unionByName(ended, allowMissingColumns=True)
+    beats = heartbeat_quotes(states, clock, timeout_ns, by=["session"], since="publishedNs")
     image = ["sym", "fhRecvTimeUtcNs", "isValid", *values]
     # a heartbeat takes the event time of the last delta at or before it
     events = books.where(F.col("state") == "VALID").select("sym", "fhRecvTimeUtcNs", "exchEventTimeMs", F.lit(0).alias("_k"))

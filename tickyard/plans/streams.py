@@ -21,6 +21,7 @@ from tickyard.sources import journal as jr
 from tickyard.streaming import aggregates as ag
 from tickyard.streaming import arrivals as ar
 from tickyard.streaming import books as sb
+from tickyard.streaming import capture as sc
 from tickyard.streaming import stateful as st
 from tickyard.tables import new_run_dir
 
@@ -173,3 +174,17 @@ def stream_rebuild_books(spark: SparkSession, frames: DataFrame) -> DataFrame:
         schema = out.schema
         run_to_end(_append_sink(out, f"{run}/books", f"{run}/checkpoint"))
     return spark.read.schema(schema).parquet(f"{run}/books")
+
+
+def stream_capture_trades(spark: SparkSession, frames: DataFrame) -> DataFrame:
+    """Trades captured from a stream of raw frames in stored order, late ones included, with a
+    stop and a restart after half of them; the tables are published after each run."""
+    run = new_run_dir(spark, "stream-capture")
+    parts = jr.in_stored_order(frames, BATCHES)
+    for half in (parts[: BATCHES // 2], parts[BATCHES // 2 :]):
+        for part in half:
+            part.select(frames.columns).write.mode("append").parquet(f"{run}/frames")
+        source = spark.readStream.schema(FRAMES).option("maxFilesPerTrigger", 1).parquet(f"{run}/frames")
+        run_to_end(sc.capture_frames(source, f"{run}/captured", f"{run}/checkpoint"))
+        trades = sc.publish_capture(spark, f"{run}/captured", f"{run}/tables")
+    return trades

@@ -50,6 +50,15 @@ def write_journal(df: DataFrame, root: str, table: str) -> None:
     with_date(df).write.mode("append").partitionBy(DATE).parquet(journal_path(root, table))
 
 
+def store_by_date(df: DataFrame, path: str, ts: str) -> DataFrame:
+    """Write a derived table partitioned by the UTC date of ``ts``, and read it back.
+
+    Dates that are written again replace what is stored for them."""
+    writer = df.withColumn(DATE, utc_date(ts)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy(DATE).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(df.columns)
+
+
 def write_journal_stream(stream: DataFrame, root: str, table: str, checkpoint: str, **trigger) -> StreamingQuery:
     """Append a stream to a journal; the file sink's commit log makes each
     micro-batch land exactly once, also after a restart."""

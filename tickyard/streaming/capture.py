@@ -1,88 +1,80 @@
 """Trade capture on a stream of raw frames.
 
-Frames stored twice are dropped within a watermark on the receive time;
-accepted trade frames are numbered per handler run with the run's count
-carried in state across micro-batches, stamped with the micro-batch clock,
-and appended to the date-partitioned trades journal by the file sink, whose
-commit log makes a restart neither lose nor repeat rows.  Frames must arrive
-in position order within a run, as a handler writes them.
+The stream decodes every trade frame and stores the record with the frame's position,
+good or bad, by date.  The file sink's commit log makes each micro-batch land exactly
+once, also after a stop.  Nothing waits in the stream's state and nothing comes too late:
+copies of a frame are resolved from storage, and so are sequence numbers, which count a
+handler run's accepted frames by position and therefore shift when a frame comes late.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import LongType, StructField, StructType
-
-from tickyard.functions.timecols import ns_to_timestamp
-from tickyard.schemas import TRADES
-from tickyard.sources.frames import FRAME_COLUMNS, _trade_record
-from tickyard.sources.journal import DATE, journal_path, with_date
-
-_DECODED = [
-    "handler", "startTimeUtc", "session", "offset", "time", "sym", "tradeId", "price", "qty", "buyerIsMaker",
-    "exchEventTimeMs", "exchTradeTimeMs", "fhRecvTimeUtcNs", "fhParseUs", "fhSendUs",
-]
-_COUNT = StructType([StructField("count", LongType())])
-
-
-def accepted_trade_frames(frames_stream: DataFrame, dedup_delay: str = "1 minute") -> DataFrame:
-    """Decoded, deduplicated accepted trade frames of a frames stream."""
-    f = (
-        frames_stream.where(F.col("kind") == "trade")
-        .withColumn("_recv", ns_to_timestamp("fhRecvTimeUtcNs"))
-        .withWatermark("_recv", dedup_delay)
-        .dropDuplicatesWithinWatermark(["session", "offset"])
-    )
-    d = f.select(*FRAME_COLUMNS, _trade_record(F.try_parse_json("payload")).alias("_r"))
-    return d.where(F.col("_r.reason").isNull()).select(
-        "handler", "startTimeUtc", "session", "offset",
-        ns_to_timestamp("fhRecvTimeUtcNs").alias("time"),
-        "_r.sym", "_r.tradeId", "_r.price", "_r.qty", "_r.buyerIsMaker", "_r.exchEventTimeMs", "_r.exchTradeTimeMs",
-        "fhRecvTimeUtcNs", "fhParseUs", "fhSendUs",
-    )
 
+from tickyard.functions.ordered import running_total
+from tickyard.functions.timecols import NS_PER_SEC, floor_div, ns_to_timestamp
+from tickyard.schemas import FRAMES, TRADES
+from tickyard.sources.capture import RUN, assign_sequence
+from tickyard.sources.frames import POSITION, accepted_trades, trade_records
+from tickyard.sources.journal import DATE, store_by_date, utc_date
 
-def _number(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    done = int(state.get[0]) if state.exists else 0
-    rows = pd.concat(list(batches), ignore_index=True).sort_values(["session", "offset"], kind="stable")
-    rows["fhSeqNo"] = np.arange(done + 1, done + 1 + len(rows), dtype=np.int64)
-    state.update((done + len(rows),))
-    yield rows
 
+def _records(frames: DataFrame) -> DataFrame:
+    clock = (F.unix_micros(F.current_timestamp()) * F.lit(1000)).alias("capturedNs")
+    return trade_records(frames).select("*", clock, utc_date(ns_to_timestamp("fhRecvTimeUtcNs")).alias(DATE))
 
-def numbered_trades(frames_stream: DataFrame, dedup_delay: str = "1 minute") -> DataFrame:
-    """Accepted trades with ``fhSeqNo`` counted per handler run across micro-batches."""
-    accepted = accepted_trade_frames(frames_stream, dedup_delay)
-    schema = StructType(list(accepted.schema.fields) + [StructField("fhSeqNo", LongType())])
-    numbered = accepted.groupBy("handler", "startTimeUtc").applyInPandasWithState(
-        _number, schema, _COUNT, "append", "NoTimeout"
-    )
-    clock = F.unix_micros(F.current_timestamp()) * F.lit(1000)
-    return numbered.select(
-        *[c for c in _DECODED if c not in ("handler", "startTimeUtc", "session", "offset")],
-        "fhSeqNo",
-        clock.alias("tpRecvTimeUtcNs"),
-        clock.alias("rdbApplyTimeUtcNs"),
-    ).select(*[f.name for f in TRADES.fields])
-
-
-def stream_capture_trades(
-    frames_stream: DataFrame, journal_root: str, checkpoint: str, dedup_delay: str = "1 minute", **trigger
-) -> StreamingQuery:
-    """Capture trades from a frames stream into the trades journal."""
+
+def capture_frames(frames_stream: DataFrame, store: str, checkpoint: str, **trigger) -> StreamingQuery:
+    """Decode the trade frames of a stream into ``store``; start it again to go on after a stop."""
     return (
-        with_date(numbered_trades(frames_stream, dedup_delay))
+        _records(frames_stream)
         .writeStream.format("parquet")
         .partitionBy(DATE)
-        .option("path", journal_path(journal_root, "trades"))
+        .option("path", store)
         .option("checkpointLocation", checkpoint)
         .outputMode("append")
         .trigger(**(trigger or {"availableNow": True}))
         .start()
     )
+
+
+def captured_records(spark: SparkSession, store: str) -> DataFrame:
+    """Every trade frame captured so far, once, with its record and reject reason."""
+    schema = _records(spark.createDataFrame([], FRAMES)).schema
+    return spark.read.schema(schema).parquet(store).dropDuplicates(POSITION)
+
+
+def captured_trades(records: DataFrame) -> DataFrame:
+    """Accepted trades, numbered from 1 in each handler run in the order of their frames."""
+    numbered = assign_sequence(accepted_trades(records, "capturedNs"))
+    stamps = [F.col("capturedNs").alias(c) for c in ("tpRecvTimeUtcNs", "rdbApplyTimeUtcNs")]
+    return numbered.select("*", *stamps).select(*[f.name for f in TRADES.fields])
+
+
+def rejected_frames(records: DataFrame) -> DataFrame:
+    """Frames that are no well-formed trades, with the first reason."""
+    return records.select("handler", "session", "offset", F.col("_r.reason").alias("reason")).where("reason is not null")
+
+
+def capture_health(records: DataFrame, every_ns: int = 5 * NS_PER_SEC) -> DataFrame:
+    """Trade frames received and trades published by each handler run, up to the end of every
+    bucket in which it received any."""
+    bucket = floor_div("fhRecvTimeUtcNs", every_ns).alias("_b")
+    accepted = F.count(F.when(F.col("_r.reason").isNull(), 1))
+    per = records.groupBy(*RUN, bucket).agg(F.count("*").alias("_n"), accepted.alias("_ok"), F.max("fhRecvTimeUtcNs").alias("_last"))
+    day = floor_div(F.col("_b") * F.lit(every_ns), 86_400 * NS_PER_SEC)
+    total = running_total(per, RUN, "_b", day, [("_n", "sum", "msgsReceived"), ("_ok", "sum", "msgsPublished")])
+    return total.select(ns_to_timestamp("_last").alias("time"), *RUN, "msgsReceived", "msgsPublished")
+
+
+def publish_capture(spark: SparkSession, store: str, root: str) -> DataFrame:
+    """Write what has been captured so far as tables by date below ``root`` and return the trades.
+
+    ``trades``, ``rejects`` and ``health`` are written whole, so that running it again
+    after more frames, or after a failure, replaces what it wrote before."""
+    records = captured_records(spark, store)
+    rejected_frames(records).write.mode("overwrite").parquet(f"{root}/rejects")
+    store_by_date(capture_health(records), f"{root}/health", "time")
+    return store_by_date(captured_trades(records), f"{root}/trades", "time")
