@@ -39,3 +39,33 @@ def test_ladder_matches_slot_model(bid, updates):
         assert list(zip(prices, qtys)) == [s for s in slots if s != (0.0, 0.0)]
         assert len(prices) <= 5 and len(set(prices)) == len(prices)
         assert prices == sorted(prices, reverse=bid)
+
+
+def test_deltas_do_not_pile_up_without_a_snapshot():
+    import tracemalloc
+
+    import pandas as pd
+
+    from tickyard.operators.books import _book_fold
+
+    def batches(rows: int):
+        for n in range(0, rows, 5000):
+            ids = range(n, n + 5000)
+            level = [[1.0]] * 5000
+            yield pd.DataFrame(
+                {
+                    "sym": "A", "session": 1, "offset": ids, "kind": "delta", "fhRecvTimeUtcNs": ids, "eventTimeMs": 0,
+                    "firstUpdateId": ids, "finalUpdateId": ids, "lastUpdateId": None, "success": None,
+                    "bids_px": level, "bids_qty": level, "asks_px": level, "asks_qty": level,
+                }
+            )
+
+    def peak(rows: int) -> int:
+        tracemalloc.start()
+        for _ in _book_fold(5, None)(batches(rows)):
+            pass
+        most = tracemalloc.get_traced_memory()[1]
+        tracemalloc.stop()
+        return most
+
+    assert peak(100_000) < 1.5 * peak(10_000)

@@ -15,6 +15,7 @@ independent segment, so even one busy symbol spreads over many tasks.
 from __future__ import annotations
 
 import json
+from collections import deque
 from collections.abc import Iterator
 
 import pandas as pd
@@ -194,6 +195,8 @@ def apply_levels(deltas: DataFrame, snapshots: DataFrame, depth: int = BOOK_DEPT
 # -- the book state machine --------------------------------------------------------
 
 INIT, SYNCING, VALID, INVALID = "INIT", "SYNCING", "VALID", "INVALID"
+#: Kind of the rows that tell a book beforehand when snapshots will come.
+OUTLOOK = "outlook"
 
 _BOOK_SCHEMA = StructType(
     [
@@ -264,8 +267,11 @@ class _Book:
         first = delta[0]
         return first <= self.snap_id + 1 if self.state == SYNCING else first == self.last_id + 1
 
-    def handle(self, kind, ns, ev, first, final, snap_id, ok, bpx, bqt, apx, aqt, timeout_ns):
-        """Process one delta or snapshot row of this book; returns (event, publication)."""
+    def handle(self, kind, ns, ev, first, final, snap_id, ok, bpx, bqt, apx, aqt, timeout_ns, replayed_after=-1):
+        """Process one delta or snapshot row of this book; returns (event, publication).
+
+        ``replayed_after`` is the id of the next snapshot, if that is known: deltas that
+        it already holds needn't wait for it, and with None, none need."""
         depth = self.depth
         if kind == "snapshot":
             if self.state != INIT:
@@ -287,7 +293,8 @@ class _Book:
             return "snapshot", None
         delta = (int(first), int(final), _as_list(bpx), _as_list(bqt), _as_list(apx), _as_list(aqt), ns, int(ev))
         if self.state == INIT:
-            self.buffer.append(delta)
+            if replayed_after is not None and (self.buffer or delta[1] > replayed_after):
+                self.buffer.append(delta)
             return "buffered", None
         if self.state == INVALID:
             self.state = INIT
@@ -346,6 +353,7 @@ class _Book:
 def _book_fold(depth: int, timeout_ns: int | None):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         key, book = None, None
+        ahead: deque[tuple] = deque()  # snapshots still to come: offset, and the id if it succeeds
         names = [f.name for f in _BOOK_SCHEMA.fields]
         for pdf in batches:
             out = []
@@ -358,8 +366,14 @@ def _book_fold(depth: int, timeout_ns: int | None):
                 k = (sym, int(session))
                 if k != key:
                     key, book = k, _Book(depth)
-                ns = int(ns)
-                event, publish = book.handle(kind, ns, ev, first, final, snap_id, ok, bpx, bqt, apx, aqt, timeout_ns)
+                    ahead.clear()
+                if kind == OUTLOOK:
+                    ahead.append((off, int(snap_id) if ok else None))
+                    continue
+                while ahead and ahead[0][0] <= off:
+                    ahead.popleft()
+                ns, next_id = int(ns), ahead[0][1] if ahead else None
+                event, publish = book.handle(kind, ns, ev, first, final, snap_id, ok, bpx, bqt, apx, aqt, timeout_ns, next_id)
                 out.append(
                     (sym, int(session), int(off), kind, ns, book.event_ms,
                      book.state, event, publish, list(book.bp), list(book.bq), list(book.ap), list(book.aq))
@@ -409,10 +423,18 @@ def rebuild_books(
     marker (the delta sequence broke).  ``exchEventTimeMs`` is the event time of the
     last delta in the book (0: none).  Buffered deltas replayed at a snapshot
     do not publish.
+
+    Each book first learns where its snapshots are, so that only deltas which a
+    snapshot will replay are kept for it: a book whose snapshot never comes, fails or
+    comes late takes no more memory than others.
     """
     ev = book_events(deltas, snapshots)
+    # times are kept: a null would turn the whole column of a batch into doubles, which round them
+    times = ["fhRecvTimeUtcNs", "eventTimeMs"]
+    outlook = ev.where("kind = 'snapshot'").select("sym", "session", "offset", F.lit(OUTLOOK).alias("kind"), *times, "lastUpdateId", "success")
     keys = ["sym", "session"]
-    ordered = ev.repartition(*keys).sortWithinPartitions(*keys, "offset")
+    rows = ev.unionByName(outlook, allowMissingColumns=True).repartition(*keys)
+    ordered = rows.sortWithinPartitions(*keys, F.col("kind") != OUTLOOK, "offset")
     out = ordered.mapInPandas(_book_fold(depth, timeout_ns), _BOOK_SCHEMA)
     return out.select(
         "sym", "session", "offset", "kind", "fhRecvTimeUtcNs", "exchEventTimeMs", "state", "event", "publish",
