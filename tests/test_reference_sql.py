@@ -57,6 +57,8 @@ CASES = {
     "align_snapshots": jobs.ALIGN_SNAPSHOTS_SQL,
     "attribute_gaps": jobs.ATTRIBUTE_GAPS_SQL,
     "delta_quality_report": jobs.DELTA_QUALITY_REPORT_SQL,
+    "flow_alerts": jobs.FLOW_ALERTS_SQL,
+    "build_history": jobs.BUILD_HISTORY_SQL,
     "trade_costs": jobs.TRADE_COSTS_SQL,
     "minute_bars": jobs.MINUTE_BARS_SQL,
     "hourly_liquidity": jobs.HOURLY_LIQUIDITY_SQL,

@@ -45,6 +45,7 @@ from tickyard.operators import telemetry as tm
 from tickyard.operators import trades as tr
 from tickyard.plans import capture as cap
 from tickyard.plans import dashboard as db
+from tickyard.plans import history as hp
 from tickyard.plans import replay as rp
 from tickyard.plans import streams as sm
 from tickyard.sources import capture as cp
@@ -929,6 +930,44 @@ def feed_incidents(spark: SparkSession, root: str) -> DataFrame:
     return hs.feed_incidents(_t(spark, root, "feed_health"), _t(spark, root, "quotes"))
 
 
+FLOW_ALERTS_SQL = f"""
+WITH c AS (SELECT sym, fhRecvTimeUtcNs // 5000000000 AS b, count(*) AS n FROM trades GROUP BY sym, fhRecvTimeUtcNs // 5000000000),
+f AS (SELECT sym, min(b) AS b0 FROM c GROUP BY sym),
+g AS (SELECT sym, b0, unnest(generate_series(b0, (SELECT max(b) FROM c))) AS b FROM f),
+w AS (
+  SELECT g.sym, g.b, least(180, g.b - 11 - b0) AS known,
+    sum(coalesce(n, 0)) OVER (PARTITION BY g.sym ORDER BY g.b ROWS BETWEEN 11 PRECEDING AND CURRENT ROW)::BIGINT AS recent,
+    coalesce(sum(coalesce(n, 0)) OVER (PARTITION BY g.sym ORDER BY g.b ROWS BETWEEN 191 PRECEDING AND 12 PRECEDING), 0)::BIGINT AS past
+  FROM g LEFT JOIN c ON c.sym = g.sym AND c.b = g.b)
+SELECT {utc_ts('b * 5000000')} AS bucket, sym, recent AS recentTrades, 12 * past / known::DOUBLE AS usualTrades,
+  CASE WHEN 2 * recent * known < 12 * past THEN 'low' WHEN recent * known > 24 * past THEN 'high' ELSE 'normal' END AS status
+FROM w WHERE known >= 12 AND (recent > 0 OR past > 0)"""
+
+
+def flow_alerts(spark: SparkSession, root: str) -> DataFrame:
+    """Symbols that trade less or more than usual, at the end of every bucket."""
+    return hs.flow_alerts(_t(spark, root, "trades"))
+
+
+BUILD_HISTORY_SQL = " UNION ALL ".join(
+    f"""
+SELECT a.date, '{table}' AS source, a.sym, records, n - records AS repeatsRemoved, firstRecvNs, lastRecvNs
+FROM (SELECT (time AT TIME ZONE 'UTC')::DATE AS date, sym, count(*) AS records, min(fhRecvTimeUtcNs) AS firstRecvNs,
+        max(fhRecvTimeUtcNs) AS lastRecvNs FROM (SELECT DISTINCT * FROM {table}) GROUP BY 1, 2) a
+JOIN (SELECT (time AT TIME ZONE 'UTC')::DATE AS date, sym, count(*) AS n FROM {table} GROUP BY 1, 2) b ON a.date = b.date AND a.sym = b.sym"""
+    for table in ("trades", "quotes")
+)
+
+
+def build_history(spark: SparkSession, root: str) -> DataFrame:
+    """Trades and quotes stored by day, each record once, and what every day holds."""
+    store = new_run_dir(spark, "history")
+    journals = {table: _t(spark, root, table) for table in ("trades", "quotes")}
+    for table, rows in journals.items():
+        hp.add_to_history(rows, store, table, first=True)
+    return hp.inventory(journals, store)
+
+
 # -- capture, journals and replay ----------------------------------------------
 
 
