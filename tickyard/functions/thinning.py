@@ -16,6 +16,7 @@ from collections.abc import Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql.types import LongType, StructField, StructType
 
 
 def _thin(keys: Sequence[str], time_col: str, timeout_ns: int):
@@ -56,3 +57,41 @@ def thin_by_timeout(
     keys, order = list(keys), list(order)
     ordered = df.repartition(*keys).sortWithinPartitions(*keys, *order)
     return ordered.mapInArrow(_thin(keys, time_col, timeout_ns), df.schema)
+
+
+def _walk(keys: Sequence[str], times: str, timeout_ns: int):
+    keys = list(keys)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        group, due = None, 0
+        for batch in batches:
+            if batch.num_rows == 0:
+                continue
+            lists = batch[times]
+            ticks, ends = lists.values.to_numpy(), lists.offsets.to_numpy()
+            rows, kept = [], []
+            for row, key in enumerate(zip(*[batch[k].to_pylist() for k in keys])):
+                start, end = ends[row], ends[row + 1]
+                if key != group:
+                    group, due = key, ticks[start]
+                block = ticks[start:end]
+                at = int(np.searchsorted(block, due))
+                while at < len(block):
+                    rows.append(row)
+                    kept.append(block[at])
+                    due = block[at] + timeout_ns
+                    at = int(np.searchsorted(block, due))
+            taken = pa.array(rows, pa.int64())
+            columns = [*[batch[k].take(taken) for k in keys], pa.array(kept, pa.int64())]
+            yield pa.RecordBatch.from_arrays(columns, names=[*keys, times])
+
+    return run
+
+
+def thin_packed_times(df: DataFrame, keys: Sequence[str], block: str, times: str, timeout_ns: int) -> DataFrame:
+    """The rule of ``thin_by_timeout`` for times that come as sorted, non-empty arrays,
+    one for each ``block`` of a group.  Returns the keys with one kept time a row."""
+    keys = list(keys)
+    ordered = df.select(*keys, block, times).repartition(*keys).sortWithinPartitions(*keys, block)
+    kept = StructType([*[df.schema[k] for k in keys], StructField(times, LongType())])
+    return ordered.mapInArrow(_walk(keys, times, timeout_ns), kept)

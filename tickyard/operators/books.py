@@ -16,7 +16,7 @@ from __future__ import annotations
 
 import json
 from collections import deque
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -442,8 +442,9 @@ def rebuild_books(
     )
 
 
-def flat_books(books: DataFrame, depth: int = BOOK_DEPTH) -> DataFrame:
-    """Rows of ``rebuild_books`` with their ladders as the 20 level columns of quotes.
+def flat_books(books: DataFrame, depth: int = BOOK_DEPTH, keep: Sequence[str] = ()) -> DataFrame:
+    """Rows of ``rebuild_books`` with their ladders as the 20 level columns of quotes,
+    and the further columns ``keep``.
 
     A row that publishes an invalid marker is all zeros with ``isValid`` false."""
     from tickyard.functions.book import flatten_ladders
@@ -462,6 +463,7 @@ def flat_books(books: DataFrame, depth: int = BOOK_DEPTH) -> DataFrame:
         "fhRecvTimeUtcNs",
         "session",
         "offset",
+        *keep,
     )
 
 

@@ -23,7 +23,7 @@ from tickyard.functions.book import (
     side_notional,
 )
 from tickyard.functions.ordered import DEFAULT_BLOCK_NS, fill_forward, with_previous
-from tickyard.functions.thinning import thin_by_timeout
+from tickyard.functions.thinning import thin_by_timeout, thin_packed_times
 from tickyard.functions.timecols import NS_PER_MS, floor_div, ns_to_timestamp
 from tickyard.operators.common import QUOTE_ORDER
 from tickyard.schemas import BOOK_DEPTH, level_columns
@@ -239,9 +239,9 @@ def heartbeat_quotes(
     least ``timeout`` old gets a heartbeat carrying that quote.  Between two
     quotes of a symbol the heartbeats form a chain: the first clock time
     ``timeout`` after the quote, then the first clock time ``timeout`` after
-    that, and so on until the next quote.  Clock times are matched to quiet
-    intervals by an equi-join on clock blocks, and each interval's chain is
-    walked by ``thin_by_timeout`` with a binary search per heartbeat.
+    that, and so on until the next quote.  Clock times are packed into one sorted
+    array per clock block; a quiet interval meets the arrays of its blocks, not
+    single times, and its chain is a binary search in them for each heartbeat.
 
     With ``by``, a clock time counts only for quotes that share these columns with
     it.  ``since`` names the time of a row's last publication, for rows that
@@ -273,12 +273,12 @@ def heartbeat_quotes(
         "_cb",
         F.explode(F.sequence(floor_div("_lo", clock_block_ns), floor_div(F.col("_hi") - 1, clock_block_ns))),
     )
-    clock_blocks = clock_times.withColumn("_cb", floor_div("t", clock_block_ns))
-    candidates = quiet_blocks.join(clock_blocks, ["_cb", *by]).where((F.col("t") >= F.col("_lo")) & (F.col("t") < F.col("_hi")))
-    beats = thin_by_timeout(
-        candidates.select("sym", "_from", F.col("t").alias("fhRecvTimeUtcNs")),
-        ["sym", "_from"], ["fhRecvTimeUtcNs"], "fhRecvTimeUtcNs", timeout_ns,
+    clock_blocks = clock_times.groupBy(floor_div("t", clock_block_ns).alias("_cb"), *by).agg(
+        F.sort_array(F.collect_list("t")).alias("_times")
     )
+    inside = F.filter("_times", lambda t: (t >= F.col("_lo")) & (t < F.col("_hi")))
+    met = quiet_blocks.join(clock_blocks, ["_cb", *by]).select("sym", "_from", "_cb", inside.alias("fhRecvTimeUtcNs"))
+    beats = thin_packed_times(met.where(F.size("fhRecvTimeUtcNs") > 0), ["sym", "_from"], "_cb", "fhRecvTimeUtcNs", timeout_ns)
     src = last_at.select("sym", F.col("fhRecvTimeUtcNs").alias("_from"), *values)
     out = beats.join(src, ["sym", "_from"])
     return out.select(

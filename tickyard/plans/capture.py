@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickyard.functions.ordered import as_of, blocked_row_number, fill_forward, running_total
+from tickyard.functions.ordered import blocked_row_number, fill_forward, running_total
 from tickyard.functions.timecols import NS_PER_MIN, NS_PER_SEC, floor_div, ns_to_timestamp
 from tickyard.operators.books import flat_books, published_quotes, rebuild_books
 from tickyard.operators.quotes import configured_universe, heartbeat_quotes
@@ -78,18 +78,19 @@ def depth_quotes(
     books = cut_lineage(rebuild_books(deltas, snaps, timeout_ns=None))
     values = level_columns()
     pub = published_quotes(books)
-    state = ["sym", "session", "fhRecvTimeUtcNs", F.col("offset").alias("fhSeqNo"), "isValid", *values]
-    quotes = pub.select(*state, F.col("fhRecvTimeUtcNs").alias("publishedNs"))
-    woken = flat_books(books.where("kind = 'snapshot' and event = 'snapshot' and state = 'VALID'")).select(*state)
-    before = ["fhRecvTimeUtcNs", "fhSeqNo"]
-    woken = as_of(woken, quotes.select("sym", *before, "publishedNs"), ["sym"], F.col("fhRecvTimeUtcNs"), before, "_last")
-    woken = woken.where("_last is not null").withColumn("publishedNs", F.col("_last.publishedNs")).drop("_last")
+    # a book speaks when it is published and when a snapshot makes it valid
+    spoken = books.where("publish is not null or (kind = 'snapshot' and event = 'snapshot' and state = 'VALID')")
+    spoken = spoken.withColumn("_published", F.expr("CASE WHEN publish IS NOT NULL THEN fhRecvTimeUtcNs END"))
+    spoken = fill_forward(spoken, ["sym"], ["fhRecvTimeUtcNs", "session", "offset"], "_published", "publishedNs")
+    state = ["sym", "session", "fhRecvTimeUtcNs", F.col("offset").alias("fhSeqNo"), "isValid", "publishedNs", *values]
+    spoken = flat_books(spoken.where("publishedNs is not null"), keep=["publishedNs"]).select(*state)
     ended = discarded_books(frames, pub).select(
         "*", F.lit(-1).cast("long").alias("fhSeqNo"), F.lit(False).alias("isValid"), *[F.lit(0.0).alias(c) for c in values]
     )
     clock = heartbeat_clock(frames).select("session", F.col("tickNs").alias("fhRecvTimeUtcNs"))
-    states = quotes.unionByName(woken).unionByName(ended, allowMissingColumns=True)
-    beats = heartbeat_quotes(states, clock, timeout_ns, by=["session"], since="publishedNs")
+    # each step below reads its input more than once, so both results are kept
+    states = cut_lineage(spoken.unionByName(ended, allowMissingColumns=True))
+    beats = cut_lineage(heartbeat_quotes(states, clock, timeout_ns, by=["session"], since="publishedNs"))
     image = ["sym", "fhRecvTimeUtcNs", "isValid", *values]
     # a heartbeat takes the event time of the last delta at or before it
     events = books.where(F.col("state") == "VALID").select("sym", "fhRecvTimeUtcNs", "exchEventTimeMs", F.lit(0).alias("_k"))
