@@ -26,8 +26,8 @@ from tickyard.llm.common import packed, slim
 
 #: Edits allowed as a share of an item's words.
 MAX_EDITS = 0.2
-#: Shorter items are found without edits only.
-MIN_WORDS = 8
+#: Shorter items are found without edits only: the share allows them none.
+MIN_WORDS = 5
 #: Independent walks, samples of each, and steps in a sample.
 WALKS, SAMPLES, STEPS = 5, 12, 3
 #: Size of the hashed set of the items' word pairs.
@@ -87,7 +87,8 @@ class ItemIndex:
             shortest = min(len(self.items[k]) for k in members)
             # The pointer moves every other step on average, so this many steps stay within the item.
             length = int(1.6 * shortest)
-            moves = rng.integers(0, 2, (WALKS, length, len(vocabulary) + 1), np.int8)
+            moves = rng.integers(0, 1 << 32, (WALKS, length, 2), np.uint32)
+            moves[:, :, 0] |= 1
             samples = [[np.sort(rng.choice(length, STEPS, replace=False)) for _ in range(SAMPLES)] for _ in range(WALKS)]
             reach = min(len(self.items[k]) - self.edits[k] for k in members)
             needed = reach - 1 - 2 * max(self.edits[k] for k in members)
@@ -104,12 +105,14 @@ class ItemIndex:
 
     @staticmethod
     def walk(words: np.ndarray, starts: np.ndarray, moves: np.ndarray) -> np.ndarray:
-        """The embedding of the windows at all starts, one row per step."""
+        """The embedding of the windows at all starts, one row per step.
+
+        The pointer moves on where the highest bit of a hash of step and word is set."""
         at = starts.copy()
         out = np.empty((len(moves), len(starts)), np.int32)
-        for t, move in enumerate(moves):
+        for t, (factor, shift) in enumerate(moves):
             out[t] = words[at]
-            at += move[out[t]]
+            at += (out[t].view(np.uint32) * factor + shift) >> np.uint32(31)
         return out
 
     @staticmethod
