@@ -381,15 +381,22 @@ def test_wide_latency_percentiles(spark, root):
 def test_feed_health(spark, root):
     import datetime as dt
 
+    from tickyard.plans.capture import depth_publications
+    from tickyard.sources.frames import decode_trades
+
     every = 5_000_000_000
     frames = {}
     for r in read_table(spark, root, "frames").collect():
         if r.kind in ("trade", "depth"):
             frames.setdefault((r.session, r.offset), r)
     symbol_count = len({r.sym.upper() for r in read_table(spark, root, "symbols").collect()})
-    by_run = defaultdict(list)
+    by_run, run_of, published = defaultdict(list), {}, defaultdict(list)
     for f in frames.values():
         by_run[(f.handler, f.startTimeUtc)].append(f)
+        run_of[f.session] = (f.handler, f.startTimeUtc)
+    tables = read_table(spark, root, "frames"), read_table(spark, root, "symbols")
+    for r in decode_trades(tables[0]).collect() + depth_publications(*tables).collect():
+        published[run_of[r.session]].append(r.fhRecvTimeUtcNs)
     expect = {}
     for (handler, start), fs in by_run.items():
         buckets = defaultdict(list)
@@ -400,11 +407,15 @@ def test_feed_health(spark, root):
             start_us = int(start.replace(tzinfo=dt.timezone.utc).timestamp()) * 1_000_000 + start.microsecond
             received = sum(1 for f in fs if f.fhRecvTimeUtcNs < (b + 1) * every)
             state = max(in_bucket, key=lambda f: (f.session, f.offset)).connState
-            expect[(handler, start, newest_us)] = ((newest_us - start_us) // 1_000_000, received, state, symbol_count)
+            sent = [ns for ns in published[handler, start] if ns < (b + 1) * every]
+            last = max(sent) // 1000 if sent else None
+            expect[(handler, start, newest_us)] = ((newest_us - start_us) // 1_000_000, received, len(sent), last, state, symbol_count)
     got = {}
     for r in jobs.feed_health(spark, root).collect():
-        t_us = int(r.time.replace(tzinfo=dt.timezone.utc).timestamp()) * 1_000_000 + r.time.microsecond
-        got[(r.handler, r.startTimeUtc, t_us)] = (r.uptimeSec, r.msgsReceived, r.connState, r.symbolCount)
+        t_us, last = (
+            t and int(t.replace(tzinfo=dt.timezone.utc).timestamp()) * 1_000_000 + t.microsecond for t in (r.time, r.lastPubTimeUtc)
+        )
+        got[(r.handler, r.startTimeUtc, t_us)] = (r.uptimeSec, r.msgsReceived, r.msgsPublished, last, r.connState, r.symbolCount)
         assert r.lastMsgTimeUtc == r.time
     assert set(got) - set(expect) == set() and set(expect) - set(got) == set()
     assert got == expect

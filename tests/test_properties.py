@@ -124,11 +124,11 @@ def test_folds_carry_state_across_arrow_batches(spark, sf001):
 
 
 def test_captured_quotes_are_well_formed(spark, sf001):
-    from tickyard.plans.capture import depth_quotes
+    from tickyard.plans.capture import depth_publications, depth_quotes
     from tickyard.schemas import level_columns
     from tickyard.tables import read_table
 
-    rows = depth_quotes(read_table(spark, sf001, "frames"), read_table(spark, sf001, "symbols")).collect()
+    rows = depth_quotes(depth_publications(read_table(spark, sf001, "frames"), read_table(spark, sf001, "symbols"))).collect()
     assert rows
     by_sym = {}
     for r in rows:
@@ -148,7 +148,7 @@ def test_captured_quotes_are_well_formed(spark, sf001):
 def test_captured_quotes_equal_a_publisher_that_handles_frame_by_frame(spark, sf001):
     """The publisher below keeps one book per symbol and looks at all of them at every frame."""
     from tickyard.operators.books import rebuild_books
-    from tickyard.plans.capture import depth_quotes
+    from tickyard.plans.capture import depth_publications, depth_quotes
     from tickyard.sources.frames import ingest_deltas, ingest_snapshots, unique_frames
     from tickyard.tables import read_table
 
@@ -178,6 +178,6 @@ def test_captured_quotes_equal_a_publisher_that_handles_frame_by_frame(spark, sf
                     out[sym, ns, True, b.exchEventTimeMs, b.bids[0][0] if b.bids else 0.0] += 1
                     published[sym] = ns
     got = Counter(
-        (r.sym, r.fhRecvTimeUtcNs, r.isValid, r.exchEventTimeMs, r.bidPrice1) for r in depth_quotes(frames, symbols).collect()
+        (r.sym, r.fhRecvTimeUtcNs, r.isValid, r.exchEventTimeMs, r.bidPrice1) for r in depth_quotes(depth_publications(frames, symbols)).collect()
     )
     assert got == out

@@ -6,13 +6,14 @@ from __future__ import annotations
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows
 from tickyard import jobs
 from tickyard.operators import quotes as qt
 from tickyard.operators import trades as tr
 from tickyard.sources import journal as jr
-from tickyard.tables import read_table
+from tickyard.tables import new_run_dir, read_table
 
 VWAP_COLS = ["sym", "vwap", "totalQty", "tradeCount", "isValid"]
 
@@ -198,3 +199,27 @@ def test_streaming_journal_append_survives_a_restart(spark, sf001):
         assert q.exception() is None
     got = jr.read_journal(spark, f"{run}/journal", "trades")
     assert Counter(tuple(r)[:-1] for r in got.collect()) == Counter(tuple(r) for r in trades.collect())
+
+
+def test_live_quotes_equal_batch_capture(spark, sf0001):
+    """Frames come late and the stream stops half-way; only the clock stamps differ from the batch job."""
+    from tickyard.plans.capture import depth_publications, depth_quotes
+    from tickyard.plans.streams import stream_capture_depth
+
+    frames, symbols = read_table(spark, sf0001, "frames"), read_table(spark, sf0001, "symbols")
+    stamps = ["tpRecvTimeUtcNs", "rdbApplyTimeUtcNs"]
+    got = stream_capture_depth(spark, frames, symbols).drop(*stamps)
+    want = depth_quotes(depth_publications(frames, symbols)).drop(*stamps)
+    assert Counter(map(tuple, got.collect())) == Counter(map(tuple, want.collect()))
+
+
+def test_stored_hloc_after_every_batch(spark, sf001):
+    trades = read_table(spark, sf001, "trades")
+    cuts = trades.approxQuantile("fhRecvTimeUtcNs", [0.3, 0.6], 0.01)
+    ns, stored = F.col("fhRecvTimeUtcNs"), new_run_dir(spark, "hloc-test")
+    parts = [trades.where(ns < cuts[0]), trades.where((ns >= cuts[0]) & (ns < cuts[1])), trades.where(ns >= cuts[1])]
+    for batch in (0, 1, 1, 2):  # one batch runs twice
+        state = tr.update_hloc(parts[batch], stored, batch)
+    key, volume = ["sym", "high", "low", "open", "close"], {r.sym: r.vol for r in tr.hloc(trades).collect()}
+    assert {tuple(r[c] for c in key) for r in state.collect()} == {tuple(r[c] for c in key) for r in tr.hloc(trades).collect()}
+    assert {r.sym: r.vol for r in state.collect()} == pytest.approx(volume)

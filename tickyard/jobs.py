@@ -773,12 +773,12 @@ MERGE_HLOC_SQL = HLOC_SQL
 
 
 def merge_hloc(spark: SparkSession, root: str) -> DataFrame:
-    """HLOC of the first half of the table merged with the second half's batch."""
+    """Stored HLOC that the first and then the second half of the table update."""
     trades = _t(spark, root, "trades")
     split = tr.split_point(trades)
-    state = tr.hloc(trades.where(F.col("fhRecvTimeUtcNs") < split))
-    batch = tr.hloc(trades.where(F.col("fhRecvTimeUtcNs") >= split))
-    return tr.merge_hloc(state, batch)
+    stored = new_run_dir(spark, "hloc")
+    tr.update_hloc(trades.where(F.col("fhRecvTimeUtcNs") < split), stored, 0)
+    return tr.update_hloc(trades.where(F.col("fhRecvTimeUtcNs") >= split), stored, 1)
 
 
 TIME_SLICE_SQL = """
@@ -989,12 +989,12 @@ def capture_trades(spark: SparkSession, root: str) -> DataFrame:
 def capture_depth(spark: SparkSession, root: str) -> DataFrame:
     """Quotes published by rebuilding configured symbols' books from raw frames, journalled by date."""
     run = new_run_dir(spark, "capture-depth")
-    return cap.capture_depth(_t(spark, root, "frames"), _t(spark, root, "symbols"), f"{run}/journal")
+    return cap.capture_depth(cap.depth_publications(_t(spark, root, "frames"), _t(spark, root, "symbols")), f"{run}/journal")
 
 
 def depth_to_imbalance(spark: SparkSession, root: str) -> DataFrame:
     """Latest imbalance per configured symbol from books rebuilt from raw frames."""
-    quotes = cap.depth_quotes(_t(spark, root, "frames"), _t(spark, root, "symbols"))
+    quotes = cap.depth_quotes(cap.depth_publications(_t(spark, root, "frames"), _t(spark, root, "symbols")))
     return qt.latest_imbalance(quotes, _t(spark, root, "symbols"))
 
 
@@ -1091,6 +1091,11 @@ def stream_capture_trades(spark: SparkSession, root: str) -> DataFrame:
     return sm.stream_capture_trades(spark, _t(spark, root, "frames"))
 
 
+def stream_capture_depth(spark: SparkSession, root: str) -> DataFrame:
+    """Quotes captured live from raw depth and snapshot frames, across a stop and a restart."""
+    return sm.stream_capture_depth(spark, _t(spark, root, "frames"), _t(spark, root, "symbols"))
+
+
 def subscribe_table(spark: SparkSession, root: str) -> DataFrame:
     """Every trades journal row delivered once to a consumer that stops and restarts."""
     return sm.subscribe_table(spark, _t(spark, root, "trades"))

@@ -244,7 +244,7 @@ def heartbeat_quotes(
     single times, and its chain is a binary search in them for each heartbeat.
 
     With ``by``, a clock time counts only for quotes that share these columns with
-    it.  ``since`` names the time of a row's last publication, for rows that
+    it, and heartbeats carry them.  ``since`` names the time of a row's last publication, for rows that
     weren't published themselves; no heartbeat comes before the row.
     """
     values = level_columns()
@@ -279,8 +279,8 @@ def heartbeat_quotes(
     inside = F.filter("_times", lambda t: (t >= F.col("_lo")) & (t < F.col("_hi")))
     met = quiet_blocks.join(clock_blocks, ["_cb", *by]).select("sym", "_from", "_cb", inside.alias("fhRecvTimeUtcNs"))
     beats = thin_packed_times(met.where(F.size("fhRecvTimeUtcNs") > 0), ["sym", "_from"], "_cb", "fhRecvTimeUtcNs", timeout_ns)
-    src = last_at.select("sym", F.col("fhRecvTimeUtcNs").alias("_from"), *values)
+    src = last_at.select("sym", F.col("fhRecvTimeUtcNs").alias("_from"), *by, *values)
     out = beats.join(src, ["sym", "_from"])
     return out.select(
-        "sym", "fhRecvTimeUtcNs", ns_to_timestamp("fhRecvTimeUtcNs").alias("time"), F.lit(True).alias("isValid"), *values
+        "sym", "fhRecvTimeUtcNs", ns_to_timestamp("fhRecvTimeUtcNs").alias("time"), F.lit(True).alias("isValid"), *by, *values
     )

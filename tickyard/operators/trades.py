@@ -247,6 +247,20 @@ def merge_hloc(state: DataFrame, batch_hloc: DataFrame) -> DataFrame:
     )
 
 
+def update_hloc(trades: DataFrame, path: str, batch: int) -> DataFrame:
+    """Merge a batch of trades into the HLOC stored below ``path`` and return the new state.
+
+    Batches are numbered from 0.  Each writes a state of its own from the one before, so
+    readers never see half a state, and a batch that runs again replaces only its own."""
+    state = hloc(trades)
+    columns = state.schema
+    read = trades.sparkSession.read.schema(columns)
+    if batch:
+        state = merge_hloc(read.parquet(f"{path}/batch={batch - 1}"), state)
+    state.write.mode("overwrite").parquet(f"{path}/batch={batch}")
+    return read.parquet(f"{path}/batch={batch}")
+
+
 def dedup_trades(trades: DataFrame) -> DataFrame:
     """One row per (sym, tradeId): the first arrival by (fhRecvTimeUtcNs, fhSeqNo).
 

@@ -57,19 +57,13 @@ def heartbeat_clock(frames: DataFrame) -> DataFrame:
     )
 
 
-def depth_quotes(
-    frames: DataFrame,
-    symbols: DataFrame,
-    clock_ns=None,
-    timeout_ns: int = 50_000_000,
-) -> DataFrame:
-    """Quotes published by rebuilding the configured symbols' books from frames.
+def depth_publications(frames: DataFrame, symbols: DataFrame, timeout_ns: int = 50_000_000) -> DataFrame:
+    """Everything that depth capture publishes for the configured symbols, with its session.
 
     Changed books and invalid markers are published as they arise.  At every moment of
     the session's ``heartbeat_clock``, a valid book whose last publication is ``timeout``
     old is published again, with the event time of its last delta.  That includes a book
-    that a snapshot has made valid, if its symbol was published before.  ``fhSeqNo`` counts
-    publications per symbol.
+    that a snapshot has made valid, if its symbol was published before.
     """
     universe = configured_universe(symbols)
     deltas = ingest_deltas(frames).join(universe, "sym", "left_semi")
@@ -91,16 +85,21 @@ def depth_quotes(
     # each step below reads its input more than once, so both results are kept
     states = cut_lineage(spoken.unionByName(ended, allowMissingColumns=True))
     beats = cut_lineage(heartbeat_quotes(states, clock, timeout_ns, by=["session"], since="publishedNs"))
-    image = ["sym", "fhRecvTimeUtcNs", "isValid", *values]
+    image = ["sym", "session", "fhRecvTimeUtcNs", "isValid", *values]
     # a heartbeat takes the event time of the last delta at or before it
     events = books.where(F.col("state") == "VALID").select("sym", "fhRecvTimeUtcNs", "exchEventTimeMs", F.lit(0).alias("_k"))
     timed = events.unionByName(beats.select(*image, F.lit(1).alias("_k")), allowMissingColumns=True)
     timed = fill_forward(timed, ["sym"], ["fhRecvTimeUtcNs", "_k", "exchEventTimeMs"], "exchEventTimeMs", "_event").where("_k = 1")
-    rows = pub.select(*image, "exchEventTimeMs", F.lit(0).alias("_k")).unionByName(
-        timed.select(*image, F.col("_event").alias("exchEventTimeMs"), "_k")
+    return pub.select(*image, "exchEventTimeMs", F.lit(False).alias("heartbeat")).unionByName(
+        timed.select(*image, F.col("_event").alias("exchEventTimeMs"), F.lit(True).alias("heartbeat"))
     )
+
+
+def depth_quotes(publications: DataFrame, clock_ns=None) -> DataFrame:
+    """Quotes from ``depth_publications``; ``fhSeqNo`` counts the publications of a symbol."""
+    values = level_columns()
     numbered = blocked_row_number(
-        rows, ["sym"], ["fhRecvTimeUtcNs", "_k"], [floor_div("fhRecvTimeUtcNs", NS_PER_MIN)], "fhSeqNo"
+        publications, ["sym"], ["fhRecvTimeUtcNs", "heartbeat"], [floor_div("fhRecvTimeUtcNs", NS_PER_MIN)], "fhSeqNo"
     )
     clock_col = _clock(clock_ns)
     return numbered.select(
@@ -116,20 +115,22 @@ def depth_quotes(
     ).select(*[f.name for f in QUOTES.fields])
 
 
-def capture_depth(frames: DataFrame, symbols: DataFrame, journal_root: str, clock_ns=None) -> DataFrame:
-    """Rebuild books, publish quotes, journal them by date; return the journal."""
-    spark = frames.sparkSession
-    write_journal(depth_quotes(frames, symbols, clock_ns), journal_root, "quotes")
-    return read_journal(spark, journal_root, "quotes").select(*[f.name for f in QUOTES.fields])
+def capture_depth(publications: DataFrame, journal_root: str, clock_ns=None) -> DataFrame:
+    """Number and stamp what depth capture publishes, journal it by date; return the journal."""
+    write_journal(depth_quotes(publications, clock_ns), journal_root, "quotes")
+    return read_journal(publications.sparkSession, journal_root, "quotes").select(*[f.name for f in QUOTES.fields])
 
 
-def feed_health(frames: DataFrame, symbols: DataFrame, every_ns: int = 5 * NS_PER_SEC) -> DataFrame:
+def feed_health(
+    frames: DataFrame, symbols: DataFrame, publications: DataFrame | None = None, every_ns: int = 5 * NS_PER_SEC
+) -> DataFrame:
     """Health rows per handler run and non-empty bucket of received trade and depth frames.
 
     ``msgsReceived`` counts every trade and depth frame received before the
     bucket's end (junk included, snapshot responses excluded).
-    ``msgsPublished`` and ``lastPubTimeUtc`` count the run's decoded trades and
-    depth updates up to the bucket's end.
+    ``msgsPublished`` and ``lastPubTimeUtc`` count what the run published up to the
+    bucket's end: accepted trades, and quotes, markers and heartbeats.  The latter are
+    ``publications``, rebuilt from the frames if not given.
     """
     run = ["handler", "startTimeUtc"]
     f = unique_frames(frames, ["trade", "depth"])
@@ -140,12 +141,11 @@ def feed_health(frames: DataFrame, symbols: DataFrame, every_ns: int = 5 * NS_PE
         F.max_by("connState", F.struct("session", "offset")).alias("connState"),
     )
     accepted_trades = decode_trades(frames).select(*run, "fhRecvTimeUtcNs")
-    accepted_depth = (
-        unique_frames(frames, ["depth"])
-        .join(ingest_deltas(frames).select("session", "offset"), ["session", "offset"], "left_semi")
-        .select(*run, "fhRecvTimeUtcNs")
-    )
-    acc = accepted_trades.unionByName(accepted_depth).withColumn("_b", b).groupBy(*run, "_b").agg(
+    if publications is None:
+        publications = depth_publications(frames, symbols)
+    connections = f.where("kind = 'depth'").select("session", *run).distinct()
+    published_depth = publications.join(connections, "session").select(*run, "fhRecvTimeUtcNs")
+    acc = accepted_trades.unionByName(published_depth).withColumn("_b", b).groupBy(*run, "_b").agg(
         F.count(F.lit(1)).alias("_pub"), F.max("fhRecvTimeUtcNs").alias("_lastPub")
     )
     # cumulative counts per run, computed per day of buckets with earlier days
@@ -181,8 +181,9 @@ def route_feed(frames: DataFrame, symbols: DataFrame, journal_root: str, rejects
     spark = frames.sparkSession
     clock = _clock(clock_ns)
     trades = capture_trades(frames, journal_root, rejects_path, clock)
-    quotes = capture_depth(frames, symbols, journal_root, clock)
-    health = feed_health(frames, symbols)
+    published = cut_lineage(depth_publications(frames, symbols))
+    quotes = capture_depth(published, journal_root, clock)
+    health = feed_health(frames, symbols, published)
     write_journal(health, journal_root, "feed_health")
     health = read_journal(spark, journal_root, "feed_health").drop("date")
     trades.createOrReplaceTempView("trades")

@@ -176,15 +176,26 @@ def stream_rebuild_books(spark: SparkSession, frames: DataFrame) -> DataFrame:
     return spark.read.schema(schema).parquet(f"{run}/books")
 
 
-def stream_capture_trades(spark: SparkSession, frames: DataFrame) -> DataFrame:
-    """Trades captured from a stream of raw frames in stored order, late ones included, with a
-    stop and a restart after half of them; the tables are published after each run."""
-    run = new_run_dir(spark, "stream-capture")
+def _captured(spark: SparkSession, frames: DataFrame, run: str, capture, publish) -> DataFrame:
+    """Frames landed in stored order, late ones included, with a stop and a restart after
+    half of them; the tables are published after each run."""
     parts = jr.in_stored_order(frames, BATCHES)
     for half in (parts[: BATCHES // 2], parts[BATCHES // 2 :]):
         for part in half:
             part.select(frames.columns).write.mode("append").parquet(f"{run}/frames")
         source = spark.readStream.schema(FRAMES).option("maxFilesPerTrigger", 1).parquet(f"{run}/frames")
-        run_to_end(sc.capture_frames(source, f"{run}/captured", f"{run}/checkpoint"))
-        trades = sc.publish_capture(spark, f"{run}/captured", f"{run}/tables")
-    return trades
+        run_to_end(capture(source, f"{run}/captured", f"{run}/checkpoint"))
+        table = publish(f"{run}/captured", f"{run}/tables")
+    return table
+
+
+def stream_capture_trades(spark: SparkSession, frames: DataFrame) -> DataFrame:
+    """Trades captured from a stream of raw frames that stops and restarts."""
+    run = new_run_dir(spark, "stream-capture")
+    return _captured(spark, frames, run, sc.capture_frames, lambda store, root: sc.publish_capture(spark, store, root))
+
+
+def stream_capture_depth(spark: SparkSession, frames: DataFrame, symbols: DataFrame) -> DataFrame:
+    """Quotes captured from a stream of raw frames that stops and restarts."""
+    run = new_run_dir(spark, "stream-depth")
+    return _captured(spark, frames, run, sc.keep_depth_frames, lambda store, root: sc.publish_depth(spark, store, symbols, root))

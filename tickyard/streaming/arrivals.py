@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -35,12 +36,19 @@ def _sink(stream: DataFrame, path: str, checkpoint: str, rows: Callable[[DataFra
 
 
 def _stored(spark: SparkSession, path: str, schema: StructType, batch_id: int, hours: DataFrame) -> DataFrame:
-    """Rows that earlier micro-batches stored in the given hours; none before the first batch."""
-    if batch_id == 0:
-        return spark.createDataFrame([], StructType([*schema.fields, *STORED]))
-    wanted = [r[0] for r in hours.distinct().collect()]  # hours of one micro-batch: a handful of numbers
-    stored = spark.read.schema(StructType([*schema.fields, *STORED])).parquet(path)
-    return stored.where(F.col("hour").isin(wanted) & (F.col("batch") < F.lit(batch_id)))
+    """Rows that earlier micro-batches stored in the given hours.
+
+    Only the folders of these hours are listed, however many there are."""
+    columns = StructType([*schema.fields, *STORED])
+    wanted = [str(r[0]) for r in hours.distinct().collect()]  # hours of one micro-batch: a handful of numbers
+    folders = f"{path}/hour={{{','.join(wanted)}}}"
+    try:
+        stored = spark.read.schema(columns).option("basePath", path).parquet(folders)
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], columns)  # nothing is stored for these hours yet
+    return stored.where(F.col("batch") < F.lit(batch_id))
 
 
 # -- duplicate removal -----------------------------------------------------------------

@@ -1,10 +1,13 @@
-"""Trade capture on a stream of raw frames.
+"""Capture of trades and quotes on a stream of raw frames.
 
-The stream decodes every trade frame and stores the record with the frame's position,
+For trades, the stream decodes every trade frame and stores the record with the frame's position,
 good or bad, by date.  The file sink's commit log makes each micro-batch land exactly
 once, also after a stop.  Nothing waits in the stream's state and nothing comes too late:
 copies of a frame are resolved from storage, and so are sequence numbers, which count a
 handler run's accepted frames by position and therefore shift when a frame comes late.
+
+For quotes, the stream stores the depth and snapshot frames as they are, since a late
+frame can change every later state of its book; the books are rebuilt from storage.
 """
 
 from __future__ import annotations
@@ -15,10 +18,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tickyard.functions.ordered import running_total
 from tickyard.functions.timecols import NS_PER_SEC, floor_div, ns_to_timestamp
+from tickyard.plans.capture import depth_publications, depth_quotes, feed_health
 from tickyard.schemas import FRAMES, TRADES
 from tickyard.sources.capture import RUN, assign_sequence
 from tickyard.sources.frames import POSITION, accepted_trades, trade_records
 from tickyard.sources.journal import DATE, store_by_date, utc_date
+from tickyard.tables import cut_lineage
 
 
 def _records(frames: DataFrame) -> DataFrame:
@@ -28,9 +33,18 @@ def _records(frames: DataFrame) -> DataFrame:
 
 def capture_frames(frames_stream: DataFrame, store: str, checkpoint: str, **trigger) -> StreamingQuery:
     """Decode the trade frames of a stream into ``store``; start it again to go on after a stop."""
+    return _store(_records(frames_stream), store, checkpoint, **trigger)
+
+
+def keep_depth_frames(frames_stream: DataFrame, store: str, checkpoint: str, **trigger) -> StreamingQuery:
+    """Store the depth and snapshot frames of a stream; start it again to go on after a stop."""
+    wanted = frames_stream.where(F.col("kind").isin("depth", "snapshot"))
+    return _store(wanted.withColumn(DATE, utc_date(ns_to_timestamp("fhRecvTimeUtcNs"))), store, checkpoint, **trigger)
+
+
+def _store(stream: DataFrame, store: str, checkpoint: str, **trigger) -> StreamingQuery:
     return (
-        _records(frames_stream)
-        .writeStream.format("parquet")
+        stream.writeStream.format("parquet")
         .partitionBy(DATE)
         .option("path", store)
         .option("checkpointLocation", checkpoint)
@@ -78,3 +92,12 @@ def publish_capture(spark: SparkSession, store: str, root: str) -> DataFrame:
     rejected_frames(records).write.mode("overwrite").parquet(f"{root}/rejects")
     store_by_date(capture_health(records), f"{root}/health", "time")
     return store_by_date(captured_trades(records), f"{root}/trades", "time")
+
+
+def publish_depth(spark: SparkSession, store: str, symbols: DataFrame, root: str) -> DataFrame:
+    """Rebuild the books from all frames stored so far, write ``quotes`` and ``health`` by
+    date below ``root``, and return the quotes.  Running it again replaces what it wrote."""
+    frames = spark.read.schema(FRAMES).parquet(store)
+    published = cut_lineage(depth_publications(frames, symbols))
+    store_by_date(feed_health(frames, symbols, published), f"{root}/health", "time")
+    return store_by_date(depth_quotes(published), f"{root}/quotes", "time")
