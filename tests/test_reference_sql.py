@@ -63,6 +63,7 @@ CASES = {
     "minute_bars": jobs.MINUTE_BARS_SQL,
     "hourly_liquidity": jobs.HOURLY_LIQUIDITY_SQL,
     "imbalance_signal": jobs.IMBALANCE_SIGNAL_SQL,
+    "price_correlations": jobs.PRICE_CORRELATIONS_SQL,
     "feed_incidents": jobs.FEED_INCIDENTS_SQL,
     "quote_heartbeat_clock": jobs.HEARTBEAT_CLOCK_SQL,
 }

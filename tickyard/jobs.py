@@ -903,6 +903,23 @@ def imbalance_signal(spark: SparkSession, root: str) -> DataFrame:
     return hs.imbalance_signal(_t(spark, root, "quotes"))
 
 
+PRICE_CORRELATIONS_SQL = """
+WITH d AS (
+  SELECT * FROM trades QUALIFY row_number() OVER (PARTITION BY sym, tradeId ORDER BY fhRecvTimeUtcNs, fhSeqNo) = 1),
+c AS (
+  SELECT sym, fhRecvTimeUtcNs // 5000000000 AS b, arg_max(price, (fhRecvTimeUtcNs, fhSeqNo, tradeId)) AS c
+  FROM d GROUP BY sym, fhRecvTimeUtcNs // 5000000000),
+r AS (SELECT c.sym, c.b, c.c / p.c - 1 AS r FROM c JOIN c p ON p.sym = c.sym AND p.b = c.b - 1 WHERE p.c > 0)
+SELECT x.sym AS symA, y.sym AS symB, count(*) AS intervals,
+  CASE WHEN count(DISTINCT x.r) > 1 AND count(DISTINCT y.r) > 1 THEN corr(x.r, y.r) END AS correlation
+FROM r x JOIN r y ON x.b = y.b AND x.sym < y.sym GROUP BY x.sym, y.sym"""
+
+
+def price_correlations(spark: SparkSession, root: str) -> DataFrame:
+    """How closely the prices of every two symbols move together."""
+    return hs.price_correlations(_t(spark, root, "trades"))
+
+
 FEED_INCIDENTS_SQL = """
 WITH r AS (SELECT DISTINCT handler, time, startTimeUtc FROM feed_health),
 p AS (
