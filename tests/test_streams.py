@@ -182,6 +182,24 @@ def test_stream_books_equal_batch_across_a_restart(spark, sf001):
     assert Counter(key(r) for r in got) == Counter(key(r) for r in want)
 
 
+@pytest.mark.parametrize("order", [(0, 1, 2), (2, 0, 1)])
+def test_followed_books_do_not_depend_on_the_order_of_delivery(spark, root, order):
+    from tickyard.operators.books import rebuild_books
+    from tickyard.sources.frames import ingest_deltas, ingest_snapshots
+    from tickyard.streaming.books import followed_books, update_books
+
+    frames = read_table(spark, root, "frames")
+    parts = [frames.where(F.pmod(F.floor(F.col("offset") / 400), F.lit(3)) == i) for i in order]
+    store = new_run_dir(spark, "late-books")
+    for batch_id, part in enumerate(parts):
+        update_books(part, store, batch_id)
+    update_books(parts[2], store, 2)  # a batch that runs again
+    update_books(parts[0], store, 3)  # frames that are delivered again
+    update_books(parts[0].where("false"), store, 4)
+    want = rebuild_books(ingest_deltas(frames), ingest_snapshots(frames))
+    assert Counter(map(str, followed_books(spark, store).collect())) == Counter(map(str, want.collect()))
+
+
 def test_streaming_journal_append_survives_a_restart(spark, sf001):
     from pyspark.sql import functions as F
 

@@ -17,6 +17,7 @@ from __future__ import annotations
 import json
 from collections import deque
 from collections.abc import Iterator, Sequence
+from itertools import repeat
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -197,6 +198,8 @@ def apply_levels(deltas: DataFrame, snapshots: DataFrame, depth: int = BOOK_DEPT
 INIT, SYNCING, VALID, INVALID = "INIT", "SYNCING", "VALID", "INVALID"
 #: Kind of the rows that tell a book beforehand when snapshots will come.
 OUTLOOK = "outlook"
+#: Kind of the rows that hold a whole book, to go on from later.
+SAVED = "saved"
 
 _BOOK_SCHEMA = StructType(
     [
@@ -217,6 +220,10 @@ _BOOK_SCHEMA = StructType(
 )
 
 
+#: With the last position that a saved book has seen, and the book as text.
+SAVED_SCHEMA = StructType([*_BOOK_SCHEMA.fields, StructField("done", LongType()), StructField("saved", StringType())])
+
+
 class _Book:
     """State of one book: machine state, ladders, ids and last publication."""
 
@@ -350,11 +357,19 @@ class _Book:
         return "applied", None
 
 
-def _book_fold(depth: int, timeout_ns: int | None):
+def _book_fold(depth: int, timeout_ns: int | None, save: bool = False):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         key, book = None, None
+        last, waits = -1, None  # the last position, and the one before the first delta that waits
         ahead: deque[tuple] = deque()  # snapshots still to come: offset, and the id if it succeeds
-        names = [f.name for f in _BOOK_SCHEMA.fields]
+        names = [f.name for f in (SAVED_SCHEMA if save else _BOOK_SCHEMA).fields]
+        unsaved = (0, None) if save else ()
+
+        def saved_row() -> tuple:
+            book.buffer.clear()
+            resume = last if waits is None else waits
+            return (*key, resume, SAVED, 0, 0, book.state, None, None, [], [], [], [], last, book.to_json())
+
         for pdf in batches:
             out = []
             cols = [pdf[c].to_numpy() for c in (
@@ -362,11 +377,17 @@ def _book_fold(depth: int, timeout_ns: int | None):
                 "firstUpdateId", "finalUpdateId", "lastUpdateId", "success",
                 "bids_px", "bids_qty", "asks_px", "asks_qty",
             )]
-            for sym, session, off, kind, ns, ev, first, final, snap_id, ok, bpx, bqt, apx, aqt in zip(*cols):
+            texts = pdf["saved"].to_numpy() if save else repeat(None)
+            for sym, session, off, kind, ns, ev, first, final, snap_id, ok, bpx, bqt, apx, aqt, text in zip(*cols, texts):
                 k = (sym, int(session))
                 if k != key:
-                    key, book = k, _Book(depth)
+                    if save and key:
+                        out.append(saved_row())
+                    key, book, last, waits = k, _Book(depth), -1, None
                     ahead.clear()
+                if kind == SAVED:
+                    book, last = _Book.from_json(text, depth), int(off)
+                    continue
                 if kind == OUTLOOK:
                     ahead.append((off, int(snap_id) if ok else None))
                     continue
@@ -376,10 +397,17 @@ def _book_fold(depth: int, timeout_ns: int | None):
                 event, publish = book.handle(kind, ns, ev, first, final, snap_id, ok, bpx, bqt, apx, aqt, timeout_ns, next_id)
                 out.append(
                     (sym, int(session), int(off), kind, ns, book.event_ms,
-                     book.state, event, publish, list(book.bp), list(book.bq), list(book.ap), list(book.aq))
+                     book.state, event, publish, list(book.bp), list(book.bq), list(book.ap), list(book.aq), *unsaved)
                 )
+                if event != "buffered":
+                    waits = None
+                elif waits is None:
+                    waits = last
+                last = int(off)
             if out:
                 yield pd.DataFrame(out, columns=names)
+        if save and key:
+            yield pd.DataFrame([saved_row()], columns=names)
 
     return run
 
@@ -428,15 +456,33 @@ def rebuild_books(
     snapshot will replay are kept for it: a book whose snapshot never comes, fails or
     comes late takes no more memory than others.
     """
-    ev = book_events(deltas, snapshots)
+    return with_ladders(fold_books(book_events(deltas, snapshots), depth, timeout_ns))
+
+
+def fold_books(ev: DataFrame, depth: int, timeout_ns: int | None, saved: DataFrame | None = None) -> DataFrame:
+    """Run the state machine over ``book_events``, one task for each book.
+
+    ``saved`` holds books to go on from: ``sym, session, offset, saved``, their events
+    being those after ``offset``.  With it, the result ends every book with a row of kind
+    ``saved``, whose ``offset`` lies before the deltas that still wait for a snapshot.
+    """
     # times are kept: a null would turn the whole column of a batch into doubles, which round them
     times = ["fhRecvTimeUtcNs", "eventTimeMs"]
     outlook = ev.where("kind = 'snapshot'").select("sym", "session", "offset", F.lit(OUTLOOK).alias("kind"), *times, "lastUpdateId", "success")
     keys = ["sym", "session"]
-    rows = ev.unionByName(outlook, allowMissingColumns=True).repartition(*keys)
-    ordered = rows.sortWithinPartitions(*keys, F.col("kind") != OUTLOOK, "offset")
-    out = ordered.mapInPandas(_book_fold(depth, timeout_ns), _BOOK_SCHEMA)
-    return out.select(
+    rows = ev.unionByName(outlook, allowMissingColumns=True)
+    if saved is not None:
+        zero = [F.lit(0).cast("long").alias(c) for c in times]
+        begun = saved.select("sym", "session", "offset", F.lit(SAVED).alias("kind"), *zero, "saved")
+        rows = rows.unionByName(begun, allowMissingColumns=True)
+    rank = F.when(F.col("kind") == SAVED, 0).when(F.col("kind") == OUTLOOK, 1).otherwise(2)
+    ordered = rows.repartition(*keys).sortWithinPartitions(*keys, rank, "offset")
+    return ordered.mapInPandas(_book_fold(depth, timeout_ns, saved is not None), _BOOK_SCHEMA if saved is None else SAVED_SCHEMA)
+
+
+def with_ladders(folded: DataFrame) -> DataFrame:
+    """Rows of ``fold_books`` with each side of the book as one list of levels."""
+    return folded.select(
         "sym", "session", "offset", "kind", "fhRecvTimeUtcNs", "exchEventTimeMs", "state", "event", "publish",
         _zip_levels("bids_px", "bids_qty").alias("bids"), _zip_levels("asks_px", "asks_qty").alias("asks"),
     )

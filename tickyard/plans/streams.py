@@ -161,21 +161,6 @@ def subscribe_table(spark: SparkSession, trades: DataFrame, table: str = "trades
     return spark.read.schema(schema).parquet(f"{run}/{consumer}").select(*[f.name for f in TRADES.fields])
 
 
-def stream_rebuild_books(spark: SparkSession, frames: DataFrame) -> DataFrame:
-    """Books rebuilt from a stream of raw frames landed in arrival order, consumed
-    in two runs on one checkpoint; equals the batch rebuild of the same frames."""
-    run = new_run_dir(spark, "stream-books")
-    split = split_point(frames)
-    schema = None
-    for part in (frames.where(F.col("fhRecvTimeUtcNs") < split), frames.where(F.col("fhRecvTimeUtcNs") >= split)):
-        jr.land_in_batches(part, f"{run}/frames", 1)
-        src = spark.readStream.schema(FRAMES).parquet(f"{run}/frames")
-        out = sb.stream_rebuild_books(src)
-        schema = out.schema
-        run_to_end(_append_sink(out, f"{run}/books", f"{run}/checkpoint"))
-    return spark.read.schema(schema).parquet(f"{run}/books")
-
-
 def _captured(spark: SparkSession, frames: DataFrame, run: str, capture, publish) -> DataFrame:
     """Frames landed in stored order, late ones included, with a stop and a restart after
     half of them; the tables are published after each run."""
@@ -189,6 +174,12 @@ def _captured(spark: SparkSession, frames: DataFrame, run: str, capture, publish
     return table
 
 
+def stream_rebuild_books(spark: SparkSession, frames: DataFrame) -> DataFrame:
+    """Books rebuilt from a stream of raw frames that stops and restarts."""
+    run = new_run_dir(spark, "stream-books")
+    return _captured(spark, frames, run, sb.follow_books, lambda store, _: sb.followed_books(spark, store))
+
+
 def stream_capture_trades(spark: SparkSession, frames: DataFrame) -> DataFrame:
     """Trades captured from a stream of raw frames that stops and restarts."""
     run = new_run_dir(spark, "stream-capture")
