@@ -64,6 +64,8 @@ CASES = {
     "hourly_liquidity": jobs.HOURLY_LIQUIDITY_SQL,
     "imbalance_signal": jobs.IMBALANCE_SIGNAL_SQL,
     "price_correlations": jobs.PRICE_CORRELATIONS_SQL,
+    "replay_journal": jobs.REPLAY_JOURNAL_SQL,
+    "replay_quotes_imbalance": jobs.REPLAY_QUOTES_IMBALANCE_SQL,
     "feed_incidents": jobs.FEED_INCIDENTS_SQL,
     "quote_heartbeat_clock": jobs.HEARTBEAT_CLOCK_SQL,
 }

@@ -1044,12 +1044,34 @@ def write_journal(spark: SparkSession, root: str) -> DataFrame:
     return jr.read_journal(spark, run, "trades")
 
 
+#: Rows with the newest UTC date of their table.
+NEWEST_DAY = "(SELECT *, max((time AT TIME ZONE 'UTC')::DATE) OVER () AS day FROM {})"
+
+REPLAY_JOURNAL_SQL = f"""
+WITH r AS (SELECT *, max(fhRecvTimeUtcNs) OVER () - {W5} AS since
+  FROM {NEWEST_DAY.format('trades')} WHERE (time AT TIME ZONE 'UTC')::DATE = day)
+SELECT sym, sum(price * qty) FILTER (WHERE fhRecvTimeUtcNs >= since) / nullif(sum(qty) FILTER (WHERE fhRecvTimeUtcNs >= since), 0) AS vwap,
+  coalesce(sum(qty) FILTER (WHERE fhRecvTimeUtcNs >= since), 0.0) AS totalQty,
+  count(*) FILTER (WHERE fhRecvTimeUtcNs >= since) AS tradeCount,
+  count(*) FILTER (WHERE fhRecvTimeUtcNs >= since) > 10 AS isValid, (SELECT count(*) FROM r) AS replayedRows
+FROM r GROUP BY sym"""
+
+
 def replay_journal(spark: SparkSession, root: str) -> DataFrame:
     """Journal the trades table, then replay its newest date through the trailing VWAP."""
     run = new_run_dir(spark, "replay")
     jr.write_journal(_t(spark, root, "trades"), run, "trades")
     dates = rp.journal_dates(spark, run, "trades")[-1:]
-    return rp.replay_vwap(spark, run, dates)
+    return rp.run_timed(rp.replay_vwap(spark, run, dates), f"{run}/report")
+
+
+REPLAY_QUOTES_IMBALANCE_SQL = f"""
+WITH r AS (SELECT * FROM {NEWEST_DAY.format('quotes')} WHERE (time AT TIME ZONE 'UTC')::DATE = day),
+l AS (SELECT *, {BID_DEPTH} AS b, {ASK_DEPTH} AS a FROM r
+  QUALIFY row_number() OVER (PARTITION BY sym ORDER BY fhRecvTimeUtcNs DESC, fhSeqNo DESC, time DESC) = 1)
+SELECT sym, b AS bidDepth, a AS askDepth, CASE WHEN b + a > 0 THEN (b - a) / (b + a) END AS imbalance, time,
+  (SELECT count(*) FROM r) AS replayedRows
+FROM l"""
 
 
 def replay_quotes_imbalance(spark: SparkSession, root: str) -> DataFrame:
@@ -1057,7 +1079,7 @@ def replay_quotes_imbalance(spark: SparkSession, root: str) -> DataFrame:
     run = new_run_dir(spark, "replay-quotes")
     jr.write_journal(_t(spark, root, "quotes"), run, "quotes")
     dates = rp.journal_dates(spark, run, "quotes")[-1:]
-    return rp.replay_imbalance(spark, run, dates)
+    return rp.run_timed(rp.replay_imbalance(spark, run, dates), f"{run}/report")
 
 
 # -- streaming -------------------------------------------------------------------
