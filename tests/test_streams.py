@@ -58,6 +58,34 @@ def test_streams_keep_trades_that_come_days_late(spark):
     assert labels == {-90: "first", 0: "duplicate", 20: "duplicate", 30: "ok", 40: "out_of_order", 200_000: "gap", 200_010: "duplicate"}
 
 
+@pytest.fixture(scope="module")
+def many_files(spark):
+    """Made-up trades, one a second, in eight files of growing size."""
+    from tickyard.schemas import TRADES
+
+    values = {"time": "timestamp_seconds(1772409600 + id)", "sym": "'AAA'", "tradeId": "id", "price": "1.0", "qty": "2.0",
+              "fhRecvTimeUtcNs": "(1772409600 + id) * 1000000000", "fhSeqNo": "id", "buyerIsMaker": "true"}
+    rows = spark.range(0, 8000, 1, 8).where("id % 1000 < 100 * (1 + id div 1000)")
+    folder = new_run_dir(spark, "many-files")
+    rows.select(*[F.expr(values.get(f.name, "0")).cast(f.dataType).alias(f.name) for f in TRADES]).write.parquet(folder)
+    trades = spark.read.schema(TRADES).parquet(folder)
+    assert len(trades.inputFiles()) == 8
+    return trades
+
+
+def test_micro_batches_do_not_grow_with_the_files_of_an_append(spark, many_files):
+    from tickyard.plans import streams as sm
+
+    run, sizes = new_run_dir(spark, "micro-batches"), {}
+
+    def start(source):
+        sink = source.writeStream.foreachBatch(lambda batch, batch_id: sizes.update({batch_id: batch.count()}))
+        return sink.option("checkpointLocation", f"{run}/checkpoint").trigger(availableNow=True).start()
+
+    sm._in_two_runs(spark, many_files, "trades", run, start)
+    assert len(sizes) == sm.BATCHES and sum(sizes.values()) == many_files.count()
+
+
 def test_stream_imbalance_equals_batch(spark, sf001):
     cols = ["sym", "bidDepth", "askDepth", "imbalance", "time"]
     got = jobs.stream_imbalance(spark, sf001).collect()

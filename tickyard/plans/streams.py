@@ -1,7 +1,7 @@
 """Finite runs of the streaming jobs over stored tables.
 
 Each run journals a table in several appends (keeping its stored row order,
-late rows included), subscribes to the journal as a stream taking one file
+late rows included), subscribes to the journal as a stream taking one append
 per micro-batch, runs the streaming job to the end of the journal with
 ``availableNow``, and reads the job's sink.  Every job stops after half of the
 appends and starts again on the same checkpoint.
@@ -9,11 +9,12 @@ appends and starts again on the same checkpoint.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from tickyard.operators.trades import DEFAULT_WINDOW_NS, split_point
 from tickyard.schemas import FRAMES, TRADES
@@ -59,15 +60,40 @@ def _overwrite_sink(stream: DataFrame, path: str, checkpoint: str) -> StreamingQ
     )
 
 
+def _appended(
+    spark: SparkSession, runs: list[list[DataFrame]], folder: str, schema: StructType,
+    append: Callable[[DataFrame], None], seen: int = 0,
+) -> Iterator[int]:
+    """Append the parts of one run after another; after each run, yield how many files make up one append.
+
+    Large appends write many files, in no fixed order.  A stream that takes them one by one has
+    more micro-batches the larger the table is, and its watermark passes trades of the same append.
+    ``seen`` files were in the folder before.
+    """
+    for parts in runs:
+        for part in parts:
+            append(part)
+        files = len(spark.read.schema(schema).parquet(folder).inputFiles())
+        yield max(1, -(-(files - seen) // len(parts)))
+        seen = files
+
+
+def _journaled(spark: SparkSession, runs: list[list[DataFrame]], root: str, table: str, seen: int = 0) -> Iterator[int]:
+    folder, schema = jr.journal_path(root, table), jr.journal_schema(table)
+    return _appended(spark, runs, folder, schema, lambda part: jr.write_journal(part, root, table), seen)
+
+
+def _halves(rows: DataFrame) -> list[list[DataFrame]]:
+    parts = jr.in_stored_order(rows, BATCHES)
+    return [parts[: BATCHES // 2], parts[BATCHES // 2 :]]
+
+
 def _in_two_runs(
     spark: SparkSession, rows: DataFrame, table: str, run: str, start: Callable[[DataFrame], StreamingQuery]
 ) -> None:
     """Journal ``rows`` in stored order and let ``start`` consume the journal twice, half of the appends each time."""
-    parts = jr.in_stored_order(rows, BATCHES)
-    for half in (parts[: BATCHES // 2], parts[BATCHES // 2 :]):
-        for part in half:
-            jr.write_journal(part, f"{run}/journal", table)
-        run_to_end(start(jr.subscribe(spark, f"{run}/journal", table, max_files_per_trigger=1)))
+    for files in _journaled(spark, _halves(rows), f"{run}/journal", table):
+        run_to_end(start(jr.subscribe(spark, f"{run}/journal", table, max_files_per_trigger=files)))
 
 
 def stream_vwap(spark: SparkSession, trades: DataFrame, window_ns: int = DEFAULT_WINDOW_NS) -> DataFrame:
@@ -93,9 +119,10 @@ def warm_start_vwap(spark: SparkSession, trades: DataFrame, window_ns: int = DEF
     jr.write_journal(seed, f"{run}/journal", "trades")
     src = jr.subscribe(spark, f"{run}/journal", "trades")
     run_to_end(st.write_snapshots(st.stream_vwap_state(src, window_ns), f"{run}/snapshots", f"{run}/checkpoint"))
-    jr.append_in_batches(live, f"{run}/journal", "trades", BATCHES)
-    src = jr.subscribe(spark, f"{run}/journal", "trades", max_files_per_trigger=1)
-    run_to_end(st.write_snapshots(st.stream_vwap_state(src, window_ns), f"{run}/snapshots", f"{run}/checkpoint"))
+    seen = len(jr.read_journal(spark, f"{run}/journal", "trades").inputFiles())
+    for files in _journaled(spark, [jr.in_stored_order(live, BATCHES)], f"{run}/journal", "trades", seen):
+        src = jr.subscribe(spark, f"{run}/journal", "trades", max_files_per_trigger=files)
+        run_to_end(st.write_snapshots(st.stream_vwap_state(src, window_ns), f"{run}/snapshots", f"{run}/checkpoint"))
     return st.vwap_from_snapshots(spark, f"{run}/snapshots", window_ns, symbols=history.select("sym").distinct())
 
 
@@ -164,11 +191,11 @@ def subscribe_table(spark: SparkSession, trades: DataFrame, table: str = "trades
 def _captured(spark: SparkSession, frames: DataFrame, run: str, capture, publish) -> DataFrame:
     """Frames landed in stored order, late ones included, with a stop and a restart after
     half of them; the tables are published after each run."""
-    parts = jr.in_stored_order(frames, BATCHES)
-    for half in (parts[: BATCHES // 2], parts[BATCHES // 2 :]):
-        for part in half:
-            part.select(frames.columns).write.mode("append").parquet(f"{run}/frames")
-        source = spark.readStream.schema(FRAMES).option("maxFilesPerTrigger", 1).parquet(f"{run}/frames")
+    landing = f"{run}/frames"
+    for files in _appended(
+        spark, _halves(frames), landing, FRAMES, lambda part: part.select(frames.columns).write.mode("append").parquet(landing)
+    ):
+        source = spark.readStream.schema(FRAMES).option("maxFilesPerTrigger", files).parquet(landing)
         run_to_end(capture(source, f"{run}/captured", f"{run}/checkpoint"))
         table = publish(f"{run}/captured", f"{run}/tables")
     return table

@@ -96,10 +96,13 @@ AUDIT = StructType(
 )
 
 
-def _newest(stored: DataFrame) -> DataFrame:
-    """The last written version of every symbol's minutes."""
-    version = stored.groupBy("sym", "minute").agg(F.max("batch").alias("batch"))
-    return stored.join(version, ["sym", "minute", "batch"], "left_semi")
+def _newest(stored: DataFrame, before: int | None = None) -> DataFrame:
+    """The last written version of every symbol's minutes, and all rows of micro-batch ``before``."""
+    batch, minute = F.col("batch"), Window.partitionBy("sym", "minute")
+    earlier = batch if before is None else F.when(batch < before, batch)
+    newest = stored.withColumn("_newest", F.max(earlier).over(minute))
+    kept = batch == F.col("_newest")
+    return newest.where(kept if before is None else kept | (batch == before)).drop("_newest")
 
 
 def audit_arrivals(stream: DataFrame, path: str, checkpoint: str) -> StreamingQuery:
@@ -110,12 +113,12 @@ def audit_arrivals(stream: DataFrame, path: str, checkpoint: str) -> StreamingQu
 
     def rows(batch: DataFrame, batch_id: int) -> DataFrame:
         ns = F.col("fhRecvTimeUtcNs")
-        new = batch.select("sym", *TRADE_ORDER, floor_div(ns, NS_PER_MIN).alias("minute"))
+        new = batch.select("sym", *TRADE_ORDER, floor_div(ns, NS_PER_MIN).alias("minute"), F.lit(batch_id).cast("long").alias("batch"))
         hour = floor_div("minute", 60)
         stored = _stored(batch.sparkSession, path, AUDIT, batch_id, new.select(hour))
-        old = _newest(stored).join(new.select("sym", "minute").distinct(), ["sym", "minute"], "left_semi")
+        old = stored.join(new.select("sym", "minute").distinct(), ["sym", "minute"], "left_semi")
         order = Window.partitionBy("sym", "minute").orderBy(*TRADE_ORDER)
-        both = new.unionByName(old.select(*new.columns))
+        both = _newest(new.unionByName(old.select(*new.columns)), batch_id)
         both = both.withColumn("place", F.row_number().over(order)).withColumn("previousId", F.lag("tradeId").over(order))
         return both.select(*AUDIT.names, hour.alias("hour"))
 
@@ -131,9 +134,9 @@ def audited_trades(spark: SparkSession, path: str) -> DataFrame:
     rows = _newest(spark.read.schema(StructType([*AUDIT.fields, *STORED])).parquet(path))
     last = rows.groupBy("sym", "minute").agg(F.max_by("tradeId", "place").alias("lastId"))
     minutes = Window.partitionBy("sym").orderBy("minute")
-    handed = last.select("sym", "minute", F.lit(1).alias("place"), F.lag("lastId").over(minutes).alias("handedId"))
-    joined = rows.join(handed, ["sym", "minute", "place"], "left")
-    diff: Column = F.col("tradeId") - F.coalesce("previousId", "handedId")
+    handed = last.select("sym", "minute", F.lag("lastId").over(minutes).alias("handedId"))
+    joined = rows.join(handed, ["sym", "minute"], "left")
+    diff: Column = F.col("tradeId") - F.when(F.col("place") == 1, F.col("handedId")).otherwise(F.col("previousId"))
     return joined.select(
         "sym", "tradeId", "fhRecvTimeUtcNs", "fhSeqNo",
         id_label(diff).alias("status"),
