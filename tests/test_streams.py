@@ -86,6 +86,22 @@ def test_micro_batches_do_not_grow_with_the_files_of_an_append(spark, many_files
     assert len(sizes) == sm.BATCHES and sum(sizes.values()) == many_files.count()
 
 
+def test_appends_follow_the_order_of_the_files(spark, many_files):
+    parts = [[r.tradeId for r in p.select("tradeId").collect()] for p in jr.in_stored_order(many_files, 4)]
+    assert [i for p in parts for i in sorted(p)] == sorted(r.tradeId for r in many_files.collect())
+    assert {len(p) for p in parts} == {many_files.count() // 4}
+
+
+def test_stream_counts_every_trade_of_a_table_in_many_files(spark, many_files):
+    from tickyard.operators.telemetry import throughput
+    from tickyard.plans import streams as sm
+
+    got = {r.bucket: r.tradeCount for r in sm.stream_throughput(spark, many_files).collect()}
+    want = {r.bucket: r.tradeCount for r in throughput(many_files).collect()}
+    still_open = sorted(want)[-2:]
+    assert {b: n for b, n in got.items() if b not in still_open} == {b: n for b, n in want.items() if b not in still_open}
+
+
 def test_stream_imbalance_equals_batch(spark, sf001):
     cols = ["sym", "bidDepth", "askDepth", "imbalance", "time"]
     got = jobs.stream_imbalance(spark, sf001).collect()

@@ -13,6 +13,7 @@ import datetime as dt
 import time
 from collections.abc import Iterable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -146,31 +147,47 @@ def land_in_batches(df: DataFrame, folder: str, batches: int) -> None:
         part.write.mode("append").parquet(folder)
 
 
+def _stored_place(df: DataFrame) -> list[Column]:
+    """File and offset that a row was read from; nothing for rows that are not read from files.
+
+    Spark deals out large files first, so the order of its partitions is not the order of the files."""
+    place = [F.col("_metadata.file_path"), F.col("_metadata.file_block_start")]
+    try:
+        _ = df.select(*place).schema
+    except AnalysisException:
+        return [F.lit(""), F.lit(0).cast("long")]
+    return place
+
+
 def in_stored_order(df: DataFrame, batches: int) -> list[DataFrame]:
-    """``df`` split into consecutive parts of its stored row order.
+    """``df`` split into consecutive parts of its stored row order: by file name, then by place in the file.
 
-    The split points follow from one row count per input partition; no row
+    The split points follow from one row count per stretch of a file; no row
     positions reach the driver.
     """
-    with_pos = df.withColumn("_pos", F.monotonically_increasing_id())
-    # A position is the partition's number above 33 bits that count its rows.
-    counts = with_pos.groupBy(F.shiftright("_pos", 33).alias("part")).count().orderBy("part").collect()
-    total, cuts = sum(r["count"] for r in counts), []
+    file, start = _stored_place(df)
+    pos = F.struct(file.alias("file"), start.alias("start"), F.monotonically_increasing_id().alias("row"))
+    with_pos = df.select("*", pos.alias("_pos"))
+    # A row's number is its partition's number above 33 bits that count the rows of the partition.
+    stretches = with_pos.groupBy("_pos.file", "_pos.start", F.shiftright("_pos.row", 33).alias("part"))
+    counts = stretches.agg(F.min("_pos.row").alias("first"), F.count(F.lit(1)).alias("rows")).orderBy("file", "start", "part").collect()
+    total, cuts = sum(r["rows"] for r in counts), []
     for i in range(1, batches):
         left = total * i // batches
         for r in counts:
-            if left <= r["count"]:
-                cuts.append((r["part"] << 33) + left - 1)
+            if left <= r["rows"]:
+                row = F.lit(r["first"] + left - 1).cast("long")
+                cuts.append(F.struct(F.lit(r["file"]).alias("file"), F.lit(r["start"]).alias("start"), row.alias("row")))
                 break
-            left -= r["count"]
+            left -= r["rows"]
     edges = [None, *cuts, None]
     parts = []
     for lo, hi in zip(edges[:-1], edges[1:]):
         part = with_pos
         if lo is not None:
-            part = part.where(F.col("_pos") > F.lit(int(lo)))
+            part = part.where(F.col("_pos") > lo)
         if hi is not None:
-            part = part.where(F.col("_pos") <= F.lit(int(hi)))
+            part = part.where(F.col("_pos") <= hi)
         parts.append(part.drop("_pos"))
     return parts
 
